@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+
 
 def calendar_parts(date: str) -> dict[str, Column]:
     """Day, month, quarter, year and full English weekday, by their warehouse column names."""
@@ -11,7 +13,7 @@ def calendar_parts(date: str) -> dict[str, Column]:
         "mes": F.month(date),
         "trimestre": F.quarter(date),
         "ano": F.year(date),
-        "dia_semana": F.date_format(date, "EEEE"),
+        "dia_semana": F.expr(f"get(array{WEEKDAYS}, weekday({date}))"),
     }
 
 

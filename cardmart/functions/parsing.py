@@ -13,9 +13,6 @@ _WHITE_SPACE_CODES = (
 )
 WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
 
-# Installment texts, in lower case, that mean "paid at once".
-SINGLE_PAYMENT = ("única", "unica", "")
-
 _PADDING = r"\p{IsWhite_Space}*+"
 _DAY_MONTH_YEAR = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 _MANTISSA = r"[+-]?(?:[0-9]++[.,]?+[0-9]*+|[.,][0-9]++)"
@@ -25,26 +22,25 @@ _VANISHING = (
     rf"\A{_PADDING}(?:{_MANTISSA}[eE]-0*+[0-9]{{6,}}"
     rf"|[+-]?(?:0++[.,]?+0*+|[.,]0++)[eE][+-]?[0-9]++){_PADDING}\z"
 )
-_INTEGER = rf"{_PADDING}([+-]?[0-9]++){_PADDING}"
-_INSTALLMENT = rf"\A{_INTEGER}/{_INTEGER}\z"
-
-
-def _strip(column: str) -> str:
-    return f"btrim({column}, '{WHITE_SPACE}')"
+_SINGLE_PAYMENT = rf"\A{_PADDING}(?i:[úÚu]nica)?{_PADDING}\z"
+_INTEGER = "[+-]?[0-9]++"
+_INSTALLMENT = rf"\A{_PADDING}{_INTEGER}{_PADDING}/{_PADDING}{_INTEGER}{_PADDING}\z"
 
 
 def clean_name(column: str, default: str, placeholders: tuple[str, ...] = ()) -> Column:
     """Text without outer white space; ``default`` for null and for any of the placeholders."""
-    name = _strip(column)
-    if not placeholders:
-        return F.expr(f"coalesce({name}, '{default}')")
-    blank = rf"\A{_PADDING}(?:{'|'.join(placeholders)}){_PADDING}\z"
-    return F.expr(f"if({column} IS NULL OR {column} RLIKE r'{blank}', '{default}', {name})")
+    # Most names start and end in a visible ASCII character, which is far cheaper to see than to trim.
+    bare = f"{column} BETWEEN '!' AND '~' AND substring(binary({column}), -1) BETWEEN X'21' AND X'7E'"
+    name = f"if({bare}, {column}, btrim({column}, '{WHITE_SPACE}'))"
+    if placeholders:
+        name = f"if({name} IN ({', '.join(map(repr, placeholders))}), NULL, {name})"
+    return F.expr(f"coalesce({name}, '{default}')")
 
 
 def parse_date(column: str) -> Column:
     """A real date written as day/month/year with a four-digit year and no padding."""
-    return F.expr(f"if({column} RLIKE r'{_DAY_MONTH_YEAR}', try_to_date({column}, 'd/M/yyyy'), NULL)")
+    year_first = f"array_join(reverse(split({column}, '/')), '-')"
+    return F.expr(f"if({column} RLIKE r'{_DAY_MONTH_YEAR}', try_cast({year_first} AS date), NULL)")
 
 
 def parse_amount(column: str, decimal_type: str) -> Column:
@@ -61,17 +57,9 @@ def parse_amount(column: str, decimal_type: str) -> Column:
     )
 
 
-def parse_installment(column: str) -> tuple[Column, Column]:
-    """The installment number and count: (1, 1) if paid at once, (n, t) for ``n/t``, else nulls."""
-    number, count = (
-        f"try_cast(regexp_extract({column}, r'{_INSTALLMENT}', {group}) AS int)" for group in (1, 2)
-    )
-
-    def part(wanted: str, other: str) -> Column:
-        return F.expr(
-            f"""CASE WHEN {column} = 'Única' THEN 1
-                     WHEN contains({column}, '/') THEN if({other} IS NULL, NULL, {wanted})
-                     WHEN lower({_strip(column)}) IN {SINGLE_PAYMENT} THEN 1 END"""
-        )
-
-    return part(number, count), part(count, number)
+def parse_installment(column: str) -> Column:
+    """An array of the installment number and count: [1, 1] if paid at once, [n, t] for ``n/t``."""
+    numbers = f"try_cast(regexp_extract_all({column}, '{_INTEGER}', 0) AS array<int>)"
+    pair = f"""CASE WHEN {column} = 'Única' OR {column} RLIKE r'{_SINGLE_PAYMENT}' THEN array(1, 1)
+                    WHEN {column} RLIKE r'{_INSTALLMENT}' THEN {numbers} END"""
+    return F.expr(f"if({pair}[0] IS NULL OR {pair}[1] IS NULL, NULL, {pair})")

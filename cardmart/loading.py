@@ -10,13 +10,7 @@ from pyspark.sql import functions as F
 from cardmart.operators.cleaning import clean_statements
 from cardmart.operators.joins import lookup
 from cardmart.operators.reissues import as_first_version, highest_versions, lines_of_versions
-from cardmart.operators.star_schema import (
-    attach_dimension_ids,
-    build_dimension,
-    build_fact,
-    match_members,
-    number_lines,
-)
+from cardmart.operators.star_schema import assemble_star, build_dimension, build_fact, match_members
 from cardmart.operators.trends import fold_into_summary
 from cardmart.schema import DIMENSIONS, FACT, FACT_COLUMNS, LINE_KEY, LOADED_FILES, TEXT_COLUMNS, Dimension
 from cardmart.session import concurrently, materialize
@@ -52,8 +46,8 @@ def reload(store: TableStore, lines: DataFrame, load_id: str) -> None:
     """Replace the warehouse by that of ``lines``, continuing a stopped attempt with the same id."""
     prepare_reload(store, lines, load_id)
     staged = store.read(_PENDING_LINES)
-    dimensions = {dimension.table: store.read(table) for dimension, table in _PENDING_DIMENSIONS.items()}
-    store.replace_all({FACT: build_fact(clean_statements(staged), dimensions), LOADED_FILES: _lines_per_file(staged)})
+    fact = build_fact(clean_statements(staged), lambda each: store.read(_PENDING_DIMENSIONS[each]))
+    store.replace_all({FACT: fact, LOADED_FILES: _lines_per_file(staged)})
     for dimension, table in _PENDING_DIMENSIONS.items():
         store.rename(table, dimension.table)
     store.forget(_PENDING_LINES)
@@ -89,12 +83,8 @@ def extend_warehouse(store: TableStore, lines: DataFrame, *, lineage: bool = Fal
         store.append(dimension.table, added)
         return known.unionByName(added.select(*known.columns))
 
-    def prepare(dimension: Dimension | None) -> DataFrame:
-        return extend(dimension) if dimension else number_lines(clean, _last_transaction_id(store))
-
-    *ids, numbered = concurrently(store.spark, prepare, [*DIMENSIONS, None])
-    fact = attach_dimension_ids(numbered, {d.table: rows for d, rows in zip(DIMENSIONS, ids)}, probe=clean)
-    store.append(FACT, fact.select(*FACT_COLUMNS, *(LINE_KEY if lineage else ())))
+    keyed = assemble_star(clean, extend, _last_transaction_id(store)).fact
+    store.append(FACT, keyed.select(*FACT_COLUMNS, *(LINE_KEY if lineage else ())))
 
 
 def _last_transaction_id(store: TableStore) -> int:

@@ -90,9 +90,12 @@ def future_installments(clean: DataFrame, horizon_months: int = 24) -> DataFrame
     """What each account will be billed in coming months for the plans open on its latest statement."""
     files = clean.select("arquivo_origem").distinct()
     latest = files.groupBy(account().alias("conta")).agg(F.max(due_date()).alias("vencimento"))
+    is_open = "valor_brl > 0 AND num_parcela >= 1 AND num_parcela < total_parcelas"
+    months_left = f"if({is_open}, least(total_parcelas - num_parcela, {horizon_months}), NULL)"
     owed = (
-        purchases(clean.where("num_parcela >= 1 AND num_parcela < total_parcelas"))
-        .groupBy("arquivo_origem", F.expr(f"least(total_parcelas - num_parcela, {horizon_months}) AS _left"))
+        # As a filter, is_open would parse every line once per comparison; this test parses none.
+        clean.where("contains(parcela_texto, '/')")
+        .groupBy("arquivo_origem", F.expr(months_left).alias("_left"))
         .agg(F.count("*").alias("_lines"), F.sum("valor_brl").alias("_amount"))
         .withColumns({"conta": account(), "vencimento": due_date()})
     )

@@ -65,8 +65,8 @@ def clean_card_suffixes(lines: DataFrame) -> DataFrame:
 
 def parse_installments(lines: DataFrame) -> DataFrame:
     """Add ``num_parcela`` and ``total_parcelas``, leaving ``parcela_texto`` as it came."""
-    number, count = parse_installment("parcela_texto")
-    return lines.withColumns({"num_parcela": number, "total_parcelas": count})
+    pair = parse_installment("parcela_texto")
+    return lines.withColumns({"num_parcela": F.get(pair, 0), "total_parcelas": F.get(pair, 1)})
 
 
 def clean_statements(lines: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def dirty_values(lines: DataFrame) -> DataFrame:
     parsed = {
         "data_compra": parse_date("data_compra"),
         **{name: parse_amount(name, kind) for name, kind in AMOUNT_TYPES.items()},
-        "parcela_texto": parse_installment("parcela_texto")[0],
+        "parcela_texto": parse_installment("parcela_texto"),
     }
     checked = lines.withColumns({f"{name}_falhou": F.isnull(value) for name, value in parsed.items()})
     fields = ", ".join(f"'{name}', {name}, {name}_falhou" for name in parsed)

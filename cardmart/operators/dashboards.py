@@ -37,6 +37,11 @@ def _under_every_choice(cells: DataFrame, slicer: str, attribute: str) -> DataFr
     return cells.withColumn(slicer, F.expr(f"explode(array_distinct(array(NULL, {attribute})))"))
 
 
+def _holder_months(warehouse: Warehouse, slicers: Slicers | None) -> DataFrame:
+    months = spend_measures(warehouse, ["nome_titular", "ano", "mes"], slicers, _ADDITIVE)
+    return materialize(months, "holder-months")
+
+
 def kpi_cards(warehouse: Warehouse, slicers: Slicers | None = None) -> DataFrame:
     """One row with spend, purchase count and mean ticket."""
     return spend_measures(warehouse, (), slicers, SPEND_MEASURES)
@@ -63,21 +68,24 @@ def overview_visuals(warehouse: Warehouse) -> dict[str, DataFrame]:
 
     ``filtro_titular`` and ``filtro_ano`` hold the choice; null means that the slicer is off.
     """
-    grain = ["nome_titular", "nome_categoria", "ano", "mes"]
-    cells = materialize(spend_measures(warehouse, grain, None, _ADDITIVE), "overview")
-    choices = _under_every_choice(_under_every_choice(cells, "filtro_titular", "nome_titular"), "filtro_ano", "ano")
-    axes = {"kpi": [], "categoria": ["nome_categoria"], "mes": ["ano", "mes"]}
+
+    def under_every_selection(cells: DataFrame, *axis: str) -> DataFrame:
+        years = _under_every_choice(cells, "filtro_ano", "ano")
+        selections = _under_every_choice(years, "filtro_titular", "nome_titular")
+        return _with_ticket(selections.groupBy("filtro_titular", "filtro_ano", *axis).agg(*_summed_again()))
+
+    months = _holder_months(warehouse, None)
+    categories = spend_measures(warehouse, ["nome_titular", "ano", "nome_categoria"], None, _ADDITIVE)
     return {
-        visual: _with_ticket(choices.groupBy("filtro_titular", "filtro_ano", *axis).agg(*_summed_again()))
-        for visual, axis in axes.items()
+        "kpi": under_every_selection(months),
+        "categoria": under_every_selection(categories, "nome_categoria"),
+        "mes": under_every_selection(months, "ano", "mes"),
     }
 
 
 def holder_visuals(warehouse: Warehouse, slicers: Slicers | None = None) -> dict[str, DataFrame]:
     """Each holder's months, and each holder's summary with their share of all spend."""
-    months = materialize(
-        spend_measures(warehouse, ["nome_titular", "ano", "mes"], slicers, _ADDITIVE), "holder-months"
-    )
+    months = _holder_months(warehouse, slicers)
     summary = _with_share(months.groupBy("nome_titular").agg(*_summed_again()), "pct_titular")
     return {"mensal": _with_ticket(months), "resumo": _with_ticket(summary)}
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardmart.operators.joins import lookup
@@ -21,13 +21,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     by a constant factor per order, so even a long chain takes a logarithmic number of steps.
     """
     merges = []
-    edges, remaining = _distinct_edges(links)
-    while remaining:
+    edges = _distinct_edges(links)
+    while not edges.isEmpty():
         order = F.xxhash64("neighbour", F.lit(len(merges) // _STEPS_PER_ORDER))
         neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
         merge = materialize(neighbours.groupBy("node").agg(F.min_by("neighbour", order).alias("component")), "merges")
         merges.append(merge)
-        edges, remaining = _distinct_edges(_relabel(_relabel(edges, "a", merge, edges), "b", merge, edges))
+        edges = _distinct_edges(_relabel(_relabel(edges, "a", merge, edges), "b", merge, edges))
 
     # Going backwards, each step joins only as many nodes as were left at that point.
     labels = merges.pop() if merges else edges.toDF("node", "component")
@@ -36,11 +36,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels.select("node", "component")
 
 
-def _distinct_edges(links: DataFrame) -> tuple[DataFrame, int]:
-    counted = Observation()
-    edges = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    stored = materialize(edges.observe(counted, F.count("*").alias("edges")), "edges")
-    return stored, counted.get.get("edges", 0)
+def _distinct_edges(links: DataFrame) -> DataFrame:
+    edges = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    return materialize(edges.distinct(), "edges")
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame, probe: DataFrame) -> DataFrame:

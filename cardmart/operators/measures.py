@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardmart.functions.bitmasks import block_of, mask_of
 from cardmart.functions.money import money_sum, ratio
-from cardmart.operators.star import Slicers, passes, slice_warehouse, totals_by
+from cardmart.operators.star import Slicers, passes, slice_warehouse, totals_by, with_attributes
 from cardmart.schema import CATEGORY
 from cardmart.warehouse import Warehouse
 
@@ -91,15 +92,30 @@ def category_share(
 def calendar_drilldown(warehouse: Warehouse) -> DataFrame:
     """The measures and the exact number of buying cards at every level from all time down to a day.
 
-    ``nivel`` says how many attributes of the date hierarchy a row is grouped by.
+    ``nivel`` says how many attributes of the date hierarchy a row is grouped by. Cards are kept as
+    bit masks over runs of 64 ids, which can be merged up the hierarchy just like the sums.
     """
     rows = warehouse.fact.where("valor_brl != 0")
-    card_days = totals_by(warehouse, rows, [*DATE_HIERARCHY, "id_titular"], keep_orphans=True)
-    levels = card_days.rollup(*DATE_HIERARCHY).agg(
-        F.expr(f"{len(DATE_HIERARCHY)} - bit_count(grouping_id()) AS nivel"),
+    days = (
+        with_attributes(warehouse, rows, DATE_HIERARCHY, keep_orphans=True)
+        .groupBy(*DATE_HIERARCHY, block_of("id_titular").alias("_block"))
+        .agg(
+            F.expr("sum(if(valor_brl > 0, 1L, NULL)) AS qtd_compras"),
+            money_sum("if(valor_brl > 0, valor_brl, NULL)").alias("total_gasto"),
+            money_sum("if(valor_brl < 0, valor_brl, NULL)").alias("total_estornos"),
+            mask_of("if(valor_brl > 0, id_titular, NULL)").alias("_cards"),
+        )
+    )
+    count, spend, credited = (
         F.sum("qtd_compras").alias("qtd_compras"),
         money_sum("total_gasto").alias("total_gasto"),
-        F.expr("nullif(count(DISTINCT if(total_gasto > 0, id_titular, NULL)), 0) AS qtd_cartoes"),
         money_sum("total_estornos").alias("total_estornos"),
     )
-    return levels.select("nivel", *DATE_HIERARCHY, "qtd_compras", "total_gasto", "qtd_cartoes", "total_estornos")
+    depths = range(len(DATE_HIERARCHY) + 1)
+    levels = days.groupingSets([["_block", *DATE_HIERARCHY[:depth]] for depth in depths], "_block", *DATE_HIERARCHY)
+    level = F.expr(f"{len(DATE_HIERARCHY)} - bit_count(grouping_id()) AS nivel")
+    return (
+        levels.agg(level, count, spend, credited, F.bit_or("_cards").alias("_cards"))
+        .groupBy("nivel", *DATE_HIERARCHY)
+        .agg(count, spend, F.sum(F.bit_count("_cards")).alias("qtd_cartoes"), credited)
+    )

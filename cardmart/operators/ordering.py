@@ -71,6 +71,8 @@ def running_totals(
         "_group": group,
     }
     placed = materialize(sliced.withColumns(local), "running")
+    if placed.where("_slice > 0").isEmpty():
+        return placed.select(*rows.columns, *totals, *previous)
 
     carried = _carried_in(placed, list(totals), previous)
     complete = {

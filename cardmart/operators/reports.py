@@ -19,7 +19,6 @@ from cardmart.operators.star import (
     totals_by,
     with_attributes,
 )
-from cardmart.schema import MONEY_TOTAL
 from cardmart.warehouse import Warehouse
 
 
@@ -38,27 +37,27 @@ def _in_key_order(warehouse: Warehouse, *by: str) -> DataFrame:
 
 def overall_kpis(warehouse: Warehouse) -> DataFrame:
     """Headline figures over all lines. Credits are included, so the total is a net amount."""
-    # Totalling by card and category first spares the two distinct counts a tripled fact.
-    cells = warehouse.fact.groupBy("id_titular", "id_categoria").agg(
-        F.expr("count(*) AS lines"),
-        F.expr("sum(valor_brl) AS net"),
-        F.expr("max(valor_brl) AS largest"),
-        F.expr("min(valor_brl) AS smallest"),
-        F.expr("count_if(valor_brl < 0) AS credit_lines"),
-        F.expr("sum(if(valor_brl < 0, valor_brl, NULL)) AS credited"),
+    fact = warehouse.fact
+    totals = fact.selectExpr(
+        "count(*) AS total_transacoes",
+        "sum(valor_brl) AS gasto_total_brl",
+        "max(valor_brl) AS maior_compra",
+        "min(valor_brl) AS menor_compra",
+        "count_if(valor_brl < 0) AS qtd_estornos",
+        "sum(if(valor_brl < 0, valor_brl, NULL)) AS total_estornado",
     )
-    totals = cells.selectExpr(
-        "coalesce(sum(lines), 0) AS total_transacoes",
-        f"CAST(sum(net) AS {MONEY_TOTAL}) AS gasto_total_brl",
-        "max(largest) AS maior_compra",
-        "min(smallest) AS menor_compra",
-        "count(DISTINCT id_titular) AS qtd_titulares",
-        "count(DISTINCT id_categoria) AS qtd_categorias",
-        "coalesce(sum(credit_lines), 0) AS qtd_estornos",
-        f"CAST(sum(credited) AS {MONEY_TOTAL}) AS total_estornado",
+    # In the same aggregate, two distinct counts would triple the fact. Apart, each reads one column.
+    return totals.select(
+        "total_transacoes",
+        "gasto_total_brl",
+        rounded_ratio("gasto_total_brl", "total_transacoes").alias("ticket_medio"),
+        "maior_compra",
+        "menor_compra",
+        fact.select(F.count_distinct("id_titular")).scalar().alias("qtd_titulares"),
+        fact.select(F.count_distinct("id_categoria")).scalar().alias("qtd_categorias"),
+        "qtd_estornos",
+        "total_estornado",
     )
-    count, net, *others = totals.columns
-    return totals.select(count, net, rounded_ratio(net, count).alias("ticket_medio"), *others)
 
 
 def spend_by_card(warehouse: Warehouse) -> DataFrame:

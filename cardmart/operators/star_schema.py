@@ -1,15 +1,17 @@
 """Build the dimensions and the fact from cleaned statement lines."""
 
-from collections.abc import Mapping
+from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardmart.functions.bitmasks import block_of, mask_of, members_above
 from cardmart.operators.cleaning import add_calendar_parts, clean_statements
 from cardmart.operators.joins import lookup
 from cardmart.operators.ordering import assign_surrogate_keys, running_totals
 from cardmart.schema import DATE, DIMENSIONS, FACT, FACT_COLUMNS, Dimension
-from cardmart.session import concurrently, materialize
+from cardmart.session import concurrently, fits_broadcast, materialize, measured
 from cardmart.warehouse import Warehouse
 
 _BLOCK_KEY = ["arquivo_origem", "_block"]
@@ -20,25 +22,25 @@ def build_dimension(clean: DataFrame, dimension: Dimension) -> DataFrame:
     return _numbered(clean.select(*dimension.key).distinct(), dimension, after=0)
 
 
-def match_members(clean: DataFrame, dimension: Dimension, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+def match_members(
+    clean: DataFrame, dimension: Dimension, stored: DataFrame
+) -> tuple[DataFrame, DataFrame]:
     """Split the keys of cleaned lines into those that a stored dimension has and those it lacks.
 
     The first result has each known key with its id, the lowest should the key be repeated. The
     second has a whole dimension row for each new key, numbered on from the highest stored id.
     """
+    columns = [dimension.id, *dimension.key]
     seen = clean.select(*dimension.key, F.lit(True).alias("_seen"))
     keys = (
-        seen.unionByName(stored.select(dimension.id, *dimension.key), allowMissingColumns=True)
+        seen.unionByName(stored.select(*columns), allowMissingColumns=True)
         .groupBy(*dimension.key)
-        .agg(F.min(dimension.id).alias(dimension.id), F.max(dimension.id).alias("_highest"), F.max("_seen").alias("_seen"))
-    )
-    ids = Observation()
-    matched = materialize(
-        keys.observe(ids, F.max("_highest").alias("highest")).where("_seen").select(dimension.id, *dimension.key),
-        "matched-keys",
+        .agg(F.min(dimension.id).alias(dimension.id), F.max("_seen").alias("_seen"))
     )
+    matched = materialize(keys.where("_seen").select(*columns), "matched-keys")
     missing = matched.where(F.isnull(dimension.id)).drop(dimension.id)
-    return matched.where(F.isnotnull(dimension.id)), _numbered(missing, dimension, ids.get.get("highest") or 0)
+    highest = stored.select(F.max(dimension.id)).first()[0] or 0
+    return matched.where(F.isnotnull(dimension.id)), _numbered(missing, dimension, highest)
 
 
 def _numbered(keys: DataFrame, dimension: Dimension, after: int) -> DataFrame:
@@ -49,48 +51,58 @@ def _numbered(keys: DataFrame, dimension: Dimension, after: int) -> DataFrame:
 def number_lines(lines: DataFrame, after: int = 0) -> DataFrame:
     """Add ``id_transacao``, counting on from ``after`` by file and then by position in the file.
 
-    The lines themselves are never sorted. Each run of 64 positions in a file is summarized as a bit
-    mask of the positions that occur, and only those summaries are put in order. A line's id is the
-    count of lines in earlier blocks plus the set bits up to its own. Positions may have gaps, and a
-    file may be of any size, but a file and position must identify one line.
+    The lines themselves are never sorted. Each run of 64 positions in a file is summarized as a
+    bit mask of the positions that occur, and only those summaries are put in order. A line's id is
+    the count of lines to the end of its block less the bits above its own. Positions may have gaps
+    and a file may be of any size, but a file and position must identify one line.
     """
-    blocked = lines.withColumn("_block", F.shiftright("linha_origem", 6))
-    masks = blocked.groupBy(*_BLOCK_KEY).agg(
-        F.expr("bit_or(shiftleft(1L, int(linha_origem & 63))) AS _mask")
-    )
-    ends = running_totals(masks, [], _BLOCK_KEY, {"_last_id": "bit_count(_mask)"})
-    from_here_on = "bit_count(shiftrightunsigned(_mask, int(linha_origem & 63)))"
-    return blocked.join(materialize(ends, "line-blocks"), _BLOCK_KEY).selectExpr(
-        f"{after + 1}L + _last_id - {from_here_on} AS id_transacao", *lines.columns
-    )
+    return _with_line_numbers(lines, _line_blocks(lines), after)
+
+
+def _line_blocks(lines: DataFrame) -> DataFrame:
+    blocks = lines.groupBy("arquivo_origem", block_of("linha_origem").alias("_block"))
+    masks = blocks.agg(mask_of("linha_origem").alias("_mask"))
+    ends = running_totals(masks, [], _BLOCK_KEY, {"_end": "bit_count(_mask)"})
+    return measured(ends, "line-blocks")
+
+
+def _with_line_numbers(lines: DataFrame, blocks: DataFrame, after: int) -> DataFrame:
+    number = F.col("_end") - members_above("_mask", "linha_origem") + after
+    joined = lines.withColumn("_block", block_of("linha_origem")).join(blocks, _BLOCK_KEY)
+    return joined.select(number.alias("id_transacao"), *lines.columns)
+
+
+def assemble_star(
+    clean: DataFrame, members: Callable[[Dimension], DataFrame], after: int = 0
+) -> Warehouse:
+    """The dimensions that ``members`` supplies, around the cleaned lines with all five ids added.
+
+    ``members`` must give one row for every key in the lines. The four calls and the numbering of
+    the lines do not depend on each other, and run side by side.
+    """
+    steps = [partial(_line_blocks, clean), *(partial(members, each) for each in DIMENSIONS)]
+    blocks, *tables = concurrently(clean.sparkSession, lambda step: step(), steps)
+    ids = {each: table.select(each.id, *each.key) for each, table in zip(DIMENSIONS, tables)}
 
+    def with_ids(rows: DataFrame, dimensions: list[Dimension]) -> DataFrame:
+        for each in dimensions:
+            rows = lookup(rows, ids[each], each.key, "left", null_safe=each is DATE, probe=clean)
+        return rows
 
-def attach_dimension_ids(
-    clean: DataFrame, dimensions: Mapping[str, DataFrame], probe: DataFrame | None = None
-) -> DataFrame:
-    """Add the four dimension ids. Each table has one row per key; a null date finds the null row."""
-    rows = clean
-    for dimension in DIMENSIONS:
-        ids = dimensions[dimension.table].select(dimension.id, *dimension.key)
-        rows = lookup(
-            rows, ids, dimension.key, "left",
-            null_safe=dimension is DATE, probe=clean if probe is None else probe,
-        )
-    return rows
+    # Keys that a broadcast can resolve go first, so that their text is never shuffled.
+    small = [each for each in DIMENSIONS if fits_broadcast(ids[each])]
+    large = [each for each in DIMENSIONS if each not in small]
+    keyed = with_ids(_with_line_numbers(with_ids(clean, small), blocks, after), large)
+    return Warehouse.of({FACT: keyed, **{each.table: rows for each, rows in zip(DIMENSIONS, tables)}})
 
 
-def build_fact(clean: DataFrame, dimensions: Mapping[str, DataFrame], after: int = 0) -> DataFrame:
+def build_fact(clean: DataFrame, members: Callable[[Dimension], DataFrame]) -> DataFrame:
     """One fact row per cleaned line, with ids in place of its natural keys."""
-    return attach_dimension_ids(number_lines(clean, after), dimensions, probe=clean).select(*FACT_COLUMNS)
+    return assemble_star(clean, members).fact.select(*FACT_COLUMNS)
 
 
 def build_warehouse(lines: DataFrame) -> Warehouse:
     """The whole star schema from raw statement lines."""
     clean = clean_statements(lines)
-    steps = {
-        **{d.table: lambda d=d: build_dimension(clean, d) for d in DIMENSIONS},
-        FACT: lambda: number_lines(clean),
-    }
-    tables = dict(zip(steps, concurrently(lines.sparkSession, lambda step: step(), steps.values())))
-    tables[FACT] = attach_dimension_ids(tables[FACT], tables, probe=clean).select(*FACT_COLUMNS)
-    return Warehouse.of(tables)
+    star = assemble_star(clean, partial(build_dimension, clean))
+    return star.with_fact(star.fact.select(*FACT_COLUMNS))

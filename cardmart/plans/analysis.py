@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardmart.operators import billing, categories, charges, foreign, households, merchants, reissues, sketches, trends
 from cardmart.plans.cleaning import clean_statements
 from cardmart.schema import FACT
-from cardmart.sources.tables import publish, read_statement_reissues, read_table, read_warehouse
+from cardmart.sources.tables import publish, read_statement_lines, read_statement_reissues, read_warehouse
 
 
 def statement_balances(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,7 +120,7 @@ def approx_frequent_merchants(spark: SparkSession, folder: str) -> DataFrame:
 
 def reissue_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Show which charges each corrected statement added or removed."""
-    lines = read_table(spark, folder, "statement_lines")
+    lines = read_statement_lines(spark, folder)
     return reissues.reissue_changes(lines, read_statement_reissues(spark, folder))
 
 

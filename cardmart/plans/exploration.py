@@ -10,17 +10,17 @@ from cardmart.sources.tables import read_warehouse, register_views
 
 UNATTRIBUTED_SPEND = {"nome_titular": (CORPORATE_HOLDER, NO_HOLDER), "ano": (2023,)}
 
-YEARLY_REACH = """
-    SELECT ano,
-           count(DISTINCT nome_titular) AS qtd_titulares,
-           count(DISTINCT nome_categoria) AS qtd_categorias,
-           count(DISTINCT nome_estabelecimento) AS qtd_estabelecimentos
-    FROM fato_transacao
-    JOIN dim_data USING (id_data)
-    JOIN dim_categoria USING (id_categoria)
-    JOIN dim_titular USING (id_titular)
-    JOIN dim_estabelecimento USING (id_estabelecimento)
-    GROUP BY ano
+YEARLY_SPEND = """
+    WITH cards AS (
+        SELECT id_titular, ano, count(*) AS lines, sum(valor_brl) AS amount
+        FROM fato_transacao JOIN dim_data USING (id_data)
+        WHERE valor_brl > 0
+        GROUP BY id_titular, ano
+    )
+    SELECT nome_titular, ano, count(*) AS qtd_cartoes, sum(lines) AS qtd_compras,
+           CAST(sum(amount) AS decimal(28,2)) AS total_gasto
+    FROM cards JOIN dim_titular USING (id_titular)
+    GROUP BY nome_titular, ano
 """
 
 
@@ -49,8 +49,8 @@ def slice_warehouse(spark: SparkSession, folder: str, slicers: star.Slicers = UN
     return star.slice_warehouse(read_warehouse(spark, folder), slicers).fact
 
 
-def run_sql(spark: SparkSession, folder: str, query: str = YEARLY_REACH) -> DataFrame:
-    """Run Spark SQL on the five tables by name; by default, count each year's distinct names."""
+def run_sql(spark: SparkSession, folder: str, query: str = YEARLY_SPEND) -> DataFrame:
+    """Run Spark SQL on the five tables by name; by default, each holder's spend per year."""
     register_views(read_warehouse(spark, folder))
     return spark.sql(query)
 

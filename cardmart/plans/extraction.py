@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardmart.operators import extraction
 from cardmart.schema import REJECTED_FILES
 from cardmart.sources.landing import parse_folder
-from cardmart.sources.tables import publish, read_statement_files, read_table
+from cardmart.sources.tables import publish, read_statement_files, read_statement_lines
 
 
 def _parse_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,4 +42,4 @@ def tag_source(spark: SparkSession, folder: str) -> DataFrame:
 def combine_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Put the staged lines and the records of the landed files into one table, by column name."""
     landed = extraction.statement_lines(_parse_table(spark, folder))
-    return extraction.combine_statements(read_table(spark, folder, "statement_lines"), landed)
+    return extraction.combine_statements(read_statement_lines(spark, folder), landed)

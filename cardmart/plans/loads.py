@@ -73,7 +73,7 @@ def build_dim_merchant(spark: SparkSession, folder: str) -> DataFrame:
 
 def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Map each transaction id of a full load to its file and position, which the fact does not keep."""
-    return star_schema.number_lines(tables.read_table(spark, folder, "statement_lines").select(*LINE_KEY))
+    return star_schema.number_lines(read_statement_lines(spark, folder).select(*LINE_KEY))
 
 
 def build_fact(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,8 +82,8 @@ def build_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Try a full load without storing it, and show the fact with the keys that its ids resolve to."""
-    return _with_natural_keys(star_schema.build_warehouse(read_statement_lines(spark, folder)))
+    """Rehearse a full load without storing it, and give the checksums that its tables would have."""
+    return audit.table_checksums(star_schema.build_warehouse(read_statement_lines(spark, folder)))
 
 
 def load_warehouse(spark: SparkSession, landing: str, target: str | None = None, strict: bool = False) -> DataFrame:
@@ -110,7 +110,7 @@ def write_warehouse(spark: SparkSession, folder: str, target: str | None = None)
 
 def _copy_to_database(warehouse: Warehouse, destination: Database | None) -> DataFrame:
     spark = warehouse.fact.sparkSession
-    destination = destination or Database.in_process()
+    destination = destination or Database.in_process(spark)
     database.write_warehouse_jdbc(warehouse, destination)
     arrived = materialize(audit.table_checksums(database.read_warehouse_jdbc(spark, destination)), "checksums")
     # A task that is retried after its insert was committed leaves its rows twice.

@@ -35,19 +35,30 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]):
+    """Like ``session_settings``, but a setting that the session already has is left as it is."""
+    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    return session_settings(spark, unset)
+
+
 def hadoop_path(spark: SparkSession, path: str):
     """A path and its Hadoop file system, so that any storage Spark can reach will do."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location, location.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the application's own process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the cluster names it."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="cardmart-"))
     return context.getCheckpointDir()

@@ -22,7 +22,7 @@ def read_statement_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_statement_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Records already extracted from statement files, still as text."""
-    return spread(read_table(spark, folder, "statement_lines"), "linha_origem")
+    return read_table(spark, folder, "statement_lines")
 
 
 def read_statement_reissues(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cardmart.schema import schema_of
-from cardmart.session import session_settings
+from cardmart.session import default_settings
 from cardmart.sources.store import TableStore
 
 BatchWriter = Callable[[TableStore, DataFrame], None]
@@ -62,6 +62,5 @@ def _start(rows: DataFrame, target: str, mode: str, commit_batch: Callable, ever
     spark = rows.sparkSession
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).foreachBatch(commit_batch).trigger(**trigger)
-    unset = {name: value for name, value in _STATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
-    with session_settings(spark, unset):
+    with default_settings(spark, _STATE_DEFAULTS):
         return writer.start(checkpointLocation=f"{target}/_checkpoint")
