@@ -38,7 +38,9 @@ def segment_cards(warehouse: Warehouse, segments: int = 6, min_purchases: int =
     points = profiles.withColumn("features", array_to_vector(F.col("perfil")))
 
     def fit(seed: int):
-        return KMeans(k=segments, seed=seed, tol=1e-3, predictionCol="segmento").fit(points)
+        # The block solver fails when there are fewer distinct profiles than segments.
+        k_means = KMeans(k=segments, seed=seed, tol=1e-3, solver="row", predictionCol="segmento")
+        return k_means.fit(points)
 
     best = min(concurrently(points.sparkSession, fit, range(starts)), key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("perfil", "features")

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardmart.operators.star import purchases, with_attributes
+from cardmart.schema import MONEY
 from cardmart.warehouse import Warehouse
 
 # 2^14 HyperLogLog registers: a standard error of about 0.8%.
 _REGISTER_BITS = 14
-# A quantile's rank is off by at most 1/10,000 of its group.
-_RANK_ACCURACY = 10_000
+# The size of a KLL sketch at which a quantile's rank is off by less than about 0.04% of its group.
+_QUANTILE_SKETCH_SIZE = 8192
 
 
 def approx_distinct_counts(warehouse: Warehouse) -> DataFrame:
@@ -32,13 +33,24 @@ def approx_distinct_counts(warehouse: Warehouse) -> DataFrame:
 
 
 def approx_ticket_quantiles(warehouse: Warehouse) -> DataFrame:
-    """The estimated median, 90th and 99th percentile of purchases per category and year."""
+    """The estimated median, 90th and 99th percentile of purchases per category and year.
+
+    Amounts are sketched as whole cents, so every estimate is exactly an amount that occurs.
+    """
     by = ["nome_categoria", "ano"]
-    estimates = with_attributes(warehouse, purchases(warehouse.fact), by).groupBy(*by).agg(
-        F.count("*").alias("qtd_compras"),
-        F.percentile_approx("valor_brl", [0.5, 0.9, 0.99], _RANK_ACCURACY).alias("_at"),
+    sketches = (
+        with_attributes(warehouse, purchases(warehouse.fact), by)
+        .groupBy(*by)
+        .agg(
+            F.expr("count(*) AS qtd_compras"),
+            F.expr(f"kll_sketch_agg_bigint(bigint(valor_brl * 100), {_QUANTILE_SKETCH_SIZE}) AS _cents"),
+        )
+    )
+    estimates = (
+        f"CAST(kll_sketch_get_quantile_bigint(_cents, {percent / 100}D) * 0.01 AS {MONEY}) AS p{percent}"
+        for percent in (50, 90, 99)
     )
-    return estimates.selectExpr(*by, "qtd_compras", "_at[0] AS p50", "_at[1] AS p90", "_at[2] AS p99")
+    return sketches.selectExpr(*by, "qtd_compras", *estimates)
 
 
 def approx_frequent_merchants(clean: DataFrame, min_share: float = 0.002) -> DataFrame:

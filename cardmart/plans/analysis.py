@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardmart.operators import billing, categories, charges, foreign, households, merchants, reissues, sketches, trends
 from cardmart.plans.cleaning import clean_statements
-from cardmart.schema import FACT
 from cardmart.sources.tables import publish, read_statement_lines, read_statement_reissues, read_warehouse
 
+RECATEGORIZED_FACT = "fato_transacao_categorizado"
+
 
 def statement_balances(spark: SparkSession, folder: str) -> DataFrame:
     """Total each statement, carry its account's balance forward and show missing months."""
@@ -127,4 +128,5 @@ def reissue_changes(spark: SparkSession, folder: str) -> DataFrame:
 def fill_missing_categories(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store a fact whose uncategorised rows have their merchant's usual category, and show each row's."""
     filled = categories.fill_missing_categories(read_warehouse(spark, folder))
-    return publish(spark, {FACT: filled}, target).read(FACT).select("id_transacao", "id_categoria", "preenchida")
+    stored = publish(spark, {RECATEGORIZED_FACT: filled}, target).read(RECATEGORIZED_FACT)
+    return stored.select("id_transacao", "id_categoria", "preenchida")

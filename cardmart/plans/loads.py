@@ -102,6 +102,16 @@ def load_warehouse(spark: SparkSession, landing: str, target: str | None = None,
     return _with_natural_keys(stored)
 
 
+def reload_warehouse(spark: SparkSession, folder: str, target: str, load_id: str) -> DataFrame:
+    """Replace a target's star schema by that of the staged lines, resuming a stopped attempt.
+
+    Readers keep the earlier warehouse until the load has finished. The result is each merchant's
+    control totals, from the stored tables.
+    """
+    loading.reload(TableStore(spark, target), read_statement_lines(spark, folder), load_id)
+    return audit.merchant_control_totals(read_warehouse(spark, target))
+
+
 def write_warehouse(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Copy a stored warehouse to a target, replacing what is there, and give the copy's checksums."""
     source = read_warehouse(spark, folder, verify=True)
@@ -142,8 +152,9 @@ def upsert_dimensions(spark: SparkSession, folder: str, target: str | None = Non
     store = _open_target(spark, target)
 
     def merge(dimension: Dimension) -> DataFrame:
-        known, added = star_schema.match_members(clean, dimension, stored[dimension.table])
-        store.replace(dimension.table, stored[dimension.table].unionByName(added))
+        current = store.read(dimension.table) if dimension.table in store else stored[dimension.table]
+        known, added = star_schema.match_members(clean, dimension, current)
+        store.append(dimension.table, added if dimension.table in store else current.unionByName(added))
         seen = known.selectExpr(*dimension.key, "'revista' AS situacao").unionByName(
             added.selectExpr(*dimension.key, "'nova' AS situacao")
         )
@@ -174,6 +185,17 @@ def append_statements(spark: SparkSession, folder: str, target: str | None = Non
     return store.read(FACT)
 
 
+def append_statement_files(
+    spark: SparkSession, landing: str, target: str, strict: bool = False
+) -> DataFrame:
+    """Add the files below a landing folder that a target's warehouse lacks, and give its sizes."""
+    parsed = parse_folder(spark, landing, strict=strict)
+    store = TableStore(spark, target)
+    store.replace(REJECTED_FILES, extraction.rejected_files(parsed))
+    loading.append_statements(store, extraction.statement_lines(parsed))
+    return audit.table_counts(Warehouse(store.read))
+
+
 def merge_reissued_statements(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Keep the staged lines in a target, with each corrected statement in its latest version."""
     store = _open_target(spark, target)

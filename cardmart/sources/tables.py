@@ -36,17 +36,20 @@ def read_warehouse(spark: SparkSession, folder: str, *, verify: bool = False) ->
     With ``verify``, all five tables are opened at once, and a missing table or column is an error.
     """
     store = TableStore(spark, folder)
-    if not verify:
-        return Warehouse(store.read if store.version else lambda table: read_table(spark, folder, table))
 
-    def open_verified(table: str) -> DataFrame:
+    def open_table(table: str) -> DataFrame:
+        if not store.version and not verify:
+            return read_table(spark, folder, table)
         rows = store.read(table) if store.version else _read_as_written(spark, folder, table)
         missing = [name for name in TABLE_COLUMNS[table] if name not in rows.columns]
         if missing:
             raise ValueError(f"{table} in {folder} lacks the columns {', '.join(missing)}")
         return rows.select(*TABLE_COLUMNS[table])
 
-    return Warehouse.of(dict(zip(WAREHOUSE_TABLES, concurrently(spark, open_verified, WAREHOUSE_TABLES))))
+    warehouse = Warehouse(open_table)
+    if verify:
+        concurrently(spark, warehouse.__getitem__, WAREHOUSE_TABLES)
+    return warehouse
 
 
 def _read_as_written(spark: SparkSession, folder: str, table: str) -> DataFrame:

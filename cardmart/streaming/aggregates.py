@@ -1,4 +1,4 @@
-"""Streams that keep totals, rankings and alerts current.
+"""Streams that keep totals, rankings and alerts current. Each takes a stream of raw lines.
 
 An installment can revise a month that is a year and a half old, and statements arrive weeks late,
 so none of these has a watermark. Their results do not depend on how the input is cut into batches,
@@ -9,7 +9,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from cardmart.functions.money import money_sum, ratio
 from cardmart.functions.paths import account, due_date
@@ -19,7 +18,7 @@ from cardmart.operators.reissues import VERSION_KEY, current_totals, version_tot
 from cardmart.operators.star import purchases
 from cardmart.schema import NO_CATEGORY
 from cardmart.sources.store import TableStore
-from cardmart.streaming.runner import start_updating
+from cardmart.streaming.runner import Stream
 
 HOLDER_MONTHS = "gasto_titular_mes"
 TOP_MERCHANTS = "maiores_estabelecimentos"
@@ -29,30 +28,34 @@ DUPLICATE_ALERTS = "cobrancas_repetidas"
 DAILY_ARRIVALS = "recebimentos_diarios"
 
 
-def _keep_upserted(groups: DataFrame, table: str, key: Sequence[str], target: str, every: str | None) -> StreamingQuery:
-    return start_updating(groups, target, lambda store, changed: store.upsert(table, changed, key), every)
+def _upserted(table: str, groups: DataFrame, key: Sequence[str]) -> Stream:
+    return Stream(table, groups, "update", lambda store, changed: store.upsert(table, changed, key))
 
 
 def _dated_purchases(lines: DataFrame) -> DataFrame:
     return purchases(clean_statements(lines)).where("data_completa IS NOT NULL")
 
 
-def stream_holder_month_spend(lines: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
-    """Keep the measures of each holder and purchase month."""
+def holder_month_spend(lines: DataFrame) -> Stream:
+    """The measures of each holder and purchase month."""
     key = ["nome_titular", "ano", "mes"]
     bought = "if(valor_brl > 0, valor_brl, NULL)"
-    months = clean_statements(lines).groupBy(*key).agg(
-        F.expr("sum(if(valor_brl > 0, 1L, NULL)) AS qtd_compras"),
-        money_sum(bought).alias("total_gasto"),
-        ratio(f"sum({bought})", f"count({bought})").alias("ticket_medio"),
-        money_sum("if(valor_brl < 0, valor_brl, NULL)").alias("total_estornos"),
+    months = (
+        clean_statements(lines)
+        .groupBy(*key)
+        .agg(
+            F.expr(f"nullif(count({bought}), 0) AS qtd_compras"),
+            money_sum(bought).alias("total_gasto"),
+            ratio(f"sum({bought})", f"count({bought})").alias("ticket_medio"),
+            money_sum("if(valor_brl < 0, valor_brl, NULL)").alias("total_estornos"),
+        )
+        .where("total_gasto IS NOT NULL OR total_estornos IS NOT NULL")
     )
-    active = months.where("total_gasto IS NOT NULL OR total_estornos IS NOT NULL")
-    return _keep_upserted(active, HOLDER_MONTHS, key, target, every)
+    return _upserted(HOLDER_MONTHS, months, key)
 
 
-def stream_top_merchants(lines: DataFrame, target: str, every: str | None = None, n: int = 10) -> StreamingQuery:
-    """Publish the ``n`` largest merchants of each purchase month after every batch.
+def top_merchants(lines: DataFrame, n: int = 10) -> Stream:
+    """The ``n`` largest merchants of each purchase month, published after every batch.
 
     Totals only grow, so the new leaders are among the old ones and the merchants that the batch
     changed. The totals of all others wait in the stream's state and are not read.
@@ -60,58 +63,66 @@ def stream_top_merchants(lines: DataFrame, target: str, every: str | None = None
     month = ["ano", "mes"]
     key = [*month, "nome_estabelecimento"]
     figures = ["qtd_visitas", "total_gasto"]
-    totals = _dated_purchases(lines).groupBy(*key).agg(
-        F.count("*").alias("qtd_visitas"), money_sum("valor_brl").alias("total_gasto")
+    totals = (
+        _dated_purchases(lines)
+        .groupBy(*key)
+        .agg(F.count("*").alias("qtd_visitas"), money_sum("valor_brl").alias("total_gasto"))
     )
 
     def write(store: TableStore, contenders: DataFrame) -> None:
         if TOP_MERCHANTS in store:
             both = contenders.unionByName(store.read(TOP_MERCHANTS).drop("posicao"))
             contenders = both.groupBy(*key).agg(*(F.max(name).alias(name) for name in figures))
-        leaders = top_per_group(contenders, month, [F.desc("total_gasto"), "nome_estabelecimento"], n)
-        store.replace(TOP_MERCHANTS, leaders.select(*month, "posicao", "nome_estabelecimento", *figures))
+        order = [F.desc("total_gasto"), "nome_estabelecimento"]
+        top = top_per_group(contenders, month, order, n)
+        store.replace(TOP_MERCHANTS, top.select(*month, "posicao", "nome_estabelecimento", *figures))
 
-    return start_updating(totals, target, write, every)
+    return Stream(TOP_MERCHANTS, totals, "update", write)
 
 
-def stream_reissue_upsert(reissues: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
-    """Keep the totals of each corrected statement's highest version, despite repeats and disorder."""
+def reissue_upsert(reissues: DataFrame) -> Stream:
+    """The totals of each corrected statement's highest version, despite repeats and disorder."""
 
     def write(store: TableStore, changed: DataFrame) -> None:
-        files = store.upsert(STATEMENT_VERSIONS, changed, VERSION_KEY).select("arquivo_origem").distinct()
+        files = store.upsert(STATEMENT_VERSIONS, changed, VERSION_KEY).select("arquivo_origem")
         versions = store.read(STATEMENT_VERSIONS).join(files, "arquivo_origem", "left_semi")
         store.upsert(CURRENT_STATEMENTS, current_totals(versions), ["arquivo_origem"])
 
-    return start_updating(version_totals(reissues), target, write, every)
+    return Stream(CURRENT_STATEMENTS, version_totals(reissues), "update", write)
+
+
+def duplicate_charges(lines: DataFrame) -> Stream:
+    """An alert for each charge that an account was billed twice or more, however far apart."""
+    card = ["conta", "nome_titular", "final_cartao"]
+    installment = ["num_parcela", "total_parcelas"]
+    charge = [*card, "nome_estabelecimento", "data_completa", "valor_brl", *installment]
+    repeated = (
+        _dated_purchases(lines)
+        .withColumn("conta", account())
+        .groupBy(*charge)
+        .agg(
+            F.count("*").alias("qtd_linhas"),
+            F.min("arquivo_origem").alias("primeiro_arquivo"),
+            F.max("arquivo_origem").alias("ultimo_arquivo"),
+        )
+        .where("qtd_linhas > 1")
+    )
+    return _upserted(DUPLICATE_ALERTS, repeated, charge)
 
 
-def stream_duplicate_charges(lines: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
-    """Keep an alert for each charge that an account has been billed twice or more, however far apart."""
-    charge = [
-        "conta", "nome_titular", "final_cartao", "nome_estabelecimento",
-        "data_completa", "valor_brl", "num_parcela", "total_parcelas",
-    ]
-    seen = _dated_purchases(lines).withColumn("conta", account()).groupBy(*charge).agg(
-        F.count("*").alias("qtd_linhas"),
-        F.min("arquivo_origem").alias("primeiro_arquivo"),
-        F.max("arquivo_origem").alias("ultimo_arquivo"),
-    )
-    return _keep_upserted(seen.where("qtd_linhas > 1"), DUPLICATE_ALERTS, charge, target, every)
-
-
-def stream_ingest_monitor(lines: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
-    """Count, per day of arrival, all lines, those past their due date and those that cleaning patched."""
-    conditions = {
-        "qtd_atrasadas": "dia_recebido > vencimento",
-        "qtd_sem_data": "data_completa IS NULL",
-        "qtd_sem_categoria": f"nome_categoria = '{NO_CATEGORY}'",
-        "qtd_sem_parcela": "num_parcela IS NULL",
-        "qtd_valor_zero": "valor_brl = 0",
-    }
+def ingest_monitor(lines: DataFrame) -> Stream:
+    """Per day of arrival: all lines, those past their due date, and those that cleaning patched."""
     days = (
         clean_statements(lines)
         .withColumns({"dia_recebido": F.col("recebido_em").cast("date"), "vencimento": due_date()})
         .groupBy("dia_recebido")
-        .agg(F.count("*").alias("qtd_linhas"), *(F.expr(f"count_if({test}) AS {name}") for name, test in conditions.items()))
+        .agg(
+            F.expr("count(*) AS qtd_linhas"),
+            F.expr("count_if(dia_recebido > vencimento) AS qtd_atrasadas"),
+            F.expr("count_if(data_completa IS NULL) AS qtd_sem_data"),
+            F.expr(f"count_if(nome_categoria = '{NO_CATEGORY}') AS qtd_sem_categoria"),
+            F.expr("count_if(num_parcela IS NULL) AS qtd_sem_parcela"),
+            F.expr("count_if(valor_brl = 0) AS qtd_valor_zero"),
+        )
     )
-    return _keep_upserted(days, DAILY_ARRIVALS, ["dia_recebido"], target, every)
+    return _upserted(DAILY_ARRIVALS, days, ["dia_recebido"])

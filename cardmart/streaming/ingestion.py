@@ -1,40 +1,40 @@
-"""Streams that load arriving statements. Started again on the same target, each continues where it stopped."""
+"""Streams that load arriving statements."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from cardmart.loading import extend_warehouse
 from cardmart.operators.cleaning import clean_statements
 from cardmart.operators.extraction import rejected_files, statement_lines
-from cardmart.schema import FACT_VALUES, LINE_KEY, NATURAL_KEYS, REJECTED_FILES, TEXT_COLUMNS
+from cardmart.schema import FACT, FACT_VALUES, LINE_KEY, NATURAL_KEYS, REJECTED_FILES, TEXT_COLUMNS
 from cardmart.session import materialize
 from cardmart.sources.landing import parse_landed, stream_folder
 from cardmart.sources.store import TableStore
-from cardmart.streaming.runner import start_appending
+from cardmart.streaming.runner import Stream
 
 CLEAN_LINES = "linhas_limpas"
 
 
-def stream_statement_files(
-    spark: SparkSession, landing: str, target: str, every: str | None = None, files_per_batch: int = 100_000
-) -> StreamingQuery:
-    """Append the cleaned lines of each statement file that lands, and quarantine unreadable files."""
+def statement_files(spark: SparkSession, landing: str, files_per_batch: int = 100_000) -> Stream:
+    """Append the cleaned lines of each statement file that lands; quarantine unreadable files."""
 
     def write(store: TableStore, files: DataFrame) -> None:
         parsed = parse_landed(files, landing)
+        clean = clean_statements(statement_lines(parsed))
         store.append(REJECTED_FILES, rejected_files(parsed))
-        store.append(CLEAN_LINES, clean_statements(statement_lines(parsed)).select(*LINE_KEY, *NATURAL_KEYS, *FACT_VALUES))
+        store.append(CLEAN_LINES, clean.select(*LINE_KEY, *NATURAL_KEYS, *FACT_VALUES))
 
-    return start_appending(stream_folder(spark, landing, files_per_batch=files_per_batch), target, write, every)
+    arriving = stream_folder(spark, landing, files_per_batch=files_per_batch)
+    return Stream(CLEAN_LINES, arriving, "append", write)
 
 
-def stream_warehouse_load(lines: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
+def warehouse_load(lines: DataFrame) -> Stream:
     """Grow a star schema from a stream of raw lines. An id never changes once it is given.
 
     Ids depend on the order of arrival, so this fact also records each line's file and position.
     """
 
     def write(store: TableStore, batch: DataFrame) -> None:
-        extend_warehouse(store, materialize(batch.select(*LINE_KEY, *TEXT_COLUMNS), "batch"), lineage=True)
+        # A batch can only be read whole; stored, each dimension reads just its own columns.
+        extend_warehouse(store, materialize(batch, "batch"), lineage=True)
 
-    return start_appending(lines, target, write, every)
+    return Stream(FACT, lines.select(*LINE_KEY, *TEXT_COLUMNS), "append", write)

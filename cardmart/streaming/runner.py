@@ -1,66 +1,74 @@
 """What all streams share: their source, their checkpoint and exactly-once commits."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cardmart.schema import schema_of
 from cardmart.session import default_settings
+from cardmart.sources.landing import file_stream_reader
 from cardmart.sources.store import TableStore
 
-BatchWriter = Callable[[TableStore, DataFrame], None]
-
 # No line is ever too late, so state never expires. It is kept on disk rather than on the heap, and
 # each batch uploads only its changes. A cluster's own choice of these settings is respected.
 _STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
-def read_deliveries(spark: SparkSession, inbox: str, table: str, files_per_batch: int = 10_000) -> DataFrame:
-    """A stream of the Parquet files that arrive below a folder, in the layout of a staging table."""
-    reader = spark.readStream.schema(schema_of(table)).option("maxFilesPerTrigger", files_per_batch)
+def read_deliveries(
+    spark: SparkSession, inbox: str, table: str = "statement_lines", files_per_batch: int = 10_000
+) -> DataFrame:
+    """A stream of the Parquet files that arrive below a folder, laid out like a staging table."""
+    reader = file_stream_reader(spark, files_per_batch).schema(schema_of(table))
     return reader.parquet(inbox, recursiveFileLookup=True)
 
 
-def start_appending(rows: DataFrame, target: str, write: BatchWriter, every: str | None) -> StreamingQuery:
-    """Hand each batch to ``write`` exactly once.
-
-    The batch number is committed together with the tables, so a batch that Spark offers again after
-    a failure is recognised and skipped.
-    """
-
-    def commit_batch(batch: DataFrame, batch_id: int) -> None:
-        store = TableStore(rows.sparkSession, target)
-        if batch_id > store.notes.get("last_batch", -1):
-            write(store, batch)
-            store.commit(last_batch=batch_id)
-
-    return _start(rows, target, "append", commit_batch, every)
+@dataclass(frozen=True)
+class Stream:
+    """Streaming ``rows``, and how to ``write`` a batch of them so that ``table`` stays current.
 
-
-def start_updating(groups: DataFrame, target: str, write: BatchWriter, every: str | None) -> StreamingQuery:
-    """Hand ``write`` the groups of a streaming aggregation that each batch changed.
-
-    They carry their whole totals, not increments, so writing a batch twice does no harm.
+    After a failure Spark offers the last batch again. In append mode that batch is skipped, because
+    its number was committed together with the tables. In update mode it has to run again to save
+    its state, but its rows are whole totals rather than increments, so rewriting them does no harm.
     """
 
-    def commit_batch(changed: DataFrame, batch_id: int) -> None:
-        store = TableStore(groups.sparkSession, target)
-        write(store, changed)
-        store.commit(last_batch=batch_id)
-
-    return _start(groups, target, "update", commit_batch, every)
-
-
-def _start(rows: DataFrame, target: str, mode: str, commit_batch: Callable, every: str | None) -> StreamingQuery:
-    """Run a batch ``every`` interval, such as "5 minutes", or without one until the input is used up."""
-    spark = rows.sparkSession
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = rows.writeStream.outputMode(mode).foreachBatch(commit_batch).trigger(**trigger)
-    with default_settings(spark, _STATE_DEFAULTS):
-        return writer.start(checkpointLocation=f"{target}/_checkpoint")
+    table: str
+    rows: DataFrame
+    mode: Literal["append", "update"]
+    write: Callable[[TableStore, DataFrame], object]
+
+    def start(self, target: str, every: str | None = None) -> StreamingQuery:
+        """Start or resume: a batch ``every`` interval, or without one until the input is used up."""
+        spark = self.rows.sparkSession
+
+        def commit_batch(batch: DataFrame, batch_id: int) -> None:
+            store = TableStore(spark, target)
+            last_batch = store.notes.get("last_batch", -1)
+            if batch_id < last_batch:
+                raise RuntimeError(f"the checkpoint of {target} is older than its tables")
+            if batch_id > last_batch or self.mode == "update":
+                self.write(store, batch)
+                store.commit(last_batch=batch_id)
+
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = self.rows.writeStream.outputMode(self.mode).foreachBatch(commit_batch)
+        with default_settings(spark, _STATE_DEFAULTS):
+            return writer.trigger(**trigger).start(checkpointLocation=f"{target}/_checkpoint")
+
+    def run(self, target: str, every: str | None = None) -> DataFrame:
+        """Run until the stream stops, and give its table, which is empty if nothing has arrived."""
+        spark = self.rows.sparkSession
+        self.start(target, every).awaitTermination()
+        store = TableStore(spark, target)
+        if self.table not in store:
+            self.write(store, spark.createDataFrame([], self.rows.schema).limit(0))
+            store.commit()
+        return store.read(self.table)

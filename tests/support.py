@@ -1,8 +1,10 @@
 """Small inputs, and comparison of results with DuckDB."""
 
+import io
 import math
 import os
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -12,8 +14,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from cardmart.schema import FILE_HEADERS, TABLE_COLUMNS
+from cardmart.schema import FILE_HEADERS, TABLE_COLUMNS, WAREHOUSE_TABLES
 from cardmart.session import session_settings
+from cardmart.warehouse import Warehouse
 
 HEADER = ";".join(FILE_HEADERS.values())
 
@@ -110,6 +113,16 @@ def in_any_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [(v is None, v) for v in row if not isinstance(v, float)])
 
 
+def contents(warehouse: Warehouse) -> dict[str, list[tuple]]:
+    return {table: in_any_order(rows_of(warehouse[table])) for table in WAREHOUSE_TABLES}
+
+
+def plan_of(result: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain(mode)
+    return printed.getvalue()
+
+
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for table in TABLE_COLUMNS:
