@@ -61,13 +61,16 @@ def _month(text: str) -> date:
 _OPTIONS = {
     "target": ("--target", {"help": "folder in which the job stores its tables"}),
     "strict": ("--strict", {"action": "store_true", "help": "fail on an unreadable file"}),
-    "load_id": ("--load-id", {"help": "name of this load; repeat it to resume"}),
     "destination": ("--jdbc-url", {"type": _database, "help": "database to load"}),
     "every": ("--every", {"help": "keep running, with a batch per interval such as '5 minutes'"}),
     "by": ("--by", {"nargs": "*", "metavar": "ATTRIBUTE", "help": "attributes to group by"}),
     "slicers": (
         "--where",
-        {"action": _AddSlicerValue, "metavar": "ATTRIBUTE=VALUE", "help": "slicer; may be repeated"},
+        {
+            "action": _AddSlicerValue,
+            "metavar": "ATTRIBUTE=VALUE",
+            "help": "slicer; may be repeated",
+        },
     ),
     "dimensions": ("--dimensions", {"nargs": "*", "type": _dimension, "help": "tables to attach"}),
     "n": ("--top", {"type": int, "help": "length of the ranking"}),

@@ -29,8 +29,9 @@ _INSTALLMENT = rf"\A{_PADDING}{_INTEGER}{_PADDING}/{_PADDING}{_INTEGER}{_PADDING
 
 def clean_name(column: str, default: str, placeholders: tuple[str, ...] = ()) -> Column:
     """Text without outer white space; ``default`` for null and for any of the placeholders."""
-    # Most names start and end in a visible ASCII character, which is far cheaper to see than to trim.
-    bare = f"{column} BETWEEN '!' AND '~' AND substring(binary({column}), -1) BETWEEN X'21' AND X'7E'"
+    # Most names start and end in visible ASCII, and seeing that is far cheaper than trimming.
+    last_byte = f"substring(binary({column}), -1)"
+    bare = f"{column} BETWEEN '!' AND '~' AND {last_byte} BETWEEN binary('!') AND binary('~')"
     name = f"if({bare}, {column}, btrim({column}, '{WHITE_SPACE}'))"
     if placeholders:
         name = f"if({name} IN ({', '.join(map(repr, placeholders))}), NULL, {name})"

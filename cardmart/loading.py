@@ -1,7 +1,6 @@
-"""Bring statement lines into a target: in full, resumably, or on top of what is stored.
+"""Bring statement lines into a target: in full and resumably, or on top of what is stored.
 
-Each function ends in a single commit, so readers see all of its changes or none, and a run that
-failed can simply be repeated.
+Readers see all of a load's changes or none, and a load that failed can simply be repeated.
 """
 
 from pyspark.sql import DataFrame
@@ -12,57 +11,61 @@ from cardmart.operators.joins import lookup
 from cardmart.operators.reissues import as_first_version, highest_versions, lines_of_versions
 from cardmart.operators.star_schema import assemble_star, build_dimension, build_fact, match_members
 from cardmart.operators.trends import fold_into_summary
-from cardmart.schema import DIMENSIONS, FACT, FACT_COLUMNS, LINE_KEY, LOADED_FILES, TEXT_COLUMNS, Dimension
-from cardmart.session import concurrently, materialize
+from cardmart.schema import DIMENSIONS, FACT, FACT_COLUMNS, LINE_KEY, LOADED_FILES, Dimension
+from cardmart.session import concurrently, materialize, scratch_scope
 from cardmart.sources.store import TableStore
 
 STAGED_LINES = "linhas"
 CATEGORY_MONTH_SUMMARY = "resumo_categoria_mes"
 
-_PENDING_LINES = f"{STAGED_LINES}.pending"
-_PENDING_DIMENSIONS = {dimension: f"{dimension.table}.pending" for dimension in DIMENSIONS}
+_FILE = ["arquivo_origem"]
 
 
-def prepare_reload(store: TableStore, lines: DataFrame, load_id: str) -> None:
-    """The first half of a full reload: stage the lines and write their dimensions, unseen by readers.
+def _pending(dimension: Dimension) -> str:
+    return f"{dimension.table}.pending"
 
-    Steps that an earlier attempt with the same ``load_id`` committed are not repeated. That attempt's
-    staged lines are used instead of ``lines``, so dimensions and fact always come from one input.
+
+@scratch_scope()
+def prepare_reload(store: TableStore, lines: DataFrame, input_id: str) -> None:
+    """The first half of a full reload: store the new dimensions where no reader looks.
+
+    ``input_id`` identifies the content of ``lines``. Dimensions that an earlier attempt finished
+    for the same input are kept; those of any other input are built anew.
     """
-    if store.notes.get("pending_load") != load_id:
-        for table in _PENDING_DIMENSIONS.values():
-            store.forget(table)
-        store.replace(_PENDING_LINES, lines.select(*LINE_KEY, *TEXT_COLUMNS))
-        store.commit(pending_load=load_id)
-
-    missing = [dimension for dimension, table in _PENDING_DIMENSIONS.items() if table not in store]
-    if missing:
-        clean = clean_statements(store.read(_PENDING_LINES))
-        concurrently(store.spark, lambda d: store.replace(_PENDING_DIMENSIONS[d], build_dimension(clean, d)), missing)
-        store.commit()
-
-
-def reload(store: TableStore, lines: DataFrame, load_id: str) -> None:
-    """Replace the warehouse by that of ``lines``, continuing a stopped attempt with the same id."""
-    prepare_reload(store, lines, load_id)
-    staged = store.read(_PENDING_LINES)
-    fact = build_fact(clean_statements(staged), lambda each: store.read(_PENDING_DIMENSIONS[each]))
-    store.replace_all({FACT: fact, LOADED_FILES: _lines_per_file(staged)})
-    for dimension, table in _PENDING_DIMENSIONS.items():
-        store.rename(table, dimension.table)
-    store.forget(_PENDING_LINES)
-    store.commit(pending_load=None)
+    if store.notes.get("pending_input") == input_id:
+        return
+    clean = clean_statements(lines)
+
+    def write(dimension: Dimension) -> None:
+        store.replace(_pending(dimension), build_dimension(clean, dimension))
+
+    concurrently(store.spark, write, DIMENSIONS)
+    store.commit(pending_input=input_id)
+
+
+@scratch_scope()
+def reload(store: TableStore, lines: DataFrame, input_id: str) -> None:
+    """Replace the warehouse by that of ``lines``, resuming a stopped load of the same input."""
+    prepare_reload(store, lines, input_id)
+    fact = build_fact(clean_statements(lines), lambda dimension: store.read(_pending(dimension)))
+    store.replace_all({FACT: fact, LOADED_FILES: _lines_per_file(lines)})
+    for dimension in DIMENSIONS:
+        store.rename(_pending(dimension), dimension.table)
+    store.commit(pending_input=None)
 
 
 def _lines_per_file(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("arquivo_origem").agg(F.count("*").alias("qtd_linhas"))
+    return lines.groupBy(*_FILE).agg(F.count("*").alias("qtd_linhas"))
+
+
+def _without_files(lines: DataFrame, files: DataFrame) -> DataFrame:
+    return lookup(lines, files.select(*_FILE), _FILE, "left_anti")
 
 
 def _admit_new_files(store: TableStore, lines: DataFrame) -> DataFrame:
     """The lines of files that the target has not had yet; those files now count as loaded."""
     if LOADED_FILES in store:
-        loaded = store.read(LOADED_FILES).select("arquivo_origem")
-        lines = materialize(lookup(lines, loaded, ["arquivo_origem"], "left_anti"), "new-lines")
+        lines = materialize(_without_files(lines, store.read(LOADED_FILES)), "new-lines")
     store.append(LOADED_FILES, _lines_per_file(lines))
     return lines
 
@@ -96,48 +99,53 @@ def _last_transaction_id(store: TableStore) -> int:
     return 0
 
 
+@scratch_scope()
 def append_statements(store: TableStore, lines: DataFrame) -> None:
     """Add whole statements to a warehouse, skipping the files that it already has."""
     extend_warehouse(store, _admit_new_files(store, lines))
     store.commit()
 
 
+@scratch_scope()
 def refresh_summary(store: TableStore, lines: DataFrame) -> None:
     """Fold whole statements into the stored month-by-category summary, each file at most once."""
     clean = clean_statements(_admit_new_files(store, lines))
-    store.replace(CATEGORY_MONTH_SUMMARY, fold_into_summary(store.read(CATEGORY_MONTH_SUMMARY), clean))
+    summary = store.read(CATEGORY_MONTH_SUMMARY)
+    store.replace(CATEGORY_MONTH_SUMMARY, fold_into_summary(summary, clean))
     store.commit()
 
 
+@scratch_scope()
 def stage_statements(store: TableStore, lines: DataFrame) -> None:
-    """Add whole statements to the staging table as version 1, skipping files that it has in any version."""
+    """Stage whole statements as version 1, skipping files that are staged in any version."""
     store.append(STAGED_LINES, as_first_version(_admit_new_files(store, lines)))
     store.commit()
 
 
+@scratch_scope()
 def merge_reissues(store: TableStore, reissues: DataFrame) -> None:
-    """Replace staged files by their highest reissued version, where that is higher than the staged one.
+    """Replace each staged file by its highest reissued version, unless that is no newer.
 
     Only the folders of the staging table that hold a replaced file are rewritten.
     """
-    offered = highest_versions(reissues)
-    staged = store.read(STAGED_LINES).selectExpr(
-        "arquivo_origem", "versao AS _staged", "element_at(split(_metadata.file_path, '/'), -2) AS _folder"
-    )
-    # A file lies in one folder and has one staged version.
-    places = lookup(staged.distinct(), offered.select("arquivo_origem"), ["arquivo_origem"], "left_semi", probe=offered)
-    winners = materialize(
-        offered.join(places, "arquivo_origem", "left").where("_staged IS NULL OR versao > _staged"), "winners"
-    )
-    touched = {row[0] for row in winners.select("_folder").distinct().collect()}
+    winners = materialize(_newer_than_staged(store, highest_versions(reissues)), "winners")
+    touched = {name for (name,) in winners.select("_folder").distinct().collect()}
+    if not touched:
+        return
+    if None in touched:
+        unstaged = lines_of_versions(reissues, winners.where("_folder IS NULL"))
+        store.append(LOADED_FILES, _lines_per_file(unstaged))
 
     merged = lines_of_versions(reissues, winners)
-    if None in touched:
-        store.append(LOADED_FILES, _lines_per_file(lines_of_versions(reissues, winners.where("_staged IS NULL"))))
-    folders = [folder for folder in store.folders(STAGED_LINES) if folder.rpartition("/")[2] in touched]
+    folders = [path for path in store.folders(STAGED_LINES) if path.rpartition("/")[2] in touched]
     if folders:
-        replaced = winners.select("arquivo_origem")
-        merged = merged.unionByName(lookup(store.read(STAGED_LINES, folders), replaced, ["arquivo_origem"], "left_anti"))
-    if touched:
-        store.append(STAGED_LINES, merged, instead_of=folders)
-        store.commit()
+        merged = merged.unionByName(_without_files(store.read(STAGED_LINES, folders), winners))
+    store.append(STAGED_LINES, merged, instead_of=folders)
+    store.commit()
+
+
+def _newer_than_staged(store: TableStore, offered: DataFrame) -> DataFrame:
+    """The offered versions that win, each with the folder that holds its file now, if any."""
+    folder = "element_at(split(_metadata.file_path, '/'), -2) AS _folder"
+    staged = store.read(STAGED_LINES).selectExpr(*_FILE, "versao AS _staged", folder).distinct()
+    return offered.join(staged, _FILE, "left").where("_staged IS NULL OR versao > _staged")

@@ -13,7 +13,7 @@ from cardmart.warehouse import Warehouse
 
 
 def card_profiles(warehouse: Warehouse, min_purchases: int) -> DataFrame:
-    """Cards with enough categorised purchases; ``perfil`` is their share in each category, by name."""
+    """Cards with enough categorised purchases; ``perfil`` is their share in each category."""
     names = warehouse[CATEGORY.table].selectExpr("sort_array(collect_set(nome_categoria))").scalar()
     counts = totals_by(warehouse, purchases(warehouse.fact), ["id_titular", "nome_categoria"])
     cards = (
@@ -22,7 +22,9 @@ def card_profiles(warehouse: Warehouse, min_purchases: int) -> DataFrame:
         .agg(
             F.sum("qtd_compras").alias("qtd_compras"),
             commonest_category("qtd_compras").alias("categoria_principal"),
-            F.expr("map_from_entries(collect_list(struct(nome_categoria, qtd_compras))) AS _counts"),
+            F.expr(
+                "map_from_entries(collect_list(struct(nome_categoria, qtd_compras))) AS _counts"
+            ),
         )
         .where(F.col("qtd_compras") >= min_purchases)
     )
@@ -30,7 +32,9 @@ def card_profiles(warehouse: Warehouse, min_purchases: int) -> DataFrame:
     return cards.withColumn("_names", names).withColumn("perfil", shares).drop("_names", "_counts")
 
 
-def segment_cards(warehouse: Warehouse, segments: int = 6, min_purchases: int = 20, starts: int = 3) -> DataFrame:
+def segment_cards(
+    warehouse: Warehouse, segments: int = 6, min_purchases: int = 20, starts: int = 3
+) -> DataFrame:
     """Each profiled card with its k-means segment, from the tightest of several seeded starts."""
     profiles = materialize(card_profiles(warehouse, min_purchases), "card-profiles")
     if profiles.isEmpty():
@@ -42,5 +46,8 @@ def segment_cards(warehouse: Warehouse, segments: int = 6, min_purchases: int =
         k_means = KMeans(k=segments, seed=seed, tol=1e-3, solver="row", predictionCol="segmento")
         return k_means.fit(points)
 
-    best = min(concurrently(points.sparkSession, fit, range(starts)), key=lambda model: model.summary.trainingCost)
+    best = min(
+        concurrently(points.sparkSession, fit, range(starts)),
+        key=lambda model: model.summary.trainingCost,
+    )
     return best.transform(points).drop("perfil", "features")

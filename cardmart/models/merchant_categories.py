@@ -33,12 +33,14 @@ def observed_categories(warehouse: Warehouse) -> DataFrame:
 def classify_merchants(warehouse: Warehouse, folds: int = 5) -> DataFrame:
     """Every merchant's observed category beside the one that its descriptor suggests.
 
-    The model is naive Bayes over runs of five letters, which survive the cut endings and lost spaces
-    of card descriptors. Merchants are dealt into ``folds`` groups, and each group is predicted by a
-    model trained on the others, so that no prediction has seen its own answer.
+    The model is naive Bayes over runs of five letters, which survive the cut endings and lost
+    spaces of card descriptors. Merchants are dealt into ``folds`` groups, and each group is
+    predicted by a model trained on the others, so that no prediction has seen its own answer.
     """
     fold = F.pmod(F.xxhash64(MERCHANT.id), F.lit(folds))
-    merchants = materialize(observed_categories(warehouse).withColumn("_fold", fold), "merchant-labels")
+    merchants = materialize(
+        observed_categories(warehouse).withColumn("_fold", fold), "merchant-labels"
+    )
     examples = _with_features(merchants)
 
     def predict(held_out: int) -> DataFrame:
@@ -46,32 +48,43 @@ def classify_merchants(warehouse: Warehouse, folds: int = 5) -> DataFrame:
         predicted = _fit_and_predict(training, examples.where(f"_fold = {held_out}"))
         return predicted.select(MERCHANT.id, "categoria_observada", "categoria_prevista")
 
-    return reduce(DataFrame.unionByName, concurrently(merchants.sparkSession, predict, range(folds)))
+    return reduce(
+        DataFrame.unionByName, concurrently(merchants.sparkSession, predict, range(folds))
+    )
 
 
 def _with_features(merchants: DataFrame) -> DataFrame:
     words = r"regexp_replace(' ' || upper(nome_estabelecimento) || ' ', r'\P{L}++', ' ')"
     grams = f"regexp_extract_all({words}, '(?=(.{{{_GRAM_LENGTH}}}))')"
-    hashing = HashingTF(inputCol="_grams", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True)
+    hashing = HashingTF(
+        inputCol="_grams", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True
+    )
     return hashing.transform(merchants.withColumn("_grams", F.expr(grams)))
 
 
 def _fit_and_predict(training: DataFrame, unseen: DataFrame) -> DataFrame:
     if training.isEmpty():
         return unseen.withColumn("categoria_prevista", F.lit(None).cast("string"))
-    indexer = StringIndexer(inputCol="categoria_observada", outputCol="label", stringOrderType="alphabetAsc")
+    indexer = StringIndexer(
+        inputCol="categoria_observada", outputCol="label", stringOrderType="alphabetAsc"
+    )
     bayes = NaiveBayes(smoothing=0.1, probabilityCol="", rawPredictionCol="")
     index, model = Pipeline(stages=[indexer, bayes]).fit(training).stages
-    naming = IndexToString(inputCol="prediction", outputCol="categoria_prevista", labels=index.labels)
+    naming = IndexToString(
+        inputCol="prediction", outputCol="categoria_prevista", labels=index.labels
+    )
     return naming.transform(model.transform(unseen))
 
 
 def held_out_accuracy(predictions: DataFrame) -> DataFrame:
-    """The share of labelled merchants predicted right, beside that of always guessing the commonest."""
+    """The share of labelled merchants predicted right, beside the commonest label's share."""
     per_label = (
         predictions.where("categoria_observada IS NOT NULL")
         .groupBy("categoria_observada")
-        .agg(F.count("*").alias("merchants"), F.expr("count_if(categoria_prevista = categoria_observada) AS hits"))
+        .agg(
+            F.count("*").alias("merchants"),
+            F.expr("count_if(categoria_prevista = categoria_observada) AS hits"),
+        )
     )
     return per_label.selectExpr(
         "coalesce(sum(merchants), 0) AS qtd_rotulados",

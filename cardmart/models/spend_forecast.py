@@ -15,75 +15,88 @@ from cardmart.warehouse import Warehouse
 
 _HISTORY_MONTHS = 6
 _TRAINING_MONTHS = 4
-_REWEIGHTINGS = 4
+_REWEIGHTINGS = 3
 # Errors below this many reais all weigh the same, which keeps the weights finite.
 _SMALLEST_ERROR = 10.0
 
 
 def forecast_card_spend(warehouse: Warehouse, month: date) -> DataFrame:
-    """For each card that bought before ``month``: last month's spend, the real spend and the forecast.
+    """Per card that bought before ``month``: last month's spend, the real one and the forecast.
 
     One linear model for all cards learns how a month follows from the six before it, on the four
     months that precede ``month``. Nothing dated in or after ``month`` reaches it.
     """
-    cards = materialize(_monthly_history(warehouse, month), "card-history")
-    rehearsals = ", ".join(
-        f"struct(_oldest > {back} AS _known, double(_all_{back}) AS label, {_features(back)} AS _features)"
-        for back in range(1, _TRAINING_MONTHS + 1)
-    )
-    examples = cards.selectExpr(f"inline(array({rehearsals}))").where("_known")
-    forecast = F.expr("double(_all_1)") if examples.isEmpty() else _fit_median(examples)
-    return cards.withColumn("_features", F.expr(_features(0))).select(
+    months = materialize(_months_with_features(warehouse, month), "card-months")
+    examples = months.where("_back > 0")
+    forecast = F.expr("double(gasto_anterior)") if examples.isEmpty() else _fit_median(examples)
+    return months.where("_back = 0").select(
         "id_titular",
-        F.col("_all_1").alias("gasto_anterior"),
-        F.col("_all_0").alias("gasto_real"),
+        "gasto_anterior",
+        "gasto_real",
         F.greatest(forecast, F.lit(0.0)).alias("gasto_previsto"),
     )
 
 
-def _monthly_history(warehouse: Warehouse, month: date) -> DataFrame:
-    """Per card, ``_all_k`` is its spend k months before ``month`` and ``_upfront_k`` the part paid at once."""
-    months = (
+def _months_with_features(warehouse: Warehouse, month: date) -> DataFrame:
+    """Each card's spend ``_back`` months before ``month``, and what was known just before then."""
+    back = month.year * 12 + month.month - month_number("data_completa")
+    cards = (
         dated(warehouse, purchases(warehouse.fact))
-        .groupBy("id_titular", (month.year * 12 + month.month - month_number("data_completa")).alias("_back"))
-        .agg(F.sum("valor_brl").alias("_all"), F.expr("double(sum(if(total_parcelas = 1, valor_brl, 0))) AS _upfront"))
+        .groupBy("id_titular", back.alias("_back"))
+        .agg(
+            money_sum("valor_brl").alias("total"),
+            money_sum("if(total_parcelas = 1, valor_brl, 0)").alias("upfront"),
+        )
+        .groupBy("id_titular")
+        .agg(
+            F.expr("max(_back) AS _oldest"),
+            F.expr("map_from_entries(collect_list((_back, (total, upfront)))) AS _spend"),
+        )
+        .where("_oldest > 0")
     )
-    span = range(_TRAINING_MONTHS + _HISTORY_MONTHS + 1)
-    cards = months.groupBy("id_titular").agg(
-        F.max("_back").alias("_oldest"),
-        *(money_sum(f"if(_back = {back}, _all, 0)").alias(f"_all_{back}") for back in span),
-        *(F.expr(f"sum(if(_back = {back}, _upfront, 0)) AS _upfront_{back}") for back in span),
+    with_history = f"explode(sequence(0, least({_TRAINING_MONTHS}, _oldest - 1)))"
+    return cards.withColumn("_back", F.expr(with_history)).selectExpr(
+        "id_titular",
+        "_back",
+        "coalesce(_spend[_back + 1].total, 0) AS gasto_anterior",
+        "coalesce(_spend[_back].total, 0) AS gasto_real",
+        f"array({', '.join(_features())}) AS _features",
     )
-    return cards.where("_oldest > 0")
 
 
-def _features(back: int) -> str:
-    """What was known just before the month ``back`` months ago.
+def _features() -> list[str]:
+    """Last month, the last quarter's mean and the half year's middle, in all and paid at once.
 
-    Spend paid at once is kept apart because it is final. Installments keep adding to old months.
+    Spend paid at once is kept apart because it is final; installments keep adding to old months.
     """
-    earlier = range(back + 1, back + 1 + _HISTORY_MONTHS)
-    spend = [f"double(_all_{month})" for month in earlier]
-    upfront = [f"_upfront_{month}" for month in earlier]
-    ranked = f"sort_array(array({', '.join(spend)}))"
+    ages = range(1, _HISTORY_MONTHS + 1)
+    total, upfront = (
+        [f"double(coalesce(_spend[_back + {age}].{kind}, 0))" for age in ages]
+        for kind in ("total", "upfront")
+    )
+    ranked = f"sort_array(array({', '.join(total)}))"
     middle = [f"{ranked}[{(_HISTORY_MONTHS - 1) // 2}]", f"{ranked}[{_HISTORY_MONTHS // 2}]"]
-    averaged = (spend[:1], spend[:3], middle, upfront[:1], upfront[:3], upfront)
-    return "array({})".format(", ".join(f"({' + '.join(terms)}) / {len(terms)}" for terms in averaged))
+    averaged = (total[:1], total[:3], middle, upfront[:1], upfront[:3], upfront)
+    return [f"({' + '.join(terms)}) / {len(terms)}" for terms in averaged]
 
 
 def _fit_median(examples: DataFrame) -> Column:
     """A prediction from ``_features`` with least absolute error, by reweighted least squares.
 
     Squared error would let a few company cards and one-off purchases decide the model for all.
+    Weights are kept to six places, so that the order in which rows were summed leaves no trace.
     """
-    regression = LinearRegression(weightCol="_weight", solver="normal", regParam=1e-3)
+    regression = LinearRegression(
+        labelCol="gasto_real", weightCol="_weight", solver="normal", regParam=1e-3
+    )
     points = examples.withColumn("features", array_to_vector(F.col("_features")))
-    error = F.expr("array_max(_features)")
+    error = F.array_max("_features")
     for _ in range(_REWEIGHTINGS):
-        model = regression.fit(points.withColumn("_weight", 1 / F.greatest(error, F.lit(_SMALLEST_ERROR))))
-        terms = (f"{float(weight)!r}D * _features[{index}]" for index, weight in enumerate(model.coefficients.toArray()))
-        prediction = F.expr(" + ".join([f"{model.intercept!r}D", *terms]))
-        error = F.abs(F.col("label") - prediction)
+        weight = 1 / F.greatest(error, F.lit(_SMALLEST_ERROR))
+        model = regression.fit(points.withColumn("_weight", weight))
+        terms = (f"{value:.6f}D * _features[{at}]" for at, value in enumerate(model.coefficients))
+        prediction = F.expr(" + ".join([f"{model.intercept:.6f}D", *terms]))
+        error = F.abs(F.col("gasto_real") - prediction)
     return prediction
 
 

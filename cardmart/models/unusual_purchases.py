@@ -2,8 +2,8 @@
 
 A score is a surprise, the negative natural logarithm of a chance: 7 is about one in a thousand.
 Habits are counted in *visits* (one card, merchant, category, currency and day), so the installments
-and fees of a purchase do not make it look like a habit, and a visit never vouches for itself. A
-card with little history is judged mostly by what all cards do.
+of a purchase do not make it look like a habit, and a visit never vouches for itself. A card with
+little history is judged mostly by what all cards do.
 """
 
 import math
@@ -14,53 +14,57 @@ from pyspark.sql import functions as F
 from cardmart.operators.joins import lookup
 from cardmart.operators.ordering import assign_surrogate_keys
 from cardmart.operators.star import purchases, with_attributes
+from cardmart.schema import DIMENSION_IDS, NATURAL_KEYS
 from cardmart.session import concurrently, materialize
 from cardmart.warehouse import Warehouse
 
-REVIEW_SCORE = math.log(10_000)
+# Purchases as unlikely as one in ten thousand are worth a look.
+ALERT_SCORE = math.log(10_000)
 
 # How many visits' worth of weight the habits of all cards have beside a card's own.
 _PRIOR_VISITS = 5
 # The least spread of log amounts in a category, so that fixed prices do not make cents alarming.
 _MIN_SPREAD = 0.25
 
-_VISIT = ["id_titular", "id_estabelecimento", "id_categoria", "_foreign", "id_data"]
+_VISIT = [*DIMENSION_IDS, "_foreign"]
 
-# What is learned at each grain, as aggregates over visits.
+# What is learned at each grain, as aggregates over visits. A visit's size is its log amount.
 _HABITS = {
-    ("id_categoria",): ("count(*) AS _category_visits", "avg(_size) AS _category_size", "stddev_pop(_size) AS _spread"),
-    ("id_titular",): ("count(*) AS _card_visits", "count_if(_foreign) AS _card_foreign", "count(DISTINCT id_estabelecimento) AS _card_merchants"),
+    ("id_categoria",): (
+        "count(*) AS _category_visits",
+        "avg(_size) AS _category_size",
+        "stddev_pop(_size) AS _spread",
+    ),
+    ("id_titular",): (
+        "count(*) AS _card_visits",
+        "count_if(_foreign) AS _card_foreign",
+        "count(DISTINCT id_estabelecimento) AS _card_merchants",
+    ),
     ("id_titular", "id_categoria"): ("count(*) AS _own_visits", "sum(_size) AS _own_sizes"),
     ("id_titular", "id_estabelecimento"): ("count(*) AS _merchant_visits",),
 }
 
 
-def _surprise(others: str, general_chance: str) -> str:
-    return f"ln((_card_visits - 1 + {_PRIOR_VISITS}) / ({others} + {_PRIOR_VISITS} * {general_chance}))"
+def _blended(own_sum: str, own_visits: str, general: str) -> str:
+    """A mean over a card's other visits, drawn towards the general one while they are few."""
+    return f"({own_sum} + {_PRIOR_VISITS} * {general}) / ({own_visits} - 1 + {_PRIOR_VISITS})"
 
 
-# The surprise of a visit in each respect; that of the amount is added line by line.
-_VISIT_SURPRISES = {
-    # A card that seldom tries new merchants is the one that a new merchant is unusual for.
-    "estabelecimento": f"if(_merchant_visits = 1, {_surprise('_card_merchants - 1', '0.5D')}, 0D)",
-    "categoria": _surprise("_own_visits - 1", "_category_visits / _all.visits"),
-    "moeda": _surprise(
-        "if(_foreign, _card_foreign, _card_visits - _card_foreign) - 1",
-        "if(_foreign, _all.abroad, _all.visits - _all.abroad) / _all.visits",
-    ),
-}
-_USUAL_SIZE = f"(_own_sizes - _size + {_PRIOR_VISITS} * _category_size) / (_own_visits - 1 + {_PRIOR_VISITS})"
-_RESPECTS = ("valor", *_VISIT_SURPRISES)
+def _chances() -> dict[str, str]:
+    """How likely a visit's merchant, category and currency are, given the card's other visits."""
+    # A new merchant is unusual only for a card that seldom tries one.
+    novelty = _blended("_card_merchants - 1", "_card_visits", "0.5D")
+    own_currency = "if(_foreign, _card_foreign, _card_visits - _card_foreign) - 1"
+    general_currency = "if(_foreign, _all.abroad, _all.visits - _all.abroad) / _all.visits"
+    return {
+        "estabelecimento": f"if(_merchant_visits = 1, {novelty}, 1D)",
+        "categoria": _blended("_own_visits - 1", "_card_visits", "_category_visits / _all.visits"),
+        "moeda": _blended(own_currency, "_card_visits", general_currency),
+    }
 
 
-def habit_scores(warehouse: Warehouse) -> DataFrame:
-    """Every purchase with its surprise in amount, merchant, category and currency.
-
-    ``pontuacao`` is their sum, ``motivo`` names the largest, and ``valor_tipico`` is what the card
-    usually pays in that category. Only amounts above the usual one count as surprising.
-    """
-    lines = purchases(warehouse.fact).withColumn("_foreign", F.expr("valor_usd > 0")).select("id_transacao", *_VISIT, "valor_brl")
-    visits = materialize(lines.groupBy(*_VISIT).agg(F.ln(F.max("valor_brl")).alias("_size")), "visits")
+def _judge_visits(visits: DataFrame) -> DataFrame:
+    """Each visit with its three surprises, and the size and spread expected of its amounts."""
 
     def learn(grain: tuple[str, ...]) -> DataFrame:
         return materialize(visits.groupBy(*grain).agg(*map(F.expr, _HABITS[grain])), "habits")
@@ -68,36 +72,53 @@ def habit_scores(warehouse: Warehouse) -> DataFrame:
     informed = visits
     for grain, habits in zip(_HABITS, concurrently(visits.sparkSession, learn, _HABITS)):
         informed = lookup(informed, habits, grain, probe=visits)
-    everyone = visits.selectExpr("struct(count(*) AS visits, count_if(_foreign) AS abroad)").scalar()
-    judged = informed.withColumn("_all", everyone).selectExpr(
+    everyone = visits.selectExpr("struct(count(*) AS visits, count_if(_foreign) AS abroad)")
+    return informed.withColumn("_all", everyone.scalar()).selectExpr(
         *_VISIT,
-        f"{_USUAL_SIZE} AS _usual_size",
+        f"{_blended('_own_sizes - _size', '_own_visits', '_category_size')} AS _usual_size",
         f"greatest(_spread, {_MIN_SPREAD}D) AS _spread",
-        *(f"round({value}, 6) AS surpresa_{respect}" for respect, value in _VISIT_SURPRISES.items()),
+        *(f"ln(1 / ({chance})) AS surpresa_{respect}" for respect, chance in _chances().items()),
     )
 
-    scored = lookup(lines, materialize(judged, "visit-scores"), _VISIT).selectExpr(
-        "*", "round(pow(greatest(ln(valor_brl) - _usual_size, 0) / _spread, 2) / 2, 6) AS surpresa_valor"
+
+def habit_scores(warehouse: Warehouse) -> DataFrame:
+    """Every purchase with its surprise in amount, merchant, category and currency.
+
+    ``pontuacao`` is their sum, ``motivo`` names the largest, and ``valor_tipico`` is what the card
+    usually pays in that category. Only amounts above the usual one count as surprising.
+    """
+    lines = purchases(warehouse.fact).selectExpr(
+        "id_transacao", *DIMENSION_IDS, "valor_brl", "valor_usd > 0 AS _foreign"
     )
-    surprises = [f"surpresa_{respect}" for respect in _RESPECTS]
-    largest = " ".join(f"WHEN surpresa_{respect} THEN '{respect}'" for respect in _RESPECTS)
-    return scored.selectExpr(
-        *(name for name in lines.columns if name != "_foreign"),
-        "if(_foreign, 'USD', 'BRL') AS moeda",
-        "round(exp(_usual_size), 2) AS valor_tipico",
-        *surprises,
-        f"round({' + '.join(surprises)}, 6) AS pontuacao",
-        f"CASE greatest({', '.join(surprises)}) {largest} END AS motivo",
+    visits = lines.groupBy(*_VISIT).agg(F.ln(F.max("valor_brl")).alias("_size"))
+    judged = materialize(_judge_visits(materialize(visits, "visits")), "visit-scores")
+
+    excess = "greatest(ln(valor_brl) - _usual_size, 0) / _spread"
+    respects = ["valor", *_chances()]
+    surprises = [f"surpresa_{respect}" for respect in respects]
+    named = " ".join(f"WHEN surpresa_{respect} THEN '{respect}'" for respect in respects)
+    return (
+        lookup(lines, judged, _VISIT)
+        .withColumn("surpresa_valor", F.expr(f"pow({excess}, 2) / 2"))
+        .selectExpr(
+            "id_transacao",
+            *DIMENSION_IDS,
+            "valor_brl",
+            "if(_foreign, 'USD', 'BRL') AS moeda",
+            "round(exp(_usual_size), 2) AS valor_tipico",
+            *surprises,
+            f"round({' + '.join(surprises)}, 6) AS pontuacao",
+            f"CASE greatest({', '.join(surprises)}) {named} END AS motivo",
+        )
     )
 
 
-def score_unusual_purchases(warehouse: Warehouse, min_score: float = REVIEW_SCORE) -> DataFrame:
-    """The review queue: all purchases that score ``min_score`` or more, most unusual first, with names."""
+def score_unusual_purchases(warehouse: Warehouse, min_score: float = ALERT_SCORE) -> DataFrame:
+    """All purchases that score ``min_score`` or more, with names, ranked from the most unusual."""
     scores = habit_scores(warehouse)
     flagged = materialize(scores.where(F.col("pontuacao") >= min_score), "flagged")
     ranked = assign_surrogate_keys(flagged, [F.desc("pontuacao"), "id_transacao"], "posicao")
-    names = ("data_completa", "nome_titular", "final_cartao", "nome_estabelecimento", "nome_categoria")
     details = [name for name in scores.columns if not name.startswith("id_")]
-    return with_attributes(warehouse, ranked, names, keep_orphans=True).select(
-        "posicao", "id_transacao", "id_titular", *names, *details
+    return with_attributes(warehouse, ranked, NATURAL_KEYS, keep_orphans=True).select(
+        "posicao", "id_transacao", "id_titular", *NATURAL_KEYS, *details
     )

@@ -11,6 +11,9 @@ from cardmart.operators.star import dated, purchases
 from cardmart.schema import MONEY_TOTAL
 from cardmart.warehouse import Warehouse
 
+# How the descriptor of a credit shows that it is a payment of the bill rather than a refund.
+BILL_PAYMENT = "(?iu)quita[cç][aã]o|pagamento"
+
 
 def statement_balances(clean: DataFrame) -> DataFrame:
     """Each statement's totals, its account's running balance and the months since the one before.
@@ -45,11 +48,50 @@ def statement_balances(clean: DataFrame) -> DataFrame:
     )
 
 
+def payment_coverage(clean: DataFrame, bill_payment: str = BILL_PAYMENT) -> DataFrame:
+    """How much of each month's bill an account paid, going by its statement of the next month.
+
+    The bill is that month's purchases less its refunds. Payments are the credits whose descriptor
+    matches the pattern ``bill_payment``. Files without a due date are left out.
+    """
+    is_payment = (F.col("valor_brl") < 0) & F.col("nome_estabelecimento").rlike(bill_payment)
+    statements = (
+        clean.withColumn("_payment", is_payment)
+        .groupBy("arquivo_origem")
+        .agg(
+            F.expr("sum(if(_payment, 0, valor_brl)) AS _billed"),
+            F.expr("sum(if(_payment, -valor_brl, 0)) AS _paid"),
+        )
+        .withColumns({"conta": account(), "_month": month_start(due_date())})
+    )
+    # Each statement states its own month's bill and the payment of the month before.
+    entries = statements.selectExpr(
+        "conta",
+        """stack(2, _month, _billed, NULL, add_months(_month, -1), NULL, _paid)
+           AS (mes_fatura, _bill, _payment)""",
+    )
+    outcome = """CASE WHEN total_pago IS NULL THEN 'sem_fatura_seguinte'
+                      WHEN total_faturado <= 0 THEN 'nada_devido'
+                      WHEN total_pago >= total_faturado THEN 'integral'
+                      WHEN total_pago > 0 THEN 'parcial'
+                      ELSE 'sem_pagamento' END"""
+    return (
+        entries.groupBy("conta", "mes_fatura")
+        .agg(money_sum("_bill").alias("total_faturado"), money_sum("_payment").alias("total_pago"))
+        .where("mes_fatura IS NOT NULL AND total_faturado IS NOT NULL")
+        .withColumn("fracao_paga", ratio("total_pago", "greatest(total_faturado, 0)"))
+        .withColumn("situacao", F.expr(outcome))
+    )
+
+
 def billing_lag(clean: DataFrame) -> DataFrame:
     """How the spend of each purchase month is spread over the months in which it is billed."""
     pairs = (
         purchases(clean)
-        .groupBy(month_start("data_completa").alias("mes_compra"), month_start(due_date()).alias("mes_fatura"))
+        .groupBy(
+            month_start("data_completa").alias("mes_compra"),
+            month_start(due_date()).alias("mes_fatura"),
+        )
         .agg(F.count("*").alias("qtd_compras"), money_sum("valor_brl").alias("total_gasto"))
         .withColumn("_month_total", F.sum("total_gasto").over(Window.partitionBy("mes_compra")))
     )
@@ -69,11 +111,17 @@ def installment_plans(warehouse: Warehouse) -> DataFrame:
     A plan is the lines that share card, merchant, purchase date and number of installments.
     """
     plan = ("id_titular", "id_estabelecimento", "data_completa", "total_parcelas")
-    lines = purchases(warehouse.fact).where("total_parcelas >= 2 AND num_parcela BETWEEN 1 AND total_parcelas")
+    lines = purchases(warehouse.fact).where(
+        "total_parcelas >= 2 AND num_parcela BETWEEN 1 AND total_parcelas"
+    )
     installments = (
         dated(warehouse, lines)
         .groupBy(*plan, "num_parcela")
-        .agg(F.count("*").alias("_lines"), F.sum("valor_brl").alias("_billed"), F.min("valor_brl").alias("_amount"))
+        .agg(
+            F.count("*").alias("_lines"),
+            F.sum("valor_brl").alias("_billed"),
+            F.min("valor_brl").alias("_amount"),
+        )
     )
     return installments.groupBy(*plan).agg(
         F.expr("min(num_parcela) AS primeira_parcela"),
@@ -87,7 +135,7 @@ def installment_plans(warehouse: Warehouse) -> DataFrame:
 
 
 def future_installments(clean: DataFrame, horizon_months: int = 24) -> DataFrame:
-    """What each account will be billed in coming months for the plans open on its latest statement."""
+    """What each account will be billed, month by month, for the plans on its latest statement."""
     files = clean.select("arquivo_origem").distinct()
     latest = files.groupBy(account().alias("conta")).agg(F.max(due_date()).alias("vencimento"))
     is_open = "valor_brl > 0 AND num_parcela >= 1 AND num_parcela < total_parcelas"

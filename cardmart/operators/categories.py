@@ -43,7 +43,9 @@ def merchant_category_history(warehouse: Warehouse) -> DataFrame:
     )
     history = Window.partitionBy(MERCHANT.id).orderBy("_month")
     periods = (
-        months.withColumn("_changed", F.lag("nome_categoria").over(history) != F.col("nome_categoria"))
+        months.withColumn(
+            "_changed", F.lag("nome_categoria").over(history) != F.col("nome_categoria")
+        )
         .withColumn("_period", F.count_if("_changed").over(history))
         .groupBy(MERCHANT.id, "_period", "nome_categoria")
         .agg(F.min("_month").alias("_month"), F.sum("_lines").alias("qtd_compras"))
@@ -58,7 +60,7 @@ def merchant_category_history(warehouse: Warehouse) -> DataFrame:
 
 
 def fill_missing_categories(warehouse: Warehouse) -> DataFrame:
-    """The fact with uncategorised rows moved to their merchant's usual category, marked ``preenchida``.
+    """The fact with uncategorised rows given their merchant's usual category (``preenchida``).
 
     The placeholder descriptors stand for many businesses, so they have no usual category.
     """
@@ -66,7 +68,9 @@ def fill_missing_categories(warehouse: Warehouse) -> DataFrame:
     counts = with_attributes(warehouse, warehouse.fact, CATEGORY.key).groupBy(
         *pair, (F.col("nome_categoria") == NO_CATEGORY).alias("_missing")
     ).count()
-    usual = F.min(F.expr(f"if(_missing, NULL, struct(-count, {CATEGORY.id}))")).over(Window.partitionBy(MERCHANT.id))
+    usual = F.min(F.expr(f"if(_missing, NULL, struct(-count, {CATEGORY.id}))")).over(
+        Window.partitionBy(MERCHANT.id)
+    )
     named = warehouse[MERCHANT.table].where(~F.col("nome_estabelecimento").isin(NO_MERCHANT, ""))
     repairs = (
         counts.withColumn("_usual", usual[CATEGORY.id])
@@ -101,12 +105,18 @@ def frequent_category_sets(
     """Sets of categories that a card uses together in at least ``min_support`` of all card-months.
 
     Sets are counted level by level, and only frequent ones are extended (Agrawal and Srikant,
-    1994). Unlike FP-growth this stops at ``max_size``, so cards that buy everything cannot blow it up.
+    1994). Unlike FP-growth this stops at ``max_size``, so cards that buy everything cannot blow it
+    up.
     """
     # Rows of the dimension that share a name are one item.
     item = F.min(CATEGORY.id).over(Window.partitionBy("nome_categoria"))
-    items = warehouse[CATEGORY.table].where(F.col("nome_categoria") != NO_CATEGORY).withColumn("_item", item)
-    bought = lookup(dated(warehouse, purchases(warehouse.fact)), items, [CATEGORY.id], probe=warehouse.fact)
+    items = (
+        warehouse[CATEGORY.table].where(F.col("nome_categoria") != NO_CATEGORY)
+        .withColumn("_item", item)
+    )
+    bought = lookup(
+        dated(warehouse, purchases(warehouse.fact)), items, [CATEGORY.id], probe=warehouse.fact
+    )
     baskets = materialize(
         bought.groupBy("id_titular", month_start("data_completa"))
         .agg(F.sort_array(F.collect_set("_item")).alias("_rest"))
@@ -135,5 +145,10 @@ def frequent_category_sets(
         .join(names, "_item")
         .groupBy("_set", "qtd_cestas")
         .agg(F.expr("array_join(sort_array(collect_list(nome_categoria)), ' | ') AS categorias"))
-        .select("categorias", F.size("_set").alias("tamanho"), "qtd_cestas", ratio("qtd_cestas", f"{total}L").alias("suporte"))
+        .select(
+            "categorias",
+            F.size("_set").alias("tamanho"),
+            "qtd_cestas",
+            ratio("qtd_cestas", f"{total}L").alias("suporte"),
+        )
     )

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardmart.functions.dates import month_number
-from cardmart.functions.money import money_sum
+from cardmart.functions.dates import month_number, month_start
+from cardmart.functions.money import money_sum, ratio
 from cardmart.operators.joins import lookup
 from cardmart.operators.ordering import running_totals
 from cardmart.operators.star import credits, dated, purchases, totals_by, with_attributes
@@ -73,10 +73,14 @@ def net_spend(warehouse: Warehouse) -> DataFrame:
     bought = purchases(warehouse.fact)
     known = bought.select(*_CARD_AT_MERCHANT).distinct().withColumn("_refund", F.lit(True))
     daily_credits = (
-        credits(warehouse.fact).groupBy(*_CARD_AT_MERCHANT, "id_data").agg(F.sum("valor_brl").alias("valor_brl"))
+        credits(warehouse.fact)
+        .groupBy(*_CARD_AT_MERCHANT, "id_data")
+        .agg(F.sum("valor_brl").alias("valor_brl"))
     )
     classified = daily_credits.join(known, _CARD_AT_MERCHANT, "left")
-    lines = classified.unionByName(bought.select("id_titular", "id_data", "valor_brl"), allowMissingColumns=True)
+    lines = classified.unionByName(
+        bought.select("id_titular", "id_data", "valor_brl"), allowMissingColumns=True
+    )
     return (
         totals_by(warehouse, lines, [*by, "_refund"])
         .groupBy(*by)
@@ -95,8 +99,10 @@ def recurring_charges(warehouse: Warehouse, min_months: int = 3) -> DataFrame:
     A dollar price counts in dollars, so a moving exchange rate does not end a run.
     """
     price = [*_CARD_AT_MERCHANT, "moeda", "preco"]
-    paid_at_once = purchases(warehouse.fact).where("total_parcelas = 1").selectExpr(
-        "*", "if(valor_usd > 0, 'USD', 'BRL') AS moeda", "if(valor_usd > 0, valor_usd, valor_brl) AS preco"
+    paid_at_once = purchases(warehouse.fact.where("total_parcelas = 1")).selectExpr(
+        "*",
+        "if(valor_usd > 0, 'USD', 'BRL') AS moeda",
+        "if(valor_usd > 0, valor_usd, valor_brl) AS preco",
     )
     months = (
         dated(warehouse, paid_at_once)
@@ -122,3 +128,29 @@ def recurring_charges(warehouse: Warehouse, min_months: int = 3) -> DataFrame:
         .where(F.col("qtd_meses") >= min_months)
         .drop("_run")
     )
+
+
+def subscription_price_changes(warehouse: Warehouse) -> DataFrame:
+    """Subscriptions that went from one price straight to another, and what that costs in a year.
+
+    It counts as a change only when exactly one of a card's subscriptions at the merchant ends in a
+    month and exactly one begins in the next, so that there is no doubt which became which.
+    """
+    ends = recurring_charges(warehouse).selectExpr(
+        *_CARD_AT_MERCHANT,
+        "moeda",
+        """stack(2, add_months(ultima_data, 1), preco, NULL, primeira_data, NULL, preco)
+           AS (_date, _old, _new)""",
+    )
+    turns = ends.groupBy(*_CARD_AT_MERCHANT, "moeda", month_start("_date").alias("inicio_mes")).agg(
+        F.max("_old").alias("preco_anterior"),
+        F.max("_new").alias("preco_novo"),
+        F.expr("count(_old) = 1 AND count(_new) = 1 AS _clear"),
+    )
+    rise = "(preco_novo - preco_anterior)"
+    return (
+        turns.where("_clear")
+        .drop("_clear")
+        .withColumn("variacao", ratio(rise, "preco_anterior"))
+        .withColumn("impacto_anual", F.expr(f"CAST(12 * {rise} AS {MONEY_TOTAL})"))
+    )

@@ -38,7 +38,10 @@ def add_calendar_parts(rows: DataFrame) -> DataFrame:
 def normalize_amounts(lines: DataFrame) -> DataFrame:
     """Make decimals of the two amounts and the rate; missing or unreadable text becomes zero."""
     return lines.withColumns(
-        {name: F.coalesce(parse_amount(name, kind), F.lit(0)) for name, kind in AMOUNT_TYPES.items()}
+        {
+            name: F.coalesce(parse_amount(name, kind), F.lit(0))
+            for name, kind in AMOUNT_TYPES.items()
+        }
     )
 
 
@@ -91,10 +94,14 @@ def dirty_values(lines: DataFrame) -> DataFrame:
         **{name: parse_amount(name, kind) for name, kind in AMOUNT_TYPES.items()},
         "parcela_texto": parse_installment("parcela_texto"),
     }
-    checked = lines.withColumns({f"{name}_falhou": F.isnull(value) for name, value in parsed.items()})
+    checked = lines.withColumns(
+        {f"{name}_falhou": F.isnull(value) for name, value in parsed.items()}
+    )
     fields = ", ".join(f"'{name}', {name}, {name}_falhou" for name in parsed)
     return (
-        checked.selectExpr(*LINE_KEY, f"stack({len(parsed)}, {fields}) AS (campo, valor_original, falhou)")
+        checked.selectExpr(
+            *LINE_KEY, f"stack({len(parsed)}, {fields}) AS (campo, valor_original, falhou)"
+        )
         .where("falhou")
         .selectExpr(
             *LINE_KEY,

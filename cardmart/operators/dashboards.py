@@ -8,6 +8,7 @@ from cardmart.operators.joins import lookup
 from cardmart.operators.measures import SPEND_MEASURES, spend_measures
 from cardmart.operators.ordering import top_per_group
 from cardmart.operators.star import Slicers, purchases, slice_warehouse, totals_by
+from cardmart.schema import IN_INSTALLMENTS, PAID_AT_ONCE
 from cardmart.session import materialize
 from cardmart.warehouse import Warehouse
 
@@ -15,7 +16,10 @@ _ADDITIVE = ("total_gasto", "qtd_compras")
 
 
 def _summed_again() -> list:
-    return [money_sum("total_gasto").alias("total_gasto"), F.sum("qtd_compras").alias("qtd_compras")]
+    return [
+        money_sum("total_gasto").alias("total_gasto"),
+        F.sum("qtd_compras").alias("qtd_compras"),
+    ]
 
 
 def _with_ticket(totals: DataFrame) -> DataFrame:
@@ -28,12 +32,12 @@ def _with_share(totals: DataFrame, name: str) -> DataFrame:
 
 
 def _with_payment_form(warehouse: Warehouse) -> Warehouse:
-    form = F.expr("if(total_parcelas = 1, 'À Vista', 'Parcelado')")
+    form = F.when(F.col("total_parcelas") == 1, PAID_AT_ONCE).otherwise(IN_INSTALLMENTS)
     return warehouse.with_fact(warehouse.fact.withColumn("pagamento", form))
 
 
 def _under_every_choice(cells: DataFrame, slicer: str, attribute: str) -> DataFrame:
-    """Each cell once with the slicer off (null) and, unless that is null, once set to its own value."""
+    """Each cell with the slicer off (null), and again with it set to the cell's value, if any."""
     return cells.withColumn(slicer, F.expr(f"explode(array_distinct(array(NULL, {attribute})))"))
 
 
@@ -49,17 +53,23 @@ def kpi_cards(warehouse: Warehouse, slicers: Slicers | None = None) -> DataFrame
 
 def holder_summary(warehouse: Warehouse, slicers: Slicers | None = None) -> DataFrame:
     """Purchase count, spend and mean ticket of each holder."""
-    return spend_measures(warehouse, ["nome_titular"], slicers, ["qtd_compras", "total_gasto", "ticket_medio"])
+    return spend_measures(
+        warehouse, ["nome_titular"], slicers, ["qtd_compras", "total_gasto", "ticket_medio"]
+    )
 
 
 def holder_share(warehouse: Warehouse, slicers: Slicers | None = None) -> DataFrame:
     """Each holder's spend and its fraction of all spend under the slicers."""
-    return _with_share(spend_measures(warehouse, ["nome_titular"], slicers, ["total_gasto"]), "pct_titular")
+    return _with_share(
+        spend_measures(warehouse, ["nome_titular"], slicers, ["total_gasto"]), "pct_titular"
+    )
 
 
 def upfront_vs_installment(warehouse: Warehouse, slicers: Slicers | None = None) -> DataFrame:
     """Purchases paid at once against all others: count, spend and fraction of spend."""
-    forms = spend_measures(_with_payment_form(warehouse), ["pagamento"], slicers, ["qtd_compras", "total_gasto"])
+    forms = spend_measures(
+        _with_payment_form(warehouse), ["pagamento"], slicers, ["qtd_compras", "total_gasto"]
+    )
     return _with_share(forms, "fracao")
 
 
@@ -72,10 +82,14 @@ def overview_visuals(warehouse: Warehouse) -> dict[str, DataFrame]:
     def under_every_selection(cells: DataFrame, *axis: str) -> DataFrame:
         years = _under_every_choice(cells, "filtro_ano", "ano")
         selections = _under_every_choice(years, "filtro_titular", "nome_titular")
-        return _with_ticket(selections.groupBy("filtro_titular", "filtro_ano", *axis).agg(*_summed_again()))
+        return _with_ticket(
+            selections.groupBy("filtro_titular", "filtro_ano", *axis).agg(*_summed_again())
+        )
 
     months = _holder_months(warehouse, None)
-    categories = spend_measures(warehouse, ["nome_titular", "ano", "nome_categoria"], None, _ADDITIVE)
+    categories = spend_measures(
+        warehouse, ["nome_titular", "ano", "nome_categoria"], None, _ADDITIVE
+    )
     return {
         "kpi": under_every_selection(months),
         "categoria": under_every_selection(categories, "nome_categoria"),
@@ -96,7 +110,9 @@ def behavior_visuals(warehouse: Warehouse, top: int = 10) -> dict[str, DataFrame
     ``filtro_ano`` is the year, or null for all purchases; ``fracao`` is the share of its spend.
     """
     grain = ["ano", "pagamento", "dia_semana"]
-    habits = materialize(spend_measures(_with_payment_form(warehouse), grain, None, _ADDITIVE), "habits")
+    habits = materialize(
+        spend_measures(_with_payment_form(warehouse), grain, None, _ADDITIVE), "habits"
+    )
     merchants = spend_measures(warehouse, ["ano", "nome_estabelecimento"], None, _ADDITIVE)
 
     def per_year(cells: DataFrame, *labels: str) -> DataFrame:
@@ -107,7 +123,10 @@ def behavior_visuals(warehouse: Warehouse, top: int = 10) -> dict[str, DataFrame
 
     years = per_year(habits).selectExpr("filtro_ano", "total_gasto AS _whole")
     leaders = top_per_group(
-        per_year(merchants, "nome_estabelecimento"), ["filtro_ano"], [F.desc("total_gasto"), "rotulo"], top
+        per_year(merchants, "nome_estabelecimento"), ["filtro_ano"], [
+            F.desc("total_gasto"),
+            "rotulo",
+        ], top
     )
     whole = F.sum("total_gasto").over(Window.partitionBy("filtro_ano"))
     visuals = {
@@ -132,5 +151,10 @@ def category_month_matrix(warehouse: Warehouse, slicers: Slicers | None = None)
     return (
         cells.where("ano IS NOT NULL AND mes BETWEEN 1 AND 12")
         .groupBy("nome_categoria", "ano")
-        .agg(*(money_sum(f"if(mes = {month}, total_gasto, NULL)").alias(f"mes_{month:02d}") for month in range(1, 13)))
+        .agg(
+            *(
+                money_sum(f"if(mes = {month}, total_gasto, NULL)").alias(f"mes_{month:02d}")
+                for month in range(1, 13)
+            )
+        )
     )

@@ -33,12 +33,19 @@ def foreign_purchase_costs(warehouse: Warehouse) -> DataFrame:
         {"_rank": "1"},
     )
     pairs = ranked.groupBy(*visit, "_rank").agg(
-        *(F.expr(f"max({name}) FILTER (WHERE NOT _is_fee) AS {name}") for name in ("id_transacao", "valor_usd", "valor_brl")),
+        *(
+            F.expr(f"max({name}) FILTER (WHERE NOT _is_fee) AS {name}")
+            for name in ("id_transacao", "valor_usd", "valor_brl")
+        ),
         F.expr("max(id_transacao) FILTER (WHERE _is_fee) AS id_tarifa"),
         F.expr("max(valor_brl) FILTER (WHERE _is_fee) AS valor_tarifa"),
         F.expr(f"CAST(sum(valor_brl) AS {MONEY_TOTAL}) AS custo_total"),
     )
-    return foreign_lines(pairs).drop(*visit, "_rank").withColumn("cotacao_efetiva", ratio("custo_total", "valor_usd"))
+    return (
+        foreign_lines(pairs)
+        .drop(*visit, "_rank")
+        .withColumn("cotacao_efetiva", ratio("custo_total", "valor_usd"))
+    )
 
 
 def exchange_rate_audit(warehouse: Warehouse, tolerance: Decimal = Decimal("0.01")) -> DataFrame:
@@ -46,11 +53,16 @@ def exchange_rate_audit(warehouse: Warehouse, tolerance: Decimal = Decimal("0.01
 
     A line is ``divergente`` when it has no rate, or its amount is off by more than ``tolerance``.
     """
-    lines = with_attributes(warehouse, foreign_lines(warehouse.fact), ["data_completa"], keep_orphans=True)
+    lines = with_attributes(
+        warehouse, foreign_lines(warehouse.fact), ["data_completa"], keep_orphans=True
+    )
     quoted = lines.where("data_completa IS NOT NULL AND cotacao > 0")
-    medians = exact_quantiles(quoted, ["data_completa"], "cotacao", {"cotacao_do_dia": Fraction(1, 2)})
+    medians = exact_quantiles(
+        quoted, ["data_completa"], "cotacao", {"cotacao_do_dia": Fraction(1, 2)}
+    )
     numerator, denominator = tolerance.as_integer_ratio()
-    off = f"abs(abs(valor_brl) - valor_usd * cotacao) * {denominator} > valor_usd * cotacao * {numerator}"
+    stated = "valor_usd * cotacao"
+    off = f"abs(abs(valor_brl) - {stated}) * {denominator} > {stated} * {numerator}"
     return lookup(lines, measured(medians, "daily-rates"), ["data_completa"], "left").select(
         "id_transacao",
         "data_completa",

@@ -25,7 +25,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         order = F.xxhash64("neighbour", F.lit(len(merges) // _STEPS_PER_ORDER))
         neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-        merge = materialize(neighbours.groupBy("node").agg(F.min_by("neighbour", order).alias("component")), "merges")
+        merge = materialize(
+            neighbours.groupBy("node").agg(F.min_by("neighbour", order).alias("component")),
+            "merges",
+        )
         merges.append(merge)
         edges = _distinct_edges(_relabel(_relabel(edges, "a", merge, edges), "b", merge, edges))
 
@@ -47,11 +50,20 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame, probe: DataFrame)
     return found.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
-def linked_groups(nodes: DataFrame, node: str, links: DataFrame, summary: Mapping[str, Column]) -> DataFrame:
-    """Each node with aggregates over all the rows of ``nodes`` that it is connected to, itself included."""
+def linked_groups(
+    nodes: DataFrame, node: str, links: DataFrame, summary: Mapping[str, Column]
+) -> DataFrame:
+    """Each node with aggregates over its component; an unlinked node is a component by itself."""
     components = measured(connected_components(links), "components")
     members = materialize(
-        _relabel(nodes.withColumn("_component", F.col(node)), "_component", components, probe=None), "members"
+        _relabel(
+            nodes.withColumn("_component", F.col(node)), "_component", components, probe=None
+        ), "members"
+    )
+    groups = members.groupBy("_component").agg(
+        *(value.alias(name) for name, value in summary.items())
+    )
+    return (
+        lookup(members.select(node, "_component"), measured(groups, "groups"), ["_component"])
+        .drop("_component")
     )
-    groups = members.groupBy("_component").agg(*(value.alias(name) for name, value in summary.items()))
-    return lookup(members.select(node, "_component"), measured(groups, "groups"), ["_component"]).drop("_component")

@@ -21,12 +21,20 @@ def linked_accounts(clean: DataFrame) -> DataFrame:
     so links grow with the accounts and not with their pairs.
     """
     holdings = materialize(
-        clean.groupBy(account().alias("conta"), "nome_titular").agg(money_sum("greatest(valor_brl, 0)").alias("_spend")),
+        clean.groupBy(account().alias("conta"), "nome_titular").agg(
+            money_sum("greatest(valor_brl, 0)").alias("_spend")
+        ),
         "holdings",
     )
-    personal = holdings.where(~F.lower("nome_titular").isin([name.lower() for name in GENERIC_HOLDERS]))
-    first_accounts = measured(personal.groupBy("nome_titular").agg(F.min("conta").alias("b")), "first-accounts")
-    links = lookup(personal.selectExpr("conta AS a", "nome_titular"), first_accounts, ["nome_titular"])
+    personal = holdings.where(
+        ~F.lower("nome_titular").isin([name.lower() for name in GENERIC_HOLDERS])
+    )
+    first_accounts = measured(
+        personal.groupBy("nome_titular").agg(F.min("conta").alias("b")), "first-accounts"
+    )
+    links = lookup(
+        personal.selectExpr("conta AS a", "nome_titular"), first_accounts, ["nome_titular"]
+    )
 
     # Counting a name at its first account only counts it once in its household.
     accounts = (

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardmart.schema import LINE_KEY
 from cardmart.session import fits_broadcast, materialize
 
 # Share of rows that is looked at to find hot keys. It only steers placement, never results.
@@ -36,26 +37,40 @@ def lookup(
         tagged = side.withColumn("_key", F.xxhash64(*on)).join(hot, "_key", "left")
         return tagged.select(*side.columns, F.coalesce("_ways", F.lit(1)).alias("_ways"))
 
-    # The salt depends on the row alone, so a retried task sends each row to the same place.
-    salted = with_ways(rows).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), "_ways"))
+    salted = with_ways(rows).withColumn("_salt", F.pmod(_row_hash(rows), "_ways"))
     copies = with_ways(table).withColumn("_salt", F.expr("explode(sequence(0L, _ways - 1))"))
     joined = _join(salted.drop("_ways"), copies.drop("_ways"), [*on, "_salt"], how, null_safe)
     return joined.drop("_salt")
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    """A salt that depends on the row alone, so that a retried task sends it to the same place.
+
+    It hashes the first identifier that the rows have, which leaves other columns free to be pruned.
+    """
+    for identifier in (["id_transacao"], LINE_KEY):
+        if set(identifier) <= set(rows.columns):
+            return F.xxhash64(*identifier)
+    return F.xxhash64(*rows.columns)
+
+
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """Hashes of the keys with over a quarter of a task's fair share, and the ways to split each.
 
     There are fewer than four such keys per shuffle partition, whatever the size of the data.
     """
-    shares = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    settings = rows.sparkSession.conf
+    adaptive = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    shares = 4 * int(adaptive or settings.get("spark.sql.shuffle.partitions"))
     keys = rows.select(F.xxhash64(*on).alias("_key")).sample(_PROBE_FRACTION, seed=0)
     counts = keys.groupBy("_key").count()
     ways = F.ceil(F.col("count") * shares / counts.select(F.sum("count")).scalar())
     return materialize(counts.select("_key", ways.alias("_ways")).where("_ways > 1"), "hot-keys")
 
 
-def _join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, null_safe: bool) -> DataFrame:
+def _join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, null_safe: bool
+) -> DataFrame:
     if not null_safe:
         return rows.join(table, list(on), how)
     renamed = {name: f"_their_{name}" for name in on}

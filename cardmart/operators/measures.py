@@ -21,7 +21,10 @@ SPEND_MEASURES = ("total_gasto", "qtd_compras", "ticket_medio")
 MEASURES = (*SPEND_MEASURES, "total_estornos")
 DATE_HIERARCHY = ("ano", "trimestre", "mes", "dia")
 
-_QUALIFYING_ROWS = {**dict.fromkeys(SPEND_MEASURES, "valor_brl > 0"), "total_estornos": "valor_brl < 0"}
+_QUALIFYING_ROWS = {
+    **dict.fromkeys(SPEND_MEASURES, "valor_brl > 0"),
+    "total_estornos": "valor_brl < 0",
+}
 
 
 def spend_measures(
@@ -34,25 +37,36 @@ def spend_measures(
     qualifying = " OR ".join(sorted({_QUALIFYING_ROWS[name] for name in measures}))
     rows = slice_warehouse(warehouse, slicers).fact.where(qualifying)
     totals = totals_by(warehouse, rows, by, keep_orphans=True)
-    return totals.withColumn("ticket_medio", ratio("total_gasto", "qtd_compras")).select(*by, *measures)
+    return (
+        totals.withColumn("ticket_medio", ratio("total_gasto", "qtd_compras"))
+        .select(*by, *measures)
+    )
 
 
-def total_spend(warehouse: Warehouse, by: Sequence[str] = (), slicers: Slicers | None = None) -> DataFrame:
+def total_spend(
+    warehouse: Warehouse, by: Sequence[str] = (), slicers: Slicers | None = None
+) -> DataFrame:
     """The sum of the positive amounts."""
     return spend_measures(warehouse, by, slicers, ["total_gasto"])
 
 
-def average_ticket(warehouse: Warehouse, by: Sequence[str] = (), slicers: Slicers | None = None) -> DataFrame:
+def average_ticket(
+    warehouse: Warehouse, by: Sequence[str] = (), slicers: Slicers | None = None
+) -> DataFrame:
     """The mean of the positive amounts."""
     return spend_measures(warehouse, by, slicers, ["ticket_medio"])
 
 
-def purchase_count(warehouse: Warehouse, by: Sequence[str] = (), slicers: Slicers | None = None) -> DataFrame:
+def purchase_count(
+    warehouse: Warehouse, by: Sequence[str] = (), slicers: Slicers | None = None
+) -> DataFrame:
     """The number of lines with a positive amount."""
     return spend_measures(warehouse, by, slicers, ["qtd_compras"])
 
 
-def total_credits(warehouse: Warehouse, by: Sequence[str] = (), slicers: Slicers | None = None) -> DataFrame:
+def total_credits(
+    warehouse: Warehouse, by: Sequence[str] = (), slicers: Slicers | None = None
+) -> DataFrame:
     """The sum of the negative amounts, bill payments included."""
     return spend_measures(warehouse, by, slicers, ["total_estornos"])
 
@@ -112,7 +126,9 @@ def calendar_drilldown(warehouse: Warehouse) -> DataFrame:
         money_sum("total_estornos").alias("total_estornos"),
     )
     depths = range(len(DATE_HIERARCHY) + 1)
-    levels = days.groupingSets([["_block", *DATE_HIERARCHY[:depth]] for depth in depths], "_block", *DATE_HIERARCHY)
+    levels = days.groupingSets(
+        [["_block", *DATE_HIERARCHY[:depth]] for depth in depths], "_block", *DATE_HIERARCHY
+    )
     level = F.expr(f"{len(DATE_HIERARCHY)} - bit_count(grouping_id()) AS nivel")
     return (
         levels.agg(level, count, spend, credited, F.bit_or("_cards").alias("_cards"))

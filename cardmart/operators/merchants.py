@@ -9,7 +9,7 @@ from cardmart.operators.joins import lookup
 from cardmart.operators.ordering import running_totals, top_per_group
 from cardmart.operators.star import purchases, totals_by
 from cardmart.schema import MERCHANT, MONEY_TOTAL
-from cardmart.session import materialize, measured
+from cardmart.session import materialize
 from cardmart.warehouse import Warehouse
 
 # A payment processor's leading tag, such as "PGZ *", or anything that is not an ASCII letter.
@@ -20,7 +20,9 @@ def top_merchants_per_holder(warehouse: Warehouse, n: int = 10) -> DataFrame:
     """Each holder's ``n`` largest merchants, and the fraction of the holder's spend at each."""
     by = ["nome_titular", "nome_estabelecimento"]
     pairs = materialize(
-        totals_by(warehouse, purchases(warehouse.fact), by).selectExpr(*by, "qtd_compras AS qtd_visitas", "total_gasto"),
+        totals_by(warehouse, purchases(warehouse.fact), by).selectExpr(
+            *by, "qtd_compras AS qtd_visitas", "total_gasto"
+        ),
         "holder-merchants",
     )
     holders = pairs.groupBy("nome_titular").agg(F.sum("total_gasto").alias("_holder_total"))
@@ -33,9 +35,15 @@ def top_merchants_per_holder(warehouse: Warehouse, n: int = 10) -> DataFrame:
 
 def merchant_concentration(warehouse: Warehouse) -> DataFrame:
     """All merchants ranked by spend, with the cumulative amount and share down to each."""
-    spend = totals_by(warehouse, purchases(warehouse.fact), MERCHANT.key).select(*MERCHANT.key, "total_gasto")
+    spend = (
+        totals_by(warehouse, purchases(warehouse.fact), MERCHANT.key)
+        .select(*MERCHANT.key, "total_gasto")
+    )
     ranked = running_totals(
-        spend, [], [F.desc("total_gasto"), *MERCHANT.key], {"posicao": "1", "total_acumulado": "total_gasto"}
+        spend, [], [F.desc("total_gasto"), *MERCHANT.key], {
+            "posicao": "1",
+            "total_acumulado": "total_gasto",
+        }
     )
     return ranked.withColumn("_all_spend", ranked.select(F.sum("total_gasto")).scalar()).select(
         "posicao",
@@ -52,8 +60,12 @@ def merchant_alias_groups(warehouse: Warehouse, min_letters: int = 10) -> DataFr
     or when both have ``min_letters`` or more and one lacks a single letter of the other.
     """
     letters = F.upper(F.regexp_replace("nome_estabelecimento", _NOT_PART_OF_NAME, ""))
-    descriptors = warehouse[MERCHANT.table].select(F.col(MERCHANT.id).alias("a"), letters.alias("form"))
-    forms = materialize(descriptors.groupBy("form").agg(F.min("a").alias("b")).where("form != ''"), "forms")
+    descriptors = warehouse[MERCHANT.table].select(
+        F.col(MERCHANT.id).alias("a"), letters.alias("form")
+    )
+    forms = materialize(
+        descriptors.groupBy("form").agg(F.min("a").alias("b")).where("form != ''"), "forms"
+    )
     same_form = lookup(descriptors, forms, ["form"]).select("a", "b")
     links = same_form.unionByName(_one_letter_apart(forms.toDF("form", "id"), min_letters))
 
@@ -73,7 +85,10 @@ def _one_letter_apart(forms: DataFrame, min_letters: int) -> DataFrame:
     Deletions meet other forms in an equi-join, so no two forms are compared unless they match. Only
     a hash of each deletion is shuffled; the few matches are then confirmed on the letters.
     """
-    long_enough = forms.where(f"length(form) >= {min_letters}").selectExpr("id", "binary(form) AS form")
+    long_enough = (
+        forms.where(f"length(form) >= {min_letters}")
+        .selectExpr("id", "binary(form) AS form")
+    )
     deletion = "concat(substring(form, 1, cut - 1), substring(form, cut + 1))"
     deletions = (
         long_enough.where(f"length(form) > {min_letters}")
@@ -83,5 +98,5 @@ def _one_letter_apart(forms: DataFrame, min_letters: int) -> DataFrame:
         .selectExpr("id", "cut", f"xxhash64({deletion}) AS _hash")
     )
     shorter = long_enough.selectExpr("id AS b", "form AS _shorter", "xxhash64(form) AS _hash")
-    matches = deletions.join(shorter, "_hash").join(long_enough, "id")
+    matches = lookup(lookup(deletions, shorter, ["_hash"]), long_enough, ["id"], probe=forms)
     return matches.where(f"{deletion} = _shorter").selectExpr("id AS a", "b")

@@ -93,16 +93,25 @@ def _carried_in(placed: DataFrame, totals: list[str], previous: Mapping[str, str
         .agg(F.array_distinct(F.array(F.min(end), F.max(end))).alias("_ends"))
         .select("_slice", F.inline("_ends"))
     )
-    earlier = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (
+        Window.partitionBy("_group")
+        .orderBy("_slice")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
     return edges.select(
         "_slice",
         "_group",
         *(F.sum(name).over(earlier).alias(f"_carried_{name}") for name in totals),
-        *(F.last(source).over(earlier).alias(f"_carried_{name}") for name, source in previous.items()),
+        *(
+            F.last(source).over(earlier).alias(f"_carried_{name}")
+            for name, source in previous.items()
+        ),
     )
 
 
-def top_per_group(rows: DataFrame, group_by: Sequence[str], order_by: SortOrder, n: int) -> DataFrame:
+def top_per_group(
+    rows: DataFrame, group_by: Sequence[str], order_by: SortOrder, n: int
+) -> DataFrame:
     """The first ``n`` rows of each group, numbered from 1 in ``posicao``.
 
     Spark applies the limit before the shuffle too, so each task sends at most ``n`` rows per group.
@@ -114,20 +123,16 @@ def top_per_group(rows: DataFrame, group_by: Sequence[str], order_by: SortOrder,
 def exact_quantiles(
     rows: DataFrame, group_by: Sequence[str], value: str, quantiles: Mapping[str, Fraction]
 ) -> DataFrame:
-    """One row per group with, for each fraction q, the value at position ceil(q * n) of its n values.
+    """Per group of n values and for each fraction q, the value at position ceil(q * n).
 
     Only the counts of distinct values are sorted. Groups and values must not be null.
     """
     histogram = rows.groupBy(*group_by, value).count()
     cumulative = running_totals(histogram, group_by, [value], {"_reached": "count"})
-    sizes = measured(cumulative.groupBy(*group_by).agg(F.sum("count").alias("_size")), "group-sizes")
-    return (
-        lookup(cumulative, sizes, group_by)
-        .groupBy(*group_by)
-        .agg(
-            *(
-                F.expr(f"min({value}) FILTER (WHERE _reached * {q.denominator} >= _size * {q.numerator})").alias(name)
-                for name, q in quantiles.items()
-            )
-        )
+    sizes = measured(
+        cumulative.groupBy(*group_by).agg(F.sum("count").alias("_size")), "group-sizes"
     )
+    reached = (f"_reached * {q.denominator} >= _size * {q.numerator}" for q in quantiles.values())
+    smallest = (F.expr(f"min({value}) FILTER (WHERE {test})") for test in reached)
+    sized = lookup(cumulative, sizes, group_by)
+    return sized.groupBy(*group_by).agg(*smallest).toDF(*group_by, *quantiles)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardmart.functions.bitmasks import block_of
 from cardmart.functions.money import money_sum
 from cardmart.operators.cleaning import clean_statements, normalize_amounts
 from cardmart.operators.joins import lookup
@@ -22,13 +23,16 @@ def as_first_version(lines: DataFrame) -> DataFrame:
 
 def highest_versions(versioned: DataFrame) -> DataFrame:
     """Each file with its highest version."""
-    return measured(versioned.groupBy("arquivo_origem").agg(F.max("versao").alias("versao")), "versions")
+    return measured(
+        versioned.groupBy("arquivo_origem").agg(F.max("versao").alias("versao")), "versions"
+    )
 
 
 def lines_of_versions(reissues: DataFrame, versions: DataFrame) -> DataFrame:
     """The lines of the given versions, once each however often they were delivered."""
-    chosen = lookup(reissues, versions.select(*VERSION_KEY), VERSION_KEY, "left_semi")
-    return chosen.select(*VERSIONED_COLUMNS).distinct()
+    once = reissues.select(*VERSIONED_COLUMNS).distinct()
+    chosen = lookup(once, versions.select(*VERSION_KEY), VERSION_KEY, "left_semi", probe=reissues)
+    return chosen.select(*VERSIONED_COLUMNS)
 
 
 def reissue_changes(lines: DataFrame, reissues: DataFrame) -> DataFrame:
@@ -39,27 +43,51 @@ def reissue_changes(lines: DataFrame, reissues: DataFrame) -> DataFrame:
     latest = highest_versions(reissues)
     originals = lookup(lines, latest.select("arquivo_origem"), ["arquivo_origem"], "left_semi")
     before = originals.selectExpr("arquivo_origem", *TEXT_COLUMNS, "false AS _reissued")
-    after = lines_of_versions(reissues, latest).selectExpr("arquivo_origem", *TEXT_COLUMNS, "true AS _reissued")
+    after = lines_of_versions(reissues, latest).selectExpr(
+        "arquivo_origem", *TEXT_COLUMNS, "true AS _reissued"
+    )
     return (
         clean_statements(before.unionByName(after))
         .groupBy("arquivo_origem", *_CHARGE)
-        .agg(F.expr("count_if(NOT _reissued) AS qtd_antes"), F.expr("count_if(_reissued) AS qtd_depois"))
+        .agg(
+            F.expr("count_if(NOT _reissued) AS qtd_antes"),
+            F.expr("count_if(_reissued) AS qtd_depois"),
+        )
         .where("qtd_antes != qtd_depois")
-        .selectExpr("*", f"CAST(valor_brl * (qtd_depois - qtd_antes) AS {MONEY_TOTAL}) AS diferenca_brl")
+        .selectExpr(
+            "*", f"CAST(valor_brl * (qtd_depois - qtd_antes) AS {MONEY_TOTAL}) AS diferenca_brl"
+        )
     )
 
 
-def version_totals(reissues: DataFrame) -> DataFrame:
-    """Lines and net amount of every version of every file; works on a stream as well."""
-    once = normalize_amounts(reissues).dropDuplicates([*VERSION_KEY, "linha_origem"])
-    return once.groupBy(*VERSION_KEY).agg(F.count("*").alias("qtd_linhas"), money_sum("valor_brl").alias("total_brl"))
+def block_totals(reissues: DataFrame) -> DataFrame:
+    """Distinct lines and their net amount per block of 64 positions in each version of each file.
+
+    A block's set of lines stays small however long the file is, and absorbs repeated deliveries
+    before any shuffle. This works on a stream as well.
+    """
+    lines = "collect_set(struct(linha_origem, valor_brl))"
+    added = f"(total, line) -> CAST(total + line.valor_brl AS {MONEY_TOTAL})"
+    return (
+        normalize_amounts(reissues)
+        .groupBy(*VERSION_KEY, block_of("linha_origem").alias("bloco"))
+        .agg(
+            F.expr(f"size({lines}) AS qtd_linhas"),
+            F.expr(f"aggregate({lines}, CAST(0 AS {MONEY_TOTAL}), {added}) AS total_brl"),
+        )
+    )
 
 
-def current_totals(versions: DataFrame) -> DataFrame:
-    """From ``version_totals``, each file's highest version and the number of versions seen."""
-    return versions.groupBy("arquivo_origem").agg(
-        F.max("versao").alias("versao"),
-        F.count("*").alias("qtd_versoes"),
-        F.max_by("qtd_linhas", "versao").alias("qtd_linhas"),
-        F.max_by("total_brl", "versao").alias("total_brl"),
+def current_totals(blocks: DataFrame) -> DataFrame:
+    """From ``block_totals``, each file's highest version and the number of versions seen."""
+    return (
+        blocks.groupBy(*VERSION_KEY)
+        .agg(F.sum("qtd_linhas").alias("qtd_linhas"), money_sum("total_brl").alias("total_brl"))
+        .groupBy("arquivo_origem")
+        .agg(
+            F.max("versao").alias("versao"),
+            F.count("*").alias("qtd_versoes"),
+            F.max_by("qtd_linhas", "versao").alias("qtd_linhas"),
+            F.max_by("total_brl", "versao").alias("total_brl"),
+        )
     )

@@ -46,7 +46,7 @@ def overall_kpis(warehouse: Warehouse) -> DataFrame:
         "count_if(valor_brl < 0) AS qtd_estornos",
         "sum(if(valor_brl < 0, valor_brl, NULL)) AS total_estornado",
     )
-    # In the same aggregate, two distinct counts would triple the fact. Apart, each reads one column.
+    # In one aggregate, two distinct counts would triple the fact. Apart, each reads one column.
     return totals.select(
         "total_transacoes",
         "gasto_total_brl",
@@ -63,7 +63,9 @@ def overall_kpis(warehouse: Warehouse) -> DataFrame:
 def spend_by_card(warehouse: Warehouse) -> DataFrame:
     """Spend of each card, largest first."""
     card = ("nome_titular", "final_cartao")
-    return _largest_first(warehouse, *card).select(*card, "qtd_compras", "total_gasto", "ticket_medio")
+    return _largest_first(warehouse, *card).select(
+        *card, "qtd_compras", "total_gasto", "ticket_medio"
+    )
 
 
 def spend_by_holder_month(warehouse: Warehouse) -> DataFrame:
@@ -80,7 +82,13 @@ def top_categories(warehouse: Warehouse, n: int = 10) -> DataFrame:
         _largest_first(warehouse, "nome_categoria")
         .limit(n)
         .withColumn("_all_spend", all_spend)
-        .select("nome_categoria", "qtd_compras", "total_gasto", "ticket_medio", percentage.alias("pct_total"))
+        .select(
+            "nome_categoria",
+            "qtd_compras",
+            "total_gasto",
+            "ticket_medio",
+            percentage.alias("pct_total"),
+        )
     )
 
 
@@ -106,7 +114,9 @@ def compare_holders(warehouse: Warehouse) -> DataFrame:
 def top_merchants(warehouse: Warehouse, n: int = 10) -> DataFrame:
     """The ``n`` merchant descriptors with the most spend."""
     top = _largest_first(warehouse, "nome_estabelecimento").limit(n)
-    return top.selectExpr("nome_estabelecimento", "qtd_compras AS qtd_visitas", "total_gasto", "ticket_medio")
+    return top.selectExpr(
+        "nome_estabelecimento", "qtd_compras AS qtd_visitas", "total_gasto", "ticket_medio"
+    )
 
 
 def installment_mix(warehouse: Warehouse) -> DataFrame:
@@ -147,7 +157,9 @@ def foreign_transactions(warehouse: Warehouse) -> DataFrame:
 def quarterly_spend(warehouse: Warehouse) -> DataFrame:
     """Spend in each calendar quarter; undated purchases come last."""
     by = ("ano", "trimestre")
-    return _in_key_order(warehouse, *by).selectExpr(*by, "qtd_compras", "total_gasto AS total_trimestre")
+    return _in_key_order(warehouse, *by).selectExpr(
+        *by, "qtd_compras", "total_gasto AS total_trimestre"
+    )
 
 
 def category_month_spend(warehouse: Warehouse) -> DataFrame:

@@ -1,16 +1,27 @@
-"""Estimates from fixed-size summaries: each task sends a sketch instead of its keys or values."""
+"""Estimates from fixed-size summaries: each task sends a sketch instead of its keys or values.
 
-from pyspark.sql import DataFrame
+Sketches are merged in two steps, first per run of input partitions, so that no task has to merge
+one from every task of a very large scan.
+"""
+
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardmart.operators.star import purchases, with_attributes
 from cardmart.schema import MONEY
 from cardmart.warehouse import Warehouse
 
-# 2^14 HyperLogLog registers: a standard error of about 0.8%.
+# 2^14 HyperLogLog registers give a standard error of about 0.8%.
 _REGISTER_BITS = 14
 # The size of a KLL sketch at which a quantile's rank is off by less than about 0.04% of its group.
 _QUANTILE_SKETCH_SIZE = 8192
+_PARTITIONS_PER_MERGE = 512
+
+
+def _merge_group() -> Column:
+    return F.expr(f"spark_partition_id() div {_PARTITIONS_PER_MERGE}")
 
 
 def approx_distinct_counts(warehouse: Warehouse) -> DataFrame:
@@ -20,16 +31,27 @@ def approx_distinct_counts(warehouse: Warehouse) -> DataFrame:
     """
     month = ["nome_categoria", "ano", "mes"]
     counted = {"qtd_cartoes": "id_titular", "qtd_estabelecimentos": "id_estabelecimento"}
-    sketches = with_attributes(warehouse, purchases(warehouse.fact), month).groupBy(*month).agg(
-        F.count("*").alias("qtd_compras"),
-        *(F.hll_sketch_agg(column, _REGISTER_BITS).alias(name) for name, column in counted.items()),
-    )
-    levels = sketches.groupingSets([month, ["nome_categoria"], []], *month).agg(
-        F.expr("CASE WHEN grouping(mes) = 0 THEN 'mes' WHEN grouping(nome_categoria) = 0 THEN 'categoria' ELSE 'total' END AS nivel"),
+    merged = [
         F.sum("qtd_compras").alias("qtd_compras"),
-        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
+        *(F.hll_union_agg(name).alias(name) for name in counted),
+    ]
+    level = """CASE WHEN grouping(mes) = 0 THEN 'mes'
+                    WHEN grouping(nome_categoria) = 0 THEN 'categoria'
+                    ELSE 'total' END"""
+    estimates = [F.hll_sketch_estimate(name).alias(name) for name in counted]
+    return (
+        with_attributes(warehouse, purchases(warehouse.fact), month)
+        .groupBy(*month, _merge_group())
+        .agg(
+            F.count("*").alias("qtd_compras"),
+            *(F.hll_sketch_agg(ids, _REGISTER_BITS).alias(name) for name, ids in counted.items()),
+        )
+        .groupBy(*month)
+        .agg(*merged)
+        .groupingSets([month, ["nome_categoria"], []], *month)
+        .agg(F.expr(level).alias("nivel"), *merged)
+        .select("nivel", *month, "qtd_compras", *estimates)
     )
-    return levels.select("nivel", *month, "qtd_compras", *counted)
 
 
 def approx_ticket_quantiles(warehouse: Warehouse) -> DataFrame:
@@ -38,31 +60,47 @@ def approx_ticket_quantiles(warehouse: Warehouse) -> DataFrame:
     Amounts are sketched as whole cents, so every estimate is exactly an amount that occurs.
     """
     by = ["nome_categoria", "ano"]
-    sketches = (
+    cents = F.expr("bigint(valor_brl * 100)")
+
+    def estimate(percent: int) -> Column:
+        quantile = f"kll_sketch_get_quantile_bigint(_cents, {percent / 100}D) * 0.01"
+        return F.expr(quantile).cast(MONEY).alias(f"p{percent}")
+
+    return (
         with_attributes(warehouse, purchases(warehouse.fact), by)
-        .groupBy(*by)
+        .groupBy(*by, _merge_group())
         .agg(
-            F.expr("count(*) AS qtd_compras"),
-            F.expr(f"kll_sketch_agg_bigint(bigint(valor_brl * 100), {_QUANTILE_SKETCH_SIZE}) AS _cents"),
+            F.count("*").alias("_lines"),
+            F.kll_sketch_agg_bigint(cents, _QUANTILE_SKETCH_SIZE).alias("_cents"),
         )
+        .groupBy(*by)
+        .agg(F.sum("_lines").alias("qtd_compras"), F.kll_merge_agg_bigint("_cents").alias("_cents"))
+        .select(*by, "qtd_compras", *map(estimate, (50, 90, 99)))
     )
-    estimates = (
-        f"CAST(kll_sketch_get_quantile_bigint(_cents, {percent / 100}D) * 0.01 AS {MONEY}) AS p{percent}"
-        for percent in (50, 90, 99)
-    )
-    return sketches.selectExpr(*by, "qtd_compras", *estimates)
 
 
 def approx_frequent_merchants(clean: DataFrame, min_share: float = 0.002) -> DataFrame:
-    """The merchants with about ``min_share`` or more of all purchases, without grouping by merchant.
+    """The merchants with ``min_share`` or more of all purchases, from one scan and no grouping.
 
-    A frequent-items sketch names a fixed number of candidates, among them every merchant that
-    reaches the share. A second scan counts just those, and all other merchants as one.
+    A frequent-items sketch estimates each count to within a fifth of ``min_share``. The cut is made
+    lower by more than that, so no such merchant is missed and a few just below it may come along.
     """
-    visits = purchases(clean).select("nome_estabelecimento")
-    candidates = visits.freqItems(["nome_estabelecimento"], min_share / 2).first()[0]
-    candidate = F.when(F.col("nome_estabelecimento").isin(candidates), F.col("nome_estabelecimento"))
-    counts = visits.groupBy(candidate.alias("nome_estabelecimento")).agg(F.count("*").alias("qtd_visitas"))
-    return counts.withColumn("total_compras", counts.select(F.sum("qtd_visitas")).scalar()).where(
-        f"nome_estabelecimento IS NOT NULL AND qtd_visitas >= {min_share}BD * total_compras"
+    tracked, cut = math.ceil(15 / min_share), 0.75 * min_share
+    sketches = (
+        purchases(clean)
+        .groupBy(_merge_group())
+        .agg(
+            F.expr("count(*) AS _lines"),
+            F.expr(f"approx_top_k_accumulate(nome_estabelecimento, {tracked}) AS _visits"),
+        )
+        # Without a group, Spark would try to combine no sketches at all in empty partitions.
+        .groupBy(F.lit("all"))
+        .agg(
+            F.expr("sum(_lines) AS total_compras"),
+            F.expr(f"approx_top_k_combine(_visits, {tracked}) AS _visits"),
+        )
     )
+    leaders = f"approx_top_k_estimate(_visits, {math.ceil(2 / cut)})"
+    return sketches.selectExpr(
+        f"inline({leaders}) AS (nome_estabelecimento, qtd_visitas)", "total_compras"
+    ).where(F.col("qtd_visitas") >= F.col("total_compras") * cut)

@@ -2,11 +2,20 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardmart.operators.joins import lookup
-from cardmart.schema import DATE, DIMENSIONS, MONEY_TOTAL, Dimension, dimension_of
+from cardmart.schema import (
+    DATE,
+    DIMENSIONS,
+    LONG_PLAN,
+    MONEY_TOTAL,
+    PAID_AT_ONCE,
+    SHORT_PLAN,
+    Dimension,
+    dimension_of,
+)
 from cardmart.session import fits_broadcast, measured
 from cardmart.warehouse import Warehouse
 
@@ -16,11 +25,17 @@ Slicers = Mapping[str, Iterable]
 # How each total is taken from fact rows, and how partial totals are combined.
 _TOTALS = {
     "qtd_compras": ("sum(if(valor_brl > 0, 1L, NULL))", "sum(qtd_compras)"),
-    "total_gasto": ("sum(if(valor_brl > 0, valor_brl, NULL))", f"CAST(sum(total_gasto) AS {MONEY_TOTAL})"),
+    "total_gasto": (
+        "sum(if(valor_brl > 0, valor_brl, NULL))",
+        f"CAST(sum(total_gasto) AS {MONEY_TOTAL})",
+    ),
     "maior_compra": ("max(if(valor_brl > 0, valor_brl, NULL))", "max(maior_compra)"),
     "menor_compra": ("min(if(valor_brl > 0, valor_brl, NULL))", "min(menor_compra)"),
     "qtd_estornos": ("sum(if(valor_brl < 0, 1L, NULL))", "sum(qtd_estornos)"),
-    "total_estornos": ("sum(if(valor_brl < 0, valor_brl, NULL))", f"CAST(sum(total_estornos) AS {MONEY_TOTAL})"),
+    "total_estornos": (
+        "sum(if(valor_brl < 0, valor_brl, NULL))",
+        f"CAST(sum(total_estornos) AS {MONEY_TOTAL})",
+    ),
 }
 
 
@@ -40,11 +55,10 @@ def foreign_lines(fact: DataFrame) -> DataFrame:
 
 
 def add_payment_type(fact: DataFrame) -> DataFrame:
-    """Add ``tipo_pagamento``. Unreadable and senseless installment counts go with the long plans."""
-    label = """CASE WHEN total_parcelas = 1 THEN 'À Vista'
-                    WHEN total_parcelas BETWEEN 2 AND 6 THEN 'Parcelado (2–6x)'
-                    ELSE 'Parcelado (7x+)' END"""
-    return fact.withColumn("tipo_pagamento", F.expr(label))
+    """Add ``tipo_pagamento``. Unreadable and senseless installment counts are long plans."""
+    count = F.col("total_parcelas")
+    label = F.when(count == 1, PAID_AT_ONCE).when(count.between(2, 6), SHORT_PLAN)
+    return fact.withColumn("tipo_pagamento", label.otherwise(LONG_PLAN))
 
 
 def _by_dimension(attributes: Iterable[str]) -> dict[Dimension, list[str]]:
@@ -64,7 +78,9 @@ def with_attributes(
     joined = rows
     for dimension, names in _by_dimension(attributes).items():
         table = warehouse[dimension.table].select(dimension.id, *names)
-        joined = lookup(joined, table, [dimension.id], "left" if keep_orphans else "inner", probe=rows)
+        joined = lookup(
+            joined, table, [dimension.id], "left" if keep_orphans else "inner", probe=rows
+        )
     return joined
 
 
@@ -93,7 +109,7 @@ def slice_warehouse(warehouse: Warehouse, slicers: Slicers | None) -> Warehouse:
     return warehouse.with_fact(fact.select(*warehouse.fact.columns))
 
 
-def passes(slicers: Slicers):
+def passes(slicers: Slicers) -> Column:
     """Whether a row's attributes each have one of the values that the slicers allow."""
     condition = F.lit(True)
     for name, allowed in slicers.items():
@@ -106,10 +122,10 @@ def totals_by(
 ) -> DataFrame:
     """Counts, sums and extremes of purchases and credits per group of fact rows.
 
-    ``by`` names dimension attributes or columns of ``rows``. A total with no qualifying row is null.
-    Dimensions that fit a broadcast are joined first, so that days collapse into months before any
-    shuffle. Larger ones are joined only after the rows are totalled by id, which leaves little to
-    shuffle and nothing of a hot card or merchant.
+    ``by`` names dimension attributes or columns of ``rows``. A total with no qualifying row is
+    null. Dimensions that fit a broadcast are joined first, so that days collapse into months before
+    any shuffle. Larger ones are joined only after the rows are totalled by id, which leaves little
+    to shuffle and nothing of a hot card or merchant.
     """
     needed = _by_dimension(name for name in by if name not in rows.columns)
     large = {d: names for d, names in needed.items() if not fits_broadcast(warehouse[d.table])}

@@ -93,7 +93,9 @@ def assemble_star(
     small = [each for each in DIMENSIONS if fits_broadcast(ids[each])]
     large = [each for each in DIMENSIONS if each not in small]
     keyed = with_ids(_with_line_numbers(with_ids(clean, small), blocks, after), large)
-    return Warehouse.of({FACT: keyed, **{each.table: rows for each, rows in zip(DIMENSIONS, tables)}})
+    return Warehouse.of(
+        {FACT: keyed, **{each.table: rows for each, rows in zip(DIMENSIONS, tables)}}
+    )
 
 
 def build_fact(clean: DataFrame, members: Callable[[Dimension], DataFrame]) -> DataFrame:

@@ -1,9 +1,9 @@
-"""Spend over time. Rows are totalled per month or day first, so the calendar bounds every window."""
+"""Spend over time. Rows are totalled per month or day first, so the calendar bounds all windows."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardmart.functions.dates import month_start
+from cardmart.functions.dates import month_number, month_start
 from cardmart.functions.money import money_sum, ratio
 from cardmart.operators.star import dated, purchases, totals_by
 from cardmart.schema import MONEY_TOTAL
@@ -14,7 +14,7 @@ SUMMARY_KEY = ("ano", "mes", "nome_categoria")
 
 
 def category_trends(warehouse: Warehouse) -> DataFrame:
-    """Each category's gap-free monthly spend, its change on last month and last year, and year to date."""
+    """Each category's gap-free monthly spend, its monthly and yearly change, and year to date."""
     days = totals_by(warehouse, purchases(warehouse.fact), ["nome_categoria", "data_completa"])
     spent = materialize(
         days.where("data_completa IS NOT NULL").select(
@@ -22,7 +22,10 @@ def category_trends(warehouse: Warehouse) -> DataFrame:
         ),
         "category-days",
     )
-    calendar = spent.selectExpr("sequence(min(inicio_mes), max(inicio_mes), INTERVAL 1 MONTH)").scalar()
+    calendar = (
+        spent.selectExpr("sequence(min(inicio_mes), max(inicio_mes), INTERVAL 1 MONTH)")
+        .scalar()
+    )
     empty_months = (
         spent.select("nome_categoria").distinct().withColumn("_calendar", calendar)
         .selectExpr("nome_categoria", "explode(_calendar) AS inicio_mes", "0 AS total_gasto")
@@ -34,7 +37,10 @@ def category_trends(warehouse: Warehouse) -> DataFrame:
     months = Window.partitionBy("nome_categoria").orderBy("inicio_mes")
     year = Window.partitionBy("nome_categoria", F.year("inicio_mes")).orderBy("inicio_mes")
     compared = series.withColumns(
-        {"_last_month": F.lag("total_gasto").over(months), "_last_year": F.lag("total_gasto", 12).over(months)}
+        {
+            "_last_month": F.lag("total_gasto").over(months),
+            "_last_year": F.lag("total_gasto", 12).over(months),
+        }
     )
     return compared.select(
         *series.columns,
@@ -45,7 +51,7 @@ def category_trends(warehouse: Warehouse) -> DataFrame:
 
 
 def rolling_card_spend(warehouse: Warehouse, days: int = 30) -> DataFrame:
-    """For each day on which a card buys: that day's spend, the trailing ``days``, and the gap before."""
+    """Per day on which a card buys: its spend, that of the trailing ``days``, the gap before."""
     daily = (
         dated(warehouse, purchases(warehouse.fact))
         .groupBy("id_titular", "data_completa")
@@ -64,6 +70,23 @@ def rolling_card_spend(warehouse: Warehouse, days: int = 30) -> DataFrame:
     )
 
 
+def card_cohort_retention(warehouse: Warehouse) -> DataFrame:
+    """Of the cards that first bought in each month, how many buy again in each later month."""
+    months = (
+        dated(warehouse, purchases(warehouse.fact))
+        .groupBy("id_titular", month_start("data_completa").alias("_month"))
+        .agg(F.sum("valor_brl").alias("_amount"))
+        .withColumn("coorte", F.min("_month").over(Window.partitionBy("id_titular")))
+    )
+    age = (month_number("_month") - month_number("coorte")).alias("meses_depois")
+    cohort_size = F.max("qtd_cartoes").over(Window.partitionBy("coorte"))
+    return (
+        months.groupBy("coorte", age)
+        .agg(F.count("*").alias("qtd_cartoes"), money_sum("_amount").alias("total_gasto"))
+        .withColumn("retencao", F.col("qtd_cartoes") / cohort_size)
+    )
+
+
 def category_month_summary(warehouse: Warehouse) -> DataFrame:
     """Purchase count and spend per month and category, in a form that new lines can be added to."""
     totals = totals_by(warehouse, purchases(warehouse.fact), SUMMARY_KEY)
@@ -73,10 +96,17 @@ def category_month_summary(warehouse: Warehouse) -> DataFrame:
 def fold_into_summary(summary: DataFrame, clean: DataFrame) -> DataFrame:
     """A month-by-category summary with cleaned lines added, saying what happened to each cell."""
     stored = summary.selectExpr(*SUMMARY_KEY, "qtd_compras", "total_gasto", "true AS _stored")
-    added = purchases(clean).selectExpr(*SUMMARY_KEY, "1L AS qtd_compras", "valor_brl AS total_gasto", "false AS _stored")
-    return stored.unionByName(added).groupBy(*SUMMARY_KEY).agg(
-        F.sum("qtd_compras").alias("qtd_compras"),
-        money_sum("total_gasto").alias("total_gasto"),
-        money_sum("if(_stored, total_gasto, NULL)").alias("total_anterior"),
-        F.expr("CASE WHEN every(_stored) THEN 'mantida' WHEN some(_stored) THEN 'atualizada' ELSE 'inserida' END AS acao"),
+    added = purchases(clean).selectExpr(
+        *SUMMARY_KEY, "1L AS qtd_compras", "valor_brl AS total_gasto", "false AS _stored"
+    )
+    action = "if(every(_stored), 'mantida', if(some(_stored), 'atualizada', 'inserida'))"
+    return (
+        stored.unionByName(added)
+        .groupBy(*SUMMARY_KEY)
+        .agg(
+            F.sum("qtd_compras").alias("qtd_compras"),
+            money_sum("total_gasto").alias("total_gasto"),
+            money_sum("if(_stored, total_gasto, NULL)").alias("total_anterior"),
+            F.expr(action).alias("acao"),
+        )
     )

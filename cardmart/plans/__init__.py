@@ -1,4 +1,4 @@
-"""Runnable jobs. Each takes a session and a folder, wires sources to operators and returns a DataFrame.
+"""Runnable jobs. Each takes a session and a folder to read, and returns a DataFrame.
 
 A job that stores something takes a ``target`` folder too. Without one it writes to a scratch folder
 that lasts until the application ends.

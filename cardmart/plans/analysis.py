@@ -2,9 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardmart.operators import billing, categories, charges, foreign, households, merchants, reissues, sketches, trends
+from cardmart.operators import (
+    billing,
+    categories,
+    charges,
+    drift,
+    foreign,
+    households,
+    merchants,
+    reissues,
+    sketches,
+    trends,
+)
 from cardmart.plans.cleaning import clean_statements
-from cardmart.sources.tables import publish, read_statement_lines, read_statement_reissues, read_warehouse
+from cardmart.sources.tables import (
+    publish,
+    read_statement_lines,
+    read_statement_reissues,
+    read_warehouse,
+)
 
 RECATEGORIZED_FACT = "fato_transacao_categorizado"
 
@@ -14,6 +30,11 @@ def statement_balances(spark: SparkSession, folder: str) -> DataFrame:
     return billing.statement_balances(clean_statements(spark, folder))
 
 
+def payment_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Show whether each month's bill was paid in full, in part or not at all."""
+    return billing.payment_coverage(clean_statements(spark, folder))
+
+
 def billing_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Reconcile spend by purchase month with spend by the month in which it is billed."""
     return billing.billing_lag(clean_statements(spark, folder))
@@ -49,6 +70,11 @@ def recurring_charges(spark: SparkSession, folder: str) -> DataFrame:
     return charges.recurring_charges(read_warehouse(spark, folder))
 
 
+def subscription_price_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Find subscriptions whose price changed, and what that costs in a year."""
+    return charges.subscription_price_changes(read_warehouse(spark, folder))
+
+
 def foreign_purchase_costs(spark: SparkSession, folder: str) -> DataFrame:
     """Attach its fee to each dollar purchase and give the rate really paid."""
     return foreign.foreign_purchase_costs(read_warehouse(spark, folder))
@@ -69,6 +95,11 @@ def rolling_card_spend(spark: SparkSession, folder: str) -> DataFrame:
     return trends.rolling_card_spend(read_warehouse(spark, folder))
 
 
+def card_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow each month's new cards to see how many keep buying."""
+    return trends.card_cohort_retention(read_warehouse(spark, folder))
+
+
 def top_merchants_per_holder(spark: SparkSession, folder: str) -> DataFrame:
     """Give every holder their own ten largest merchants."""
     return merchants.top_merchants_per_holder(read_warehouse(spark, folder))
@@ -99,6 +130,16 @@ def frequent_category_sets(spark: SparkSession, folder: str) -> DataFrame:
     return categories.frequent_category_sets(read_warehouse(spark, folder))
 
 
+def category_renames(spark: SparkSession, folder: str) -> DataFrame:
+    """Find stored categories that the staged statements call by another name."""
+    return drift.category_renames(read_warehouse(spark, folder), clean_statements(spark, folder))
+
+
+def card_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Find cards in the staged lines that are only another spelling of a more frequent one."""
+    return drift.card_spelling_variants(clean_statements(spark, folder))
+
+
 def linked_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Find households: accounts connected by the holders that they share."""
     return households.linked_accounts(clean_statements(spark, folder))
@@ -125,8 +166,10 @@ def reissue_changes(spark: SparkSession, folder: str) -> DataFrame:
     return reissues.reissue_changes(lines, read_statement_reissues(spark, folder))
 
 
-def fill_missing_categories(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Store a fact whose uncategorised rows have their merchant's usual category, and show each row's."""
+def fill_missing_categories(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
+    """Store a copy of the fact in which uncategorised rows have their merchant's usual category."""
     filled = categories.fill_missing_categories(read_warehouse(spark, folder))
     stored = publish(spark, {RECATEGORIZED_FACT: filled}, target).read(RECATEGORIZED_FACT)
     return stored.select("id_transacao", "id_categoria", "preenchida")

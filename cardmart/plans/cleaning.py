@@ -11,17 +11,24 @@ from cardmart.sources.tables import publish, read_statement_lines
 DIRTY_VALUES = "valores_rejeitados"
 
 
-def _show(spark: SparkSession, folder: str, step: Callable[[DataFrame], DataFrame], *columns: str) -> DataFrame:
+def _show(
+    spark: SparkSession, folder: str, step: Callable[[DataFrame], DataFrame], *columns: str
+) -> DataFrame:
     return step(read_statement_lines(spark, folder)).select(*LINE_KEY, *columns)
 
 
 def clean_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Give every line typed dates, amounts, names and installment numbers."""
-    return cleaning.clean_statements(read_statement_lines(spark, folder)).select(*cleaning.CLEAN_COLUMNS)
+    return (
+        cleaning.clean_statements(read_statement_lines(spark, folder))
+        .select(*cleaning.CLEAN_COLUMNS)
+    )
 
 
-def quarantine_dirty_values(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Store the values that cleaning turns into null or zero, so that they can be fixed at the source."""
+def quarantine_dirty_values(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
+    """Store the values that cleaning turns into null or zero, to be fixed at the source."""
     findings = cleaning.dirty_values(read_statement_lines(spark, folder))
     return publish(spark, {DIRTY_VALUES: findings}, target).read(DIRTY_VALUES)
 
@@ -68,4 +75,6 @@ def clean_card_suffixes(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_installments(spark: SparkSession, folder: str) -> DataFrame:
     """Show each line's installment text beside the number and count read from it."""
-    return _show(spark, folder, cleaning.parse_installments, "parcela_texto", "num_parcela", "total_parcelas")
+    return _show(
+        spark, folder, cleaning.parse_installments, "parcela_texto", "num_parcela", "total_parcelas"
+    )

@@ -1,4 +1,4 @@
-"""Jobs that evaluate measures and publish dashboard datasets. Groupings and slicers are defaults."""
+"""Jobs that evaluate the measures and publish the dashboards' datasets."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -20,27 +20,36 @@ OUT_AND_ABOUT_IN_2023 = {
 }
 
 
-def _publish_visuals(spark: SparkSession, dashboard: str, visuals: Mapping[str, DataFrame], target: str | None) -> DataFrame:
+def _publish_visuals(
+    spark: SparkSession, dashboard: str, visuals: Mapping[str, DataFrame], target: str | None
+) -> DataFrame:
     """Store one table per visual, and return them all stacked under a ``visual`` column."""
-    store = publish(spark, {f"{dashboard}_{visual}": rows for visual, rows in visuals.items()}, target)
-    stored = (store.read(f"{dashboard}_{visual}").withColumn("visual", F.lit(visual)) for visual in visuals)
+    store = publish(
+        spark, {f"{dashboard}_{visual}": rows for visual, rows in visuals.items()}, target
+    )
+    stored = (
+        store.read(f"{dashboard}_{visual}").withColumn("visual", F.lit(visual))
+        for visual in visuals
+    )
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), stored)
 
 
 def dashboard_overview(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Publish the KPI cards, category bars and monthly line for every choice of holder and year."""
     visuals = dashboards.overview_visuals(read_warehouse(spark, folder))
-    return _publish_visuals(spark, "visao_geral", visuals, target).select(
-        "filtro_titular", "filtro_ano", "visual", "nome_categoria", "ano", "mes", *measures.SPEND_MEASURES
-    )
+    key = ("filtro_titular", "filtro_ano", "visual", "nome_categoria", "ano", "mes")
+    stored = _publish_visuals(spark, "visao_geral", visuals, target)
+    return stored.select(*key, *measures.SPEND_MEASURES)
 
 
-def dashboard_holders(spark: SparkSession, folder: str, target: str | None = None, slicers: Slicers | None = None) -> DataFrame:
+def dashboard_holders(
+    spark: SparkSession, folder: str, target: str | None = None, slicers: Slicers | None = None
+) -> DataFrame:
     """Publish each holder's monthly totals, and their summary line with their share of spend."""
     visuals = dashboards.holder_visuals(read_warehouse(spark, folder), slicers)
-    return _publish_visuals(spark, "titulares", visuals, target).select(
-        "visual", "nome_titular", "ano", "mes", "qtd_compras", "total_gasto", "ticket_medio", "pct_titular"
-    )
+    key = ("visual", "nome_titular", "ano", "mes")
+    stored = _publish_visuals(spark, "titulares", visuals, target)
+    return stored.select(*key, "qtd_compras", "total_gasto", "ticket_medio", "pct_titular")
 
 
 def dashboard_behavior(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -57,32 +66,62 @@ def calendar_drilldown(spark: SparkSession, folder: str, target: str | None = No
     return publish(spark, {CALENDAR_SUMMARY: summary}, target).read(CALENDAR_SUMMARY)
 
 
-def spend_measures(spark: SparkSession, folder: str, by: Sequence[str] = HOLDER_AND_CATEGORY, slicers: Slicers = SECOND_HALF_OF_2023) -> DataFrame:
+def spend_measures(
+    spark: SparkSession,
+    folder: str,
+    by: Sequence[str] = HOLDER_AND_CATEGORY,
+    slicers: Slicers = SECOND_HALF_OF_2023,
+) -> DataFrame:
     """Evaluate spend, purchase count, mean ticket and credits."""
     return measures.spend_measures(read_warehouse(spark, folder), by, slicers)
 
 
-def category_share(spark: SparkSession, folder: str, by: Sequence[str] = HOLDER_AND_CATEGORY, slicers: Slicers = OUT_AND_ABOUT_IN_2023) -> DataFrame:
+def category_share(
+    spark: SparkSession,
+    folder: str,
+    by: Sequence[str] = HOLDER_AND_CATEGORY,
+    slicers: Slicers = OUT_AND_ABOUT_IN_2023,
+) -> DataFrame:
     """Evaluate the share of the selected categories, one by one and together, in all spend."""
     return measures.category_share(read_warehouse(spark, folder), by, slicers, subtotals=True)
 
 
-def total_spend(spark: SparkSession, folder: str, by: Sequence[str] = ("nome_categoria",), slicers: Slicers | None = None) -> DataFrame:
+def total_spend(
+    spark: SparkSession,
+    folder: str,
+    by: Sequence[str] = ("nome_categoria",),
+    slicers: Slicers | None = None,
+) -> DataFrame:
     """Evaluate spend alone."""
     return measures.total_spend(read_warehouse(spark, folder), by, slicers)
 
 
-def average_ticket(spark: SparkSession, folder: str, by: Sequence[str] = ("ano", "mes"), slicers: Slicers | None = None) -> DataFrame:
+def average_ticket(
+    spark: SparkSession,
+    folder: str,
+    by: Sequence[str] = ("ano", "mes"),
+    slicers: Slicers | None = None,
+) -> DataFrame:
     """Evaluate the mean ticket alone."""
     return measures.average_ticket(read_warehouse(spark, folder), by, slicers)
 
 
-def purchase_count(spark: SparkSession, folder: str, by: Sequence[str] = ("nome_estabelecimento",), slicers: Slicers | None = None) -> DataFrame:
+def purchase_count(
+    spark: SparkSession,
+    folder: str,
+    by: Sequence[str] = ("nome_estabelecimento",),
+    slicers: Slicers | None = None,
+) -> DataFrame:
     """Evaluate the number of purchases alone."""
     return measures.purchase_count(read_warehouse(spark, folder), by, slicers)
 
 
-def total_credits(spark: SparkSession, folder: str, by: Sequence[str] = ("nome_titular",), slicers: Slicers | None = None) -> DataFrame:
+def total_credits(
+    spark: SparkSession,
+    folder: str,
+    by: Sequence[str] = ("nome_titular",),
+    slicers: Slicers | None = None,
+) -> DataFrame:
     """Evaluate credits alone."""
     return measures.total_credits(read_warehouse(spark, folder), by, slicers)
 
@@ -102,11 +141,15 @@ def holder_share(spark: SparkSession, folder: str, slicers: Slicers | None = Non
     return dashboards.holder_share(read_warehouse(spark, folder), slicers)
 
 
-def upfront_vs_installment(spark: SparkSession, folder: str, slicers: Slicers | None = None) -> DataFrame:
+def upfront_vs_installment(
+    spark: SparkSession, folder: str, slicers: Slicers | None = None
+) -> DataFrame:
     """Split spend into paid at once and paid in installments."""
     return dashboards.upfront_vs_installment(read_warehouse(spark, folder), slicers)
 
 
-def category_month_matrix(spark: SparkSession, folder: str, slicers: Slicers | None = None) -> DataFrame:
+def category_month_matrix(
+    spark: SparkSession, folder: str, slicers: Slicers | None = None
+) -> DataFrame:
     """Lay out spend as a heat map of categories and months."""
     return dashboards.category_month_matrix(read_warehouse(spark, folder), slicers)

@@ -39,12 +39,16 @@ def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
     return audit.check_relationships(read_warehouse(spark, folder))
 
 
-def star_join(spark: SparkSession, folder: str, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
+def star_join(
+    spark: SparkSession, folder: str, dimensions: Sequence[Dimension] = DIMENSIONS
+) -> DataFrame:
     """Flatten the fact and the chosen dimensions into one wide table."""
     return star.star_join(read_warehouse(spark, folder), dimensions)
 
 
-def slice_warehouse(spark: SparkSession, folder: str, slicers: star.Slicers = UNATTRIBUTED_SPEND) -> DataFrame:
+def slice_warehouse(
+    spark: SparkSession, folder: str, slicers: star.Slicers = UNATTRIBUTED_SPEND
+) -> DataFrame:
     """Select fact rows by dimension attributes; by default a year's lines that name no person."""
     return star.slice_warehouse(read_warehouse(spark, folder), slicers).fact
 

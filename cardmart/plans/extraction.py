@@ -12,7 +12,9 @@ def _parse_table(spark: SparkSession, folder: str) -> DataFrame:
     return extraction.parse_files(read_statement_files(spark, folder))
 
 
-def scan_statements(spark: SparkSession, landing: str, target: str | None = None, strict: bool = False) -> DataFrame:
+def scan_statements(
+    spark: SparkSession, landing: str, target: str | None = None, strict: bool = False
+) -> DataFrame:
     """Read every statement file below a landing folder into raw lines, whatever its column order.
 
     Unreadable files are quarantined in the target, or with ``strict`` stop the job.
@@ -22,7 +24,9 @@ def scan_statements(spark: SparkSession, landing: str, target: str | None = None
     return extraction.statement_lines(parsed)
 
 
-def validate_statement_files(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def validate_statement_files(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
     """Judge every landed file before a load, and quarantine the unreadable ones with the reason."""
     parsed = _parse_table(spark, folder)
     publish(spark, {REJECTED_FILES: extraction.rejected_files(parsed)}, target)

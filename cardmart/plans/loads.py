@@ -4,14 +4,12 @@ import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardmart import loading
 from cardmart.operators import audit, extraction, star_schema
-from cardmart.operators.cleaning import clean_statements
-from cardmart.operators.joins import lookup
 from cardmart.operators.star import with_attributes
 from cardmart.operators.trends import category_month_summary
+from cardmart.plans.cleaning import clean_statements
 from cardmart.schema import (
     CATEGORY,
     DATE,
@@ -27,145 +25,149 @@ from cardmart.schema import (
     REJECTED_FILES,
     Dimension,
 )
-from cardmart.session import concurrently, materialize, scratch_folder
+from cardmart.session import concurrently, materialize, scratch_scope
 from cardmart.sources import database, tables
 from cardmart.sources.database import Database
 from cardmart.sources.landing import parse_folder
 from cardmart.sources.store import TableStore
-from cardmart.sources.tables import read_statement_lines, read_statement_reissues, read_warehouse
+from cardmart.sources.tables import open_target, read_statement_lines, read_warehouse
 from cardmart.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def _open_target(spark: SparkSession, target: str | None) -> TableStore:
-    return TableStore(spark, target or scratch_folder(spark, "target"))
+def load_warehouse(
+    spark: SparkSession, landing: str, target: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Replace a target's star schema by that of the statement files below a landing folder.
+
+    Unreadable files are quarantined in the target, or with ``strict`` stop the job before anything
+    is replaced. Records per file are stored beside the tables, and table sizes are logged. The
+    result is the stored fact with its natural keys.
+    """
+    store = open_target(spark, target)
+    with scratch_scope():
+        _load_parsed(store, parse_folder(spark, landing, strict=strict))
+    return _loaded_fact(store)
+
+
+def load_packed_files(
+    spark: SparkSession, folder: str, target: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Run the same load on the ``statement_files`` table, for more files than can be listed."""
+    store = open_target(spark, target)
+    with scratch_scope():
+        files = tables.read_statement_files(spark, folder)
+        _load_parsed(store, extraction.loadable(extraction.parse_files(files), folder, strict))
+    return _loaded_fact(store)
+
+
+def _load_parsed(store: TableStore, parsed: DataFrame) -> None:
+    bookkeeping = {
+        LOADED_FILES: extraction.records_per_file(parsed),
+        REJECTED_FILES: extraction.rejected_files(parsed),
+    }
+    built = star_schema.build_warehouse(extraction.statement_lines(parsed))
+    stored = tables.write_warehouse(built, store, bookkeeping)
+    for table, size in audit.table_counts(stored, also=bookkeeping).collect():
+        log.info("%s: %d rows", table, size)
 
 
-def _with_natural_keys(warehouse: Warehouse) -> DataFrame:
-    rows = with_attributes(warehouse, warehouse.fact, NATURAL_KEYS)
+def _loaded_fact(store: TableStore) -> DataFrame:
+    stored = Warehouse(store.read)
+    rows = with_attributes(stored, stored.fact, NATURAL_KEYS)
     return rows.select("id_transacao", *DIMENSION_IDS, *NATURAL_KEYS, *FACT_VALUES)
 
 
-def _build_dimension(spark: SparkSession, folder: str, dimension: Dimension) -> DataFrame:
-    return star_schema.build_dimension(clean_statements(read_statement_lines(spark, folder)), dimension)
+def reload_warehouse(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Replace a target's star schema by that of the staged lines, resuming a stopped attempt.
+
+    Readers keep the earlier warehouse until the load has finished. The result is each merchant's
+    control totals, from the stored tables.
+    """
+    lines = read_statement_lines(spark, folder)
+    loading.reload(TableStore(spark, target), lines, tables.fingerprint(lines))
+    return audit.merchant_control_totals(read_warehouse(spark, target))
+
+
+def load_warehouse_database(
+    spark: SparkSession, folder: str, destination: Database | None = None
+) -> DataFrame:
+    """Build the star schema from the staged lines, load it into a database and verify it there.
+
+    Everything is computed before the first table is dropped. Without a destination, an in-process
+    database stands in, which works in local mode only.
+    """
+    destination = destination or Database.in_process(spark)
+    built = star_schema.build_warehouse(read_statement_lines(spark, folder))
+    finished = built.with_fact(materialize(built.fact, "fact"))
+    return database.write_warehouse_jdbc(finished, destination)
+
+
+def write_warehouse(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Copy a stored warehouse over the one in a target, and give the copy's checksums."""
+    source = read_warehouse(spark, folder, verify=True)
+    return audit.table_checksums(tables.write_warehouse(source, open_target(spark, target)))
+
+
+def write_warehouse_jdbc(
+    spark: SparkSession, folder: str, destination: Database | None = None
+) -> DataFrame:
+    """Copy a stored warehouse to a database, and give the verified checksums of what arrived."""
+    source = read_warehouse(spark, folder, verify=True)
+    return database.write_warehouse_jdbc(source, destination or Database.in_process(spark))
 
 
 def build_dim_date(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the date dimension from the purchase dates that occur; unreadable ones share a null row."""
-    return _build_dimension(spark, folder, DATE)
+    """Build the date dimension from the dates that occur; unreadable ones share a null row."""
+    return star_schema.build_dimension(clean_statements(spark, folder), DATE)
 
 
 def build_dim_holder(spark: SparkSession, folder: str) -> DataFrame:
     """Build the holder dimension, with one row per name and card suffix."""
-    return _build_dimension(spark, folder, HOLDER)
+    return star_schema.build_dimension(clean_statements(spark, folder), HOLDER)
 
 
 def build_dim_category(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the category dimension."""
-    return _build_dimension(spark, folder, CATEGORY)
+    """Build the category dimension, with one label for all lines that have no category."""
+    return star_schema.build_dimension(clean_statements(spark, folder), CATEGORY)
 
 
 def build_dim_merchant(spark: SparkSession, folder: str) -> DataFrame:
     """Build the merchant dimension, with one row per descriptor as it is spelled."""
-    return _build_dimension(spark, folder, MERCHANT)
+    return star_schema.build_dimension(clean_statements(spark, folder), MERCHANT)
 
 
 def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Map each transaction id of a full load to its file and position, which the fact does not keep."""
+    """Map each transaction id of a full load to the file and position that it came from."""
     return star_schema.number_lines(read_statement_lines(spark, folder).select(*LINE_KEY))
 
 
 def build_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the fact: one row per line, numbered in file order, with ids in place of names and dates."""
+    """Build the fact: every line, numbered in file order, with ids in place of names and dates."""
     return star_schema.build_warehouse(read_statement_lines(spark, folder)).fact
 
 
 def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Rehearse a full load without storing it, and give the checksums that its tables would have."""
+    """Rehearse a full load without storing it, and give the checksums its tables would have."""
     return audit.table_checksums(star_schema.build_warehouse(read_statement_lines(spark, folder)))
 
 
-def load_warehouse(spark: SparkSession, landing: str, target: str | None = None, strict: bool = False) -> DataFrame:
-    """Replace a target's star schema by that of the statement files below a landing folder.
-
-    Unreadable files are quarantined in the target, or with ``strict`` stop the job before anything
-    is replaced. Records per file are stored beside the tables, and table sizes are logged. The
-    result is the stored fact with its natural keys.
-    """
-    parsed = parse_folder(spark, landing, strict=strict)
-    bookkeeping = {LOADED_FILES: extraction.records_per_file(parsed), REJECTED_FILES: extraction.rejected_files(parsed)}
-    built = star_schema.build_warehouse(extraction.statement_lines(parsed))
-    stored = tables.write_warehouse(built, target or scratch_folder(spark, "target"), bookkeeping)
-    for table, size in audit.table_counts(stored, also=bookkeeping).collect():
-        log.info("%s: %d rows", table, size)
-    return _with_natural_keys(stored)
-
-
-def reload_warehouse(spark: SparkSession, folder: str, target: str, load_id: str) -> DataFrame:
-    """Replace a target's star schema by that of the staged lines, resuming a stopped attempt.
-
-    Readers keep the earlier warehouse until the load has finished. The result is each merchant's
-    control totals, from the stored tables.
-    """
-    loading.reload(TableStore(spark, target), read_statement_lines(spark, folder), load_id)
-    return audit.merchant_control_totals(read_warehouse(spark, target))
-
-
-def write_warehouse(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Copy a stored warehouse to a target, replacing what is there, and give the copy's checksums."""
-    source = read_warehouse(spark, folder, verify=True)
-    return audit.table_checksums(tables.write_warehouse(source, target or scratch_folder(spark, "target")))
-
-
-def _copy_to_database(warehouse: Warehouse, destination: Database | None) -> DataFrame:
-    spark = warehouse.fact.sparkSession
-    destination = destination or Database.in_process(spark)
-    database.write_warehouse_jdbc(warehouse, destination)
-    arrived = materialize(audit.table_checksums(database.read_warehouse_jdbc(spark, destination)), "checksums")
-    # A task that is retried after its insert was committed leaves its rows twice.
-    damaged = {row.tabela for row in set(arrived.collect()) - set(audit.table_checksums(warehouse).collect())}
-    if damaged:
-        raise RuntimeError(f"{', '.join(sorted(damaged))} did not arrive unchanged; run the load again")
-    return arrived
-
-
-def write_warehouse_jdbc(spark: SparkSession, folder: str, destination: Database | None = None) -> DataFrame:
-    """Copy a stored warehouse to a database, verify it there, and give the checksums of what arrived."""
-    return _copy_to_database(read_warehouse(spark, folder, verify=True), destination)
-
-
-def load_warehouse_database(spark: SparkSession, folder: str, destination: Database | None = None) -> DataFrame:
-    """Build the star schema from the staged lines, load it into a database and verify it there.
+def upsert_dimensions(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Merge the keys of the staged lines into a target's dimensions, and show each row's outcome.
 
-    Everything is computed before the first table is dropped. Without a destination, an in-process
-    database stands in, which works in local mode only.
+    An empty target starts from the stored dimensions. Every existing id stays as it is.
     """
-    built = star_schema.build_warehouse(read_statement_lines(spark, folder))
-    return _copy_to_database(built.with_fact(materialize(built.fact, "fact")), destination)
-
-
-def upsert_dimensions(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Store the four dimensions with the keys of new lines merged in, and say what happened to each row."""
-    stored = read_warehouse(spark, folder)
-    clean = clean_statements(read_statement_lines(spark, folder))
-    store = _open_target(spark, target)
+    stored, clean = read_warehouse(spark, folder), clean_statements(spark, folder)
+    store = open_target(spark, target)
 
     def merge(dimension: Dimension) -> DataFrame:
-        current = store.read(dimension.table) if dimension.table in store else stored[dimension.table]
-        known, added = star_schema.match_members(clean, dimension, current)
-        store.append(dimension.table, added if dimension.table in store else current.unionByName(added))
-        seen = known.selectExpr(*dimension.key, "'revista' AS situacao").unionByName(
-            added.selectExpr(*dimension.key, "'nova' AS situacao")
-        )
-        merged = lookup(store.read(dimension.table), seen, dimension.key, "left", null_safe=dimension is DATE)
-        return merged.selectExpr(
-            f"'{dimension.table}' AS dimensao",
-            f"{dimension.id} AS id",
-            f"string({dimension.key[0]}) AS chave",
-            "final_cartao" if dimension is HOLDER else "string(NULL) AS final_cartao",
-            "coalesce(situacao, 'mantida') AS situacao",
-        )
+        table = dimension.table
+        if table not in store:
+            store.replace(table, stored[table])
+        known, added = star_schema.match_members(clean, dimension, store.read(table))
+        store.append(table, added)
+        return audit.merge_outcomes(dimension, store.read(table), known, added)
 
     outcomes = concurrently(spark, merge, DIMENSIONS)
     store.commit()
@@ -177,10 +179,9 @@ def append_statements(spark: SparkSession, folder: str, target: str | None = Non
 
     An empty target starts as a copy of the stored warehouse. Files loaded before are skipped.
     """
-    target = target or scratch_folder(spark, "target")
-    if FACT not in TableStore(spark, target):
-        tables.write_warehouse(read_warehouse(spark, folder), target)
-    store = TableStore(spark, target)
+    store = open_target(spark, target)
+    if FACT not in store:
+        tables.write_warehouse(read_warehouse(spark, folder), store)
     loading.append_statements(store, read_statement_lines(spark, folder))
     return store.read(FACT)
 
@@ -196,22 +197,26 @@ def append_statement_files(
     return audit.table_counts(Warehouse(store.read))
 
 
-def merge_reissued_statements(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def merge_reissued_statements(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
     """Keep the staged lines in a target, with each corrected statement in its latest version."""
-    store = _open_target(spark, target)
+    store = open_target(spark, target)
     loading.stage_statements(store, read_statement_lines(spark, folder))
-    loading.merge_reissues(store, read_statement_reissues(spark, folder))
+    loading.merge_reissues(store, tables.read_statement_reissues(spark, folder))
     return store.read(loading.STAGED_LINES)
 
 
-def refresh_category_month_spend(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def refresh_category_month_spend(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
     """Add the staged statements to a target's month-by-category summary, old months included.
 
     An empty target starts from the summary of the stored warehouse. No file is counted twice.
     """
-    store = _open_target(spark, target)
-    if loading.CATEGORY_MONTH_SUMMARY not in store:
-        store.replace(loading.CATEGORY_MONTH_SUMMARY, category_month_summary(read_warehouse(spark, folder)))
+    store, summary = open_target(spark, target), loading.CATEGORY_MONTH_SUMMARY
+    if summary not in store:
+        store.replace(summary, category_month_summary(read_warehouse(spark, folder)))
         store.commit()
     loading.refresh_summary(store, read_statement_lines(spark, folder))
-    return store.read(loading.CATEGORY_MONTH_SUMMARY)
+    return store.read(summary)

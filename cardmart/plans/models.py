@@ -16,7 +16,10 @@ SPEND_FORECASTS = "previsoes_gasto"
 
 
 def _publish_evaluated(
-    table: str, predictions: DataFrame, evaluate: Callable[[DataFrame], DataFrame], target: str | None
+    table: str,
+    predictions: DataFrame,
+    evaluate: Callable[[DataFrame], DataFrame],
+    target: str | None,
 ) -> DataFrame:
     """Store predictions, and both log how good they are and note it in the target."""
     store = publish(predictions.sparkSession, {table: predictions}, target)
@@ -27,9 +30,11 @@ def _publish_evaluated(
 
 
 def classify_merchants(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Suggest a category for every merchant, and report the accuracy on merchants held out of training."""
+    """Suggest a category for every merchant, and report the accuracy on held-out merchants."""
     predictions = merchant_categories.classify_merchants(read_warehouse(spark, folder))
-    return _publish_evaluated(SUGGESTED_CATEGORIES, predictions, merchant_categories.held_out_accuracy, target)
+    return _publish_evaluated(
+        SUGGESTED_CATEGORIES, predictions, merchant_categories.held_out_accuracy, target
+    )
 
 
 def segment_cards(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +45,7 @@ def segment_cards(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_card_spend(
     spark: SparkSession, folder: str, target: str | None = None, month: date = date(2024, 1, 1)
 ) -> DataFrame:
-    """Forecast each card's spend in a month, and report its error beside that of repeating last month."""
+    """Forecast each card's spend in a month, and compare its error with repeating last month."""
     forecasts = spend_forecast.forecast_card_spend(read_warehouse(spark, folder), month)
     return _publish_evaluated(SPEND_FORECASTS, forecasts, spend_forecast.forecast_errors, target)
 

@@ -28,13 +28,15 @@ _CONTROL_COLUMNS = {
 
 
 def publish_reports(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Replace all reports in a target in one commit, and give each stored one's size and control total.
+    """Replace all reports in a target at once, and give each one's size and control total.
 
     The five tables stay registered as views, for follow-up questions in SQL.
     """
     warehouse = read_warehouse(spark, folder, verify=True)
     register_views(warehouse)
-    store = publish(spark, {report.__name__: report(warehouse) for report in _CONTROL_COLUMNS}, target)
+    store = publish(
+        spark, {report.__name__: report(warehouse) for report in _CONTROL_COLUMNS}, target
+    )
     controls = (
         store.read(report.__name__).select(
             F.expr(f"'{report.__name__}' AS relatorio"),

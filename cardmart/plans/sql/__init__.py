@@ -13,7 +13,7 @@ _HERE = Path(__file__).parent
 
 
 def sql_for(job: Callable) -> str | None:
-    """The SQL in the ``sql`` folder beside a job's module; None if SQL cannot state the job's result."""
+    """A job's SQL, from the ``sql`` folder beside its module; None if it has none."""
     path = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
     return _expanded(path) if path.exists() else None
 
@@ -24,4 +24,6 @@ def named_sql(name: str) -> str:
 
 
 def _expanded(path: Path) -> str:
-    return re.sub(r"\{\{(\w+)\}\}", lambda name: f"(\n{named_sql(name[1])})", path.read_text("utf-8"))
+    return re.sub(
+        r"\{\{(\w+)\}\}", lambda name: f"(\n{named_sql(name[1])})", path.read_text("utf-8")
+    )

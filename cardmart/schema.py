@@ -29,6 +29,12 @@ NO_CATEGORY = "Não categorizado"
 NO_MERCHANT = "Não informado"
 NO_HOLDER = "Desconhecido"
 
+# Labels of the forms of payment.
+PAID_AT_ONCE = "À Vista"
+IN_INSTALLMENTS = "Parcelado"
+SHORT_PLAN = "Parcelado (2–6x)"
+LONG_PLAN = "Parcelado (7x+)"
+
 # The name printed on company cards, which many unrelated accounts share.
 CORPORATE_HOLDER = "CARTAO EMPRESARIAL"
 

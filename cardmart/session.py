@@ -5,7 +5,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _CONCURRENT_JOBS = 8
 
+_scratch_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one that takes its master from ``spark-submit``."""
@@ -65,14 +68,29 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder in shared storage, removed when the application ends."""
+    """A new folder in shared storage, removed when its scope or else the application ends."""
     folder = f"{shared_folder(spark).rstrip('/')}/cardmart-{label}-{uuid.uuid4().hex}"
     location, file_system = hadoop_path(spark, folder)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    scope = _scratch_scope.get()
+    if scope is None:
+        file_system.deleteOnExit(location)
+    else:
+        scope.callback(file_system.delete, location, True)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside a block or function as soon as it is left.
+
+    DataFrames that were built inside must not be used afterwards.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scratch_scope.reset, _scratch_scope.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once into shared storage and return them from there.
 
@@ -90,7 +108,10 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def _byte_setting(spark: SparkSession, name: str) -> int:
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
+    number, unit = (
+        re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower())
+        .groups()
+    )
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
@@ -124,5 +145,8 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
 def concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Apply an action to each item with their Spark jobs side by side; results keep item order."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        pending = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [job.result() for job in pending]

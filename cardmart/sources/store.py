@@ -63,7 +63,10 @@ class TableStore:
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make rows the whole content of a table. Sorted rows stay sorted across its part files."""
-        self._tables[table] = {"schema": rows.schema.jsonValue(), "folders": [self._write(table, rows)]}
+        self._tables[table] = {
+            "schema": rows.schema.jsonValue(),
+            "folders": [self._write(table, rows)],
+        }
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace independent tables, writing them side by side."""
@@ -113,7 +116,9 @@ class TableStore:
         draft, file_system = self._path(f"_commits/{uuid.uuid4().hex}.draft")
         stream = file_system.create(draft, False)
         try:
-            stream.write(bytearray(json.dumps({"tables": self._tables, "notes": self.notes}), "ascii"))
+            stream.write(
+                bytearray(json.dumps({"tables": self._tables, "notes": self.notes}), "ascii")
+            )
         finally:
             stream.close()
         final, _ = self._path(_commit_file(self.version + 1))

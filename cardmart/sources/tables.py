@@ -4,7 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardmart.schema import DIMENSIONS, FACT, LOADED_FILES, TABLE_COLUMNS, WAREHOUSE_TABLES, schema_of
+from cardmart.schema import (
+    DIMENSIONS,
+    FACT,
+    LOADED_FILES,
+    TABLE_COLUMNS,
+    WAREHOUSE_TABLES,
+    schema_of,
+)
 from cardmart.session import concurrently, hadoop_path, scratch_folder, spread
 from cardmart.sources.store import TableStore
 from cardmart.warehouse import Warehouse
@@ -60,24 +67,40 @@ def _read_as_written(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def fingerprint(scan: DataFrame) -> str:
+    """A digest of the names, sizes and times of a table's files, which changes when they do."""
+    files = scan.selectExpr(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
+    )
+    return str(files.distinct().selectExpr("bit_xor(xxhash64(*))").first()[0])
+
+
+def open_target(spark: SparkSession, target: str | None) -> TableStore:
+    """The tables in a target folder; without a target, those of a new scratch folder."""
+    return TableStore(spark, target or scratch_folder(spark, "target"))
+
+
 def write_warehouse(
-    warehouse: Warehouse, target: str, bookkeeping: Mapping[str, DataFrame] | None = None
+    warehouse: Warehouse,
+    target: TableStore | str,
+    bookkeeping: Mapping[str, DataFrame] | None = None,
 ) -> Warehouse:
     """Replace a target's dimensions and then its fact in one commit, and return them as stored.
 
-    ``bookkeeping`` tables are committed with them. An earlier list of loaded files no longer applies.
+    ``bookkeeping`` tables are committed with them. An earlier list of loaded files is void.
     """
-    store = TableStore(warehouse.fact.sparkSession, target)
+    store = TableStore(warehouse.fact.sparkSession, target) if isinstance(target, str) else target
+    dimensions = {dimension.table: warehouse[dimension.table] for dimension in DIMENSIONS}
     store.forget(LOADED_FILES)
-    store.replace_all({**{d.table: warehouse[d.table] for d in DIMENSIONS}, **(bookkeeping or {})})
+    store.replace_all({**dimensions, **(bookkeeping or {})})
     store.replace(FACT, warehouse.fact)
     store.commit()
     return Warehouse(store.read)
 
 
 def publish(spark: SparkSession, tables: Mapping[str, DataFrame], target: str | None) -> TableStore:
-    """Replace tables in one commit. Without a target they go to a scratch folder."""
-    store = TableStore(spark, target or scratch_folder(spark, "output"))
+    """Replace some tables of a target in one commit."""
+    store = open_target(spark, target)
     store.replace_all(tables)
     store.commit()
     return store

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from cardmart.functions.money import money_sum, ratio
 from cardmart.functions.paths import account, due_date
 from cardmart.operators.cleaning import clean_statements
+from cardmart.operators.joins import lookup
 from cardmart.operators.ordering import top_per_group
-from cardmart.operators.reissues import VERSION_KEY, current_totals, version_totals
+from cardmart.operators.reissues import VERSION_KEY, block_totals, current_totals
 from cardmart.operators.star import purchases
 from cardmart.schema import NO_CATEGORY
 from cardmart.sources.store import TableStore
@@ -22,7 +23,7 @@ from cardmart.streaming.runner import Stream
 
 HOLDER_MONTHS = "gasto_titular_mes"
 TOP_MERCHANTS = "maiores_estabelecimentos"
-STATEMENT_VERSIONS = "versoes_faturas"
+REISSUED_BLOCKS = "blocos_reemitidos"
 CURRENT_STATEMENTS = "faturas_vigentes"
 DUPLICATE_ALERTS = "cobrancas_repetidas"
 DAILY_ARRIVALS = "recebimentos_diarios"
@@ -75,20 +76,24 @@ def top_merchants(lines: DataFrame, n: int = 10) -> Stream:
             contenders = both.groupBy(*key).agg(*(F.max(name).alias(name) for name in figures))
         order = [F.desc("total_gasto"), "nome_estabelecimento"]
         top = top_per_group(contenders, month, order, n)
-        store.replace(TOP_MERCHANTS, top.select(*month, "posicao", "nome_estabelecimento", *figures))
+        store.replace(
+            TOP_MERCHANTS, top.select(*month, "posicao", "nome_estabelecimento", *figures)
+        )
 
     return Stream(TOP_MERCHANTS, totals, "update", write)
 
 
 def reissue_upsert(reissues: DataFrame) -> Stream:
     """The totals of each corrected statement's highest version, despite repeats and disorder."""
+    key = ["arquivo_origem"]
 
     def write(store: TableStore, changed: DataFrame) -> None:
-        files = store.upsert(STATEMENT_VERSIONS, changed, VERSION_KEY).select("arquivo_origem")
-        versions = store.read(STATEMENT_VERSIONS).join(files, "arquivo_origem", "left_semi")
-        store.upsert(CURRENT_STATEMENTS, current_totals(versions), ["arquivo_origem"])
+        stored = store.upsert(REISSUED_BLOCKS, changed, [*VERSION_KEY, "bloco"])
+        files = stored.select(*key).distinct()
+        blocks = lookup(store.read(REISSUED_BLOCKS), files, key, "left_semi")
+        store.upsert(CURRENT_STATEMENTS, current_totals(blocks), key)
 
-    return Stream(CURRENT_STATEMENTS, version_totals(reissues), "update", write)
+    return Stream(CURRENT_STATEMENTS, block_totals(reissues), "update", write)
 
 
 def duplicate_charges(lines: DataFrame) -> Stream:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cardmart.schema import schema_of
-from cardmart.session import default_settings
+from cardmart.session import default_settings, scratch_scope
 from cardmart.sources.landing import file_stream_reader
 from cardmart.sources.store import TableStore
 
@@ -46,7 +46,7 @@ class Stream:
     write: Callable[[TableStore, DataFrame], object]
 
     def start(self, target: str, every: str | None = None) -> StreamingQuery:
-        """Start or resume: a batch ``every`` interval, or without one until the input is used up."""
+        """Start or resume, with a batch ``every`` interval or else until the input is used up."""
         spark = self.rows.sparkSession
 
         def commit_batch(batch: DataFrame, batch_id: int) -> None:
@@ -55,7 +55,8 @@ class Stream:
             if batch_id < last_batch:
                 raise RuntimeError(f"the checkpoint of {target} is older than its tables")
             if batch_id > last_batch or self.mode == "update":
-                self.write(store, batch)
+                with scratch_scope():
+                    self.write(store, batch)
                 store.commit(last_batch=batch_id)
 
         trigger = {"processingTime": every} if every else {"availableNow": True}

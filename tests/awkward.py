@@ -23,8 +23,8 @@ _CATEGORIES = [
 _MERCHANTS = [
     "PADARIA CENTRAL 12", "PGZ *Padaria Central", "PADARIA CENTRA", "PADARIA CNTRA", "PADARIA CNTR",
     "PADARIA CNT", "PADARIA CN", "ABCDE*PADARIA", "BAR", "bar 2", "BA", "123", "456", "",
-    "Não informado", "AÇAÍ DO PORTO VELHO", "AA DO PORTO VELHO", "LOJA " * 250, "LOJA " * 249 + "LJA",
-    chr(0xFF21), chr(0x1F600),
+    "Não informado", "AÇAÍ DO PORTO VELHO", "AA DO PORTO VELHO",
+    "LOJA " * 250, "LOJA " * 249 + "LJA", chr(0xFF21), chr(0x1F600),
 ]
 _TEXTS = {
     "data_compra": [
@@ -36,8 +36,8 @@ _TEXTS = {
     "nome_categoria": [*_CATEGORIES[:6], "Nova", " Água ", "-", " - ", " ", None],
     "nome_estabelecimento": [*["BAR"] * 12, *_MERCHANTS, 'A "B"; C', "A\nB", " - ", "  ", None],
     "parcela_texto": [
-        *["Única"] * 8, "ÚNICA", " unica", "", "1/3", "02 / 03", "3/3", "1/40", "9/4", "0/0", "-1/3",
-        "1/2147483647", "1/2147483648", "1/2/3", "x", None,
+        *["Única"] * 8, "ÚNICA", " unica", "", "1/3", "02 / 03", "3/3", "1/40", "9/4", "0/0",
+        "-1/3", "1/2147483647", "1/2147483648", "1/2/3", "x", None,
     ],
     "valor_usd": ["0", "0", "0", "2,50", "-", None],
     "cotacao": ["0", "0", "5,12345", "-", None],
@@ -57,7 +57,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     lines = [line for path in _PATHS for line in _statement(rng, path)]
     return {
-        "statement_files": [_file(rng, path) for path in [*_PATHS, "conta_1/fatura_x.csv", "a.txt"]],
+        "statement_files": [
+            _file(rng, path) for path in [*_PATHS, "conta_1/fatura_x.csv", "a.txt"]
+        ],
         "statement_lines": lines,
         "statement_reissues": _reissues(rng, lines),
         **_warehouse(rng),
@@ -97,7 +99,9 @@ def _file(rng: random.Random, path: str) -> dict:
 
     columns = rng.choice([TEXT_COLUMNS, TEXT_COLUMNS, rng.sample(TEXT_COLUMNS, rng.randint(7, 9))])
     records = [[FILE_HEADERS[name] for name in columns]]
-    records += [[quoted(_texts(rng)[name]) for name in columns] for _ in range(rng.choice([0, 3, 70]))]
+    records += [
+        [quoted(_texts(rng)[name]) for name in columns] for _ in range(rng.choice([0, 3, 70]))
+    ]
     text = rng.choice(["\n", "\r\n", "\n \n"]).join(";".join(record) for record in records)
     ending = rng.choice(["", "\n", "\n", "\nshort", '\n"cut', "\n" + ";" * 9])
     content = rng.choice([text + ending] * 8 + [chr(0xFEFF) + text, " \n"])
@@ -125,10 +129,23 @@ def _warehouse(rng: random.Random) -> dict[str, list[dict]]:
         ids = [*(row[id_column] for row in rows), -999, -998]
         return rng.choices(ids, [12 if n < 2 else 1 for n in range(len(ids))])[0]
 
-    amounts = [*["10.00"] * 8, *["-10.00"] * 6, "0.01", "0.02", "0", "20.25", "50.50", "50.51", "-300", "900"]
+    amounts = [
+        *["10.00"] * 8,
+        *["-10.00"] * 6,
+        "0.01",
+        "0.02",
+        "0",
+        "20.25",
+        "50.50",
+        "50.51",
+        "-300",
+        "900",
+    ]
     facts = []
     for id_transacao in rng.sample(range(1, 100_000), 1500):
-        number, count = rng.choice([*[(1, 1)] * 6, (1, 4), (2, 4), (4, 4), (7, 7), (9, 4), (0, 0), (None, None)])
+        number, count = rng.choice(
+            [*[(1, 1)] * 6, (1, 4), (2, 4), (4, 4), (7, 7), (9, 4), (0, 0), (None, None)]
+        )
         facts.append(
             {
                 "id_transacao": id_transacao,
@@ -136,7 +153,9 @@ def _warehouse(rng: random.Random) -> dict[str, list[dict]]:
                 "id_titular": pick(holders, "id_titular"),
                 "id_categoria": pick(categories, "id_categoria"),
                 "id_estabelecimento": pick(merchants, "id_estabelecimento"),
-                "valor_brl": Decimal("9999999999999999.99" if len(facts) < 12 else rng.choice(amounts)),
+                "valor_brl": Decimal(
+                    "9999999999999999.99" if len(facts) < 12 else rng.choice(amounts)
+                ),
                 "valor_usd": Decimal(rng.choice(["0", "0", "0", "2.00", "10.00", "-1"])),
                 "cotacao": Decimal(rng.choice(["0", "5", "5.0505", "5.0506", "-1"])),
                 "parcela_texto": rng.choice(["Única", " ", "", None]),

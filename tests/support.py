@@ -51,7 +51,7 @@ def sample_folder(scale: str) -> str:
 
 
 def at_scale(spark: SparkSession):
-    """Settings under which small inputs take the paths of large ones: no broadcasts, many slices."""
+    """Settings that give small inputs the plans of large ones: no broadcasts, many slices."""
     return session_settings(
         spark,
         {

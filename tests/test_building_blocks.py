@@ -26,7 +26,12 @@ def skewed_rows(count):
     rng = random.Random(count)
     groups = [None, "a", "b", *(f"g{n}" for n in range(count // 10))]
     return [
-        ("hot" if n % 3 == 0 else rng.choice(groups), n, rng.randint(-9, 9), rng.choice([None, "x", "y"]))
+        (
+            "hot" if n % 3 == 0 else rng.choice(groups),
+            n,
+            rng.randint(-9, 9),
+            rng.choice([None, "x", "y"]),
+        )
         for n in rng.sample(range(count), count)
     ]
 
@@ -41,7 +46,10 @@ def test_a_salted_lookup_equals_a_plain_join(spark, how, null_safe):
     rows = spark.range(9000).selectExpr("id", "nullif(if(id % 3 = 0, 7, id % 50), 1) AS key")
     table = spark.range(40).selectExpr("nullif(id, 1) AS key", "id * 2 AS value")
     theirs = table.toDF("other", "value")
-    expected = rows.join(theirs, F.expr("key <=> other" if null_safe else "key = other"), how).drop("other")
+    expected = (
+        rows.join(theirs, F.expr("key <=> other" if null_safe else "key = other"), how)
+        .drop("other")
+    )
     found = lookup(rows, table, ["key"], how, null_safe=null_safe).select(*expected.columns)
     assert in_any_order(rows_of(found)) == in_any_order(rows_of(expected))
 
@@ -70,7 +78,9 @@ def test_surrogate_keys_are_dense_and_survive_failing_tasks(spark):
 def test_lines_are_numbered_across_gaps_and_blocks(spark):
     positions = [-(2**63), -65, -64, -1, 0, 1, 63, 64, 65, 127, 128, *range(1000, 1200), 2**63 - 1]
     lines = [(path, position) for path in ("b", "a", "é", "B") for position in positions]
-    numbered = number_lines(spark.createDataFrame(lines, "arquivo_origem string, linha_origem long"), 5)
+    numbered = number_lines(
+        spark.createDataFrame(lines, "arquivo_origem string, linha_origem long"), 5
+    )
     assert sorted(rows_of(numbered)) == [(id, *line) for id, line in enumerate(sorted(lines), 6)]
 
 
@@ -84,7 +94,9 @@ def test_running_totals_carry_across_slices(spark, group_by):
         expected.append((*row, rank + 1, total + row[2], previous))
         state[group] = (rank + 1, total + row[2], row[3])
 
-    found = running_totals(frame(spark, rows), group_by, ["n"], {"rank": "1", "total": "amount"}, {"before": "tag"})
+    found = running_totals(
+        frame(spark, rows), group_by, ["n"], {"rank": "1", "total": "amount"}, {"before": "tag"}
+    )
     assert in_any_order(rows_of(found)) == in_any_order(expected)
 
 
@@ -102,9 +114,17 @@ def test_quantiles_are_exact(spark):
 
 def test_components_of_a_long_chain_a_star_and_small_groups(spark):
     chain, star = range(300), range(1000, 1400)
-    links = [*((n, n + 1) for n in chain[:-1]), *((n, 1200) for n in star), (-1, -2), (-2, -1), (9999, 9999)]
+    links = [
+        *((n, n + 1) for n in chain[:-1]),
+        *((n, 1200) for n in star),
+        (-1, -2),
+        (-2, -1),
+        (9999, 9999),
+    ]
     found = defaultdict(set)
-    for node, component in rows_of(connected_components(spark.createDataFrame(links, "a long, b long"))):
+    for node, component in rows_of(
+        connected_components(spark.createDataFrame(links, "a long, b long"))
+    ):
         found[component].add(node)
     assert sorted(found.values(), key=len) == [{-1, -2}, set(chain), set(star)]
     assert all(component in nodes for component, nodes in found.items())

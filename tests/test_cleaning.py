@@ -13,7 +13,9 @@ from cardmart.operators.cleaning import clean_statements, dirty_values
 from cardmart.session import session_settings
 from tests.support import lines_of, rows_of
 
-NO_BREAK_SPACE, IDEOGRAPHIC_SPACE, ZERO_WIDTH_SPACE, ARABIC_ONE = map(chr, (0xA0, 0x3000, 0x200B, 0x661))
+NO_BREAK_SPACE, IDEOGRAPHIC_SPACE, ZERO_WIDTH_SPACE, ARABIC_ONE = map(
+    chr, (0xA0, 0x3000, 0x200B, 0x661)
+)
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])
@@ -23,7 +25,9 @@ def cleaned(request, spark):
     def clean(field, texts, *columns):
         lines = clean_statements(lines_of(spark, *({field: text} for text in texts)))
         rows = rows_of(lines.orderBy("linha_origem").select(*columns or [field]))
-        return {text: row if len(row) > 1 else row[0] for text, row in zip(texts, rows, strict=True)}
+        return {
+            text: row if len(row) > 1 else row[0] for text, row in zip(texts, rows, strict=True)
+        }
 
     with session_settings(spark, {"spark.sql.ansi.enabled": request.param}):
         yield clean
@@ -77,7 +81,17 @@ def test_random_amounts_match_decimal_arithmetic(cleaned):
 
 def test_names(cleaned):
     padded = f"\t{NO_BREAK_SPACE}Água  b{IDEOGRAPHIC_SPACE}\r\n"
-    texts = [None, "-", " - ", " ", "", "A - B", padded, f"a{NO_BREAK_SPACE}", f"à{ZERO_WIDTH_SPACE}"]
+    texts = [
+        None,
+        "-",
+        " - ",
+        " ",
+        "",
+        "A - B",
+        padded,
+        f"a{NO_BREAK_SPACE}",
+        f"à{ZERO_WIDTH_SPACE}",
+    ]
     ordinary = ["A - B", "Água  b", "a", f"à{ZERO_WIDTH_SPACE}"]
     expected = {
         "nome_categoria": ["Não categorizado"] * 5,
@@ -91,7 +105,17 @@ def test_names(cleaned):
 
 
 def test_installments(cleaned):
-    unreadable = ["1/2/3", "1/", "x/y", "5", "1.0/2", "1/99999999999", "99999999999/1", "únicas", None]
+    unreadable = [
+        "1/2/3",
+        "1/",
+        "x/y",
+        "5",
+        "1.0/2",
+        "1/99999999999",
+        "99999999999/1",
+        "únicas",
+        None,
+    ]
     expected = {
         **dict.fromkeys(["Única", "ÚNICA", "única", " Unica\t", " ", ""], (1, 1)),
         **dict.fromkeys(["3/10", "03 / 10", f" +3{NO_BREAK_SPACE}/10 "], (3, 10)),

@@ -1,4 +1,4 @@
-"""Reading statement files. The statements and the corrupted files here are made up for the tests."""
+"""Reading statement files. The statements and corrupted files here are made up for the tests."""
 
 import random
 
@@ -57,7 +57,9 @@ def read_by_hand(files):
             for position, record in enumerate(records[1:], 1):
                 cells = dict(reversed(list(zip(records[0], record))))
                 values = (cells.get(name, "") for name in names)
-                lines.add((path, position, *(None if v in ("", *MISSING_TOKENS) else v for v in values)))
+                lines.add(
+                    (path, position, *(None if v in ("", *MISSING_TOKENS) else v for v in values))
+                )
     return verdicts, lines
 
 
@@ -77,7 +79,9 @@ def random_files(count):
         '\n"Parcela";Canal;Categoria;Parcela;"x\ny"\n',
     ]
     return {
-        f"conta_{n % 7}/Fatura_{n}.csv": rng.choice(headers) + "".join(rng.choices(tokens, k=rng.randint(1, 25)))
+        f"conta_{n % 7}/Fatura_{n}.csv": rng.choice(headers) + "".join(
+            rng.choices(tokens, k=rng.randint(1, 25))
+        )
         for n in range(count)
     }
 
@@ -98,7 +102,9 @@ def test_random_files_are_read_like_a_character_by_character_parser(spark):
 def test_files_cut_into_blocks_are_read_like_whole_ones(spark, lines_per_block):
     files = {**random_files(1000), "Fatura_mark.csv": BYTE_ORDER_MARK}
     table = files_table(spark, files)
-    parsed = parse_files(table, large_file_bytes=0, fetch_blocks=lambda _: cut_into_blocks(table, lines_per_block))
+    parsed = parse_files(
+        table, large_file_bytes=0, fetch_blocks=lambda _: cut_into_blocks(table, lines_per_block)
+    )
     assert read_by_spark(parsed) == read_by_hand(files)
 
 
@@ -115,7 +121,9 @@ def test_a_huge_quoted_field_is_read_whole(spark):
     text = 'Descrição\n"' + value.replace('"', '""') + '"'
     for limit in (extraction.LARGE_FILE_BYTES, 1000):
         parsed = parse_files(files_table(spark, {"Fatura_1.csv": text}), large_file_bytes=limit)
-        assert rows_of(extraction.statement_lines(parsed).select("nome_estabelecimento")) == [(value,)]
+        assert rows_of(
+            extraction.statement_lines(parsed).select("nome_estabelecimento")
+        ) == [(value,)]
 
 
 def test_layouts_are_combined_by_name_and_bad_files_quarantined(spark, tmp_path):
@@ -129,7 +137,9 @@ def test_layouts_are_combined_by_name_and_bad_files_quarantined(spark, tmp_path)
         "Fatura_7.csv.bak": f"{HEADER}\n{RECORD}",
     }
     lines = scan_statements(spark, land(tmp_path / "in", files), str(tmp_path / "out"))
-    shown = lines.select("arquivo_origem", "linha_origem", "nome_titular", "nome_estabelecimento", "valor_brl")
+    shown = lines.select(
+        "arquivo_origem", "linha_origem", "nome_titular", "nome_estabelecimento", "valor_brl"
+    )
     assert sorted(rows_of(shown)) == [
         ("Fatura_2.csv", 1, None, "BAR", " 7,5 "),
         ("a b/c+d%41/Fatura_1.csv", 1, "ANA LIMA", "LOJA A", "10.00"),

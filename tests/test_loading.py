@@ -9,12 +9,27 @@ from cardmart.operators.categories import fill_missing_categories
 from cardmart.operators.star_schema import build_warehouse
 from cardmart.plans import loads
 from cardmart.schema import FACT
-from tests.support import HEADER, contents, land, line_records, lines_of, rows_of, sample_folder, write_tables
+from cardmart.sources.tables import fingerprint, read_statement_lines
+from tests.support import (
+    HEADER,
+    contents,
+    land,
+    line_records,
+    lines_of,
+    rows_of,
+    sample_folder,
+    write_tables,
+)
 
 
 def statement(path, *merchants, **shared):
     return [
-        {"arquivo_origem": path, "linha_origem": position, "nome_estabelecimento": merchant, **shared}
+        {
+            "arquivo_origem": path,
+            "linha_origem": position,
+            "nome_estabelecimento": merchant,
+            **shared,
+        }
         for position, merchant in enumerate(merchants, 1)
     ]
 
@@ -23,27 +38,36 @@ def fail(*args, **kwargs):
     raise OSError("made-up failure")
 
 
-def test_a_reload_that_dies_before_the_fact_is_hidden_and_then_resumed(spark, tmp_path, monkeypatch):
+def test_a_reload_that_dies_before_the_fact_is_hidden_and_then_resumed(
+    spark, tmp_path, monkeypatch
+):
     target = str(tmp_path)
     everything = lines_of(spark, *statement("a", "B", "A"), *statement("b", "Z", data_compra=None))
     expected = contents(build_warehouse(everything))
-    earlier = contents(write_warehouse(build_warehouse(everything.where("arquivo_origem = 'b'")), target))
+    earlier = contents(
+        write_warehouse(build_warehouse(everything.where("arquivo_origem = 'b'")), target)
+    )
 
     with monkeypatch.context() as broken, pytest.raises(OSError):
         broken.setattr(loading, "build_fact", fail)
         loading.reload(TableStore(spark, target), everything, "night-1")
     assert contents(read_warehouse(spark, target)) == earlier
 
-    # The restart neither rebuilds the dimensions nor looks at an input that has changed since.
+    # The restart does not build the dimensions again.
     monkeypatch.setattr(loading, "build_dimension", fail)
-    loading.reload(TableStore(spark, target), everything.limit(0), "night-1")
+    loading.reload(TableStore(spark, target), everything, "night-1")
     assert contents(read_warehouse(spark, target)) == expected
 
 
-def test_another_load_does_not_reuse_an_abandoned_one(spark, tmp_path):
-    loading.prepare_reload(TableStore(spark, str(tmp_path)), lines_of(spark, *statement("a", "OLD")), "night-1")
-    loading.reload(TableStore(spark, str(tmp_path)), lines_of(spark, *statement("a", "NEW")), "night-2")
-    assert rows_of(read_warehouse(spark, str(tmp_path))["dim_estabelecimento"]) == [(1, "NEW")]
+def test_dimensions_of_an_input_that_has_since_changed_are_not_reused(spark, tmp_path):
+    target = str(tmp_path / "target")
+    folder = write_tables(tmp_path, statement_lines=line_records(*statement("a", "OLD")))
+    lines = read_statement_lines(spark, folder)
+    assert fingerprint(lines) == fingerprint(read_statement_lines(spark, folder))
+    loading.prepare_reload(TableStore(spark, target), lines, fingerprint(lines))
+
+    write_tables(tmp_path, statement_lines=line_records(*statement("a", "NEW")))
+    assert rows_of(loads.reload_warehouse(spark, folder, target)) == [(1, "NEW", 1, 10, 1)]
 
 
 def test_appending_keeps_ids_and_skips_loaded_files(spark, tmp_path):
@@ -54,7 +78,11 @@ def test_appending_keeps_ids_and_skips_loaded_files(spark, tmp_path):
     loads.append_statement_files(spark, landing, target)
     once = contents(read_warehouse(spark, target))
     assert once["dim_estabelecimento"] == [(1, "M"), (2, "A")]
-    assert [row[:6] for row in once[FACT]] == [(1, 1, 1, 1, 1, 1), (2, 1, 1, 1, 1, 2), (3, 1, 1, 1, 2, 3)]
+    assert [row[:6] for row in once[FACT]] == [
+        (1, 1, 1, 1, 1, 1),
+        (2, 1, 1, 1, 1, 2),
+        (3, 1, 1, 1, 2, 3),
+    ]
 
     loads.append_statement_files(spark, landing, target)
     assert contents(read_warehouse(spark, target)) == once
@@ -66,13 +94,19 @@ def test_appending_keeps_ids_and_skips_loaded_files(spark, tmp_path):
 def test_a_repeated_refresh_counts_nothing_twice(spark, tmp_path):
     target = str(tmp_path / "target")
     first = write_tables(tmp_path / "1", statement_lines=line_records(*statement("a", "X")))
-    second = write_tables(tmp_path / "2", statement_lines=line_records(*statement("a", "X"), *statement("b", "X")))
+    second = write_tables(
+        tmp_path / "2", statement_lines=line_records(*statement("a", "X"), *statement("b", "X"))
+    )
     outcomes = [
         rows_of(loads.refresh_category_month_spend(spark, folder, target))[0][3:]
         for folder in (first, second, second)
     ]
     ten, twenty = Decimal(10), Decimal(20)
-    assert outcomes == [(1, ten, None, "inserida"), (2, twenty, ten, "atualizada"), (2, twenty, twenty, "mantida")]
+    assert outcomes == [
+        (1, ten, None, "inserida"),
+        (2, twenty, ten, "atualizada"),
+        (2, twenty, twenty, "mantida"),
+    ]
 
 
 @pytest.mark.parametrize("order", [(2, 3, 3), (3, 2)])
@@ -84,19 +118,31 @@ def test_reissues_merge_in_any_order_and_rewrite_only_their_folders(spark, tmp_p
     store = TableStore(spark, str(tmp_path))
     loading.stage_statements(store, lines_of(spark, *statement("c", "C1")))
     (untouched,) = store.folders(loading.STAGED_LINES)
-    loading.stage_statements(store, lines_of(spark, *statement("a", "A1", "A1"), *statement("b", "B1")))
+    loading.stage_statements(
+        store, lines_of(spark, *statement("a", "A1", "A1"), *statement("b", "B1"))
+    )
     for version in order:
-        loading.merge_reissues(store, lines_of(spark, *versions[version], table="statement_reissues"))
+        loading.merge_reissues(
+            store, lines_of(spark, *versions[version], table="statement_reissues")
+        )
     loading.stage_statements(store, lines_of(spark, *statement("new", "late original")))
 
-    merged = store.read(loading.STAGED_LINES).select("arquivo_origem", "versao", "nome_estabelecimento")
-    assert sorted(rows_of(merged)) == [("a", 3, "A3"), ("b", 1, "B1"), ("c", 1, "C1"), ("new", 2, "N2")]
+    merged = store.read(loading.STAGED_LINES).select(
+        "arquivo_origem", "versao", "nome_estabelecimento"
+    )
+    assert sorted(rows_of(merged)) == [
+        ("a", 3, "A3"),
+        ("b", 1, "B1"),
+        ("c", 1, "C1"),
+        ("new", 2, "N2"),
+    ]
     assert untouched in store.folders(loading.STAGED_LINES)
 
 
 def test_merging_the_same_keys_again_adds_nothing(spark, tmp_path):
     first, second = (
-        rows_of(loads.upsert_dimensions(spark, sample_folder("sf0.001"), str(tmp_path))) for _ in range(2)
+        rows_of(loads.upsert_dimensions(spark, sample_folder("sf0.001"), str(tmp_path)))
+        for _ in range(2)
     )
     assert {row[:-1] for row in first} == {row[:-1] for row in second}
     assert {row[-1] for row in first} == {"nova", "revista", "mantida"}
@@ -108,4 +154,6 @@ def test_filling_categories_twice_changes_nothing(spark):
     once = fill_missing_categories(warehouse)
     twice = fill_missing_categories(warehouse.with_fact(once.drop("preenchida")))
     assert not once.where("preenchida").isEmpty() and twice.where("preenchida").isEmpty()
-    assert once.drop("id_categoria", "preenchida").exceptAll(warehouse.fact.drop("id_categoria")).isEmpty()
+    assert once.drop("id_categoria", "preenchida").exceptAll(
+        warehouse.fact.drop("id_categoria")
+    ).isEmpty()

@@ -1,4 +1,4 @@
-"""Models beat their baselines on held-out data, never see their answers, and cope with odd input."""
+"""Models beat their baselines on held-out data, never see their answers and cope with odd input."""
 
 import math
 import random
@@ -25,12 +25,20 @@ PURCHASES = f"({named_sql('wide_purchases')})"
 def purchase(number, **changes):
     ids = dict.fromkeys(("id_data", "id_titular", "id_categoria", "id_estabelecimento"), 1)
     amounts = {"valor_brl": Decimal(10), "valor_usd": Decimal(0), "cotacao": Decimal(0)}
-    return {"id_transacao": number, **ids, **amounts, "num_parcela": 1, "total_parcelas": 1, **changes}
+    return {
+        "id_transacao": number,
+        **ids,
+        **amounts,
+        "num_parcela": 1,
+        "total_parcelas": 1,
+        **changes,
+    }
 
 
 def category_counts(folder, id_column):
     counts = {}
-    query = f"SELECT {id_column}, nome_categoria FROM {PURCHASES} WHERE nome_categoria != 'Não categorizado'"
+    query = f"""SELECT {id_column}, nome_categoria FROM {PURCHASES}
+                WHERE nome_categoria != 'Não categorizado'"""
     for owner, category in duckdb_over(folder).sql(query).fetchall():
         counts.setdefault(owner, Counter())[category] += 1
     return counts
@@ -44,7 +52,9 @@ def test_merchant_categories_beat_the_commonest_label(spark, tmp_path):
     folder = sample_folder("sf0.01")
     rows = rows_of(models.classify_merchants(spark, folder, str(tmp_path)))
     counts = category_counts(folder, "id_estabelecimento")
-    assert len(rows) == len({row[0] for row in rows}) == len(duckdb_over(folder).table("dim_estabelecimento"))
+    assert len(rows) == len({row[0] for row in rows}) == len(
+        duckdb_over(folder).table("dim_estabelecimento")
+    )
     assert all(label == (commonest(counts[id]) if id in counts else None) for id, label, _ in rows)
     assert {row[2] for row in rows} <= {row[1] for row in rows} - {None}
 
@@ -59,25 +69,39 @@ def test_a_merchant_is_never_predicted_from_its_own_label(spark, tmp_path):
     folder = write_tables(
         tmp_path,
         dim_categoria=[{"id_categoria": n, "nome_categoria": f"Ramo {n}"} for n in range(4)],
-        dim_estabelecimento=[{"id_estabelecimento": n, "nome_estabelecimento": name} for n, name in enumerate(names)],
+        dim_estabelecimento=[
+            {"id_estabelecimento": n, "nome_estabelecimento": name} for n, name in enumerate(names)
+        ],
         fato_transacao=[purchase(n, id_estabelecimento=n, id_categoria=n % 4) for n in range(400)],
     )
-    assert held_out_accuracy(classify_merchants(read_warehouse(spark, folder))).first().acuracia < 0.35
+    assert held_out_accuracy(
+        classify_merchants(read_warehouse(spark, folder))
+    ).first().acuracia < 0.35
 
 
 def test_segments_are_tight_and_cards_sit_in_their_nearest(spark):
     folder = sample_folder("sf0.01")
     rows = rows_of(models.segment_cards(spark, folder))
-    counts = {card: mix for card, mix in category_counts(folder, "id_titular").items() if mix.total() >= 20}
-    assert sorted(row[:3] for row in rows) == sorted((card, mix.total(), commonest(mix)) for card, mix in counts.items())
+    counts = {
+        card: mix
+        for card, mix in category_counts(folder, "id_titular").items()
+        if mix.total() >= 20
+    }
+    assert sorted(row[:3] for row in rows) == sorted(
+        (card, mix.total(), commonest(mix)) for card, mix in counts.items()
+    )
 
     names = sorted(set().union(*counts.values()))
-    profiles = np.array([[counts[card][name] / size for name in names] for card, size, _, _ in rows])
+    profiles = np.array(
+        [[counts[card][name] / size for name in names] for card, size, _, _ in rows]
+    )
     segments = np.array([row[3] for row in rows])
     assert set(segments) == set(range(6))
     centres = np.array([profiles[segments == segment].mean(axis=0) for segment in range(6)])
     distances = ((profiles[:, None] - centres) ** 2).sum(axis=2)
-    assert ((profiles - centres[segments]) ** 2).sum() <= 0.75 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
+    assert ((profiles - centres[segments]) ** 2).sum() <= 0.75 * (
+        (profiles - profiles.mean(axis=0)) ** 2
+    ).sum()
     assert (distances.argmin(axis=1) == segments).mean() >= 0.9
 
 
@@ -103,7 +127,11 @@ def test_planted_purchases_lead_the_queue_for_the_right_reason(spark, tmp_path):
     rng = random.Random(0)
     habits = [
         purchase(
-            card * 1000 + day, id_titular=card, id_data=day, id_categoria=card % 20, id_estabelecimento=card % 20,
+            card * 1000 + day,
+            id_titular=card,
+            id_data=day,
+            id_categoria=card % 20,
+            id_estabelecimento=card % 20,
             valor_brl=Decimal(rng.randint(20, 40)),
         )
         for card in range(40)
@@ -117,7 +145,9 @@ def test_planted_purchases_lead_the_queue_for_the_right_reason(spark, tmp_path):
     }
     folder = write_tables(tmp_path, fato_transacao=[*habits, *planted.values()])
     queue = models.score_unusual_purchases(spark, folder).orderBy("posicao").collect()
-    assert {row.motivo: row.id_transacao for row in queue} == {why: line["id_transacao"] for why, line in planted.items()}
+    assert {row.motivo: row.id_transacao for row in queue} == {
+        why: line["id_transacao"] for why, line in planted.items()
+    }
     assert [row.posicao for row in queue] == [1, 2, 3]
     assert queue[0].pontuacao >= queue[1].pontuacao >= queue[2].pontuacao
 
@@ -135,12 +165,19 @@ def test_models_cope_with_little_or_odd_data(spark, tmp_path, size):
     one_purchase = {
         "dim_data": [date_record(1, date(2024, 1, 1) - timedelta(days=1))],
         "dim_categoria": [{"id_categoria": 1, "nome_categoria": "Mercado"}],
-        "dim_estabelecimento": [{"id_estabelecimento": n, "nome_estabelecimento": ""} for n in range(9)],
+        "dim_estabelecimento": [
+            {"id_estabelecimento": n, "nome_estabelecimento": ""} for n in range(9)
+        ],
         "fato_transacao": [purchase(n) for n in range(20)],
     }
-    folder = write_tables(tmp_path, **{"empty": {}, "one_purchase": one_purchase, "awkward": awkward_tables(5)}[size])
+    folder = write_tables(
+        tmp_path, **{"empty": {}, "one_purchase": one_purchase, "awkward": awkward_tables(5)}[size]
+    )
     merchants = rows_of(models.classify_merchants(spark, folder))
     assert {row[2] for row in merchants} <= {row[1] for row in merchants}
     assert all(0 <= row.segmento < 6 for row in models.segment_cards(spark, folder).collect())
-    assert all(0 <= row.gasto_previsto < math.inf for row in models.forecast_card_spend(spark, folder).collect())
+    assert all(
+        0 <= row.gasto_previsto < math.inf
+        for row in models.forecast_card_spend(spark, folder).collect()
+    )
     assert all(row.pontuacao > 9 for row in models.score_unusual_purchases(spark, folder).collect())

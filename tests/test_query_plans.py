@@ -31,7 +31,9 @@ def test_a_large_dimension_is_joined_after_the_fact_is_totalled(spark, folder):
     with at_scale(spark):
         plan = plan_of(reports.top_merchants(spark, folder))
     assert "Broadcast" not in plan
-    assert re.search(r"TakeOrderedAndProject.*Join.*HashAggregate\(keys=\[id_estabelecimento", plan, re.S)
+    assert re.search(
+        r"TakeOrderedAndProject.*Join.*HashAggregate\(keys=\[id_estabelecimento", plan, re.S
+    )
 
 
 def test_small_dimensions_cost_the_fact_no_shuffle(spark, folder):
@@ -40,12 +42,19 @@ def test_small_dimensions_cost_the_fact_no_shuffle(spark, folder):
 
 
 def test_rankings_are_cut_before_their_shuffle(spark, folder):
-    assert re.search(r"WindowGroupLimit.*Partial", plan_of(analysis.top_merchants_per_holder(spark, folder)))
+    assert re.search(
+        r"WindowGroupLimit.*Partial", plan_of(analysis.top_merchants_per_holder(spark, folder))
+    )
 
 
 @pytest.mark.parametrize(
     "job",
-    [cleaning.clean_statements, loads.build_fact, analysis.reissue_changes, dashboards.category_month_matrix],
+    [
+        cleaning.clean_statements,
+        loads.build_fact,
+        analysis.reissue_changes,
+        dashboards.category_month_matrix,
+    ],
     ids=lambda job: job.__name__,
 )
 def test_generated_code_is_small_enough_to_compile(spark, folder, job):

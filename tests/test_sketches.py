@@ -4,10 +4,11 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
+from cardmart.operators.sketches import approx_frequent_merchants
 from cardmart.plans import analysis
 from cardmart.plans.sql import named_sql
 from tests.awkward import awkward_tables
-from tests.support import duckdb_over, rows_of, sample_folder, write_tables
+from tests.support import at_scale, duckdb_over, rows_of, sample_folder, write_tables
 
 KNOWN_PURCHASES = f"(FROM ({named_sql('wide_purchases')}) WHERE has_date AND has_category)"
 
@@ -30,7 +31,9 @@ def test_distinct_counts(spark, folder):
             HAVING count(*) > 0"""
     )
     truth = {row[:5]: row[5:] for row in exact.fetchall()}
-    estimates = {row[:5]: row[5:] for row in rows_of(analysis.approx_distinct_counts(spark, folder))}
+    estimates = {
+        row[:5]: row[5:] for row in rows_of(analysis.approx_distinct_counts(spark, folder))
+    }
     assert estimates.keys() == truth.keys()
     for group, counts in truth.items():
         assert estimates[group] == pytest.approx(counts, rel=0.05, abs=2)
@@ -42,7 +45,9 @@ def test_quantiles(spark, folder):
             FROM {KNOWN_PURCHASES} GROUP BY ALL"""
     )
     truth = {row[:3]: row[3] for row in exact.fetchall()}
-    estimates = {row[:3]: row[3:] for row in rows_of(analysis.approx_ticket_quantiles(spark, folder))}
+    estimates = {
+        row[:3]: row[3:] for row in rows_of(analysis.approx_ticket_quantiles(spark, folder))
+    }
     assert estimates.keys() == truth.keys()
     for group, amounts in truth.items():
         slack = 0.001 * len(amounts) + 1
@@ -58,5 +63,16 @@ def test_frequent_merchants(spark, folder):
     )
     visits = dict(exact.fetchall())
     total = sum(visits.values())
-    expected = [(name, count, total) for name, count in visits.items() if 500 * count >= total]
-    assert sorted(rows_of(analysis.approx_frequent_merchants(spark, folder))) == sorted(expected)
+    rows = rows_of(analysis.approx_frequent_merchants(spark, folder))
+    assert {row[0] for row in rows} >= {name for name in visits if visits[name] >= 0.002 * total}
+    for name, estimate, purchases in rows:
+        assert purchases == total and visits[name] >= 0.001 * total
+        assert abs(estimate - visits[name]) <= 0.0004 * total
+
+
+def test_frequent_merchants_stand_out_from_more_names_than_the_sketch_holds(spark):
+    name = "CASE WHEN id % 500 = 0 THEN 'ÁGUA' WHEN id % 1250 = 1 THEN 'RARE' ELSE string(id) END"
+    clean = spark.range(1_000_000).selectExpr(f"{name} AS nome_estabelecimento", "1 AS valor_brl")
+    with at_scale(spark):
+        found = rows_of(approx_frequent_merchants(clean))
+    assert found == [("ÁGUA", pytest.approx(2000, abs=400), 1_000_000)]

@@ -4,11 +4,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cardmart import TableStore, read_warehouse, session, write_warehouse
 from cardmart.plans import loads, maintenance, reports
-from cardmart.schema import FACT, WAREHOUSE_TABLES
-from cardmart.sources import database
+from cardmart.schema import FACT
 from cardmart.sources.database import Database, read_warehouse_jdbc, write_warehouse_jdbc
 from tests.awkward import awkward_tables
 from tests.support import arrow_table, contents, rows_of, write_tables
@@ -52,7 +52,9 @@ def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path, monkeyp
     monkeypatch.setattr("cardmart.sources.store.MAX_UPSERT_FOLDERS", 3)
     store, expected = TableStore(spark, str(tmp_path)), {}
     for step in range(6):
-        rows = spark.range(step, step + 2).selectExpr("nullif(id % 4, 0) AS key", f"nullif({step}, 4) AS value")
+        rows = spark.range(step, step + 2).selectExpr(
+            "nullif(id % 4, 0) AS key", f"nullif({step}, 4) AS value"
+        )
         store.upsert("a", rows, ["key"])
         store.commit()
         expected.update(rows_of(rows))
@@ -79,7 +81,9 @@ def test_a_missing_table_or_column_is_reported(spark, tmp_path):
 
 
 def test_published_reports_keep_their_order_across_part_files(spark, awkward, tmp_path):
-    with session.session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with session.session_settings(
+        spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    ):
         reports.publish_reports(spark, awkward, str(tmp_path))
     for report in (reports.spend_by_holder_month, reports.foreign_transactions):
         (folder,) = TableStore(spark, str(tmp_path)).folders(report.__name__)
@@ -97,14 +101,23 @@ def test_a_database_returns_every_value_unchanged(spark, awkward):
     assert contents(read_warehouse_jdbc(spark, in_id_ranges)) == contents(original)
 
 
-def test_rows_that_reach_a_database_twice_fail_the_load(spark, awkward, monkeypatch):
-    def write_with_a_repeat(warehouse, destination):
-        repeated = warehouse.fact.unionByName(warehouse.fact.limit(1))
-        write_warehouse_jdbc(warehouse.with_fact(repeated), destination)
+@pytest.mark.parametrize("mishaps", [1, 99])
+def test_rows_that_reach_a_database_twice_never_pass(spark, awkward, monkeypatch, mishaps):
+    write, repeats = DataFrameWriter.jdbc, iter([True] * mishaps)
 
-    monkeypatch.setattr(database, "write_warehouse_jdbc", write_with_a_repeat)
-    with pytest.raises(RuntimeError, match="fato_transacao did not arrive unchanged"):
-        loads.write_warehouse_jdbc(spark, awkward)
+    def write_with_repeats(writer, url, table, mode, properties):
+        write(writer, url, table, mode, properties)
+        if table == FACT and next(repeats, False):
+            write(writer, url, table, "append", properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_with_repeats)
+    if mishaps == 1:
+        assert (FACT, 1500) in [
+            row[:2] for row in rows_of(loads.write_warehouse_jdbc(spark, awkward))
+        ]
+    else:
+        with pytest.raises(RuntimeError, match="fato_transacao did not arrive unchanged"):
+            loads.write_warehouse_jdbc(spark, awkward)
 
 
 def test_credentials_are_not_printed():
@@ -117,6 +130,18 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert session.shared_folder(spark).removeprefix("file:") in part
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
+    def make(label):
+        return Path(session.scratch_folder(spark, label).removeprefix("file:"))
+
+    before = make("before")
+    with session.scratch_scope():
+        inside = [make("inside"), *session.concurrently(spark, make, ["thread"])]
+        assert all(folder.exists() for folder in inside)
+    assert before.exists() and make("after").exists()
+    assert not any(folder.exists() for folder in inside)
+
+
 def test_temporary_settings_are_put_back(spark):
     chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.files.openCostInBytes"
     with session.default_settings(spark, {chosen: "99", unset: "1k"}):

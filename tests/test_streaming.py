@@ -33,7 +33,7 @@ def run(spark, inbox, target):
 
 @pytest.fixture
 def crash(run, monkeypatch):
-    """Runs a job whose batch dies just before or just after its commit, unknown to the checkpoint."""
+    """Runs a job whose batch dies just before or after its commit, unknown to the checkpoint."""
 
     def run_and_die(job, committed):
         commit = TableStore.commit
@@ -100,18 +100,32 @@ def test_old_months_are_revised(inbox, run, crash):
 
 def test_a_merchant_enters_the_ranking_with_what_it_sold_outside_it(spark, inbox, target):
     for sales in ({"A": "9", "B": "8", "C": "5"}, {"D": "1"}, {"C": "4"}):
-        deliver(inbox, *({"nome_estabelecimento": name, "valor_brl": amount} for name, amount in sales.items()))
+        deliver(
+            inbox,
+            *(
+                {"nome_estabelecimento": name, "valor_brl": amount}
+                for name, amount in sales.items()
+            ),
+        )
     lines = read_deliveries(spark, str(inbox), files_per_batch=1)
     aggregates.top_merchants(lines, n=2).start(target).awaitTermination()
 
     store = TableStore(spark, target)
     assert store.notes["last_batch"] == 2
-    assert sorted(rows_of(store.read(aggregates.TOP_MERCHANTS))) == [(2030, 1, 1, "A", 1, 9), (2030, 1, 2, "C", 2, 9)]
+    assert sorted(rows_of(store.read(aggregates.TOP_MERCHANTS))) == [
+        (2030, 1, 1, "A", 1, 9),
+        (2030, 1, 2, "C", 2, 9),
+    ]
 
 
 def test_repeated_and_late_versions_do_not_displace_the_highest(inbox, run, crash):
     def line(version, position):
-        return {"arquivo_origem": "a", "versao": version, "linha_origem": position, "valor_brl": str(version)}
+        return {
+            "arquivo_origem": "a",
+            "versao": version,
+            "linha_origem": position,
+            "valor_brl": str(version),
+        }
 
     deliver(inbox, line(3, 1), line(3, 1), table="statement_reissues")
     assert run(streams.stream_reissue_upsert) == [("a", 3, 1, 1, 3)]
@@ -136,7 +150,10 @@ def test_arrivals_are_counted_on_their_own_day_in_any_order(inbox, run):
     late = {"recebido_em": datetime(2030, 1, 21, 0, 1)}
     deliver(inbox, late, {"recebido_em": datetime(2030, 1, 20, 23, 59), "nome_categoria": "-"})
     run(streams.stream_ingest_monitor)
-    deliver(inbox, {**late, "arquivo_origem": "x", "data_compra": "", "parcela_texto": "?", "valor_brl": "?"})
+    deliver(
+        inbox,
+        {**late, "arquivo_origem": "x", "data_compra": "", "parcela_texto": "?", "valor_brl": "?"},
+    )
     assert run(streams.stream_ingest_monitor) == [
         (date(2030, 1, 20), 1, 0, 0, 1, 0, 0),
         (date(2030, 1, 21), 2, 1, 1, 0, 1, 1),
@@ -152,7 +169,11 @@ def test_a_file_that_kept_an_old_modification_time_is_not_skipped(inbox, run):
 
 
 @pytest.mark.parametrize(
-    "job", [streams.stream_statement_files, streams.stream_warehouse_load, streams.stream_top_merchants]
+    "job", [
+        streams.stream_statement_files,
+        streams.stream_warehouse_load,
+        streams.stream_top_merchants,
+    ]
 )
 def test_a_stream_without_input_leaves_empty_tables(run, job):
     assert run(job) == []
