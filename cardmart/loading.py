@@ -14,6 +14,7 @@ from cardmart.operators.trends import fold_into_summary
 from cardmart.schema import DIMENSIONS, FACT, FACT_COLUMNS, LINE_KEY, LOADED_FILES, Dimension
 from cardmart.session import concurrently, materialize, scratch_scope
 from cardmart.sources.store import TableStore
+from cardmart.sources.tables import in_storage_order
 
 STAGED_LINES = "linhas"
 CATEGORY_MONTH_SUMMARY = "resumo_categoria_mes"
@@ -48,7 +49,7 @@ def reload(store: TableStore, lines: DataFrame, input_id: str) -> None:
     """Replace the warehouse by that of ``lines``, resuming a stopped load of the same input."""
     prepare_reload(store, lines, input_id)
     fact = build_fact(clean_statements(lines), lambda dimension: store.read(_pending(dimension)))
-    store.replace_all({FACT: fact, LOADED_FILES: _lines_per_file(lines)})
+    store.replace_all({FACT: in_storage_order(fact), LOADED_FILES: _lines_per_file(lines)})
     for dimension in DIMENSIONS:
         store.rename(_pending(dimension), dimension.table)
     store.commit(pending_input=None)
@@ -87,7 +88,8 @@ def extend_warehouse(store: TableStore, lines: DataFrame, *, lineage: bool = Fal
         return known.unionByName(added.select(*known.columns))
 
     keyed = assemble_star(clean, extend, _last_transaction_id(store)).fact
-    store.append(FACT, keyed.select(*FACT_COLUMNS, *(LINE_KEY if lineage else ())))
+    fact = keyed.select(*FACT_COLUMNS, *(LINE_KEY if lineage else ()))
+    store.append(FACT, in_storage_order(fact))
 
 
 def _last_transaction_id(store: TableStore) -> int:

@@ -1,6 +1,6 @@
 """Segment cards by the mix of categories that they buy in."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +22,7 @@ def card_profiles(warehouse: Warehouse, min_purchases: int) -> DataFrame:
         .agg(
             F.sum("qtd_compras").alias("qtd_compras"),
             commonest_category("qtd_compras").alias("categoria_principal"),
-            F.expr(
-                "map_from_entries(collect_list(struct(nome_categoria, qtd_compras))) AS _counts"
-            ),
+            F.expr("map_from_entries(collect_list((nome_categoria, qtd_compras))) AS _counts"),
         )
         .where(F.col("qtd_compras") >= min_purchases)
     )
@@ -41,13 +39,11 @@ def segment_cards(
         return profiles.drop("perfil").withColumn("segmento", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.col("perfil")))
 
-    def fit(seed: int):
+    def fit(seed: int) -> KMeansModel:
         # The block solver fails when there are fewer distinct profiles than segments.
         k_means = KMeans(k=segments, seed=seed, tol=1e-3, solver="row", predictionCol="segmento")
         return k_means.fit(points)
 
-    best = min(
-        concurrently(points.sparkSession, fit, range(starts)),
-        key=lambda model: model.summary.trainingCost,
-    )
+    models = concurrently(points.sparkSession, fit, range(starts))
+    best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("perfil", "features")

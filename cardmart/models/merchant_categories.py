@@ -2,9 +2,8 @@
 
 from functools import reduce
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +15,7 @@ from cardmart.warehouse import Warehouse
 
 _GRAM_LENGTH = 5
 # The model holds this many weights per category, however many merchants there are.
-_HASHED_FEATURES = 2**16
+_HASHED_FEATURES = 2**15
 
 
 def observed_categories(warehouse: Warehouse) -> DataFrame:
@@ -30,50 +29,45 @@ def observed_categories(warehouse: Warehouse) -> DataFrame:
     return warehouse[MERCHANT.table].join(labels, MERCHANT.id, "left")
 
 
-def classify_merchants(warehouse: Warehouse, folds: int = 5) -> DataFrame:
+def classify_merchants(warehouse: Warehouse, folds: int = 4) -> DataFrame:
     """Every merchant's observed category beside the one that its descriptor suggests.
 
     The model is naive Bayes over runs of five letters, which survive the cut endings and lost
     spaces of card descriptors. Merchants are dealt into ``folds`` groups, and each group is
     predicted by a model trained on the others, so that no prediction has seen its own answer.
     """
-    fold = F.pmod(F.xxhash64(MERCHANT.id), F.lit(folds))
-    merchants = materialize(
-        observed_categories(warehouse).withColumn("_fold", fold), "merchant-labels"
-    )
-    examples = _with_features(merchants)
+    fold = F.pmod(F.xxhash64(MERCHANT.id), F.lit(folds)).alias("_fold")
+    described = _with_features(observed_categories(warehouse))
+    kept = [MERCHANT.id, "categoria_observada"]
+    examples = materialize(described.select(*kept, "features", fold), "merchant-examples")
 
     def predict(held_out: int) -> DataFrame:
         training = examples.where(f"_fold != {held_out} AND categoria_observada IS NOT NULL")
         predicted = _fit_and_predict(training, examples.where(f"_fold = {held_out}"))
-        return predicted.select(MERCHANT.id, "categoria_observada", "categoria_prevista")
+        return predicted.select(*kept, "categoria_prevista")
 
-    return reduce(
-        DataFrame.unionByName, concurrently(merchants.sparkSession, predict, range(folds))
-    )
+    predictions = concurrently(examples.sparkSession, predict, range(folds))
+    return reduce(DataFrame.unionByName, predictions)
 
 
 def _with_features(merchants: DataFrame) -> DataFrame:
-    words = r"regexp_replace(' ' || upper(nome_estabelecimento) || ' ', r'\P{L}++', ' ')"
-    grams = f"regexp_extract_all({words}, '(?=(.{{{_GRAM_LENGTH}}}))')"
+    tokenizer = RegexTokenizer(inputCol=MERCHANT.key[0], outputCol="_words", pattern=r"\P{L}+")
+    spaced = "' ' || array_join(_words, ' ') || ' '"
+    grams = F.expr(f"regexp_extract_all({spaced}, '(?=(.{{{_GRAM_LENGTH}}}))')")
     hashing = HashingTF(
         inputCol="_grams", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True
     )
-    return hashing.transform(merchants.withColumn("_grams", F.expr(grams)))
+    return hashing.transform(tokenizer.transform(merchants).withColumn("_grams", grams))
 
 
 def _fit_and_predict(training: DataFrame, unseen: DataFrame) -> DataFrame:
-    if training.isEmpty():
+    labels = training.selectExpr("sort_array(collect_set(categoria_observada))").first()[0]
+    if not labels:
         return unseen.withColumn("categoria_prevista", F.lit(None).cast("string"))
-    indexer = StringIndexer(
-        inputCol="categoria_observada", outputCol="label", stringOrderType="alphabetAsc"
-    )
+    indexer = StringIndexerModel.from_labels(labels, "categoria_observada", "label")
     bayes = NaiveBayes(smoothing=0.1, probabilityCol="", rawPredictionCol="")
-    index, model = Pipeline(stages=[indexer, bayes]).fit(training).stages
-    naming = IndexToString(
-        inputCol="prediction", outputCol="categoria_prevista", labels=index.labels
-    )
-    return naming.transform(model.transform(unseen))
+    naming = IndexToString(inputCol="prediction", outputCol="categoria_prevista", labels=labels)
+    return naming.transform(bayes.fit(indexer.transform(training)).transform(unseen))
 
 
 def held_out_accuracy(predictions: DataFrame) -> DataFrame:

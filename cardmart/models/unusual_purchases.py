@@ -8,7 +8,7 @@ little history is judged mostly by what all cards do.
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmart.operators.joins import lookup
@@ -27,6 +27,8 @@ _PRIOR_VISITS = 5
 _MIN_SPREAD = 0.25
 
 _VISIT = [*DIMENSION_IDS, "_foreign"]
+_RESPECTS = ("valor", "estabelecimento", "categoria", "moeda")
+_SURPRISES = {respect: f"surpresa_{respect}" for respect in _RESPECTS}
 
 # What is learned at each grain, as aggregates over visits. A visit's size is its log amount.
 _HABITS = {
@@ -38,10 +40,9 @@ _HABITS = {
     ("id_titular",): (
         "count(*) AS _card_visits",
         "count_if(_foreign) AS _card_foreign",
-        "count(DISTINCT id_estabelecimento) AS _card_merchants",
+        "round(sum(1 / _merchant_visits)) AS _card_merchants",
     ),
     ("id_titular", "id_categoria"): ("count(*) AS _own_visits", "sum(_size) AS _own_sizes"),
-    ("id_titular", "id_estabelecimento"): ("count(*) AS _merchant_visits",),
 }
 
 
@@ -75,50 +76,61 @@ def _judge_visits(visits: DataFrame) -> DataFrame:
     everyone = visits.selectExpr("struct(count(*) AS visits, count_if(_foreign) AS abroad)")
     return informed.withColumn("_all", everyone.scalar()).selectExpr(
         *_VISIT,
+        "_size",
         f"{_blended('_own_sizes - _size', '_own_visits', '_category_size')} AS _usual_size",
         f"greatest(_spread, {_MIN_SPREAD}D) AS _spread",
         *(f"ln(1 / ({chance})) AS surpresa_{respect}" for respect, chance in _chances().items()),
     )
 
 
-def habit_scores(warehouse: Warehouse) -> DataFrame:
-    """Every purchase with its surprise in amount, merchant, category and currency.
+def _with_score(judged: DataFrame) -> DataFrame:
+    """Add the surprise of ``_size``, and the sum of all four surprises."""
+    excess = "greatest(_size - _usual_size, 0) / _spread"
+    complete = judged.withColumn("surpresa_valor", F.expr(f"pow({excess}, 2) / 2"))
+    return complete.withColumn("pontuacao", F.round(F.expr(" + ".join(_SURPRISES.values())), 6))
 
-    ``pontuacao`` is their sum, ``motivo`` names the largest, and ``valor_tipico`` is what the card
+
+def habit_scores(warehouse: Warehouse, min_score: float = 0) -> DataFrame:
+    """The purchases that score ``min_score`` or more, with their surprise in each respect.
+
+    ``pontuacao`` is the sum, ``motivo`` names the largest, and ``valor_tipico`` is what the card
     usually pays in that category. Only amounts above the usual one count as surprising.
     """
     lines = purchases(warehouse.fact).selectExpr(
         "id_transacao", *DIMENSION_IDS, "valor_brl", "valor_usd > 0 AS _foreign"
     )
-    visits = lines.groupBy(*_VISIT).agg(F.ln(F.max("valor_brl")).alias("_size"))
-    judged = materialize(_judge_visits(materialize(visits, "visits")), "visit-scores")
+    at_merchant = Window.partitionBy("id_titular", "id_estabelecimento")
+    visits = (
+        lines.groupBy(*_VISIT)
+        .agg(F.ln(F.max("valor_brl")).alias("_size"))
+        .withColumn("_merchant_visits", F.count("*").over(at_merchant))
+    )
+    # A visit scores as its largest line does, so only the lines of these visits can qualify.
+    qualifies = F.col("pontuacao") >= min_score
+    judged = _with_score(_judge_visits(materialize(visits, "visits"))).where(qualifies)
+    candidates = lookup(lines, materialize(judged, "visit-scores"), _VISIT)
 
-    excess = "greatest(ln(valor_brl) - _usual_size, 0) / _spread"
-    respects = ["valor", *_chances()]
-    surprises = [f"surpresa_{respect}" for respect in respects]
-    named = " ".join(f"WHEN surpresa_{respect} THEN '{respect}'" for respect in respects)
+    named = " ".join(f"WHEN {column} THEN '{respect}'" for respect, column in _SURPRISES.items())
     return (
-        lookup(lines, judged, _VISIT)
-        .withColumn("surpresa_valor", F.expr(f"pow({excess}, 2) / 2"))
+        _with_score(candidates.withColumn("_size", F.ln("valor_brl")))
+        .where(qualifies)
         .selectExpr(
             "id_transacao",
             *DIMENSION_IDS,
             "valor_brl",
             "if(_foreign, 'USD', 'BRL') AS moeda",
             "round(exp(_usual_size), 2) AS valor_tipico",
-            *surprises,
-            f"round({' + '.join(surprises)}, 6) AS pontuacao",
-            f"CASE greatest({', '.join(surprises)}) {named} END AS motivo",
+            *(f"round({column}, 6) AS {column}" for column in _SURPRISES.values()),
+            "pontuacao",
+            f"CASE greatest({', '.join(_SURPRISES.values())}) {named} END AS motivo",
         )
     )
 
 
 def score_unusual_purchases(warehouse: Warehouse, min_score: float = ALERT_SCORE) -> DataFrame:
     """All purchases that score ``min_score`` or more, with names, ranked from the most unusual."""
-    scores = habit_scores(warehouse)
-    flagged = materialize(scores.where(F.col("pontuacao") >= min_score), "flagged")
+    flagged = materialize(habit_scores(warehouse, min_score), "flagged")
     ranked = assign_surrogate_keys(flagged, [F.desc("pontuacao"), "id_transacao"], "posicao")
-    details = [name for name in scores.columns if not name.startswith("id_")]
-    return with_attributes(warehouse, ranked, NATURAL_KEYS, keep_orphans=True).select(
-        "posicao", "id_transacao", "id_titular", *NATURAL_KEYS, *details
-    )
+    details = [name for name in flagged.columns if not name.startswith("id_")]
+    named = with_attributes(warehouse, ranked, NATURAL_KEYS, keep_orphans=True)
+    return named.select("posicao", "id_transacao", "id_titular", *NATURAL_KEYS, *details)

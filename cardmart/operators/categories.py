@@ -1,27 +1,19 @@
-"""Categories: a merchant's usual one, its history, typical amounts, and which ones go together."""
+"""Categories: a merchant's usual one, its history, and the amounts that are typical of each."""
 
 from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmart.functions.dates import month_start
-from cardmart.functions.money import ratio
 from cardmart.operators.joins import lookup
 from cardmart.operators.ordering import exact_quantiles
-from cardmart.operators.star import dated, purchases, with_attributes
+from cardmart.operators.star import purchases, with_attributes
 from cardmart.schema import CATEGORY, MERCHANT, NO_CATEGORY, NO_MERCHANT
-from cardmart.session import materialize, measured
+from cardmart.session import measured
 from cardmart.warehouse import Warehouse
 
 
-def categorized_purchases(warehouse: Warehouse) -> DataFrame:
-    """The purchases that have a real category, with its name."""
-    named = with_attributes(warehouse, purchases(warehouse.fact), CATEGORY.key)
-    return named.where(F.col("nome_categoria") != NO_CATEGORY)
-
-
 def commonest_category(count: str = "count") -> Column:
     """Over rows of categories and their counts, the one counted most; ties go to the first name."""
     return F.expr(f"min(struct(-{count}, nome_categoria)).nome_categoria")
@@ -32,8 +24,10 @@ def merchant_category_history(warehouse: Warehouse) -> DataFrame:
 
     A month belongs to the category with most purchases in it, and idle months break no period.
     """
+    attributes = ["data_completa", "nome_categoria"]
     months = (
-        dated(warehouse, categorized_purchases(warehouse))
+        with_attributes(warehouse, purchases(warehouse.fact), attributes)
+        .where(f"data_completa IS NOT NULL AND nome_categoria != '{NO_CATEGORY}'")
         .groupBy(MERCHANT.id, month_start("data_completa").alias("_month"), "nome_categoria")
         .count()
         # At most months x categories rows per merchant are left; no later step shuffles again.
@@ -42,10 +36,9 @@ def merchant_category_history(warehouse: Warehouse) -> DataFrame:
         .agg(commonest_category().alias("nome_categoria"), F.sum("count").alias("_lines"))
     )
     history = Window.partitionBy(MERCHANT.id).orderBy("_month")
+    changed = F.lag("nome_categoria").over(history) != F.col("nome_categoria")
     periods = (
-        months.withColumn(
-            "_changed", F.lag("nome_categoria").over(history) != F.col("nome_categoria")
-        )
+        months.withColumn("_changed", changed)
         .withColumn("_period", F.count_if("_changed").over(history))
         .groupBy(MERCHANT.id, "_period", "nome_categoria")
         .agg(F.min("_month").alias("_month"), F.sum("_lines").alias("qtd_compras"))
@@ -65,15 +58,14 @@ def fill_missing_categories(warehouse: Warehouse) -> DataFrame:
     The placeholder descriptors stand for many businesses, so they have no usual category.
     """
     pair = [MERCHANT.id, CATEGORY.id]
-    counts = with_attributes(warehouse, warehouse.fact, CATEGORY.key).groupBy(
-        *pair, (F.col("nome_categoria") == NO_CATEGORY).alias("_missing")
-    ).count()
-    usual = F.min(F.expr(f"if(_missing, NULL, struct(-count, {CATEGORY.id}))")).over(
-        Window.partitionBy(MERCHANT.id)
-    )
+    missing = F.col("nome_categoria") == NO_CATEGORY
+    most_used = F.min(F.expr(f"if(_missing, NULL, struct(-count, {CATEGORY.id}))"))
     named = warehouse[MERCHANT.table].where(~F.col("nome_estabelecimento").isin(NO_MERCHANT, ""))
     repairs = (
-        counts.withColumn("_usual", usual[CATEGORY.id])
+        with_attributes(warehouse, warehouse.fact, CATEGORY.key)
+        .groupBy(*pair, missing.alias("_missing"))
+        .count()
+        .withColumn("_usual", most_used.over(Window.partitionBy(MERCHANT.id))[CATEGORY.id])
         .where("_missing AND _usual IS NOT NULL")
         .join(named, MERCHANT.id, "left_semi")
         .select(*pair, "_usual")
@@ -87,9 +79,8 @@ def fill_missing_categories(warehouse: Warehouse) -> DataFrame:
 
 def purchase_outliers(warehouse: Warehouse, ranges: int = 3) -> DataFrame:
     """Purchases more than ``ranges`` interquartile ranges above their category's upper quartile."""
-    rows = with_attributes(warehouse, purchases(warehouse.fact), CATEGORY.key).select(
-        "id_transacao", "nome_categoria", "valor_brl"
-    )
+    named = with_attributes(warehouse, purchases(warehouse.fact), CATEGORY.key)
+    rows = named.select("id_transacao", "nome_categoria", "valor_brl")
     wanted = {"quartil_1": Fraction(1, 4), "quartil_3": Fraction(3, 4)}
     quartiles = measured(exact_quantiles(rows, CATEGORY.key, "valor_brl", wanted), "quartiles")
     return (
@@ -97,58 +88,3 @@ def purchase_outliers(warehouse: Warehouse, ranges: int = 3) -> DataFrame:
         .where(f"valor_brl > quartil_3 + {ranges} * (quartil_3 - quartil_1)")
         .select(*rows.columns, *wanted)
     )
-
-
-def frequent_category_sets(
-    warehouse: Warehouse, min_support: Fraction = Fraction(1, 20), max_size: int = 4
-) -> DataFrame:
-    """Sets of categories that a card uses together in at least ``min_support`` of all card-months.
-
-    Sets are counted level by level, and only frequent ones are extended (Agrawal and Srikant,
-    1994). Unlike FP-growth this stops at ``max_size``, so cards that buy everything cannot blow it
-    up.
-    """
-    # Rows of the dimension that share a name are one item.
-    item = F.min(CATEGORY.id).over(Window.partitionBy("nome_categoria"))
-    items = (
-        warehouse[CATEGORY.table].where(F.col("nome_categoria") != NO_CATEGORY)
-        .withColumn("_item", item)
-    )
-    bought = lookup(
-        dated(warehouse, purchases(warehouse.fact)), items, [CATEGORY.id], probe=warehouse.fact
-    )
-    baskets = materialize(
-        bought.groupBy("id_titular", month_start("data_completa"))
-        .agg(F.sort_array(F.collect_set("_item")).alias("_rest"))
-        .groupBy("_rest")
-        .agg(F.count("*").alias("_baskets")),
-        "baskets",
-    )
-    total = baskets.select(F.sum("_baskets")).first()[0] or 0
-    is_frequent = f"qtd_cestas * {min_support.denominator} >= {total * min_support.numerator}L"
-
-    levels, members, holding = [], [], baskets
-    for size in range(1, max_size + 1):
-        holding = holding.selectExpr("*", f"posexplode(_rest) AS (_at, _item_{size})")
-        members.append(f"_item_{size}")
-        counts = holding.groupBy(*members).agg(F.sum("_baskets").alias("qtd_cestas"))
-        frequent = materialize(counts.where(is_frequent), "frequent-sets")
-        levels.append(frequent.select(F.array(*members).alias("_set"), "qtd_cestas"))
-        holding = lookup(holding, frequent.select(*members), members, "left_semi").selectExpr(
-            *members, "_baskets", "slice(_rest, _at + 2, size(_rest)) AS _rest"
-        )
-
-    names = items.where(f"{CATEGORY.id} = _item").select("_item", "nome_categoria")
-    return (
-        reduce(DataFrame.unionByName, levels)
-        .withColumn("_item", F.explode("_set"))
-        .join(names, "_item")
-        .groupBy("_set", "qtd_cestas")
-        .agg(F.expr("array_join(sort_array(collect_list(nome_categoria)), ' | ') AS categorias"))
-        .select(
-            "categorias",
-            F.size("_set").alias("tamanho"),
-            "qtd_cestas",
-            ratio("qtd_cestas", f"{total}L").alias("suporte"),
-        )
-    )

@@ -1,11 +1,11 @@
 """The datasets behind the dashboards. They follow the rules of the measures unless noted."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmart.functions.money import money_sum, ratio
 from cardmart.operators.joins import lookup
-from cardmart.operators.measures import SPEND_MEASURES, spend_measures
+from cardmart.operators.measures import SPEND_MEASURES, spend_measures, total_spend
 from cardmart.operators.ordering import top_per_group
 from cardmart.operators.star import Slicers, purchases, slice_warehouse, totals_by
 from cardmart.schema import IN_INSTALLMENTS, PAID_AT_ONCE
@@ -15,11 +15,10 @@ from cardmart.warehouse import Warehouse
 _ADDITIVE = ("total_gasto", "qtd_compras")
 
 
-def _summed_again() -> list:
-    return [
-        money_sum("total_gasto").alias("total_gasto"),
-        F.sum("qtd_compras").alias("qtd_compras"),
-    ]
+def _regroup(cells: DataFrame, *by: Column | str) -> DataFrame:
+    return cells.groupBy(*by).agg(
+        money_sum("total_gasto").alias("total_gasto"), F.sum("qtd_compras").alias("qtd_compras")
+    )
 
 
 def _with_ticket(totals: DataFrame) -> DataFrame:
@@ -53,23 +52,19 @@ def kpi_cards(warehouse: Warehouse, slicers: Slicers | None = None) -> DataFrame
 
 def holder_summary(warehouse: Warehouse, slicers: Slicers | None = None) -> DataFrame:
     """Purchase count, spend and mean ticket of each holder."""
-    return spend_measures(
-        warehouse, ["nome_titular"], slicers, ["qtd_compras", "total_gasto", "ticket_medio"]
-    )
+    shown = ["qtd_compras", "total_gasto", "ticket_medio"]
+    return spend_measures(warehouse, ["nome_titular"], slicers, shown)
 
 
 def holder_share(warehouse: Warehouse, slicers: Slicers | None = None) -> DataFrame:
     """Each holder's spend and its fraction of all spend under the slicers."""
-    return _with_share(
-        spend_measures(warehouse, ["nome_titular"], slicers, ["total_gasto"]), "pct_titular"
-    )
+    return _with_share(total_spend(warehouse, ["nome_titular"], slicers), "pct_titular")
 
 
 def upfront_vs_installment(warehouse: Warehouse, slicers: Slicers | None = None) -> DataFrame:
     """Purchases paid at once against all others: count, spend and fraction of spend."""
-    forms = spend_measures(
-        _with_payment_form(warehouse), ["pagamento"], slicers, ["qtd_compras", "total_gasto"]
-    )
+    shown = ["qtd_compras", "total_gasto"]
+    forms = spend_measures(_with_payment_form(warehouse), ["pagamento"], slicers, shown)
     return _with_share(forms, "fracao")
 
 
@@ -82,14 +77,11 @@ def overview_visuals(warehouse: Warehouse) -> dict[str, DataFrame]:
     def under_every_selection(cells: DataFrame, *axis: str) -> DataFrame:
         years = _under_every_choice(cells, "filtro_ano", "ano")
         selections = _under_every_choice(years, "filtro_titular", "nome_titular")
-        return _with_ticket(
-            selections.groupBy("filtro_titular", "filtro_ano", *axis).agg(*_summed_again())
-        )
+        return _with_ticket(_regroup(selections, "filtro_titular", "filtro_ano", *axis))
 
     months = _holder_months(warehouse, None)
-    categories = spend_measures(
-        warehouse, ["nome_titular", "ano", "nome_categoria"], None, _ADDITIVE
-    )
+    grain = ["nome_titular", "ano", "nome_categoria"]
+    categories = spend_measures(warehouse, grain, measures=_ADDITIVE)
     return {
         "kpi": under_every_selection(months),
         "categoria": under_every_selection(categories, "nome_categoria"),
@@ -100,7 +92,7 @@ def overview_visuals(warehouse: Warehouse) -> dict[str, DataFrame]:
 def holder_visuals(warehouse: Warehouse, slicers: Slicers | None = None) -> dict[str, DataFrame]:
     """Each holder's months, and each holder's summary with their share of all spend."""
     months = _holder_months(warehouse, slicers)
-    summary = _with_share(months.groupBy("nome_titular").agg(*_summed_again()), "pct_titular")
+    summary = _with_share(_regroup(months, "nome_titular"), "pct_titular")
     return {"mensal": _with_ticket(months), "resumo": _with_ticket(summary)}
 
 
@@ -109,25 +101,18 @@ def behavior_visuals(warehouse: Warehouse, top: int = 10) -> dict[str, DataFrame
 
     ``filtro_ano`` is the year, or null for all purchases; ``fracao`` is the share of its spend.
     """
-    grain = ["ano", "pagamento", "dia_semana"]
-    habits = materialize(
-        spend_measures(_with_payment_form(warehouse), grain, None, _ADDITIVE), "habits"
-    )
-    merchants = spend_measures(warehouse, ["ano", "nome_estabelecimento"], None, _ADDITIVE)
 
-    def per_year(cells: DataFrame, *labels: str) -> DataFrame:
-        groups = _under_every_choice(cells, "filtro_ano", "ano").groupBy(
-            "filtro_ano", *(F.col(label).alias("rotulo") for label in labels)
-        )
-        return groups.agg(*_summed_again())
+    def cells(*labels: str) -> DataFrame:
+        return spend_measures(_with_payment_form(warehouse), ["ano", *labels], measures=_ADDITIVE)
 
+    def per_year(rows: DataFrame, *label: str) -> DataFrame:
+        years = _under_every_choice(rows, "filtro_ano", "ano")
+        return _regroup(years, "filtro_ano", *(F.col(name).alias("rotulo") for name in label))
+
+    habits = materialize(cells("pagamento", "dia_semana"), "habits")
     years = per_year(habits).selectExpr("filtro_ano", "total_gasto AS _whole")
-    leaders = top_per_group(
-        per_year(merchants, "nome_estabelecimento"), ["filtro_ano"], [
-            F.desc("total_gasto"),
-            "rotulo",
-        ], top
-    )
+    merchants = per_year(cells("nome_estabelecimento"), "nome_estabelecimento")
+    leaders = top_per_group(merchants, ["filtro_ano"], [F.desc("total_gasto"), "rotulo"], top)
     whole = F.sum("total_gasto").over(Window.partitionBy("filtro_ano"))
     visuals = {
         "pagamento": per_year(habits, "pagamento").withColumn("_whole", whole),
@@ -146,15 +131,12 @@ def category_month_matrix(warehouse: Warehouse, slicers: Slicers | None = None)
 
     Like the report that it lays out, it leaves out rows with an unknown date or category id.
     """
-    rows = purchases(slice_warehouse(warehouse, slicers).fact)
-    cells = totals_by(warehouse, rows, ["nome_categoria", "ano", "mes"])
+    row, months = ["nome_categoria", "ano"], list(range(1, 13))
     return (
-        cells.where("ano IS NOT NULL AND mes BETWEEN 1 AND 12")
-        .groupBy("nome_categoria", "ano")
-        .agg(
-            *(
-                money_sum(f"if(mes = {month}, total_gasto, NULL)").alias(f"mes_{month:02d}")
-                for month in range(1, 13)
-            )
-        )
+        totals_by(warehouse, purchases(slice_warehouse(warehouse, slicers).fact), [*row, "mes"])
+        .where("ano IS NOT NULL AND mes BETWEEN 1 AND 12")
+        .groupBy(*row)
+        .pivot("mes", months)
+        .agg(money_sum("total_gasto"))
+        .toDF(*row, *(f"mes_{month:02d}" for month in months))
     )

@@ -23,19 +23,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     merges = []
     edges = _distinct_edges(links)
     while not edges.isEmpty():
-        order = F.xxhash64("neighbour", F.lit(len(merges) // _STEPS_PER_ORDER))
-        neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-        merge = materialize(
-            neighbours.groupBy("node").agg(F.min_by("neighbour", order).alias("component")),
-            "merges",
-        )
+        merge = _first_neighbours(edges, seed=len(merges) // _STEPS_PER_ORDER)
         merges.append(merge)
-        edges = _distinct_edges(_relabel(_relabel(edges, "a", merge, edges), "b", merge, edges))
+        edges = _distinct_edges(_relabel(edges, merge, "a", "b"))
 
     # Going backwards, each step joins only as many nodes as were left at that point.
     labels = merges.pop() if merges else edges.toDF("node", "component")
     for merge in reversed(merges):
-        labels = _relabel(merge, "component", measured(labels, "labels"), merge)
+        labels = materialize(_relabel(merge, labels, "component"), "labels")
     return labels.select("node", "component")
 
 
@@ -44,26 +39,29 @@ def _distinct_edges(links: DataFrame) -> DataFrame:
     return materialize(edges.distinct(), "edges")
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame, probe: DataFrame) -> DataFrame:
-    table = labels.selectExpr(f"node AS {column}", "component AS _label")
-    found = lookup(rows, table, [column], "left", probe=probe)
-    return found.withColumn(column, F.coalesce("_label", column)).drop("_label")
+def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
+    first = F.min_by("neighbour", F.xxhash64("neighbour", F.lit(seed)))
+    return materialize(neighbours.groupBy("node").agg(first.alias("component")), "merges")
 
 
-def linked_groups(
-    nodes: DataFrame, node: str, links: DataFrame, summary: Mapping[str, Column]
+def _relabel(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in some columns by their components; a node without one stays."""
+    result = rows
+    for column in columns:
+        table = labels.selectExpr(f"node AS {column}", "component AS _label")
+        found = lookup(result, table, [column], "left", probe=rows)
+        result = found.withColumn(column, F.coalesce("_label", column)).drop("_label")
+    return result
+
+
+def with_component_totals(
+    members: DataFrame, links: DataFrame, totals: Mapping[str, Column]
 ) -> DataFrame:
-    """Each node with aggregates over its component; an unlinked node is a component by itself."""
-    components = measured(connected_components(links), "components")
-    members = materialize(
-        _relabel(
-            nodes.withColumn("_component", F.col(node)), "_component", components, probe=None
-        ), "members"
-    )
-    groups = members.groupBy("_component").agg(
-        *(value.alias(name) for name, value in summary.items())
-    )
-    return (
-        lookup(members.select(node, "_component"), measured(groups, "groups"), ["_component"])
-        .drop("_component")
-    )
+    """Give each member, which sits on the ``node`` that it names, aggregates over its component.
+
+    A node that has no links is a component by itself.
+    """
+    placed = materialize(_relabel(members, connected_components(links), "node"), "members")
+    groups = placed.groupBy("node").agg(*(value.alias(name) for name, value in totals.items()))
+    return lookup(placed, measured(groups, "components"), ["node"]).drop("node")

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from cardmart.functions.money import money_sum
 from cardmart.functions.paths import account
-from cardmart.operators.graph import linked_groups
+from cardmart.operators.graph import with_component_totals
 from cardmart.operators.joins import lookup
 from cardmart.schema import CORPORATE_HOLDER, NO_HOLDER
 from cardmart.session import materialize, measured
 
-# Names that identify nobody.
-GENERIC_HOLDERS = (NO_HOLDER, CORPORATE_HOLDER, "-", "")
+# Names that identify nobody, in any case.
+_GENERIC_HOLDER = rf"(?i)\A(?:{NO_HOLDER}|{CORPORATE_HOLDER}|-)?\z"
 
 
 def linked_accounts(clean: DataFrame) -> DataFrame:
@@ -20,33 +20,26 @@ def linked_accounts(clean: DataFrame) -> DataFrame:
     Every account of a name is linked to that name's first account rather than to all the others,
     so links grow with the accounts and not with their pairs.
     """
-    holdings = materialize(
-        clean.groupBy(account().alias("conta"), "nome_titular").agg(
-            money_sum("greatest(valor_brl, 0)").alias("_spend")
-        ),
-        "holdings",
-    )
-    personal = holdings.where(
-        ~F.lower("nome_titular").isin([name.lower() for name in GENERIC_HOLDERS])
-    )
-    first_accounts = measured(
-        personal.groupBy("nome_titular").agg(F.min("conta").alias("b")), "first-accounts"
-    )
-    links = lookup(
-        personal.selectExpr("conta AS a", "nome_titular"), first_accounts, ["nome_titular"]
-    )
+    spend = money_sum("greatest(valor_brl, 0)").alias("_spend")
+    by_holder = clean.groupBy(account().alias("conta"), "nome_titular")
+    holdings = materialize(by_holder.agg(spend), "holdings")
+
+    people = holdings.where(~F.col("nome_titular").rlike(_GENERIC_HOLDER))
+    firsts = measured(people.groupBy("nome_titular").agg(F.min("conta").alias("_first")), "people")
+    links = lookup(people, firsts, ["nome_titular"]).selectExpr("conta AS a", "_first AS b")
 
     # Counting a name at its first account only counts it once in its household.
     accounts = (
         holdings.selectExpr("conta", "_spend", "0 AS _names")
-        .unionByName(first_accounts.selectExpr("b AS conta", "0 AS _spend", "1 AS _names"))
+        .unionByName(firsts.selectExpr("_first AS conta", "0 AS _spend", "1 AS _names"))
         .groupBy("conta")
         .agg(F.sum("_spend").alias("_spend"), F.sum("_names").alias("_names"))
+        .withColumn("node", F.col("conta"))
     )
-    summary = {
+    totals = {
         "grupo": F.min("conta"),
         "qtd_contas": F.count("*"),
         "qtd_titulares": F.sum("_names"),
         "total_grupo": money_sum("_spend"),
     }
-    return linked_groups(accounts, "conta", links.select("a", "b"), summary)
+    return with_component_totals(accounts, links, totals).select("conta", *totals)

@@ -32,9 +32,11 @@ def lookup(
         return _join(rows, F.broadcast(table), on, how, null_safe)
 
     hot = F.broadcast(_hot_keys(rows if probe is None else probe, on))
+    # Equal keys only hash alike when they have the same type.
+    key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
 
     def with_ways(side: DataFrame) -> DataFrame:
-        tagged = side.withColumn("_key", F.xxhash64(*on)).join(hot, "_key", "left")
+        tagged = side.withColumn("_key", key_hash).join(hot, "_key", "left")
         return tagged.select(*side.columns, F.coalesce("_ways", F.lit(1)).alias("_ways"))
 
     salted = with_ways(rows).withColumn("_salt", F.pmod(_row_hash(rows), "_ways"))
@@ -46,7 +48,7 @@ def lookup(
 def _row_hash(rows: DataFrame) -> Column:
     """A salt that depends on the row alone, so that a retried task sends it to the same place.
 
-    It hashes the first identifier that the rows have, which leaves other columns free to be pruned.
+    Hashing just the row's identifier, where it has one, leaves other columns free to be pruned.
     """
     for identifier in (["id_transacao"], LINE_KEY):
         if set(identifier) <= set(rows.columns):

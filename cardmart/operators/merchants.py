@@ -1,10 +1,12 @@
 """Merchants: who takes the spend, and which descriptors are one business."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardmart.functions.money import money_sum, ratio
-from cardmart.operators.graph import linked_groups
+from cardmart.operators.graph import with_component_totals
 from cardmart.operators.joins import lookup
 from cardmart.operators.ordering import running_totals, top_per_group
 from cardmart.operators.star import purchases, totals_by
@@ -18,36 +20,34 @@ _NOT_PART_OF_NAME = r"\A[A-Za-z]{1,4} *+\*|[^A-Za-z]++"
 
 def top_merchants_per_holder(warehouse: Warehouse, n: int = 10) -> DataFrame:
     """Each holder's ``n`` largest merchants, and the fraction of the holder's spend at each."""
-    by = ["nome_titular", "nome_estabelecimento"]
-    pairs = materialize(
-        totals_by(warehouse, purchases(warehouse.fact), by).selectExpr(
-            *by, "qtd_compras AS qtd_visitas", "total_gasto"
-        ),
-        "holder-merchants",
-    )
+    pair = ["nome_titular", "nome_estabelecimento"]
+    totals = totals_by(warehouse, purchases(warehouse.fact), pair)
+    pairs = materialize(totals.select(*pair, "qtd_compras", "total_gasto"), "holder-merchants")
     holders = pairs.groupBy("nome_titular").agg(F.sum("total_gasto").alias("_holder_total"))
     top = top_per_group(pairs, ["nome_titular"], [F.desc("total_gasto"), "nome_estabelecimento"], n)
     return top.join(holders, "nome_titular").select(
-        "nome_titular", "posicao", "nome_estabelecimento", "qtd_visitas", "total_gasto",
+        "nome_titular",
+        "posicao",
+        "nome_estabelecimento",
+        F.col("qtd_compras").alias("qtd_visitas"),
+        "total_gasto",
         ratio("total_gasto", "_holder_total").alias("fracao"),
     )
 
 
 def merchant_concentration(warehouse: Warehouse) -> DataFrame:
     """All merchants ranked by spend, with the cumulative amount and share down to each."""
-    spend = (
-        totals_by(warehouse, purchases(warehouse.fact), MERCHANT.key)
-        .select(*MERCHANT.key, "total_gasto")
-    )
+    totals = totals_by(warehouse, purchases(warehouse.fact), ["nome_estabelecimento"])
     ranked = running_totals(
-        spend, [], [F.desc("total_gasto"), *MERCHANT.key], {
-            "posicao": "1",
-            "total_acumulado": "total_gasto",
-        }
+        totals.select("nome_estabelecimento", "total_gasto"),
+        group_by=[],
+        order_by=[F.desc("total_gasto"), "nome_estabelecimento"],
+        totals={"posicao": "1", "total_acumulado": "total_gasto"},
     )
     return ranked.withColumn("_all_spend", ranked.select(F.sum("total_gasto")).scalar()).select(
         "posicao",
-        *spend.columns,
+        "nome_estabelecimento",
+        "total_gasto",
         F.col("total_acumulado").cast(MONEY_TOTAL),
         ratio("total_acumulado", "_all_spend").alias("fracao_acumulada"),
     )
@@ -56,27 +56,29 @@ def merchant_concentration(warehouse: Warehouse) -> DataFrame:
 def merchant_alias_groups(warehouse: Warehouse, min_letters: int = 10) -> DataFrame:
     """Each descriptor with the group of spellings that it belongs to, and that group's spend.
 
-    Descriptors are linked when their letters, without a processor tag and ignoring case, are equal,
-    or when both have ``min_letters`` or more and one lacks a single letter of the other.
+    A descriptor's form is its letters in upper case, without a processor tag. Descriptors are
+    linked when their forms are equal, or when both have ``min_letters`` or more and one lacks a
+    single letter of the other. The graph has a node per form, so a chain's branches add no links.
     """
-    letters = F.upper(F.regexp_replace("nome_estabelecimento", _NOT_PART_OF_NAME, ""))
-    descriptors = warehouse[MERCHANT.table].select(
-        F.col(MERCHANT.id).alias("a"), letters.alias("form")
-    )
-    forms = materialize(
-        descriptors.groupBy("form").agg(F.min("a").alias("b")).where("form != ''"), "forms"
-    )
-    same_form = lookup(descriptors, forms, ["form"]).select("a", "b")
-    links = same_form.unionByName(_one_letter_apart(forms.toDF("form", "id"), min_letters))
+    letters = F.regexp_replace("nome_estabelecimento", _NOT_PART_OF_NAME, "")
+    form = F.translate(letters, ascii_lowercase, ascii_uppercase)
+    descriptors = warehouse[MERCHANT.table].select(MERCHANT.id, form.alias("form"))
+    first_ids = descriptors.groupBy("form").agg(F.min(MERCHANT.id).alias("node"))
+    forms = materialize(first_ids, "forms").where("form != ''")
 
     spend = purchases(warehouse.fact).groupBy(MERCHANT.id).agg(F.sum("valor_brl").alias("_spend"))
-    merchants = warehouse[MERCHANT.table].select(MERCHANT.id).join(spend, MERCHANT.id, "left")
-    summary = {
+    members = (
+        lookup(descriptors, forms, ["form"], "left")
+        .join(spend, MERCHANT.id, "left")
+        .select(MERCHANT.id, F.coalesce("node", MERCHANT.id).alias("node"), "_spend")
+    )
+    totals = {
         "id_grupo": F.min(MERCHANT.id),
         "qtd_membros": F.count("*"),
         "total_grupo": money_sum("coalesce(_spend, 0)"),
     }
-    return linked_groups(merchants, MERCHANT.id, links, summary)
+    links = _one_letter_apart(forms, min_letters)
+    return with_component_totals(members, links, totals).select(MERCHANT.id, *totals)
 
 
 def _one_letter_apart(forms: DataFrame, min_letters: int) -> DataFrame:
@@ -85,18 +87,16 @@ def _one_letter_apart(forms: DataFrame, min_letters: int) -> DataFrame:
     Deletions meet other forms in an equi-join, so no two forms are compared unless they match. Only
     a hash of each deletion is shuffled; the few matches are then confirmed on the letters.
     """
-    long_enough = (
-        forms.where(f"length(form) >= {min_letters}")
-        .selectExpr("id", "binary(form) AS form")
-    )
+    eligible = forms.where(F.length("form") >= min_letters).selectExpr("node", "binary(form)")
+    longer = eligible.toDF("a", "form").where(F.length("form") > min_letters)
+    shorter = eligible.toDF("b", "_shorter").withColumn("_hash", F.xxhash64("_shorter"))
+
     deletion = "concat(substring(form, 1, cut - 1), substring(form, cut + 1))"
     deletions = (
-        long_enough.where(f"length(form) > {min_letters}")
-        .selectExpr("*", "explode(sequence(1, length(form))) AS cut")
+        longer.selectExpr("*", "explode(sequence(1, length(form))) AS cut")
         # Every letter of a run of equal letters gives the same deletion.
         .where("substring(form, cut, 1) != substring(form, cut + 1, 1)")
-        .selectExpr("id", "cut", f"xxhash64({deletion}) AS _hash")
+        .selectExpr("a", "cut", f"xxhash64({deletion}) AS _hash")
     )
-    shorter = long_enough.selectExpr("id AS b", "form AS _shorter", "xxhash64(form) AS _hash")
-    matches = lookup(lookup(deletions, shorter, ["_hash"]), long_enough, ["id"], probe=forms)
-    return matches.where(f"{deletion} = _shorter").selectExpr("id AS a", "b")
+    matches = lookup(lookup(deletions, shorter, ["_hash"]), longer, ["a"], probe=longer)
+    return matches.where(f"{deletion} = _shorter").select("a", "b")

@@ -28,19 +28,18 @@ def assign_surrogate_keys(
     """Number rows ``after + 1``, ``after + 2``, ... without gaps, in an order that has no ties."""
     order = sort_order(order_by)
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = materialize(
-        in_order.selectExpr(
-            "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _serial"
-        ),
-        "numbered",
-    )
+    places = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    placed = materialize(in_order.withColumns(places), "numbered")
+
+    # Serials are consecutive within a slice, so one number per slice turns them into ids.
     slices = sorted(placed.groupBy("_slice").agg(F.min("_serial"), F.count("*")).collect())
     shifts = [0] * (slices[-1][0] + 1 if slices else 1)
+    next_id = after + 1
     for index, first_serial, size in slices:
-        shifts[index] = after + 1 - first_serial
-        after += size
-    shift = f"array({', '.join(f'{value}L' for value in shifts)})[_slice]"
-    return placed.select(F.expr(f"_serial + {shift}").alias(id_column), *rows.columns)
+        shifts[index] = next_id - first_serial
+        next_id += size
+    listed = ", ".join(f"{shift}L" for shift in shifts)
+    return placed.selectExpr(f"_serial + array({listed})[_slice] AS {id_column}", *rows.columns)
 
 
 def running_totals(
@@ -74,6 +73,7 @@ def running_totals(
     if placed.where("_slice > 0").isEmpty():
         return placed.select(*rows.columns, *totals, *previous)
 
+    # At most two rows per slice, whatever the size of the data, so it can be broadcast.
     carried = _carried_in(placed, list(totals), previous)
     complete = {
         **{name: f"{name} + coalesce(_carried_{name}, 0)" for name in totals},
@@ -93,20 +93,12 @@ def _carried_in(placed: DataFrame, totals: list[str], previous: Mapping[str, str
         .agg(F.array_distinct(F.array(F.min(end), F.max(end))).alias("_ends"))
         .select("_slice", F.inline("_ends"))
     )
-    earlier = (
-        Window.partitionBy("_group")
-        .orderBy("_slice")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    return edges.select(
-        "_slice",
-        "_group",
-        *(F.sum(name).over(earlier).alias(f"_carried_{name}") for name in totals),
-        *(
-            F.last(source).over(earlier).alias(f"_carried_{name}")
-            for name, source in previous.items()
-        ),
-    )
+    slices = Window.partitionBy("_group").orderBy("_slice")
+    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
+    carried = {name: F.sum(name) for name in totals}
+    carried.update({name: F.last(source) for name, source in previous.items()})
+    columns = (value.over(earlier).alias(f"_carried_{name}") for name, value in carried.items())
+    return edges.select("_slice", "_group", *columns)
 
 
 def top_per_group(
@@ -129,10 +121,8 @@ def exact_quantiles(
     """
     histogram = rows.groupBy(*group_by, value).count()
     cumulative = running_totals(histogram, group_by, [value], {"_reached": "count"})
-    sizes = measured(
-        cumulative.groupBy(*group_by).agg(F.sum("count").alias("_size")), "group-sizes"
-    )
+    sizes = cumulative.groupBy(*group_by).agg(F.sum("count").alias("_size"))
     reached = (f"_reached * {q.denominator} >= _size * {q.numerator}" for q in quantiles.values())
     smallest = (F.expr(f"min({value}) FILTER (WHERE {test})") for test in reached)
-    sized = lookup(cumulative, sizes, group_by)
+    sized = lookup(cumulative, measured(sizes, "group-sizes"), group_by)
     return sized.groupBy(*group_by).agg(*smallest).toDF(*group_by, *quantiles)

@@ -9,16 +9,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardmart.functions.money import rounded_ratio
+from cardmart.functions.money import money_sum, rounded_ratio
 from cardmart.operators.ordering import sort_order
 from cardmart.operators.star import (
     add_payment_type,
     credits,
     foreign_lines,
     purchases,
+    summarize_purchases,
     totals_by,
     with_attributes,
 )
+from cardmart.session import concurrently
 from cardmart.warehouse import Warehouse
 
 
@@ -76,7 +78,7 @@ def spend_by_holder_month(warehouse: Warehouse) -> DataFrame:
 
 def top_categories(warehouse: Warehouse, n: int = 10) -> DataFrame:
     """The ``n`` categories with the most spend, and their percentage of all spend in the fact."""
-    all_spend = purchases(warehouse.fact).select(F.sum("valor_brl")).scalar()
+    all_spend = purchases(warehouse.fact).select(money_sum("valor_brl")).scalar()
     percentage = rounded_ratio("100 * total_gasto", "_all_spend", "decimal(5,2)")
     return (
         _largest_first(warehouse, "nome_categoria")
@@ -169,3 +171,28 @@ def category_month_spend(warehouse: Warehouse) -> DataFrame:
         .select("ano", "mes", "nome_categoria", "total_gasto")
         .orderBy(*sort_order(["ano", "mes", F.desc("total_gasto"), "nome_categoria"]))
     )
+
+
+def all_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Every report by name. Seven of them are answered from two small summaries of the fact."""
+    by_card, by_day_and_category = concurrently(
+        warehouse.fact.sparkSession,
+        lambda ids: summarize_purchases(warehouse, ids),
+        [["id_titular"], ["id_data", "id_categoria"]],
+    )
+    sources = {
+        overall_kpis: warehouse,
+        spend_by_card: by_card,
+        spend_by_holder_month: warehouse,
+        top_categories: by_day_and_category,
+        monthly_spend: by_day_and_category,
+        compare_holders: by_card,
+        top_merchants: warehouse,
+        installment_mix: warehouse,
+        spend_by_weekday: by_day_and_category,
+        credits_by_holder_category: warehouse,
+        foreign_transactions: warehouse,
+        quarterly_spend: by_day_and_category,
+        category_month_spend: by_day_and_category,
+    }
+    return {report.__name__: report(source) for report, source in sources.items()}

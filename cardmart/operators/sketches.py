@@ -5,12 +5,14 @@ one from every task of a very large scan.
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardmart.operators.star import purchases, with_attributes
 from cardmart.schema import MONEY
+from cardmart.session import default_settings, materialize
 from cardmart.warehouse import Warehouse
 
 # 2^14 HyperLogLog registers give a standard error of about 0.8%.
@@ -18,10 +20,17 @@ _REGISTER_BITS = 14
 # The size of a KLL sketch at which a quantile's rank is off by less than about 0.04% of its group.
 _QUANTILE_SKETCH_SIZE = 8192
 _PARTITIONS_PER_MERGE = 512
+# By default a task that meets more than 128 groups gives up hashing and sorts all of its rows.
+_SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048"}
 
 
-def _merge_group() -> Column:
-    return F.expr(f"spark_partition_id() div {_PARTITIONS_PER_MERGE}")
+def _sketch(rows: DataFrame, by: Sequence[str], **sketches: Column) -> DataFrame:
+    """``qtd_compras`` and the named sketches per group, once for each run of input partitions."""
+    run = F.expr(f"spark_partition_id() div {_PARTITIONS_PER_MERGE} AS _run")
+    named = (sketch.alias(name) for name, sketch in sketches.items())
+    partial = rows.groupBy(*by, run).agg(F.count("*").alias("qtd_compras"), *named)
+    with default_settings(rows.sparkSession, _SKETCHES_IN_MEMORY):
+        return materialize(partial, "sketches")
 
 
 def approx_distinct_counts(warehouse: Warehouse) -> DataFrame:
@@ -30,28 +39,22 @@ def approx_distinct_counts(warehouse: Warehouse) -> DataFrame:
     The fact is sketched once, by month; the two coarser levels are unions of those sketches.
     """
     month = ["nome_categoria", "ano", "mes"]
-    counted = {"qtd_cartoes": "id_titular", "qtd_estabelecimentos": "id_estabelecimento"}
-    merged = [
-        F.sum("qtd_compras").alias("qtd_compras"),
-        *(F.hll_union_agg(name).alias(name) for name in counted),
-    ]
+    sketches = _sketch(
+        with_attributes(warehouse, purchases(warehouse.fact), month),
+        month,
+        cards=F.hll_sketch_agg("id_titular", _REGISTER_BITS),
+        merchants=F.hll_sketch_agg("id_estabelecimento", _REGISTER_BITS),
+    )
     level = """CASE WHEN grouping(mes) = 0 THEN 'mes'
                     WHEN grouping(nome_categoria) = 0 THEN 'categoria'
                     ELSE 'total' END"""
-    estimates = [F.hll_sketch_estimate(name).alias(name) for name in counted]
-    return (
-        with_attributes(warehouse, purchases(warehouse.fact), month)
-        .groupBy(*month, _merge_group())
-        .agg(
-            F.count("*").alias("qtd_compras"),
-            *(F.hll_sketch_agg(ids, _REGISTER_BITS).alias(name) for name, ids in counted.items()),
-        )
-        .groupBy(*month)
-        .agg(*merged)
-        .groupingSets([month, ["nome_categoria"], []], *month)
-        .agg(F.expr(level).alias("nivel"), *merged)
-        .select("nivel", *month, "qtd_compras", *estimates)
+    levels = sketches.groupingSets([month, ["nome_categoria"], []], *month).agg(
+        F.expr(level).alias("nivel"),
+        F.sum("qtd_compras").alias("qtd_compras"),
+        F.hll_sketch_estimate(F.hll_union_agg("cards")).alias("qtd_cartoes"),
+        F.hll_sketch_estimate(F.hll_union_agg("merchants")).alias("qtd_estabelecimentos"),
     )
+    return levels.select("nivel", *month, "qtd_compras", "qtd_cartoes", "qtd_estabelecimentos")
 
 
 def approx_ticket_quantiles(warehouse: Warehouse) -> DataFrame:
@@ -60,23 +63,15 @@ def approx_ticket_quantiles(warehouse: Warehouse) -> DataFrame:
     Amounts are sketched as whole cents, so every estimate is exactly an amount that occurs.
     """
     by = ["nome_categoria", "ano"]
-    cents = F.expr("bigint(valor_brl * 100)")
+    rows = with_attributes(warehouse, purchases(warehouse.fact), by)
+    cents = F.kll_sketch_agg_bigint(F.expr("bigint(valor_brl * 100)"), _QUANTILE_SKETCH_SIZE)
 
     def estimate(percent: int) -> Column:
-        quantile = f"kll_sketch_get_quantile_bigint(_cents, {percent / 100}D) * 0.01"
-        return F.expr(quantile).cast(MONEY).alias(f"p{percent}")
+        quantile = f"kll_sketch_get_quantile_bigint(kll_merge_agg_bigint(cents), {percent / 100}D)"
+        return F.expr(f"{quantile} * 0.01").cast(MONEY).alias(f"p{percent}")
 
-    return (
-        with_attributes(warehouse, purchases(warehouse.fact), by)
-        .groupBy(*by, _merge_group())
-        .agg(
-            F.count("*").alias("_lines"),
-            F.kll_sketch_agg_bigint(cents, _QUANTILE_SKETCH_SIZE).alias("_cents"),
-        )
-        .groupBy(*by)
-        .agg(F.sum("_lines").alias("qtd_compras"), F.kll_merge_agg_bigint("_cents").alias("_cents"))
-        .select(*by, "qtd_compras", *map(estimate, (50, 90, 99)))
-    )
+    groups = _sketch(rows, by, cents=cents).groupBy(*by)
+    return groups.agg(F.sum("qtd_compras").alias("qtd_compras"), *map(estimate, (50, 90, 99)))
 
 
 def approx_frequent_merchants(clean: DataFrame, min_share: float = 0.002) -> DataFrame:
@@ -86,21 +81,16 @@ def approx_frequent_merchants(clean: DataFrame, min_share: float = 0.002) -> Dat
     lower by more than that, so no such merchant is missed and a few just below it may come along.
     """
     tracked, cut = math.ceil(15 / min_share), 0.75 * min_share
-    sketches = (
-        purchases(clean)
-        .groupBy(_merge_group())
-        .agg(
-            F.expr("count(*) AS _lines"),
-            F.expr(f"approx_top_k_accumulate(nome_estabelecimento, {tracked}) AS _visits"),
-        )
+    visits = F.expr(f"approx_top_k_accumulate(nome_estabelecimento, {tracked})")
+    combined = f"approx_top_k_combine(visits, {tracked})"
+    return (
+        _sketch(purchases(clean), [], visits=visits)
         # Without a group, Spark would try to combine no sketches at all in empty partitions.
         .groupBy(F.lit("all"))
         .agg(
-            F.expr("sum(_lines) AS total_compras"),
-            F.expr(f"approx_top_k_combine(_visits, {tracked}) AS _visits"),
+            F.sum("qtd_compras").alias("total_compras"),
+            F.expr(f"approx_top_k_estimate({combined}, {math.ceil(2 / cut)}) AS leaders"),
         )
+        .selectExpr("inline(leaders) AS (nome_estabelecimento, qtd_visitas)", "total_compras")
+        .where(F.col("qtd_visitas") >= F.col("total_compras") * cut)
     )
-    leaders = f"approx_top_k_estimate(_visits, {math.ceil(2 / cut)})"
-    return sketches.selectExpr(
-        f"inline({leaders}) AS (nome_estabelecimento, qtd_visitas)", "total_compras"
-    ).where(F.col("qtd_visitas") >= F.col("total_compras") * cut)

@@ -16,26 +16,20 @@ from cardmart.schema import (
     Dimension,
     dimension_of,
 )
-from cardmart.session import fits_broadcast, measured
+from cardmart.session import fits_broadcast, materialize, measured
 from cardmart.warehouse import Warehouse
 
 # Dimension attributes mapped to their allowed values.
 Slicers = Mapping[str, Iterable]
 
-# How each total is taken from fact rows, and how partial totals are combined.
+# Each total's aggregate function, and what a fact row contributes to it.
 _TOTALS = {
-    "qtd_compras": ("sum(if(valor_brl > 0, 1L, NULL))", "sum(qtd_compras)"),
-    "total_gasto": (
-        "sum(if(valor_brl > 0, valor_brl, NULL))",
-        f"CAST(sum(total_gasto) AS {MONEY_TOTAL})",
-    ),
-    "maior_compra": ("max(if(valor_brl > 0, valor_brl, NULL))", "max(maior_compra)"),
-    "menor_compra": ("min(if(valor_brl > 0, valor_brl, NULL))", "min(menor_compra)"),
-    "qtd_estornos": ("sum(if(valor_brl < 0, 1L, NULL))", "sum(qtd_estornos)"),
-    "total_estornos": (
-        "sum(if(valor_brl < 0, valor_brl, NULL))",
-        f"CAST(sum(total_estornos) AS {MONEY_TOTAL})",
-    ),
+    "qtd_compras": ("sum({})", "if(valor_brl > 0, 1L, NULL)"),
+    "total_gasto": (f"CAST(sum({{}}) AS {MONEY_TOTAL})", "if(valor_brl > 0, valor_brl, NULL)"),
+    "maior_compra": ("max({})", "if(valor_brl > 0, valor_brl, NULL)"),
+    "menor_compra": ("min({})", "if(valor_brl > 0, valor_brl, NULL)"),
+    "qtd_estornos": ("sum({})", "if(valor_brl < 0, 1L, NULL)"),
+    "total_estornos": (f"CAST(sum({{}}) AS {MONEY_TOTAL})", "if(valor_brl < 0, valor_brl, NULL)"),
 }
 
 
@@ -98,13 +92,20 @@ def star_join(warehouse: Warehouse, dimensions: Sequence[Dimension] = DIMENSIONS
 
 
 def slice_warehouse(warehouse: Warehouse, slicers: Slicers | None) -> Warehouse:
-    """The warehouse with only the fact rows that pass every slicer; null attributes never pass."""
+    """The warehouse with only the fact rows that pass every slicer; null attributes never pass.
+
+    Stored facts are sorted by date id, so the range of the selected dates is also given to the
+    scan, which then skips the rest.
+    """
     if not slicers:
         return warehouse
     fact = warehouse.fact
     for dimension, names in _by_dimension(slicers).items():
         members = warehouse[dimension.table].where(passes({name: slicers[name] for name in names}))
         ids = measured(members.select(dimension.id), "selected-ids")
+        if dimension is DATE:
+            first, last = ids.select(F.min(DATE.id), F.max(DATE.id)).first()
+            fact = fact.where(F.col(DATE.id).between(first, last))
         fact = lookup(fact, ids, [dimension.id], "left_semi", probe=warehouse.fact)
     return warehouse.with_fact(fact.select(*warehouse.fact.columns))
 
@@ -128,26 +129,38 @@ def totals_by(
     to shuffle and nothing of a hot card or merchant.
     """
     needed = _by_dimension(name for name in by if name not in rows.columns)
-    large = {d: names for d, names in needed.items() if not fits_broadcast(warehouse[d.table])}
-    deferred = [name for names in large.values() for name in names]
-    early = [name for names in needed.values() for name in names if name not in deferred]
-
-    keys = dict.fromkeys([*(name for name in by if name not in deferred), *(d.id for d in large)])
-    totals = (
-        with_attributes(warehouse, rows, early, keep_orphans=keep_orphans)
-        .groupBy(*keys)
-        .agg(*(F.expr(f"{first} AS {name}") for name, (first, _) in _TOTALS.items()))
-    )
-    if not large:
-        return totals
-    for dimension, names in large.items():
-        table = warehouse[dimension.table].select(dimension.id, *names)
-        how = "left" if keep_orphans else "inner"
+    large = [dimension for dimension in needed if not fits_broadcast(warehouse[dimension.table])]
+    late = [name for dimension in large for name in needed[dimension]]
+    early = [name for names in needed.values() for name in names if name not in late]
+
+    keys = [*(name for name in by if name not in late), *(dimension.id for dimension in large)]
+    totals = _total(with_attributes(warehouse, rows, early, keep_orphans=keep_orphans), keys)
+    how = "left" if keep_orphans else "inner"
+    for dimension in large:
+        table = warehouse[dimension.table].select(dimension.id, *needed[dimension])
         if len(large) == 1:
             totals = totals.join(table, dimension.id, how)
         else:
             # A hot merchant still has a row for each of its cards.
             totals = lookup(totals, table, [dimension.id], how, probe=rows)
-    return totals.groupBy(*by).agg(
-        *(F.expr(f"{again} AS {name}") for name, (_, again) in _TOTALS.items())
+    return _total(totals, by) if large else totals
+
+
+def _total(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Total fact rows, or total once more rows that are totals already."""
+    columns = rows.columns
+    totals = (
+        F.expr(f"{function.format(name if name in columns else contribution)} AS {name}")
+        for name, (function, contribution) in _TOTALS.items()
     )
+    return rows.groupBy(*dict.fromkeys(keys)).agg(*totals)
+
+
+def summarize_purchases(warehouse: Warehouse, ids: Sequence[str]) -> Warehouse:
+    """The warehouse with one stored fact row for all the purchases that share the given ids.
+
+    ``totals_by`` finds the same purchase totals in it for any attributes of those dimensions, so
+    several reports can share a single scan of the real fact.
+    """
+    totals = materialize(_total(purchases(warehouse.fact), ids), "purchase-summary")
+    return warehouse.with_fact(totals.withColumn("valor_brl", F.col("total_gasto")))

@@ -16,22 +16,19 @@ SUMMARY_KEY = ("ano", "mes", "nome_categoria")
 def category_trends(warehouse: Warehouse) -> DataFrame:
     """Each category's gap-free monthly spend, its monthly and yearly change, and year to date."""
     days = totals_by(warehouse, purchases(warehouse.fact), ["nome_categoria", "data_completa"])
-    spent = materialize(
-        days.where("data_completa IS NOT NULL").select(
-            "nome_categoria", month_start("data_completa").alias("inicio_mes"), "total_gasto"
-        ),
-        "category-days",
+    in_months = days.where("data_completa IS NOT NULL").select(
+        "nome_categoria", month_start("data_completa").alias("inicio_mes"), "total_gasto"
     )
-    calendar = (
-        spent.selectExpr("sequence(min(inicio_mes), max(inicio_mes), INTERVAL 1 MONTH)")
-        .scalar()
-    )
-    empty_months = (
-        spent.select("nome_categoria").distinct().withColumn("_calendar", calendar)
+    spent = materialize(in_months, "category-days")
+    calendar = spent.selectExpr("sequence(min(inicio_mes), max(inicio_mes), INTERVAL 1 MONTH)")
+    series = (
+        spent.select("nome_categoria")
+        .distinct()
+        .withColumn("_calendar", calendar.scalar())
         .selectExpr("nome_categoria", "explode(_calendar) AS inicio_mes", "0 AS total_gasto")
-    )
-    series = spent.unionByName(empty_months).groupBy("nome_categoria", "inicio_mes").agg(
-        money_sum("total_gasto").alias("total_gasto")
+        .unionByName(spent)
+        .groupBy("nome_categoria", "inicio_mes")
+        .agg(money_sum("total_gasto").alias("total_gasto"))
     )
 
     months = Window.partitionBy("nome_categoria").orderBy("inicio_mes")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmart.operators import (
+    baskets,
     billing,
     categories,
     charges,
@@ -127,7 +128,7 @@ def purchase_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 def frequent_category_sets(spark: SparkSession, folder: str) -> DataFrame:
     """Find the categories that cards commonly use together within a month."""
-    return categories.frequent_category_sets(read_warehouse(spark, folder))
+    return baskets.frequent_category_sets(read_warehouse(spark, folder))
 
 
 def category_renames(spark: SparkSession, folder: str) -> DataFrame:

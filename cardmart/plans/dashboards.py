@@ -24,13 +24,9 @@ def _publish_visuals(
     spark: SparkSession, dashboard: str, visuals: Mapping[str, DataFrame], target: str | None
 ) -> DataFrame:
     """Store one table per visual, and return them all stacked under a ``visual`` column."""
-    store = publish(
-        spark, {f"{dashboard}_{visual}": rows for visual, rows in visuals.items()}, target
-    )
-    stored = (
-        store.read(f"{dashboard}_{visual}").withColumn("visual", F.lit(visual))
-        for visual in visuals
-    )
+    tables = {visual: f"{dashboard}_{visual}" for visual in visuals}
+    store = publish(spark, {tables[visual]: rows for visual, rows in visuals.items()}, target)
+    stored = (store.read(tables[visual]).withColumn("visual", F.lit(visual)) for visual in visuals)
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), stored)
 
 

@@ -11,19 +11,19 @@ from cardmart.sources.tables import publish, read_warehouse, register_views
 
 # Each report, and the column whose sum reconciles its published copy.
 _CONTROL_COLUMNS = {
-    reports.overall_kpis: "gasto_total_brl",
-    reports.spend_by_card: "total_gasto",
-    reports.spend_by_holder_month: "total_mes",
-    reports.top_categories: "total_gasto",
-    reports.monthly_spend: "total_mes",
-    reports.compare_holders: "total_gasto",
-    reports.top_merchants: "total_gasto",
-    reports.installment_mix: "total_gasto",
-    reports.spend_by_weekday: "total_gasto",
-    reports.credits_by_holder_category: "total_estornado",
-    reports.foreign_transactions: "valor_brl",
-    reports.quarterly_spend: "total_trimestre",
-    reports.category_month_spend: "total_gasto",
+    "overall_kpis": "gasto_total_brl",
+    "spend_by_card": "total_gasto",
+    "spend_by_holder_month": "total_mes",
+    "top_categories": "total_gasto",
+    "monthly_spend": "total_mes",
+    "compare_holders": "total_gasto",
+    "top_merchants": "total_gasto",
+    "installment_mix": "total_gasto",
+    "spend_by_weekday": "total_gasto",
+    "credits_by_holder_category": "total_estornado",
+    "foreign_transactions": "valor_brl",
+    "quarterly_spend": "total_trimestre",
+    "category_month_spend": "total_gasto",
 }
 
 
@@ -34,13 +34,11 @@ def publish_reports(spark: SparkSession, folder: str, target: str | None = None)
     """
     warehouse = read_warehouse(spark, folder, verify=True)
     register_views(warehouse)
-    store = publish(
-        spark, {report.__name__: report(warehouse) for report in _CONTROL_COLUMNS}, target
-    )
+    store = publish(spark, reports.all_reports(warehouse), target)
     controls = (
-        store.read(report.__name__).select(
-            F.expr(f"'{report.__name__}' AS relatorio"),
-            F.expr("count(*) AS qtd_linhas"),
+        store.read(report).select(
+            F.lit(report).alias("relatorio"),
+            F.count("*").alias("qtd_linhas"),
             money_sum(column).alias("total_controle"),
         )
         for report, column in _CONTROL_COLUMNS.items()

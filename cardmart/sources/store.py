@@ -146,6 +146,7 @@ class TableStore:
         return rows.select(*expected)
 
     def _write(self, table: str, rows: DataFrame) -> str:
+        # A suffix such as ".pending" is left out, because the table may be renamed without it.
         folder = f"{table.partition('.')[0]}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(f"{self.target}/{folder}")
         return folder

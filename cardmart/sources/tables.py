@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmart.schema import (
+    DATE,
     DIMENSIONS,
     FACT,
     LOADED_FILES,
@@ -80,6 +81,11 @@ def open_target(spark: SparkSession, target: str | None) -> TableStore:
     return TableStore(spark, target or scratch_folder(spark, "target"))
 
 
+def in_storage_order(fact: DataFrame) -> DataFrame:
+    """Sort each file of a fact by date id, so that Parquet's statistics let a scan skip periods."""
+    return fact.sortWithinPartitions(DATE.id)
+
+
 def write_warehouse(
     warehouse: Warehouse,
     target: TableStore | str,
@@ -93,7 +99,7 @@ def write_warehouse(
     dimensions = {dimension.table: warehouse[dimension.table] for dimension in DIMENSIONS}
     store.forget(LOADED_FILES)
     store.replace_all({**dimensions, **(bookkeeping or {})})
-    store.replace(FACT, warehouse.fact)
+    store.replace(FACT, in_storage_order(warehouse.fact))
     store.commit()
     return Warehouse(store.read)
 

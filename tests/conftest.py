@@ -11,7 +11,10 @@ def spark(tmp_path_factory):
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+        # Tiny jobs end before the JVM's optimizing compiler could pay for itself.
+        "spark.driver.extraJavaOptions": (
+            f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={scratch}"
+        ),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
     }

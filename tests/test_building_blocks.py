@@ -44,7 +44,7 @@ def frame(spark, rows):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, how, null_safe):
     rows = spark.range(9000).selectExpr("id", "nullif(if(id % 3 = 0, 7, id % 50), 1) AS key")
-    table = spark.range(40).selectExpr("nullif(id, 1) AS key", "id * 2 AS value")
+    table = spark.range(40).selectExpr("int(nullif(id, 1)) AS key", "id * 2 AS value")
     theirs = table.toDF("other", "value")
     expected = (
         rows.join(theirs, F.expr("key <=> other" if null_safe else "key = other"), how)

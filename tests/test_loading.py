@@ -154,6 +154,5 @@ def test_filling_categories_twice_changes_nothing(spark):
     once = fill_missing_categories(warehouse)
     twice = fill_missing_categories(warehouse.with_fact(once.drop("preenchida")))
     assert not once.where("preenchida").isEmpty() and twice.where("preenchida").isEmpty()
-    assert once.drop("id_categoria", "preenchida").exceptAll(
-        warehouse.fact.drop("id_categoria")
-    ).isEmpty()
+    others = warehouse.fact.drop("id_categoria")
+    assert once.select(*others.columns).exceptAll(others).isEmpty()

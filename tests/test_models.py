@@ -74,9 +74,8 @@ def test_a_merchant_is_never_predicted_from_its_own_label(spark, tmp_path):
         ],
         fato_transacao=[purchase(n, id_estabelecimento=n, id_categoria=n % 4) for n in range(400)],
     )
-    assert held_out_accuracy(
-        classify_merchants(read_warehouse(spark, folder))
-    ).first().acuracia < 0.35
+    predictions = classify_merchants(read_warehouse(spark, folder))
+    assert held_out_accuracy(predictions).first().acuracia < 0.35
 
 
 def test_segments_are_tight_and_cards_sit_in_their_nearest(spark):
@@ -99,9 +98,8 @@ def test_segments_are_tight_and_cards_sit_in_their_nearest(spark):
     assert set(segments) == set(range(6))
     centres = np.array([profiles[segments == segment].mean(axis=0) for segment in range(6)])
     distances = ((profiles[:, None] - centres) ** 2).sum(axis=2)
-    assert ((profiles - centres[segments]) ** 2).sum() <= 0.75 * (
-        (profiles - profiles.mean(axis=0)) ** 2
-    ).sum()
+    overall = ((profiles - profiles.mean(axis=0)) ** 2).sum()
+    assert ((profiles - centres[segments]) ** 2).sum() <= 0.75 * overall
     assert (distances.argmin(axis=1) == segments).mean() >= 0.9
 
 

@@ -27,6 +27,11 @@ def test_a_report_reads_only_its_rows_and_columns(spark, folder):
     assert "ReadSchema: struct<id_data:bigint,valor_brl:decimal(18,2)>" in plan
 
 
+def test_a_date_slicer_reaches_the_scan_of_the_fact(spark, folder):
+    plan = plan_of(dashboards.spend_measures(spark, folder), "formatted")
+    assert re.search(r"GreaterThanOrEqual\(id_data,\d+\), LessThanOrEqual\(id_data,\d+\)", plan)
+
+
 def test_a_large_dimension_is_joined_after_the_fact_is_totalled(spark, folder):
     with at_scale(spark):
         plan = plan_of(reports.top_merchants(spark, folder))

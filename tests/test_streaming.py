@@ -169,11 +169,8 @@ def test_a_file_that_kept_an_old_modification_time_is_not_skipped(inbox, run):
 
 
 @pytest.mark.parametrize(
-    "job", [
-        streams.stream_statement_files,
-        streams.stream_warehouse_load,
-        streams.stream_top_merchants,
-    ]
+    "job",
+    [streams.stream_statement_files, streams.stream_warehouse_load, streams.stream_top_merchants],
 )
 def test_a_stream_without_input_leaves_empty_tables(run, job):
     assert run(job) == []
