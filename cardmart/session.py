@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _CONCURRENT_JOBS = 8
+_SMALL_SCAN_BYTES_PER_CORE = 2 * 1024 * 1024
 
 _scratch_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -107,18 +108,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _byte_setting(spark: SparkSession, name: str) -> int:
-    number, unit = (
-        re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower())
-        .groups()
-    )
-    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether rows are known to be within the session's broadcast threshold."""
-    limit = _byte_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
-    return estimated_bytes(rows) <= limit
+    threshold = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", threshold.strip().lower()).groups()
+    return estimated_bytes(rows) <= int(number) * 1024 ** ("", "k", "m", "g", "t").index(unit)
 
 
 def measured(rows: DataFrame, label: str) -> DataFrame:
@@ -134,12 +128,9 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
 
     Compressed text costs far more to parse than its size suggests. Larger scans are left alone.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    smallest_split = _byte_setting(spark, "spark.sql.files.openCostInBytes")
-    if 2 * estimated_bytes(rows) >= cores * smallest_split:
-        return rows
-    return rows.repartition(cores, *by)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = estimated_bytes(rows) < cores * _SMALL_SCAN_BYTES_PER_CORE
+    return rows.repartition(cores, *by) if is_small else rows
 
 
 def concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:

@@ -83,6 +83,20 @@ def lines_of(spark: SparkSession, *changes: Mapping, table: str = "statement_lin
     return spark.createDataFrame(arrow_table(table, line_records(*changes)))
 
 
+def purchase(number: int, **changes) -> dict:
+    """An ordinary fact row, with some columns changed."""
+    ids = dict.fromkeys(("id_data", "id_titular", "id_categoria", "id_estabelecimento"), 1)
+    amounts = {"valor_brl": Decimal(10), "valor_usd": Decimal(0), "cotacao": Decimal(0)}
+    return {
+        "id_transacao": number,
+        **ids,
+        **amounts,
+        "num_parcela": 1,
+        "total_parcelas": 1,
+        **changes,
+    }
+
+
 def date_record(id_data: int, day: date | None) -> dict:
     if day is None:
         return {"id_data": id_data}

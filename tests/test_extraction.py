@@ -153,6 +153,12 @@ def test_layouts_are_combined_by_name_and_bad_files_quarantined(spark, tmp_path)
         scan_statements(spark, str(tmp_path / "in"), strict=True)
 
 
+def test_a_file_of_zero_bytes_fails_a_strict_scan(spark, tmp_path):
+    folder = land(tmp_path, {"Fatura_1.csv": HEADER, "Fatura_2.csv": ""})
+    with pytest.raises(UnreadableStatements, match="1 statement files of zero bytes"):
+        parse_folder(spark, folder, strict=True)
+
+
 def test_a_folder_without_statements_is_an_error(spark, tmp_path):
     for folder in (str(tmp_path / "absent"), land(tmp_path, {"Aviso.txt": "x"})):
         with pytest.raises(FileNotFoundError):

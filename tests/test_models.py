@@ -17,24 +17,19 @@ from cardmart.models.unusual_purchases import habit_scores
 from cardmart.plans import models
 from cardmart.plans.sql import named_sql
 from tests.awkward import awkward_tables
-from tests.support import at_scale, date_record, duckdb_over, rows_of, sample_folder, write_tables
+from tests.support import (
+    at_scale,
+    date_record,
+    duckdb_over,
+    purchase,
+    rows_of,
+    sample_folder,
+    write_tables,
+)
 
 PURCHASES = f"({named_sql('wide_purchases')})"
 
 
-def purchase(number, **changes):
-    ids = dict.fromkeys(("id_data", "id_titular", "id_categoria", "id_estabelecimento"), 1)
-    amounts = {"valor_brl": Decimal(10), "valor_usd": Decimal(0), "cotacao": Decimal(0)}
-    return {
-        "id_transacao": number,
-        **ids,
-        **amounts,
-        "num_parcela": 1,
-        "total_parcelas": 1,
-        **changes,
-    }
-
-
 def category_counts(folder, id_column):
     counts = {}
     query = f"""SELECT {id_column}, nome_categoria FROM {PURCHASES}
