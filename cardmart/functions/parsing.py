@@ -27,6 +27,15 @@ _INTEGER = "[+-]?[0-9]++"
 _INSTALLMENT = rf"\A{_PADDING}{_INTEGER}{_PADDING}/{_PADDING}{_INTEGER}{_PADDING}\z"
 
 
+def _compiled_apart(value: str) -> Column:
+    """The same value, named twice so that Spark computes it once, in a method of its own.
+
+    Inlined, the parsers add up to one huge method. The JVM then needs seconds to compile it again
+    after every new kind of dirty value, and past 8,000 bytes does not compile it at all.
+    """
+    return F.expr(f"least({value}, {value})")
+
+
 def clean_name(column: str, default: str, placeholders: tuple[str, ...] = ()) -> Column:
     """Text without outer white space; ``default`` for null and for any of the placeholders."""
     # Most names start and end in visible ASCII, and seeing that is far cheaper than trimming.
@@ -35,13 +44,15 @@ def clean_name(column: str, default: str, placeholders: tuple[str, ...] = ()) ->
     name = f"if({bare}, {column}, btrim({column}, '{WHITE_SPACE}'))"
     if placeholders:
         name = f"if({name} IN ({', '.join(map(repr, placeholders))}), NULL, {name})"
-    return F.expr(f"coalesce({name}, '{default}')")
+    return _compiled_apart(f"coalesce({name}, '{default}')")
 
 
 def parse_date(column: str) -> Column:
     """A real date written as day/month/year with a four-digit year and no padding."""
     year_first = f"array_join(reverse(split({column}, '/')), '-')"
-    return F.expr(f"if({column} RLIKE r'{_DAY_MONTH_YEAR}', try_cast({year_first} AS date), NULL)")
+    return _compiled_apart(
+        f"if({column} RLIKE r'{_DAY_MONTH_YEAR}', try_cast({year_first} AS date), NULL)"
+    )
 
 
 def parse_amount(column: str, decimal_type: str) -> Column:
@@ -51,7 +62,7 @@ def parse_amount(column: str, decimal_type: str) -> Column:
     """
     number = f"replace(regexp_extract({column}, r'{_NUMBER}'), ',', '.')"
     zero = f"CAST(0 AS {decimal_type})"
-    return F.expr(
+    return _compiled_apart(
         f"""if({column} = '0', {zero}, coalesce(
                 try_cast({number} AS {decimal_type}),
                 if({column} RLIKE r'{_VANISHING}', {zero}, NULL)))"""
@@ -63,4 +74,4 @@ def parse_installment(column: str) -> Column:
     numbers = f"try_cast(regexp_extract_all({column}, '{_INTEGER}', 0) AS array<int>)"
     pair = f"""CASE WHEN {column} = 'Única' OR {column} RLIKE r'{_SINGLE_PAYMENT}' THEN array(1, 1)
                     WHEN {column} RLIKE r'{_INSTALLMENT}' THEN {numbers} END"""
-    return F.expr(f"if({pair}[0] IS NULL OR {pair}[1] IS NULL, NULL, {pair})")
+    return _compiled_apart(f"if({pair}[0] IS NULL OR {pair}[1] IS NULL, NULL, {pair})")

@@ -87,12 +87,15 @@ def payment_coverage(clean: DataFrame, bill_payment: str = BILL_PAYMENT) -> Data
 def billing_lag(clean: DataFrame) -> DataFrame:
     """How the spend of each purchase month is spread over the months in which it is billed."""
     pairs = (
-        purchases(clean)
-        .groupBy(
+        clean.groupBy(
             month_start("data_completa").alias("mes_compra"),
             month_start(due_date()).alias("mes_fatura"),
         )
-        .agg(F.count("*").alias("qtd_compras"), money_sum("valor_brl").alias("total_gasto"))
+        .agg(
+            F.expr("count_if(valor_brl > 0)").alias("qtd_compras"),
+            money_sum("greatest(valor_brl, 0)").alias("total_gasto"),
+        )
+        .where("qtd_compras > 0")
         .withColumn("_month_total", F.sum("total_gasto").over(Window.partitionBy("mes_compra")))
     )
     return pairs.select(

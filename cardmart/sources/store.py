@@ -7,6 +7,7 @@ never deletes anything. One job at a time may write to a target.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 
@@ -127,11 +128,18 @@ class TableStore:
         self.version += 1
 
     def unreferenced_folders(self) -> list[str]:
-        """Folders that the latest commit does not use, for a retention policy to act on."""
+        """Folders of past writes that the latest commit does not use, for a retention policy.
+
+        Those of a write that may still be under way are not listed, nor is anything foreign.
+        """
         used = {folder for entry in self._tables.values() for folder in entry["folders"]}
-        parents = [name for name in self._children("") if not name.startswith("_")]
-        found = {f"{parent}/{name}" for parent in parents for name in self._children(parent)}
-        return [f"{self.target}/{folder}" for folder in sorted(found - used)]
+        past = {
+            f"{parent}/{name}"
+            for parent in self._children("")
+            for name in self._children(parent)
+            if re.fullmatch(r"\d{8}-[0-9a-f]{12}", name) and int(name[:8]) <= self.version
+        }
+        return [f"{self.target}/{folder}" for folder in sorted(past - used)]
 
     def _entry(self, table: str) -> dict:
         if table not in self:

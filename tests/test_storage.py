@@ -27,6 +27,8 @@ def test_changes_appear_together_and_only_on_commit(spark, tmp_path):
     writer.append("b", spark.range(2))
 
     during = TableStore(spark, str(tmp_path))
+    assert during.unreferenced_folders() == []
+    (tmp_path / "a" / "not ours").mkdir()
     writer.commit(step=2)
     after = TableStore(spark, str(tmp_path))
     assert (during.read("a").count(), during.read("b").count(), during.notes) == (1, 1, {"step": 1})
