@@ -98,10 +98,15 @@ def load_warehouse_database(
     Everything is computed before the first table is dropped. Without a destination, an in-process
     database stands in, which works in local mode only.
     """
-    destination = destination or Database.in_process(spark)
     built = star_schema.build_warehouse(read_statement_lines(spark, folder))
-    finished = built.with_fact(materialize(built.fact, "fact"))
-    return database.write_warehouse_jdbc(finished, destination)
+    return _copy_to_database(built.with_fact(materialize(built.fact, "fact")), destination)
+
+
+def _copy_to_database(warehouse: Warehouse, destination: Database | None) -> DataFrame:
+    if destination:
+        return database.write_warehouse_jdbc(warehouse, destination)
+    with database.in_process_database(warehouse.fact.sparkSession) as stand_in:
+        return database.write_warehouse_jdbc(warehouse, stand_in)
 
 
 def write_warehouse(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -114,8 +119,7 @@ def write_warehouse_jdbc(
     spark: SparkSession, folder: str, destination: Database | None = None
 ) -> DataFrame:
     """Copy a stored warehouse to a database, and give the verified checksums of what arrived."""
-    source = read_warehouse(spark, folder, verify=True)
-    return database.write_warehouse_jdbc(source, destination or Database.in_process(spark))
+    return _copy_to_database(read_warehouse(spark, folder, verify=True), destination)
 
 
 def build_dim_date(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,12 @@ from pyspark.sql import DataFrameWriter
 from cardmart import TableStore, read_warehouse, session, write_warehouse
 from cardmart.plans import loads, maintenance, reports
 from cardmart.schema import FACT
-from cardmart.sources.database import Database, read_warehouse_jdbc, write_warehouse_jdbc
+from cardmart.sources.database import (
+    Database,
+    in_process_database,
+    read_warehouse_jdbc,
+    write_warehouse_jdbc,
+)
 from tests.awkward import awkward_tables
 from tests.support import arrow_table, contents, rows_of, write_tables
 
@@ -95,12 +100,13 @@ def test_published_reports_keep_their_order_across_part_files(spark, awkward, tm
 
 
 def test_a_database_returns_every_value_unchanged(spark, awkward):
-    original, stand_in = read_warehouse(spark, awkward), Database.in_process(spark)
-    for _ in range(2):
-        write_warehouse_jdbc(original, stand_in)
-    in_id_ranges = Database(stand_in.url, connections=3)
-    assert read_warehouse_jdbc(spark, in_id_ranges).fact.rdd.getNumPartitions() == 3
-    assert contents(read_warehouse_jdbc(spark, in_id_ranges)) == contents(original)
+    original = read_warehouse(spark, awkward)
+    with in_process_database(spark) as stand_in:
+        for _ in range(2):
+            write_warehouse_jdbc(original, stand_in)
+        in_id_ranges = read_warehouse_jdbc(spark, Database(stand_in.url, connections=3))
+        assert in_id_ranges.fact.rdd.getNumPartitions() == 3
+        assert contents(in_id_ranges) == contents(original)
 
 
 @pytest.mark.parametrize("mishaps", [1, 99])
