@@ -24,6 +24,11 @@ def scan_statements(
     return extraction.statement_lines(parsed)
 
 
+def scan_packed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the raw lines of every readable statement in the ``statement_files`` table."""
+    return extraction.statement_lines(_parse_table(spark, folder))
+
+
 def validate_statement_files(
     spark: SparkSession, folder: str, target: str | None = None
 ) -> DataFrame:
@@ -45,5 +50,5 @@ def tag_source(spark: SparkSession, folder: str) -> DataFrame:
 
 def combine_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Put the staged lines and the records of the landed files into one table, by column name."""
-    landed = extraction.statement_lines(_parse_table(spark, folder))
+    landed = scan_packed_files(spark, folder)
     return extraction.combine_statements(read_statement_lines(spark, folder), landed)

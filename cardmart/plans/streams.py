@@ -21,6 +21,14 @@ def stream_statement_files(
         return ingestion.statement_files(spark, landing).run(target, every)
 
 
+def stream_packed_files(
+    spark: SparkSession, inbox: str, target: str, every: str | None = None
+) -> DataFrame:
+    """Append the cleaned lines of files that arrive packed like the ``statement_files`` table."""
+    files = read_deliveries(spark, inbox, "statement_files")
+    return ingestion.packed_files(files).run(target, every)
+
+
 def stream_warehouse_load(
     spark: SparkSession, inbox: str, target: str, every: str | None = None
 ) -> DataFrame:

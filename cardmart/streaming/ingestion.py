@@ -1,10 +1,12 @@
 """Streams that load arriving statements."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmart.loading import extend_warehouse
 from cardmart.operators.cleaning import clean_statements
-from cardmart.operators.extraction import rejected_files, statement_lines
+from cardmart.operators.extraction import parse_files, rejected_files, statement_lines
 from cardmart.schema import FACT, FACT_VALUES, LINE_KEY, NATURAL_KEYS, REJECTED_FILES, TEXT_COLUMNS
 from cardmart.session import materialize
 from cardmart.sources.landing import parse_landed, stream_folder
@@ -16,15 +18,23 @@ CLEAN_LINES = "linhas_limpas"
 
 def statement_files(spark: SparkSession, landing: str, files_per_batch: int = 100_000) -> Stream:
     """Append the cleaned lines of each statement file that lands; quarantine unreadable files."""
+    arriving = stream_folder(spark, landing, files_per_batch=files_per_batch)
+    return _cleaned(arriving, lambda files: parse_landed(files, landing))
+
+
+def packed_files(files: DataFrame) -> Stream:
+    """The same for files that arrive as rows of their path and text."""
+    return _cleaned(files, parse_files)
 
-    def write(store: TableStore, files: DataFrame) -> None:
-        parsed = parse_landed(files, landing)
+
+def _cleaned(files: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> Stream:
+    def write(store: TableStore, batch: DataFrame) -> None:
+        parsed = parse(batch)
         clean = clean_statements(statement_lines(parsed))
         store.append(REJECTED_FILES, rejected_files(parsed))
         store.append(CLEAN_LINES, clean.select(*LINE_KEY, *NATURAL_KEYS, *FACT_VALUES))
 
-    arriving = stream_folder(spark, landing, files_per_batch=files_per_batch)
-    return Stream(CLEAN_LINES, arriving, "append", write)
+    return Stream(CLEAN_LINES, files, "append", write)
 
 
 def warehouse_load(lines: DataFrame) -> Stream:
