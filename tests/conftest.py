@@ -16,9 +16,10 @@ def spark(tmp_path_factory):
             f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={scratch}"
         ),
         "spark.sql.shuffle.partitions": "8",
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
     }
-    # A task may fail twice, so that tests can show results surviving a retry.
+    # Tasks and stages may fail, so that tests can show results surviving their retries.
     session = SparkSession.builder.master("local[*,3]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):

@@ -3,8 +3,10 @@
 import io
 import math
 import os
+import threading
 from collections.abc import Iterable, Mapping
-from contextlib import redirect_stdout
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -61,6 +63,26 @@ def at_scale(spark: SparkSession):
     )
 
 
+@contextmanager
+def losing_shuffle_output(spark: SparkSession, times: int = 12):
+    """Keep making Spark forget all shuffle output, as it does when it loses an executor."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    finished = threading.Event()
+
+    def lose() -> None:
+        for _ in range(times):
+            if not finished.wait(0.4):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(lose)
+        try:
+            yield
+        finally:
+            finished.set()
+        losses.result()
+
+
 def arrow_table(table: str, records: Iterable[Mapping]) -> pa.Table:
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in TABLE_COLUMNS[table].items()})
     return pa.Table.from_pylist(list(records), schema)

@@ -5,10 +5,18 @@ from datetime import date, timedelta
 from decimal import Decimal
 
 from cardmart.plans import analysis
-from tests.support import at_scale, date_record, line_records, purchase, rows_of, write_tables
+from tests.support import (
+    at_scale,
+    date_record,
+    line_records,
+    losing_shuffle_output,
+    purchase,
+    rows_of,
+    write_tables,
+)
 
 
-def test_refunds_in_one_huge_group_match_like_a_stack(spark, tmp_path):
+def test_refunds_in_one_huge_group_match_like_a_stack_despite_lost_shuffles(spark, tmp_path):
     rng = random.Random(0)
     lines = [(rng.randrange(5), rng.random() < 0.5, number) for number in range(20_000)]
     expected, still_open = [], []
@@ -29,7 +37,7 @@ def test_refunds_in_one_huge_group_match_like_a_stack(spark, tmp_path):
             for day, is_credit, number in lines
         ],
     )
-    with at_scale(spark):
+    with at_scale(spark), losing_shuffle_output(spark):
         assert sorted(rows_of(analysis.match_refunds(spark, folder))) == sorted(expected)
 
 
