@@ -19,6 +19,12 @@ from cardmart.sources.tables import in_storage_order
 STAGED_LINES = "linhas"
 CATEGORY_MONTH_SUMMARY = "resumo_categoria_mes"
 
+# Each table has its own record of the files that it has had, so that they can share a target.
+_LEDGERS = {
+    FACT: LOADED_FILES,
+    STAGED_LINES: "arquivos_preparados",
+    CATEGORY_MONTH_SUMMARY: "arquivos_resumidos",
+}
 _FILE = ["arquivo_origem"]
 
 
@@ -63,11 +69,12 @@ def _without_files(lines: DataFrame, files: DataFrame) -> DataFrame:
     return lookup(lines, files.select(*_FILE), _FILE, "left_anti")
 
 
-def _admit_new_files(store: TableStore, lines: DataFrame) -> DataFrame:
-    """The lines of files that the target has not had yet; those files now count as loaded."""
-    if LOADED_FILES in store:
-        lines = materialize(_without_files(lines, store.read(LOADED_FILES)), "new-lines")
-    store.append(LOADED_FILES, _lines_per_file(lines))
+def _admit_new_files(store: TableStore, lines: DataFrame, table: str) -> DataFrame:
+    """The lines of files that a table has not had yet; those files now count as loaded into it."""
+    ledger = _LEDGERS[table]
+    if ledger in store:
+        lines = materialize(_without_files(lines, store.read(ledger)), "new-lines")
+    store.append(ledger, _lines_per_file(lines))
     return lines
 
 
@@ -104,14 +111,14 @@ def _last_transaction_id(store: TableStore) -> int:
 @scratch_scope()
 def append_statements(store: TableStore, lines: DataFrame) -> None:
     """Add whole statements to a warehouse, skipping the files that it already has."""
-    extend_warehouse(store, _admit_new_files(store, lines))
+    extend_warehouse(store, _admit_new_files(store, lines, FACT))
     store.commit()
 
 
 @scratch_scope()
 def refresh_summary(store: TableStore, lines: DataFrame) -> None:
     """Fold whole statements into the stored month-by-category summary, each file at most once."""
-    clean = clean_statements(_admit_new_files(store, lines))
+    clean = clean_statements(_admit_new_files(store, lines, CATEGORY_MONTH_SUMMARY))
     summary = store.read(CATEGORY_MONTH_SUMMARY)
     store.replace(CATEGORY_MONTH_SUMMARY, fold_into_summary(summary, clean))
     store.commit()
@@ -120,7 +127,7 @@ def refresh_summary(store: TableStore, lines: DataFrame) -> None:
 @scratch_scope()
 def stage_statements(store: TableStore, lines: DataFrame) -> None:
     """Stage whole statements as version 1, skipping files that are staged in any version."""
-    store.append(STAGED_LINES, as_first_version(_admit_new_files(store, lines)))
+    store.append(STAGED_LINES, as_first_version(_admit_new_files(store, lines, STAGED_LINES)))
     store.commit()
 
 
@@ -136,7 +143,7 @@ def merge_reissues(store: TableStore, reissues: DataFrame) -> None:
         return
     if None in touched:
         unstaged = lines_of_versions(reissues, winners.where("_folder IS NULL"))
-        store.append(LOADED_FILES, _lines_per_file(unstaged))
+        store.append(_LEDGERS[STAGED_LINES], _lines_per_file(unstaged))
 
     merged = lines_of_versions(reissues, winners)
     folders = [path for path in store.folders(STAGED_LINES) if path.rpartition("/")[2] in touched]

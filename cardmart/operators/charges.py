@@ -27,7 +27,9 @@ def duplicate_charges(warehouse: Warehouse) -> DataFrame:
         .agg(F.min("id_transacao").alias("id_transacao"), F.count("*").alias("qtd_linhas"))
         .where("qtd_linhas > 1")
         .selectExpr(
-            "id_transacao", *shared, "qtd_linhas",
+            "id_transacao",
+            *shared,
+            "qtd_linhas",
             f"CAST(valor_brl * (qtd_linhas - 1) AS {MONEY_TOTAL}) AS valor_excedente",
         )
     )
@@ -43,8 +45,12 @@ def match_refunds(warehouse: Warehouse) -> DataFrame:
     """
     group = [*_CARD_AT_MERCHANT, "_amount"]
     lines = warehouse.fact.where("valor_brl != 0").selectExpr(
-        "id_transacao", "id_data", *_CARD_AT_MERCHANT, "valor_brl",
-        "abs(valor_brl) AS _amount", "valor_brl < 0 AS _is_credit",
+        "id_transacao",
+        "id_data",
+        *_CARD_AT_MERCHANT,
+        "valor_brl",
+        "abs(valor_brl) AS _amount",
+        "valor_brl < 0 AS _is_credit",
     )
     credited = measured(credits(lines).select(*group).distinct(), "credited")
     candidates = dated(warehouse, lookup(lines, credited, group, "left_semi"))

@@ -37,11 +37,9 @@ def add_calendar_parts(rows: DataFrame) -> DataFrame:
 
 def normalize_amounts(lines: DataFrame) -> DataFrame:
     """Make decimals of the two amounts and the rate; missing or unreadable text becomes zero."""
+    zero = F.lit(0)
     return lines.withColumns(
-        {
-            name: F.coalesce(parse_amount(name, kind), F.lit(0))
-            for name, kind in AMOUNT_TYPES.items()
-        }
+        {name: F.coalesce(parse_amount(name, kind), zero) for name, kind in AMOUNT_TYPES.items()}
     )
 
 

@@ -185,7 +185,7 @@ def append_statements(spark: SparkSession, folder: str, target: str | None = Non
     """
     store = open_target(spark, target)
     if FACT not in store:
-        tables.write_warehouse(read_warehouse(spark, folder), store)
+        tables.write_warehouse(read_warehouse(spark, folder, verify=True), store)
     loading.append_statements(store, read_statement_lines(spark, folder))
     return store.read(FACT)
 

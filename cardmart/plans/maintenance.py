@@ -14,7 +14,7 @@ def list_folders(spark: SparkSession, folder: str) -> DataFrame:
     """List a target's Parquet folders by table; those without a table are no longer in use."""
     store = TableStore(spark, folder)
     current = [(table, path) for table in store.tables for path in store.folders(table)]
-    superseded = [(None, path) for path in store.unreferenced_folders()]
+    superseded = [(None, path) for path in store.stale_folders()]
     return spark.createDataFrame(current + superseded, "tabela string, pasta string")
 
 

@@ -127,7 +127,7 @@ class TableStore:
             raise RuntimeError(f"another job has written to {self.target}; run this one again")
         self.version += 1
 
-    def unreferenced_folders(self) -> list[str]:
+    def stale_folders(self) -> list[str]:
         """Folders of past writes that the latest commit does not use, for a retention policy.
 
         Those of a write that may still be under way are not listed, nor is anything foreign.

@@ -52,13 +52,14 @@ def sample_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
-def at_scale(spark: SparkSession):
+def at_scale(spark: SparkSession, partitions: int = 8):
     """Settings that give small inputs the plans of large ones: no broadcasts, many slices."""
     return session_settings(
         spark,
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.shuffle.partitions": str(partitions),
         },
     )
 

@@ -97,6 +97,8 @@ def test_a_repeated_refresh_counts_nothing_twice(spark, tmp_path):
     second = write_tables(
         tmp_path / "2", statement_lines=line_records(*statement("a", "X"), *statement("b", "X"))
     )
+    # That another table of the target has had a file does not keep it out of the summary.
+    loading.stage_statements(TableStore(spark, target), read_statement_lines(spark, second))
     outcomes = [
         rows_of(loads.refresh_category_month_spend(spark, folder, target))[0][3:]
         for folder in (first, second, second)

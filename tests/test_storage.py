@@ -32,13 +32,13 @@ def test_changes_appear_together_and_only_on_commit(spark, tmp_path):
     writer.append("b", spark.range(2))
 
     during = TableStore(spark, str(tmp_path))
-    assert during.unreferenced_folders() == []
+    assert during.stale_folders() == []
     (tmp_path / "a" / "not ours").mkdir()
     writer.commit(step=2)
     after = TableStore(spark, str(tmp_path))
     assert (during.read("a").count(), during.read("b").count(), during.notes) == (1, 1, {"step": 1})
     assert (after.read("a").count(), after.read("b").count(), after.notes) == (2, 3, {"step": 2})
-    assert after.unreferenced_folders() == during.folders("a")
+    assert after.stale_folders() == during.folders("a")
 
 
 def test_a_second_writer_is_refused(spark, tmp_path):
