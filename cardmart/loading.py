@@ -90,6 +90,7 @@ def extend_warehouse(store: TableStore, lines: DataFrame, *, lineage: bool = Fal
         if dimension.table not in store:
             store.replace(dimension.table, build_dimension(clean, dimension))
             return store.read(dimension.table)
+        store.compact_if_fragmented(dimension.table)
         known, added = match_members(clean, dimension, store.read(dimension.table))
         store.append(dimension.table, added)
         return known.unionByName(added.select(*known.columns))

@@ -17,8 +17,8 @@ from pyspark.sql.types import StructType
 
 from cardmart.session import concurrently, hadoop_path
 
-# An upserted table is rewritten as one folder when it has this many.
-MAX_UPSERT_FOLDERS = 16
+# A table that is read whole for every small write is compacted when it has this many folders.
+MAX_FOLDERS = 16
 
 
 class TableStore:
@@ -89,8 +89,7 @@ class TableStore:
 
         Only the given rows are written, and reading keeps the newest row of each key.
         """
-        if table in self and len(self.folders(table)) >= MAX_UPSERT_FOLDERS:
-            self.compact(table)
+        self.compact_if_fragmented(table)
         folder = self.append(table, rows.withColumn("_version", F.lit(self.version + 1)))
         self._tables[table]["key"] = list(key)
         return self.spark.read.schema(rows.schema).parquet(folder)
@@ -102,6 +101,11 @@ class TableStore:
             rows = rows.withColumn("_version", F.lit(self.version))
         self.append(table, rows, instead_of=self.folders(table))
 
+    def compact_if_fragmented(self, table: str) -> None:
+        """Keep the cost of reading a table from growing with the number of writes to it."""
+        if table in self and len(self.folders(table)) >= MAX_FOLDERS:
+            self.compact(table)
+
     def rename(self, table: str, new_name: str) -> None:
         """Give a table another name, in place of any table of that name. No file moves."""
         self._tables[new_name] = self._entry(table)

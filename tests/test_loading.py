@@ -70,7 +70,8 @@ def test_dimensions_of_an_input_that_has_since_changed_are_not_reused(spark, tmp
     assert rows_of(loads.reload_warehouse(spark, folder, target)) == [(1, "NEW", 1, 10, 1)]
 
 
-def test_appending_keeps_ids_and_skips_loaded_files(spark, tmp_path):
+def test_appending_keeps_ids_and_skips_loaded_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cardmart.sources.store.MAX_FOLDERS", 3)
     target = str(tmp_path / "target")
     landing = land(tmp_path / "in", {"b/Fatura_1.csv": f"{HEADER}\n;;;;M;;0;0;1"})
     loads.load_warehouse(spark, landing, target)
@@ -88,7 +89,10 @@ def test_appending_keeps_ids_and_skips_loaded_files(spark, tmp_path):
     assert contents(read_warehouse(spark, target)) == once
 
     loading.append_statements(TableStore(spark, target), lines_of(spark, *statement("c", "A")))
-    assert [row[0] for row in contents(read_warehouse(spark, target))[FACT]] == [1, 2, 3, 4]
+    final = contents(read_warehouse(spark, target))
+    assert [row[0] for row in final[FACT]] == [1, 2, 3, 4]
+    assert final["dim_estabelecimento"] == once["dim_estabelecimento"]
+    assert len(TableStore(spark, target).folders("dim_estabelecimento")) == 2
 
 
 def test_a_repeated_refresh_counts_nothing_twice(spark, tmp_path):

@@ -56,7 +56,7 @@ def test_rows_of_another_shape_are_not_appended(spark, tmp_path):
 
 
 def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("cardmart.sources.store.MAX_UPSERT_FOLDERS", 3)
+    monkeypatch.setattr("cardmart.sources.store.MAX_FOLDERS", 3)
     store, expected = TableStore(spark, str(tmp_path)), {}
     for step in range(6):
         rows = spark.range(step, step + 2).selectExpr(
