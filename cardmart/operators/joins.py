@@ -20,13 +20,14 @@ def lookup(
     *,
     null_safe: bool = False,
     probe: DataFrame | None = None,
+    identity: Sequence[str] | None = None,
 ) -> DataFrame:
     """Join rows to a table that has one row per key; ``how`` is inner, left, semi or anti.
 
     A table within the broadcast threshold is broadcast. A larger one is shuffled, and each key
     that would overfill a task is salted over as many tasks as it needs. Hot keys are looked for in
-    ``probe`` when that is a cheaper source of the same keys than ``rows``. With ``null_safe``, a
-    null key matches a null key.
+    ``probe`` when that is a cheaper source of the same keys than ``rows``, and salts come from the
+    ``identity`` columns when these tell rows apart. With ``null_safe``, null matches null.
     """
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), on, how, null_safe)
@@ -39,7 +40,8 @@ def lookup(
         tagged = side.withColumn("_key", key_hash).join(hot, "_key", "left")
         return tagged.select(*side.columns, F.coalesce("_ways", F.lit(1)).alias("_ways"))
 
-    salted = with_ways(rows).withColumn("_salt", F.pmod(_row_hash(rows), "_ways"))
+    row_hash = F.xxhash64(*identity) if identity else _row_hash(rows)
+    salted = with_ways(rows).withColumn("_salt", F.pmod(row_hash, "_ways"))
     copies = with_ways(table).withColumn("_salt", F.expr("explode(sequence(0L, _ways - 1))"))
     joined = _join(salted.drop("_ways"), copies.drop("_ways"), [*on, "_salt"], how, null_safe)
     return joined.drop("_salt")
