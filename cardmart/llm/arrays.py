@@ -1,5 +1,7 @@
-"""Small array routines for the code that runs inside tasks."""
+"""Small text and array routines for the code that runs inside tasks."""
 
+import re
+import string
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain, pairwise
 
@@ -9,6 +11,9 @@ import pyarrow.compute as pc
 import xxhash
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
+# In UTF-8: the Latin-1 signs, from the no-break space on, and the General Punctuation block.
+_TYPOGRAPHY = (re.compile(rb"\xc2[\xa0-\xbf]"), re.compile(rb"\xe2\x80[\x80-\xbf]"))
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch], size: int = 1 << 18) -> Iterator[pa.RecordBatch]:
@@ -19,6 +24,14 @@ def text_chunks(batches: Iterable[pa.RecordBatch], size: int = 1 << 18) -> Itera
             yield batch.slice(start, end - start)
 
 
+def tokens(text: bytes) -> list[bytes]:
+    """The words of a UTF-8 text in lower case, split at white space and punctuation."""
+    text = text.decode(errors="replace").lower().encode().translate(_PUNCTUATION)
+    for signs in _TYPOGRAPHY:
+        text = signs.sub(b" ", text)
+    return text.split()
+
+
 def hash_words(texts: Sequence[Sequence[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of each word of some texts, end to end, and the number of words per text."""
     counts = np.fromiter(map(len, texts), np.int64, len(texts))

@@ -8,8 +8,6 @@ Before the join, a bitmap of fixed size discards most seeds that the benchmark c
 saves work: the larger the benchmark, the more seeds pass it and reach the join.
 """
 
-import re
-import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -21,15 +19,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardmart.llm.arrays import hash_words, matrix_rows, places, text_chunks, window_hashes
+from cardmart.llm.arrays import hash_words, matrix_rows, places, text_chunks, tokens, window_hashes
 from cardmart.llm.corpus import row_key, stored, text_bytes, without
 from cardmart.operators.joins import lookup
 from cardmart.session import materialize, spread
 
 _BITMAP_BITS = 1 << 26
-_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
-# In UTF-8: the Latin-1 signs, from the no-break space on, and the General Punctuation block.
-_TYPOGRAPHY = (re.compile(rb"\xc2[\xa0-\xbf]"), re.compile(rb"\xe2\x80[\x80-\xbf]"))
 
 
 @dataclass(frozen=True)
@@ -204,11 +199,3 @@ def _hash_seeds(
                     "around": matrix_rows(around),
                 }
             )
-
-
-def tokens(text: bytes) -> list[bytes]:
-    """The words of a UTF-8 text in lower case, split at white space and punctuation."""
-    text = text.decode(errors="replace").lower().encode().translate(_PUNCTUATION)
-    for signs in _TYPOGRAPHY:
-        text = signs.sub(b" ", text)
-    return text.split()

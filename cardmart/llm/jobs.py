@@ -3,13 +3,31 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-
-from cardmart.llm import decontamination, exact_dedup, language_id, mixing, pseudonyms
-from cardmart.llm.corpus import read_corpus
+from pyspark.sql import functions as F
+
+from cardmart.llm import (
+    decontamination,
+    exact_dedup,
+    language_id,
+    mixing,
+    near_dedup,
+    pseudonyms,
+    quality,
+    substring_dedup,
+    suffix_dedup,
+    toxicity,
+)
+from cardmart.llm.corpus import SPACES, read_corpus
+from cardmart.llm.training import held_out
+
+TOXIC_FROM = 0.7
+GOOD_FROM = 0.5
 
 PSEUDONYM_KEY_SETTING = "spark.cardmart.pseudonym.secret"
 _TRIAL_KEY = "trial key that protects nothing"
 
+_N_REMOVED = "aggregate(removed, 0L, (n, span) -> n + span.end - span.start) AS n_removed"
+
 _log = logging.getLogger(__name__)
 
 
@@ -48,3 +66,45 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.mix_sources(read_corpus(spark, folder)).select(
         "doc_id", "source", "epoch", "n_tokens", "weight", "position"
     )
+
+
+def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents whose 5-word shingles are 75% alike, and keep the first of each group."""
+    return near_dedup.near_duplicates(read_corpus(spark, folder))
+
+
+def audit_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove all 400-byte strings that occur twice, and say what that leaves of each document."""
+    return suffix_dedup.remove_repeated_bytes(read_corpus(spark, folder)).selectExpr(
+        "doc_id",
+        "n_bytes",
+        _N_REMOVED,
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def audit_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove the 13-word passages that an earlier document has, and say what that leaves."""
+    kept_words = F.trim(F.regexp_replace("text", SPACES, " "))
+    return substring_dedup.remove_repeated_passages(read_corpus(spark, folder)).select(
+        "doc_id", "n_words", F.expr(_N_REMOVED), F.sha2(kept_words, 256).alias("kept_sha256")
+    )
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every document the probability that it is toxic, learned without the held-out labels."""
+    labels = read_corpus(spark, folder, "labels").where(~held_out())
+    return _with_verdict(toxicity.toxicity_scores(read_corpus(spark, folder), labels), TOXIC_FROM)
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every document the probability that it is good, learned without the held-out labels."""
+    labels = read_corpus(spark, folder, "labels").where(~held_out())
+    return _with_verdict(quality.quality_scores(read_corpus(spark, folder), labels), GOOD_FROM)
+
+
+def _with_verdict(scores: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    details = scores.drop("doc_id", "score").columns
+    return scores.select("doc_id", held_out().alias("held_out"), "score", predicted, *details)
