@@ -6,6 +6,7 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -13,6 +14,7 @@ from cardmart.plans import (
     analysis,
     cleaning,
     dashboards,
+    databases,
     exploration,
     extraction,
     loads,
@@ -20,14 +22,15 @@ from cardmart.plans import (
     models,
     reports,
     streams,
+    upkeep,
 )
 from cardmart.schema import DIMENSIONS, Dimension
 from cardmart.session import get_session
 from cardmart.sources.database import Database
 
 _JOB_MODULES = (
-    extraction, cleaning, loads, exploration, reports, dashboards, analysis, models, streams,
-    maintenance,
+    extraction, cleaning, loads, databases, upkeep, exploration, reports, dashboards, analysis,
+    models, streams, maintenance,
 )
 
 
@@ -61,7 +64,9 @@ def _month(text: str) -> date:
 _OPTIONS = {
     "target": ("--target", {"help": "folder in which the job stores its tables"}),
     "strict": ("--strict", {"action": "store_true", "help": "fail on an unreadable file"}),
-    "destination": ("--jdbc-url", {"type": _database, "help": "database to load"}),
+    "database": ("--jdbc-url", {"type": _database, "help": "address of the database"}),
+    "archive": ("--archive", {"help": "folder of the archive"}),
+    "cutoff": ("--cutoff", {"type": date.fromisoformat, "help": "first due date that stays"}),
     "every": ("--every", {"help": "keep running, with a batch per interval such as '5 minutes'"}),
     "by": ("--by", {"nargs": "*", "metavar": "ATTRIBUTE", "help": "attributes to group by"}),
     "slicers": (
@@ -75,30 +80,34 @@ _OPTIONS = {
     "dimensions": ("--dimensions", {"nargs": "*", "type": _dimension, "help": "tables to attach"}),
     "n": ("--top", {"type": int, "help": "length of the ranking"}),
     "month": ("--month", {"type": _month, "metavar": "YYYY-MM", "help": "month to forecast"}),
+    "lags": ("--lags", {"type": int, "help": "earlier months that a forecast is made from"}),
+    "alert_share": ("--alert-share", {"type": float, "help": "share of purchases to flag"}),
+    "min_score": ("--min-score", {"type": float, "help": "least score of a flagged purchase"}),
     "query": ("--query", {"help": "Spark SQL over the five warehouse tables"}),
     "table": ("--table", {"help": "name of a table in the target"}),
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every runnable job by name."""
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """Every runnable job of some modules by name."""
     return {
         name: job
-        for module in _JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="cardmart", description="Card statement warehouse jobs.")
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="cardmart", description="Run one Spark job.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
         _, source, *parameters = inspect.signature(job).parameters.values()
-        command.add_argument(source.name, help="folder to read")
+        optional = None if source.default is source.empty else "?"
+        command.add_argument(source.name, nargs=optional, help="folder to read")
         for parameter in parameters:
             flag, details = _OPTIONS[parameter.name]
             required = parameter.default is parameter.empty
@@ -111,8 +120,8 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
+    arguments = vars(_parser(modules).parse_args(argv))
     job, show, output, file_format = map(arguments.pop, ("job", "show", "output", "format"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("cardmart").setLevel(logging.INFO)

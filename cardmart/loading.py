@@ -3,18 +3,34 @@
 Readers see all of a load's changes or none, and a load that failed can simply be repeated.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardmart.operators.cleaning import clean_statements
+from cardmart.operators.extraction import file_verdicts, rejected_files
 from cardmart.operators.joins import lookup
 from cardmart.operators.reissues import as_first_version, highest_versions, lines_of_versions
-from cardmart.operators.star_schema import assemble_star, build_dimension, build_fact, match_members
+from cardmart.operators.star_schema import (
+    assemble_star,
+    build_dimension,
+    first_members,
+    match_members,
+)
 from cardmart.operators.trends import fold_into_summary
-from cardmart.schema import DIMENSIONS, FACT, FACT_COLUMNS, LINE_KEY, LOADED_FILES, Dimension
+from cardmart.schema import (
+    DIMENSIONS,
+    FACT,
+    LOADED_FILES,
+    ORIGINS,
+    REJECTED_FILES,
+    Dimension,
+    id_of,
+)
 from cardmart.session import concurrently, materialize, scratch_scope
 from cardmart.sources.store import TableStore
-from cardmart.sources.tables import in_storage_order
+from cardmart.sources.tables import FACT_ORDER, HIGHEST_IDS
 
 STAGED_LINES = "linhas"
 CATEGORY_MONTH_SUMMARY = "resumo_categoria_mes"
@@ -54,11 +70,17 @@ def prepare_reload(store: TableStore, lines: DataFrame, input_id: str) -> None:
 def reload(store: TableStore, lines: DataFrame, input_id: str) -> None:
     """Replace the warehouse by that of ``lines``, resuming a stopped load of the same input."""
     prepare_reload(store, lines, input_id)
-    fact = build_fact(clean_statements(lines), lambda dimension: store.read(_pending(dimension)))
-    store.replace_all({FACT: in_storage_order(fact), LOADED_FILES: _lines_per_file(lines)})
+    clean = clean_statements(lines)
+
+    def members(dimension: Dimension) -> DataFrame:
+        return match_members(clean, dimension, store.read(_pending(dimension)), after=0)[0]
+
+    star = assemble_star(clean, members)
+    store.replace_all({ORIGINS: star[ORIGINS], LOADED_FILES: _lines_per_file(lines)})
+    store.replace(FACT, star.fact, FACT_ORDER)
     for dimension in DIMENSIONS:
         store.rename(_pending(dimension), dimension.table)
-    store.commit(pending_input=None)
+    store.commit(pending_input=None, **{HIGHEST_IDS: {}})
 
 
 def _lines_per_file(lines: DataFrame) -> DataFrame:
@@ -69,50 +91,88 @@ def _without_files(lines: DataFrame, files: DataFrame) -> DataFrame:
     return lookup(lines, files.select(*_FILE), _FILE, "left_anti")
 
 
+def _new_files(store: TableStore, lines: DataFrame, table: str) -> DataFrame:
+    """The lines of files that a table has not had yet."""
+    if _LEDGERS[table] not in store:
+        return lines
+    return materialize(_without_files(lines, store.read(_LEDGERS[table])), "new-lines")
+
+
 def _admit_new_files(store: TableStore, lines: DataFrame, table: str) -> DataFrame:
-    """The lines of files that a table has not had yet; those files now count as loaded into it."""
-    ledger = _LEDGERS[table]
-    if ledger in store:
-        lines = materialize(_without_files(lines, store.read(ledger)), "new-lines")
-    store.append(ledger, _lines_per_file(lines))
+    """The same, and those files now count as loaded into the table."""
+    lines = _new_files(store, lines, table)
+    store.append(_LEDGERS[table], _lines_per_file(lines))
     return lines
 
 
-def extend_warehouse(store: TableStore, lines: DataFrame, *, lineage: bool = False) -> None:
+def highest_id(store: TableStore, table: str) -> int:
+    """The highest id that a table has ever had, or 0. It is looked for once, and then noted."""
+    noted = store.notes.setdefault(HIGHEST_IDS, {})
+    if table not in noted:
+        rows = store.read(table).select(F.max(id_of(table))).first() if table in store else [0]
+        noted[table] = rows[0] or 0
+    return noted[table]
+
+
+def _append_numbered(store: TableStore, table: str, rows: DataFrame) -> None:
+    """Add rows whose ids are above all earlier ones, and note the new highest."""
+    folder = store.append(table, rows, order=FACT_ORDER if table == FACT else ())
+    (highest,) = store.read(table, [folder]).select(F.max(id_of(table))).first()
+    if highest is not None:
+        store.notes.setdefault(HIGHEST_IDS, {})[table] = highest
+
+
+def merge_members(
+    store: TableStore, clean: DataFrame, dimension: Dimension
+) -> tuple[DataFrame, DataFrame]:
+    """Add the keys that a stored dimension lacks; returns the known keys and the added rows."""
+    table = dimension.table
+    known, added = match_members(clean, dimension, store.read(table), highest_id(store, table))
+    if not added.isEmpty():
+        _append_numbered(store, table, added.drop("_lines"))
+    return known, added
+
+
+def extend_dimension(store: TableStore, clean: DataFrame, dimension: Dimension) -> DataFrame:
+    """Each key of some cleaned lines with its id in a dimension, which need not exist yet."""
+    if dimension.table not in store:
+        members = first_members(clean, dimension)
+        _append_numbered(store, dimension.table, members.drop("_lines"))
+        return members
+    known, added = merge_members(store, clean, dimension)
+    return known.unionByName(added.select(*known.columns))
+
+
+def extend_warehouse(store: TableStore, lines: DataFrame, after: int | None = None) -> None:
     """Add lines to a warehouse, which may be empty, without committing. No stored id changes.
 
-    New dimension rows are written before the fact rows that point at them. With ``lineage``, the
-    fact also keeps each line's file and position.
+    New dimension rows are written before the fact rows that point at them. Transactions are
+    numbered on from the highest id, or from ``after``. Their origins and files are recorded.
     """
     clean = clean_statements(lines)
-
-    def extend(dimension: Dimension) -> DataFrame:
-        if dimension.table not in store:
-            store.replace(dimension.table, build_dimension(clean, dimension))
-            return store.read(dimension.table)
-        store.compact_if_fragmented(dimension.table)
-        known, added = match_members(clean, dimension, store.read(dimension.table))
-        store.append(dimension.table, added)
-        return known.unionByName(added.select(*known.columns))
-
-    keyed = assemble_star(clean, extend, _last_transaction_id(store)).fact
-    fact = keyed.select(*FACT_COLUMNS, *(LINE_KEY if lineage else ()))
-    store.append(FACT, in_storage_order(fact))
+    after = highest_id(store, FACT) if after is None else after
+    star = assemble_star(clean, partial(extend_dimension, store, clean), after)
+    writes = (
+        partial(_append_numbered, store, FACT, star.fact),
+        partial(store.append, ORIGINS, star[ORIGINS]),
+        partial(store.append, LOADED_FILES, _lines_per_file(lines)),
+    )
+    concurrently(store.spark, lambda write: write(), writes)
 
 
-def _last_transaction_id(store: TableStore) -> int:
-    """Ids only grow, so the newest folder that has rows holds the highest; the rest is not read."""
-    for folder in reversed(store.folders(FACT) if FACT in store else []):
-        highest = store.read(FACT, [folder]).select(F.max("id_transacao")).first()[0]
-        if highest is not None:
-            return highest
-    return 0
+def update_quarantine(store: TableStore, parsed: DataFrame) -> None:
+    """Give newly parsed files their new standing, without committing; all others keep theirs."""
+    rejected = rejected_files(parsed)
+    if REJECTED_FILES in store:
+        others = _without_files(store.read(REJECTED_FILES), file_verdicts(parsed))
+        rejected = rejected.unionByName(others, allowMissingColumns=True).fillna({"parte": 0})
+    store.replace(REJECTED_FILES, rejected)
 
 
 @scratch_scope()
 def append_statements(store: TableStore, lines: DataFrame) -> None:
     """Add whole statements to a warehouse, skipping the files that it already has."""
-    extend_warehouse(store, _admit_new_files(store, lines, FACT))
+    extend_warehouse(store, _new_files(store, lines, FACT))
     store.commit()
 
 

@@ -13,20 +13,21 @@ from cardmart.operators.star import dated, purchases
 from cardmart.session import materialize
 from cardmart.warehouse import Warehouse
 
-_HISTORY_MONTHS = 6
-_TRAINING_MONTHS = 4
 _REWEIGHTINGS = 3
 # Errors below this many reais all weigh the same, which keeps the weights finite.
 _SMALLEST_ERROR = 10.0
 
 
-def forecast_card_spend(warehouse: Warehouse, month: date) -> DataFrame:
+def forecast_card_spend(warehouse: Warehouse, month: date, lags: int = 6) -> DataFrame:
     """Per card that bought before ``month``: last month's spend, the real one and the forecast.
 
-    One linear model for all cards learns how a month follows from the six before it, on the four
-    months that precede ``month``. Nothing dated in or after ``month`` reaches it.
+    One linear model for all cards learns how a month follows from the ``lags`` months before it. It
+    is trained on every month from a card's second to the one before ``month``, and nothing dated
+    later reaches it.
     """
-    months = materialize(_months_with_features(warehouse, month), "card-months")
+    if lags < 1:
+        raise ValueError("a forecast needs at least one earlier month")
+    months = materialize(_months_with_features(warehouse, month, lags), "card-months")
     examples = months.where("_back > 0")
     forecast = F.expr("double(gasto_anterior)") if examples.isEmpty() else _fit_median(examples)
     return months.where("_back = 0").select(
@@ -37,7 +38,7 @@ def forecast_card_spend(warehouse: Warehouse, month: date) -> DataFrame:
     )
 
 
-def _months_with_features(warehouse: Warehouse, month: date) -> DataFrame:
+def _months_with_features(warehouse: Warehouse, month: date, lags: int) -> DataFrame:
     """Each card's spend ``_back`` months before ``month``, and what was known just before then."""
     back = month.year * 12 + month.month - month_number("data_completa")
     cards = (
@@ -54,28 +55,27 @@ def _months_with_features(warehouse: Warehouse, month: date) -> DataFrame:
         )
         .where("_oldest > 0")
     )
-    with_history = f"explode(sequence(0, least({_TRAINING_MONTHS}, _oldest - 1)))"
-    return cards.withColumn("_back", F.expr(with_history)).selectExpr(
+    return cards.withColumn("_back", F.expr("explode(sequence(0, _oldest - 1))")).selectExpr(
         "id_titular",
         "_back",
         "coalesce(_spend[_back + 1].total, 0) AS gasto_anterior",
         "coalesce(_spend[_back].total, 0) AS gasto_real",
-        f"array({', '.join(_features())}) AS _features",
+        f"array({', '.join(_features(lags))}) AS _features",
     )
 
 
-def _features() -> list[str]:
-    """Last month, the last quarter's mean and the half year's middle, in all and paid at once.
+def _features(lags: int) -> list[str]:
+    """Last month, the last quarter's mean and the middle of all lags, in all and paid at once.
 
     Spend paid at once is kept apart because it is final; installments keep adding to old months.
     """
-    ages = range(1, _HISTORY_MONTHS + 1)
+    ages = range(1, lags + 1)
     total, upfront = (
         [f"double(coalesce(_spend[_back + {age}].{kind}, 0))" for age in ages]
         for kind in ("total", "upfront")
     )
     ranked = f"sort_array(array({', '.join(total)}))"
-    middle = [f"{ranked}[{(_HISTORY_MONTHS - 1) // 2}]", f"{ranked}[{_HISTORY_MONTHS // 2}]"]
+    middle = [f"{ranked}[{(lags - 1) // 2}]", f"{ranked}[{lags // 2}]"]
     averaged = (total[:1], total[:3], middle, upfront[:1], upfront[:3], upfront)
     return [f"({' + '.join(terms)}) / {len(terms)}" for terms in averaged]
 
@@ -84,7 +84,9 @@ def _fit_median(examples: DataFrame) -> Column:
     """A prediction from ``_features`` with least absolute error, by reweighted least squares.
 
     Squared error would let a few company cards and one-off purchases decide the model for all.
-    Weights are kept to six places, so that the order in which rows were summed leaves no trace.
+    A month that lies n months back counts 1/n, because habits drift and the oldest months are known
+    only by their late installments. Coefficients are kept to six places, so that the order in which
+    rows were summed leaves no trace.
     """
     regression = LinearRegression(
         labelCol="gasto_real", weightCol="_weight", solver="normal", regParam=1e-3
@@ -92,7 +94,7 @@ def _fit_median(examples: DataFrame) -> Column:
     points = examples.withColumn("features", array_to_vector(F.col("_features")))
     error = F.array_max("_features")
     for _ in range(_REWEIGHTINGS):
-        weight = 1 / F.greatest(error, F.lit(_SMALLEST_ERROR))
+        weight = 1 / F.greatest(error, F.lit(_SMALLEST_ERROR)) / F.col("_back")
         model = regression.fit(points.withColumn("_weight", weight))
         terms = (f"{value:.6f}D * _features[{at}]" for at, value in enumerate(model.coefficients))
         prediction = F.expr(" + ".join([f"{model.intercept:.6f}D", *terms]))

@@ -1,6 +1,8 @@
 """Learn what is normal for each card, and score how far each purchase departs from it.
 
-A score is a surprise, the negative natural logarithm of a chance: 7 is about one in a thousand.
+A surprise is the negative natural logarithm of a chance, and a score is the sum of four of them. So
+scores rank purchases, but are not chances themselves.
+
 Habits are counted in *visits* (one card, merchant, category, currency and day), so the installments
 of a purchase do not make it look like a habit, and a visit never vouches for itself. A card with
 little history is judged mostly by what all cards do.
@@ -18,9 +20,6 @@ from cardmart.schema import DIMENSION_IDS, NATURAL_KEYS
 from cardmart.session import concurrently, materialize
 from cardmart.warehouse import Warehouse
 
-# Purchases as unlikely as one in ten thousand are worth a look.
-ALERT_SCORE = math.log(10_000)
-
 # How many visits' worth of weight the habits of all cards have beside a card's own.
 _PRIOR_VISITS = 5
 # The least spread of log amounts in a category, so that fixed prices do not make cents alarming.
@@ -76,7 +75,6 @@ def _judge_visits(visits: DataFrame) -> DataFrame:
     everyone = visits.selectExpr("struct(count(*) AS visits, count_if(_foreign) AS abroad)")
     return informed.withColumn("_all", everyone.scalar()).selectExpr(
         *_VISIT,
-        "_size",
         f"{_blended('_own_sizes - _size', '_own_visits', '_category_size')} AS _usual_size",
         f"greatest(_spread, {_MIN_SPREAD}D) AS _spread",
         *(f"ln(1 / ({chance})) AS surpresa_{respect}" for respect, chance in _chances().items()),
@@ -90,8 +88,8 @@ def _with_score(judged: DataFrame) -> DataFrame:
     return complete.withColumn("pontuacao", F.round(F.expr(" + ".join(_SURPRISES.values())), 6))
 
 
-def habit_scores(warehouse: Warehouse, min_score: float = 0) -> DataFrame:
-    """The purchases that score ``min_score`` or more, with their surprise in each respect.
+def habit_scores(warehouse: Warehouse) -> DataFrame:
+    """Every purchase with its surprise in each respect.
 
     ``pontuacao`` is the sum, ``motivo`` names the largest, and ``valor_tipico`` is what the card
     usually pays in that category. Only amounts above the usual one count as surprising.
@@ -105,32 +103,34 @@ def habit_scores(warehouse: Warehouse, min_score: float = 0) -> DataFrame:
         .agg(F.ln(F.max("valor_brl")).alias("_size"))
         .withColumn("_merchant_visits", F.count("*").over(at_merchant))
     )
-    # A visit scores as its largest line does, so only the lines of these visits can qualify.
-    qualifies = F.col("pontuacao") >= min_score
-    judged = _with_score(_judge_visits(materialize(visits, "visits"))).where(qualifies)
-    candidates = lookup(lines, materialize(judged, "visit-scores"), _VISIT)
+    judged = materialize(_judge_visits(materialize(visits, "visits")), "visit-scores")
+    sized = lookup(lines, judged, _VISIT).withColumn("_size", F.ln("valor_brl"))
 
     named = " ".join(f"WHEN {column} THEN '{respect}'" for respect, column in _SURPRISES.items())
-    return (
-        _with_score(candidates.withColumn("_size", F.ln("valor_brl")))
-        .where(qualifies)
-        .selectExpr(
-            "id_transacao",
-            *DIMENSION_IDS,
-            "valor_brl",
-            "if(_foreign, 'USD', 'BRL') AS moeda",
-            "round(exp(_usual_size), 2) AS valor_tipico",
-            *(f"round({column}, 6) AS {column}" for column in _SURPRISES.values()),
-            "pontuacao",
-            f"CASE greatest({', '.join(_SURPRISES.values())}) {named} END AS motivo",
-        )
+    return _with_score(sized).selectExpr(
+        "id_transacao",
+        *DIMENSION_IDS,
+        "valor_brl",
+        "if(_foreign, 'USD', 'BRL') AS moeda",
+        "round(exp(_usual_size), 2) AS valor_tipico",
+        *(f"round({column}, 6) AS {column}" for column in _SURPRISES.values()),
+        "pontuacao",
+        f"CASE greatest({', '.join(_SURPRISES.values())}) {named} END AS motivo",
     )
 
 
-def score_unusual_purchases(warehouse: Warehouse, min_score: float = ALERT_SCORE) -> DataFrame:
-    """All purchases that score ``min_score`` or more, with names, ranked from the most unusual."""
-    flagged = materialize(habit_scores(warehouse, min_score), "flagged")
-    ranked = assign_surrogate_keys(flagged, [F.desc("pontuacao"), "id_transacao"], "posicao")
-    details = [name for name in flagged.columns if not name.startswith("id_")]
+def score_unusual_purchases(
+    warehouse: Warehouse, alert_share: float = 0.01, min_score: float = 0
+) -> DataFrame:
+    """All purchases with their names, ranked from the most unusual.
+
+    ``alerta`` marks the first ``alert_share`` of them, rounded up, as far as they reach
+    ``min_score``. Ties are ranked by transaction.
+    """
+    scored = materialize(habit_scores(warehouse), "scores")
+    ranked = assign_surrogate_keys(scored, [F.desc("pontuacao"), "id_transacao"], "posicao")
+    leads = F.col("posicao") <= math.ceil(round(alert_share * scored.count(), 6))
+    alert = (leads & (F.col("pontuacao") >= min_score)).alias("alerta")
+    details = [name for name in scored.columns if not name.startswith("id_")]
     named = with_attributes(warehouse, ranked, NATURAL_KEYS, keep_orphans=True)
-    return named.select("posicao", "id_transacao", "id_titular", *NATURAL_KEYS, *details)
+    return named.select("posicao", alert, "id_transacao", "id_titular", *NATURAL_KEYS, *details)

@@ -108,3 +108,12 @@ def dirty_values(lines: DataFrame) -> DataFrame:
             "if(valor_original IS NULL, 'ausente', 'ilegivel') AS motivo",
         )
     )
+
+
+def parsed_once(clean: DataFrame, *columns: str) -> DataFrame:
+    """The same rows, for filtering on cleaned columns without parsing their text a second time.
+
+    Spark would copy a parser into the filter, but it moves no filter below the generator used here.
+    """
+    others = [name for name in clean.columns if name not in columns]
+    return clean.select(*others, F.inline(F.array(F.struct(*columns))))

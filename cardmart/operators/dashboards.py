@@ -7,8 +7,8 @@ from cardmart.functions.money import money_sum, ratio
 from cardmart.operators.joins import lookup
 from cardmart.operators.measures import SPEND_MEASURES, spend_measures, total_spend
 from cardmart.operators.ordering import top_per_group
-from cardmart.operators.star import Slicers, purchases, slice_warehouse, totals_by
-from cardmart.schema import IN_INSTALLMENTS, PAID_AT_ONCE
+from cardmart.operators.star import Slicers, purchases, slice_warehouse, totals_by, with_attributes
+from cardmart.schema import CATEGORY, DATE, IN_INSTALLMENTS, MERCHANT, PAID_AT_ONCE, Dimension
 from cardmart.session import materialize
 from cardmart.warehouse import Warehouse
 
@@ -40,9 +40,21 @@ def _under_every_choice(cells: DataFrame, slicer: str, attribute: str) -> DataFr
     return cells.withColumn(slicer, F.expr(f"explode(array_distinct(array(NULL, {attribute})))"))
 
 
-def _holder_months(warehouse: Warehouse, slicers: Slicers | None) -> DataFrame:
-    months = spend_measures(warehouse, ["nome_titular", "ano", "mes"], slicers, _ADDITIVE)
-    return materialize(months, "holder-months")
+def _at_two_grains(
+    warehouse: Warehouse, shared: list[str], details: list[str], dimension: Dimension
+) -> tuple[DataFrame, DataFrame]:
+    """Spend by the shared attributes and some details, and by those and a dimension, in one scan."""
+    calendar = [name for name in (*shared, *details) if name in DATE.attributes]
+    rows = with_attributes(warehouse, purchases(warehouse.fact), calendar, keep_orphans=True)
+    detailed = F.col("_detailed")
+    blanked = {name: F.when(detailed, F.col(name)) for name in details}
+    blanked[dimension.id] = F.when(~detailed, F.col(dimension.id))
+    twice = rows.withColumn("_detailed", F.expr("explode(array(true, false))")).withColumns(blanked)
+
+    by = ["_detailed", *shared, *details, *dimension.key]
+    totals = totals_by(warehouse, twice, by, keep_orphans=True).select(*by, *_ADDITIVE)
+    cells = materialize(totals, "cells")
+    return cells.where(detailed), cells.where(~detailed)
 
 
 def kpi_cards(warehouse: Warehouse, slicers: Slicers | None = None) -> DataFrame:
@@ -76,12 +88,12 @@ def overview_visuals(warehouse: Warehouse) -> dict[str, DataFrame]:
 
     def under_every_selection(cells: DataFrame, *axis: str) -> DataFrame:
         years = _under_every_choice(cells, "filtro_ano", "ano")
-        selections = _under_every_choice(years, "filtro_titular", "nome_titular")
-        return _with_ticket(_regroup(selections, "filtro_titular", "filtro_ano", *axis))
+        named = years.where("nome_titular IS NOT NULL")
+        each = _regroup(named, F.col("nome_titular").alias("filtro_titular"), "filtro_ano", *axis)
+        everyone = _regroup(years, "filtro_ano", *axis)
+        return _with_ticket(each.unionByName(everyone, allowMissingColumns=True))
 
-    months = _holder_months(warehouse, None)
-    grain = ["nome_titular", "ano", "nome_categoria"]
-    categories = spend_measures(warehouse, grain, measures=_ADDITIVE)
+    months, categories = _at_two_grains(warehouse, ["nome_titular", "ano"], ["mes"], CATEGORY)
     return {
         "kpi": under_every_selection(months),
         "categoria": under_every_selection(categories, "nome_categoria"),
@@ -91,7 +103,8 @@ def overview_visuals(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 def holder_visuals(warehouse: Warehouse, slicers: Slicers | None = None) -> dict[str, DataFrame]:
     """Each holder's months, and each holder's summary with their share of all spend."""
-    months = _holder_months(warehouse, slicers)
+    months = spend_measures(warehouse, ["nome_titular", "ano", "mes"], slicers, _ADDITIVE)
+    months = materialize(months, "holder-months")
     summary = _with_share(_regroup(months, "nome_titular"), "pct_titular")
     return {"mensal": _with_ticket(months), "resumo": _with_ticket(summary)}
 
@@ -102,16 +115,15 @@ def behavior_visuals(warehouse: Warehouse, top: int = 10) -> dict[str, DataFrame
     ``filtro_ano`` is the year, or null for all purchases; ``fracao`` is the share of its spend.
     """
 
-    def cells(*labels: str) -> DataFrame:
-        return spend_measures(_with_payment_form(warehouse), ["ano", *labels], measures=_ADDITIVE)
-
     def per_year(rows: DataFrame, *label: str) -> DataFrame:
         years = _under_every_choice(rows, "filtro_ano", "ano")
         return _regroup(years, "filtro_ano", *(F.col(name).alias("rotulo") for name in label))
 
-    habits = materialize(cells("pagamento", "dia_semana"), "habits")
+    habits, shops = _at_two_grains(
+        _with_payment_form(warehouse), ["ano"], ["pagamento", "dia_semana"], MERCHANT
+    )
     years = per_year(habits).selectExpr("filtro_ano", "total_gasto AS _whole")
-    merchants = per_year(cells("nome_estabelecimento"), "nome_estabelecimento")
+    merchants = per_year(shops, "nome_estabelecimento")
     leaders = top_per_group(merchants, ["filtro_ano"], [F.desc("total_gasto"), "rotulo"], top)
     whole = F.sum("total_gasto").over(Window.partitionBy("filtro_ano"))
     visuals = {

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardmart.schema import LINE_KEY
-from cardmart.session import fits_broadcast, materialize
+from cardmart.session import fits_broadcast, materialize, shuffle_partitions
 
 # Share of rows that is looked at to find hot keys. It only steers placement, never results.
 _PROBE_FRACTION = 0.01
@@ -30,7 +30,7 @@ def lookup(
     ``identity`` columns when these tell rows apart. With ``null_safe``, null matches null.
     """
     if fits_broadcast(table):
-        return _join(rows, F.broadcast(table), on, how, null_safe)
+        return join_on(rows, F.broadcast(table), on, how, null_safe)
 
     hot = F.broadcast(_hot_keys(rows if probe is None else probe, on))
     # Equal keys only hash alike when they have the same type.
@@ -43,7 +43,7 @@ def lookup(
     row_hash = F.xxhash64(*identity) if identity else _row_hash(rows)
     salted = with_ways(rows).withColumn("_salt", F.pmod(row_hash, "_ways"))
     copies = with_ways(table).withColumn("_salt", F.expr("explode(sequence(0L, _ways - 1))"))
-    joined = _join(salted.drop("_ways"), copies.drop("_ways"), [*on, "_salt"], how, null_safe)
+    joined = join_on(salted.drop("_ways"), copies.drop("_ways"), [*on, "_salt"], how, null_safe)
     return joined.drop("_salt")
 
 
@@ -63,18 +63,17 @@ def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
 
     There are fewer than four such keys per shuffle partition, whatever the size of the data.
     """
-    settings = rows.sparkSession.conf
-    adaptive = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    shares = 4 * int(adaptive or settings.get("spark.sql.shuffle.partitions"))
+    shares = 4 * shuffle_partitions(rows.sparkSession)
     keys = rows.select(F.xxhash64(*on).alias("_key")).sample(_PROBE_FRACTION, seed=0)
     counts = keys.groupBy("_key").count()
     ways = F.ceil(F.col("count") * shares / counts.select(F.sum("count")).scalar())
     return materialize(counts.select("_key", ways.alias("_ways")).where("_ways > 1"), "hot-keys")
 
 
-def _join(
+def join_on(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, null_safe: bool
 ) -> DataFrame:
+    """Join on columns of the same names, which the result has once."""
     if not null_safe:
         return rows.join(table, list(on), how)
     renamed = {name: f"_their_{name}" for name in on}

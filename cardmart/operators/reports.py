@@ -4,13 +4,14 @@ Spend means purchases only, and periods follow the purchase date rather than the
 rows whose id is missing from a dimension that a report shows are left out of that report.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardmart.functions.money import money_sum, rounded_ratio
-from cardmart.operators.ordering import sort_order
+from cardmart.operators.ordering import running_totals, sort_order
 from cardmart.operators.star import (
     add_payment_type,
     credits,
@@ -20,6 +21,7 @@ from cardmart.operators.star import (
     totals_by,
     with_attributes,
 )
+from cardmart.schema import MONEY_TOTAL
 from cardmart.session import concurrently
 from cardmart.warehouse import Warehouse
 
@@ -39,26 +41,25 @@ def _in_key_order(warehouse: Warehouse, *by: str) -> DataFrame:
 
 def overall_kpis(warehouse: Warehouse) -> DataFrame:
     """Headline figures over all lines. Credits are included, so the total is a net amount."""
-    fact = warehouse.fact
-    totals = fact.selectExpr(
-        "count(*) AS total_transacoes",
-        "sum(valor_brl) AS gasto_total_brl",
-        "max(valor_brl) AS maior_compra",
-        "min(valor_brl) AS menor_compra",
-        "count_if(valor_brl < 0) AS qtd_estornos",
-        "sum(if(valor_brl < 0, valor_brl, NULL)) AS total_estornado",
+    # Two distinct counts triple the rows below them, so the fact is totalled by both ids first.
+    cells = warehouse.fact.groupBy("id_titular", "id_categoria").agg(
+        F.expr("count(*) AS lines"),
+        F.expr("sum(valor_brl) AS total"),
+        F.expr("max(valor_brl) AS largest"),
+        F.expr("min(valor_brl) AS smallest"),
+        F.expr("count_if(valor_brl < 0) AS credits"),
+        F.expr("sum(if(valor_brl < 0, valor_brl, NULL)) AS credited"),
     )
-    # In one aggregate, two distinct counts would triple the fact. Apart, each reads one column.
-    return totals.select(
-        "total_transacoes",
-        "gasto_total_brl",
-        rounded_ratio("gasto_total_brl", "total_transacoes").alias("ticket_medio"),
-        "maior_compra",
-        "menor_compra",
-        fact.select(F.count_distinct("id_titular")).scalar().alias("qtd_titulares"),
-        fact.select(F.count_distinct("id_categoria")).scalar().alias("qtd_categorias"),
-        "qtd_estornos",
-        "total_estornado",
+    return cells.select(
+        F.expr("coalesce(sum(lines), 0) AS total_transacoes"),
+        money_sum("total").alias("gasto_total_brl"),
+        rounded_ratio(f"CAST(sum(total) AS {MONEY_TOTAL})", "sum(lines)").alias("ticket_medio"),
+        F.expr("max(largest) AS maior_compra"),
+        F.expr("min(smallest) AS menor_compra"),
+        F.expr("count(DISTINCT id_titular) AS qtd_titulares"),
+        F.expr("count(DISTINCT id_categoria) AS qtd_categorias"),
+        F.expr("coalesce(sum(credits), 0) AS qtd_estornos"),
+        money_sum("credited").alias("total_estornado"),
     )
 
 
@@ -78,17 +79,22 @@ def spend_by_holder_month(warehouse: Warehouse) -> DataFrame:
 
 def top_categories(warehouse: Warehouse, n: int = 10) -> DataFrame:
     """The ``n`` categories with the most spend, and their percentage of all spend in the fact."""
-    all_spend = purchases(warehouse.fact).select(money_sum("valor_brl")).scalar()
+    totals = totals_by(warehouse, purchases(warehouse.fact), ["nome_categoria"], keep_orphans=True)
+    # Categories are few, so their totals can meet in one row and the fact is scanned only once.
+    with_whole = totals.selectExpr(
+        "inline(collect_list(struct(nome_categoria, qtd_compras, total_gasto)))",
+        f"CAST(sum(total_gasto) AS {MONEY_TOTAL}) AS _all_spend",
+    )
     percentage = rounded_ratio("100 * total_gasto", "_all_spend", "decimal(5,2)")
     return (
-        _largest_first(warehouse, "nome_categoria")
+        with_whole.where("nome_categoria IS NOT NULL")
+        .orderBy(F.desc("total_gasto"), "nome_categoria")
         .limit(n)
-        .withColumn("_all_spend", all_spend)
         .select(
             "nome_categoria",
             "qtd_compras",
             "total_gasto",
-            "ticket_medio",
+            rounded_ratio("total_gasto", "qtd_compras").alias("ticket_medio"),
             percentage.alias("pct_total"),
         )
     )
@@ -196,3 +202,24 @@ def all_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
         category_month_spend: by_day_and_category,
     }
     return {report.__name__: report(source) for report, source in sources.items()}
+
+
+def as_numbered_lines(stored: Mapping[str, DataFrame]) -> DataFrame:
+    """All rows of some reports, read from their Parquet files, as numbered lines of text.
+
+    Values are joined by semicolons without quoting, and null is written as NULL.
+    """
+
+    def lines(name: str) -> DataFrame:
+        values = (f"coalesce(string({column}), 'NULL')" for column in stored[name].columns)
+        return stored[name].selectExpr(
+            f"'{name}' AS relatorio",
+            f"concat_ws(';', {', '.join(values)}) AS linha",
+            "int(split(_metadata.file_name, '-')[1]) AS _part",
+            "_metadata.file_name AS _file",
+            "_metadata.row_index AS _row",
+        )
+
+    rows = reduce(DataFrame.union, map(lines, stored))
+    numbered = running_totals(rows, ["relatorio"], ["_part", "_file", "_row"], {"posicao": "1"})
+    return numbered.select("relatorio", "posicao", "linha")

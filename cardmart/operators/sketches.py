@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardmart.operators.cleaning import parsed_once
 from cardmart.operators.star import purchases, with_attributes
 from cardmart.schema import MONEY
 from cardmart.session import default_settings, materialize
@@ -84,7 +85,7 @@ def approx_frequent_merchants(clean: DataFrame, min_share: float = 0.002) -> Dat
     visits = F.expr(f"approx_top_k_accumulate(nome_estabelecimento, {tracked})")
     combined = f"approx_top_k_combine(visits, {tracked})"
     return (
-        _sketch(purchases(clean), [], visits=visits)
+        _sketch(purchases(parsed_once(clean, "valor_brl")), [], visits=visits)
         # Without a group, Spark would try to combine no sketches at all in empty partitions.
         .groupBy(F.lit("all"))
         .agg(

@@ -8,39 +8,51 @@ from pyspark.sql import functions as F
 
 from cardmart.functions.bitmasks import block_of, mask_of, members_above
 from cardmart.operators.cleaning import add_calendar_parts, clean_statements
-from cardmart.operators.joins import lookup
+from cardmart.operators.joins import join_on, lookup
 from cardmart.operators.ordering import assign_surrogate_keys, running_totals
-from cardmart.schema import DATE, DIMENSIONS, FACT, FACT_COLUMNS, Dimension
-from cardmart.session import concurrently, fits_broadcast, materialize, measured
+from cardmart.schema import DATE, DIMENSIONS, FACT, FACT_COLUMNS, LINE_KEY, ORIGINS, Dimension
+from cardmart.session import concurrently, fits_broadcast, materialize, measured, shuffle_partitions
 from cardmart.warehouse import Warehouse
 
+_FREQUENT_KEYS = 10_000
 _BLOCK_KEY = ["arquivo_origem", "_block"]
 
 
 def build_dimension(clean: DataFrame, dimension: Dimension) -> DataFrame:
     """One row per distinct natural key, with ids 1..N in key order and a null key last."""
-    return _numbered(clean.select(*dimension.key).distinct(), dimension, after=0)
+    return first_members(clean, dimension).drop("_lines")
+
+
+def first_members(clean: DataFrame, dimension: Dimension) -> DataFrame:
+    """The rows of ``build_dimension``, each with the number of ``_lines`` that have its key."""
+    return _numbered(_counted_keys(clean, dimension), dimension, after=0)
 
 
 def match_members(
-    clean: DataFrame, dimension: Dimension, stored: DataFrame
+    clean: DataFrame, dimension: Dimension, stored: DataFrame, after: int
 ) -> tuple[DataFrame, DataFrame]:
     """Split the keys of cleaned lines into those that a stored dimension has and those it lacks.
 
     The first result has each known key with its id, the lowest should the key be repeated. The
-    second has a whole dimension row for each new key, numbered on from the highest stored id.
+    second has a whole dimension row for each new key, numbered on from ``after``. Both count their
+    ``_lines``. The keys of a small batch are broadcast, so the stored rows are not shuffled.
     """
     columns = [dimension.id, *dimension.key]
-    seen = clean.select(*dimension.key, F.lit(True).alias("_seen"))
+    seen = materialize(_counted_keys(clean, dimension), "keys")
+    wanted = seen.select(*dimension.key)
+    known = lookup(stored[columns], wanted, dimension.key, "semi", null_safe=dimension is DATE)
     keys = (
-        seen.unionByName(stored.select(*columns), allowMissingColumns=True)
+        seen.unionByName(known, allowMissingColumns=True)
         .groupBy(*dimension.key)
-        .agg(F.min(dimension.id).alias(dimension.id), F.max("_seen").alias("_seen"))
+        .agg(F.min(dimension.id).alias(dimension.id), F.max("_lines").alias("_lines"))
     )
-    matched = materialize(keys.where("_seen").select(*columns), "matched-keys")
+    matched = materialize(keys.select(*columns, "_lines"), "matched-keys")
     missing = matched.where(F.isnull(dimension.id)).drop(dimension.id)
-    highest = stored.select(F.max(dimension.id)).first()[0] or 0
-    return matched.where(F.isnotnull(dimension.id)), _numbered(missing, dimension, highest)
+    return matched.where(F.isnotnull(dimension.id)), _numbered(missing, dimension, after)
+
+
+def _counted_keys(clean: DataFrame, dimension: Dimension) -> DataFrame:
+    return clean.groupBy(*dimension.key).agg(F.count("*").alias("_lines"))
 
 
 def _numbered(keys: DataFrame, dimension: Dimension, after: int) -> DataFrame:
@@ -75,36 +87,57 @@ def _with_line_numbers(lines: DataFrame, blocks: DataFrame, after: int) -> DataF
 def assemble_star(
     clean: DataFrame, members: Callable[[Dimension], DataFrame], after: int = 0
 ) -> Warehouse:
-    """The dimensions that ``members`` supplies, around the cleaned lines with all five ids added.
+    """The dimensions that ``members`` supplies, the fact of the cleaned lines, and its origins.
 
-    ``members`` must give one row for every key in the lines. The four calls and the numbering of
-    the lines do not depend on each other, and run side by side.
+    ``members`` must give one row for every key in the lines, with its number of ``_lines``. The
+    four calls and the numbering of the lines do not depend on each other, and run side by side.
     """
     steps = [partial(_line_blocks, clean), *(partial(members, each) for each in DIMENSIONS)]
-    blocks, *tables = concurrently(clean.sparkSession, lambda step: step(), steps)
-    ids = {each: table.select(each.id, *each.key) for each, table in zip(DIMENSIONS, tables)}
-
-    def with_ids(rows: DataFrame, dimensions: list[Dimension]) -> DataFrame:
-        for each in dimensions:
-            rows = lookup(rows, ids[each], each.key, "left", null_safe=each is DATE, probe=clean)
-        return rows
-
-    # Keys that a broadcast can resolve go first, so that their text is never shuffled.
-    small = [each for each in DIMENSIONS if fits_broadcast(ids[each])]
-    large = [each for each in DIMENSIONS if each not in small]
-    keyed = with_ids(_with_line_numbers(with_ids(clean, small), blocks, after), large)
+    blocks, *found = concurrently(clean.sparkSession, lambda step: step(), steps)
+    tables = dict(zip(DIMENSIONS, found))
+
+    # All that a broadcast can resolve goes first, so that its text is never shuffled.
+    keyed, large = clean, {}
+    for each, table in tables.items():
+        ids = table.select(each.id, *each.key)
+        if fits_broadcast(ids):
+            keyed = lookup(keyed, ids, each.key, "left", null_safe=each is DATE)
+        else:
+            keyed, large[each] = _with_frequent_ids(keyed, table, each), ids
+    keyed = _with_line_numbers(keyed, blocks, after)
+    for each, ids in large.items():
+        keyed = _with_remaining_ids(keyed, ids, each)
+
+    version = "versao" if "versao" in clean.columns else "1 AS versao"
     return Warehouse.of(
-        {FACT: keyed, **{each.table: rows for each, rows in zip(DIMENSIONS, tables)}}
+        {
+            **{each.table: rows.drop("_lines") for each, rows in tables.items()},
+            FACT: keyed.select(*FACT_COLUMNS),
+            ORIGINS: _with_line_numbers(clean.selectExpr(*LINE_KEY, version), blocks, after),
+        }
     )
 
 
-def build_fact(clean: DataFrame, members: Callable[[Dimension], DataFrame]) -> DataFrame:
-    """One fact row per cleaned line, with ids in place of its natural keys."""
-    return assemble_star(clean, members).fact.select(*FACT_COLUMNS)
+def _with_frequent_ids(rows: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
+    """Swap the most frequent keys for their ids. No other key has lines enough to skew a task."""
+    limit = _FREQUENT_KEYS + 4 * shuffle_partitions(rows.sparkSession)
+    frequent = members.orderBy(F.desc("_lines"), dimension.id).limit(limit)
+    ids = F.broadcast(frequent.select(dimension.id, *dimension.key))
+    found = join_on(rows, ids, dimension.key, "left", null_safe=dimension is DATE)
+    unresolved = F.isnull(dimension.id)
+    return found.withColumns({name: F.when(unresolved, F.col(name)) for name in dimension.key})
+
+
+def _with_remaining_ids(rows: DataFrame, ids: DataFrame, dimension: Dimension) -> DataFrame:
+    """Shuffle the lines that still lack an id by their key, and spread the others evenly."""
+    salted = rows.withColumn("_salt", F.expr(f"nvl2({dimension.id}, id_transacao, 0L)"))
+    # A literal zero would be folded into a filter, and the salt would no longer be a join key.
+    table = ids.withColumnRenamed(dimension.id, "_id").withColumn("_salt", F.expr("_id & 0"))
+    found = join_on(salted, table, [*dimension.key, "_salt"], "left", null_safe=dimension is DATE)
+    return found.withColumn(dimension.id, F.coalesce(dimension.id, "_id")).drop("_id", "_salt")
 
 
 def build_warehouse(lines: DataFrame) -> Warehouse:
-    """The whole star schema from raw statement lines."""
+    """The whole star schema from raw statement lines: a fact row for each, with ids for names."""
     clean = clean_statements(lines)
-    star = assemble_star(clean, partial(build_dimension, clean))
-    return star.with_fact(star.fact.select(*FACT_COLUMNS))
+    return assemble_star(clean, partial(first_members, clean))

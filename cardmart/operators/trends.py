@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cardmart.functions.dates import month_number, month_start
 from cardmart.functions.money import money_sum, ratio
+from cardmart.operators.cleaning import parsed_once
 from cardmart.operators.star import dated, purchases, totals_by
 from cardmart.schema import MONEY_TOTAL
 from cardmart.session import materialize
@@ -68,19 +69,27 @@ def rolling_card_spend(warehouse: Warehouse, days: int = 30) -> DataFrame:
 
 
 def card_cohort_retention(warehouse: Warehouse) -> DataFrame:
-    """Of the cards that first bought in each month, how many buy again in each later month."""
+    """Of the cards that first bought in each month, how many buy again in each later month.
+
+    Only single payments and first installments count, because later and unreadable ones may repeat
+    a date from before the first stored statement. The cards of the first month were not new but
+    only first seen, which ``ja_existiam`` marks.
+    """
     months = (
-        dated(warehouse, purchases(warehouse.fact))
+        dated(warehouse, purchases(warehouse.fact).where("num_parcela = 1"))
         .groupBy("id_titular", month_start("data_completa").alias("_month"))
         .agg(F.sum("valor_brl").alias("_amount"))
         .withColumn("coorte", F.min("_month").over(Window.partitionBy("id_titular")))
     )
     age = (month_number("_month") - month_number("coorte")).alias("meses_depois")
     cohort_size = F.max("qtd_cartoes").over(Window.partitionBy("coorte"))
-    return (
-        months.groupBy("coorte", age)
-        .agg(F.count("*").alias("qtd_cartoes"), money_sum("_amount").alias("total_gasto"))
-        .withColumn("retencao", F.col("qtd_cartoes") / cohort_size)
+    figures = (F.count("*").alias("qtd_cartoes"), money_sum("_amount").alias("total_gasto"))
+    cohorts = materialize(months.groupBy("coorte", age).agg(*figures), "cohorts")
+    return cohorts.withColumns(
+        {
+            "retencao": F.col("qtd_cartoes") / cohort_size,
+            "ja_existiam": F.col("coorte") == cohorts.select(F.min("coorte")).scalar(),
+        }
     )
 
 
@@ -93,7 +102,7 @@ def category_month_summary(warehouse: Warehouse) -> DataFrame:
 def fold_into_summary(summary: DataFrame, clean: DataFrame) -> DataFrame:
     """A month-by-category summary with cleaned lines added, saying what happened to each cell."""
     stored = summary.selectExpr(*SUMMARY_KEY, "qtd_compras", "total_gasto", "true AS _stored")
-    added = purchases(clean).selectExpr(
+    added = purchases(parsed_once(clean, "valor_brl")).selectExpr(
         *SUMMARY_KEY, "1L AS qtd_compras", "valor_brl AS total_gasto", "false AS _stored"
     )
     action = "if(every(_stored), 'mantida', if(some(_stored), 'atualizada', 'inserida'))"

@@ -16,8 +16,8 @@ from cardmart.operators import (
     trends,
 )
 from cardmart.plans.cleaning import clean_statements
+from cardmart.sources.publishing import publish
 from cardmart.sources.tables import (
-    publish,
     read_statement_lines,
     read_statement_reissues,
     read_warehouse,

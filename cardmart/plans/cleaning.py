@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardmart.operators import audit, cleaning
 from cardmart.schema import AMOUNT_TYPES, DATE, LINE_KEY
-from cardmart.sources.tables import publish, read_statement_lines
+from cardmart.sources.publishing import publish
+from cardmart.sources.tables import read_statement_lines
 
 DIRTY_VALUES = "valores_rejeitados"
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from cardmart.operators import dashboards, measures
 from cardmart.operators.star import Slicers
-from cardmart.sources.tables import publish, read_warehouse
+from cardmart.sources.publishing import publish
+from cardmart.sources.tables import read_warehouse
 
 CALENDAR_SUMMARY = "resumo_calendario"
 

@@ -4,29 +4,36 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardmart.operators import extraction
 from cardmart.schema import REJECTED_FILES
-from cardmart.sources.landing import parse_folder
-from cardmart.sources.tables import publish, read_statement_files, read_statement_lines
+from cardmart.sources.landing import Landing, parse_folder
+from cardmart.sources.publishing import publish
+from cardmart.sources.tables import read_statement_files, read_statement_lines
 
 
 def _parse_table(spark: SparkSession, folder: str) -> DataFrame:
     return extraction.parse_files(read_statement_files(spark, folder))
 
 
+def _lines_after_quarantine(parsed: DataFrame, target: str | None) -> DataFrame:
+    publish(parsed.sparkSession, {REJECTED_FILES: extraction.rejected_files(parsed)}, target)
+    return extraction.statement_lines(parsed)
+
+
 def scan_statements(
-    spark: SparkSession, landing: str, target: str | None = None, strict: bool = False
+    spark: SparkSession, landing: Landing | str, target: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Read every statement file below a landing folder into raw lines, whatever its column order.
 
     Unreadable files are quarantined in the target, or with ``strict`` stop the job.
     """
-    parsed = parse_folder(spark, landing, strict=strict)
-    publish(spark, {REJECTED_FILES: extraction.rejected_files(parsed)}, target)
-    return extraction.statement_lines(parsed)
+    return _lines_after_quarantine(parse_folder(spark, landing, strict), target)
 
 
-def scan_packed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the raw lines of every readable statement in the ``statement_files`` table."""
-    return extraction.statement_lines(_parse_table(spark, folder))
+def scan_packed_files(
+    spark: SparkSession, folder: str, target: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Run the same scan on files that are packed in the ``statement_files`` table."""
+    parsed = extraction.loadable(_parse_table(spark, folder), folder, strict)
+    return _lines_after_quarantine(parsed, target)
 
 
 def validate_statement_files(
@@ -50,5 +57,5 @@ def tag_source(spark: SparkSession, folder: str) -> DataFrame:
 
 def combine_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Put the staged lines and the records of the landed files into one table, by column name."""
-    landed = scan_packed_files(spark, folder)
+    landed = extraction.statement_lines(_parse_table(spark, folder))
     return extraction.combine_statements(read_statement_lines(spark, folder), landed)

@@ -22,13 +22,13 @@ from cardmart.schema import (
     LOADED_FILES,
     MERCHANT,
     NATURAL_KEYS,
+    ORIGINS,
     REJECTED_FILES,
     Dimension,
 )
-from cardmart.session import concurrently, materialize, scratch_scope
-from cardmart.sources import database, tables
-from cardmart.sources.database import Database
-from cardmart.sources.landing import parse_folder
+from cardmart.session import concurrently, scratch_scope
+from cardmart.sources import tables
+from cardmart.sources.landing import Landing, parse_folder
 from cardmart.sources.store import TableStore
 from cardmart.sources.tables import open_target, read_statement_lines, read_warehouse
 from cardmart.warehouse import Warehouse
@@ -37,7 +37,7 @@ log = logging.getLogger(__name__)
 
 
 def load_warehouse(
-    spark: SparkSession, landing: str, target: str | None = None, strict: bool = False
+    spark: SparkSession, landing: Landing | str, target: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Replace a target's star schema by that of the statement files below a landing folder.
 
@@ -63,12 +63,12 @@ def load_packed_files(
 
 
 def _load_parsed(store: TableStore, parsed: DataFrame) -> None:
+    built = star_schema.build_warehouse(extraction.statement_lines(parsed))
     bookkeeping = {
         LOADED_FILES: extraction.records_per_file(parsed),
         REJECTED_FILES: extraction.rejected_files(parsed),
     }
-    built = star_schema.build_warehouse(extraction.statement_lines(parsed))
-    stored = tables.write_warehouse(built, store, bookkeeping)
+    stored = tables.write_warehouse(built, store, {ORIGINS: built[ORIGINS], **bookkeeping})
     for table, size in audit.table_counts(stored, also=bookkeeping).collect():
         log.info("%s: %d rows", table, size)
 
@@ -90,36 +90,12 @@ def reload_warehouse(spark: SparkSession, folder: str, target: str) -> DataFrame
     return audit.merchant_control_totals(read_warehouse(spark, target))
 
 
-def load_warehouse_database(
-    spark: SparkSession, folder: str, destination: Database | None = None
-) -> DataFrame:
-    """Build the star schema from the staged lines, load it into a database and verify it there.
-
-    Everything is computed before the first table is dropped. Without a destination, an in-process
-    database stands in, which works in local mode only.
-    """
-    built = star_schema.build_warehouse(read_statement_lines(spark, folder))
-    return _copy_to_database(built.with_fact(materialize(built.fact, "fact")), destination)
-
-
-def _copy_to_database(warehouse: Warehouse, destination: Database | None) -> DataFrame:
-    if destination:
-        return database.write_warehouse_jdbc(warehouse, destination)
-    with database.in_process_database(warehouse.fact.sparkSession) as stand_in:
-        return database.write_warehouse_jdbc(warehouse, stand_in)
-
-
 def write_warehouse(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Copy a stored warehouse over the one in a target, and give the copy's checksums."""
-    source = read_warehouse(spark, folder, verify=True)
-    return audit.table_checksums(tables.write_warehouse(source, open_target(spark, target)))
-
+    """Copy a stored warehouse over the one in a target, and give the copy's checksums.
 
-def write_warehouse_jdbc(
-    spark: SparkSession, folder: str, destination: Database | None = None
-) -> DataFrame:
-    """Copy a stored warehouse to a database, and give the verified checksums of what arrived."""
-    return _copy_to_database(read_warehouse(spark, folder, verify=True), destination)
+    The record of loaded files, the origins and the quarantine are copied with it.
+    """
+    return audit.table_checksums(tables.copy_warehouse(folder, open_target(spark, target)))
 
 
 def build_dim_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,8 +145,7 @@ def upsert_dimensions(spark: SparkSession, folder: str, target: str | None = Non
         table = dimension.table
         if table not in store:
             store.replace(table, stored[table])
-        known, added = star_schema.match_members(clean, dimension, store.read(table))
-        store.append(table, added)
+        known, added = loading.merge_members(store, clean, dimension)
         return audit.merge_outcomes(dimension, store.read(table), known, added)
 
     outcomes = concurrently(spark, merge, DIMENSIONS)
@@ -183,20 +158,21 @@ def append_statements(spark: SparkSession, folder: str, target: str | None = Non
 
     An empty target starts as a copy of the stored warehouse. Files loaded before are skipped.
     """
-    store = open_target(spark, target)
-    if FACT not in store:
-        tables.write_warehouse(read_warehouse(spark, folder, verify=True), store)
+    store = tables.working_copy(spark, folder, target)
     loading.append_statements(store, read_statement_lines(spark, folder))
     return store.read(FACT)
 
 
 def append_statement_files(
-    spark: SparkSession, landing: str, target: str, strict: bool = False
+    spark: SparkSession, landing: Landing | str, target: str, strict: bool = False
 ) -> DataFrame:
-    """Add the files below a landing folder that a target's warehouse lacks, and give its sizes."""
+    """Add the files below a landing folder that a target's warehouse lacks, and give its sizes.
+
+    A file stays in the quarantine until a readable one of its name is offered.
+    """
     parsed = parse_folder(spark, landing, strict=strict)
     store = TableStore(spark, target)
-    store.replace(REJECTED_FILES, extraction.rejected_files(parsed))
+    loading.update_quarantine(store, parsed)
     loading.append_statements(store, extraction.statement_lines(parsed))
     return audit.table_counts(Warehouse(store.read))
 

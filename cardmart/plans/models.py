@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmart.models import card_segments, merchant_categories, spend_forecast, unusual_purchases
-from cardmart.sources.tables import publish, read_warehouse
+from cardmart.sources.publishing import publish
+from cardmart.sources.tables import read_warehouse
 
 log = logging.getLogger(__name__)
 
@@ -43,13 +44,20 @@ def segment_cards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forecast_card_spend(
-    spark: SparkSession, folder: str, target: str | None = None, month: date = date(2024, 1, 1)
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    month: date = date(2024, 1, 1),
+    lags: int = 6,
 ) -> DataFrame:
     """Forecast each card's spend in a month, and compare its error with repeating last month."""
-    forecasts = spend_forecast.forecast_card_spend(read_warehouse(spark, folder), month)
+    forecasts = spend_forecast.forecast_card_spend(read_warehouse(spark, folder), month, lags)
     return _publish_evaluated(SPEND_FORECASTS, forecasts, spend_forecast.forecast_errors, target)
 
 
-def score_unusual_purchases(spark: SparkSession, folder: str) -> DataFrame:
-    """Rank the purchases that break their card's habits, with the reason for each."""
-    return unusual_purchases.score_unusual_purchases(read_warehouse(spark, folder))
+def score_unusual_purchases(
+    spark: SparkSession, folder: str, alert_share: float = 0.01, min_score: float = 0
+) -> DataFrame:
+    """Rank all purchases by how far they break their card's habits, and flag the first for review."""
+    warehouse = read_warehouse(spark, folder)
+    return unusual_purchases.score_unusual_purchases(warehouse, alert_share, min_score)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cardmart.functions.money import money_sum
 from cardmart.operators import reports
-from cardmart.sources.tables import publish, read_warehouse, register_views
+from cardmart.sources.publishing import publish
+from cardmart.sources.tables import read_warehouse, register_views
 
 # Each report, and the column whose sum reconciles its published copy.
 _CONTROL_COLUMNS = {

@@ -1,13 +1,5 @@
-WITH ids AS (SELECT dimensao, chave, final_cartao, min(id) AS id FROM {{upsert_dimensions}} GROUP BY ALL)
+WITH clean AS {{clean_statements}}
 FROM fato_transacao
 UNION ALL
-SELECT (SELECT coalesce(max(id_transacao), 0) FROM fato_transacao)
-           + row_number() OVER (ORDER BY arquivo_origem, linha_origem),
-       dates.id, cards.id, categories.id, merchants.id,
-       valor_brl, valor_usd, cotacao, parcela_texto, num_parcela, total_parcelas
-FROM {{clean_statements}} AS lines
-JOIN ids AS dates ON dates.dimensao = 'dim_data' AND dates.chave IS NOT DISTINCT FROM data_completa::VARCHAR
-JOIN ids AS cards ON cards.dimensao = 'dim_titular' AND cards.chave = nome_titular
-    AND cards.final_cartao = lines.final_cartao
-JOIN ids AS categories ON categories.dimensao = 'dim_categoria' AND categories.chave = nome_categoria
-JOIN ids AS merchants ON merchants.dimensao = 'dim_estabelecimento' AND merchants.chave = nome_estabelecimento
+SELECT (SELECT coalesce(max(id_transacao), 0) FROM fato_transacao) + place, * EXCLUDE (place, arquivo_origem, linha_origem)
+FROM {{added_facts}}

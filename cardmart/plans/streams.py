@@ -7,18 +7,17 @@ is stopped. Each stream needs a target of its own.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardmart.session import default_settings
-from cardmart.sources.landing import small_file_settings
+from cardmart.sources.landing import Landing
 from cardmart.streaming import aggregates, ingestion
 from cardmart.streaming.runner import read_deliveries
 
 
 def stream_statement_files(
-    spark: SparkSession, landing: str, target: str, every: str | None = None
+    spark: SparkSession, landing: Landing | str, target: str, every: str | None = None
 ) -> DataFrame:
     """Append the cleaned lines of statement files as they land, each file exactly once."""
-    with default_settings(spark, small_file_settings(spark)):
-        return ingestion.statement_files(spark, landing).run(target, every)
+    stream = ingestion.statement_files(spark, Landing.of(landing), f"{target}/arquivos_recebidos")
+    return stream.run(target, every)
 
 
 def stream_packed_files(

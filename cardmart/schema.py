@@ -47,6 +47,15 @@ FACT = "fato_transacao"
 # Bookkeeping tables that loads keep beside the data.
 LOADED_FILES = "arquivos_carregados"
 REJECTED_FILES = "arquivos_rejeitados"
+ORIGINS = "fato_origem"
+
+_REISSUED_LINE = {
+    "arquivo_origem": "string",
+    "versao": "int",
+    "linha_origem": "bigint",
+    "recebido_em": "timestamp_ntz",
+    **dict.fromkeys(TEXT_COLUMNS, "string"),
+}
 
 TABLE_COLUMNS = {
     "statement_files": {
@@ -60,13 +69,8 @@ TABLE_COLUMNS = {
         "recebido_em": "timestamp_ntz",
         **dict.fromkeys(TEXT_COLUMNS, "string"),
     },
-    "statement_reissues": {
-        "arquivo_origem": "string",
-        "versao": "int",
-        "linha_origem": "bigint",
-        "recebido_em": "timestamp_ntz",
-        **dict.fromkeys(TEXT_COLUMNS, "string"),
-    },
+    "statement_reissues": _REISSUED_LINE,
+    "stored_reissues": _REISSUED_LINE,
     "dim_data": {
         "id_data": "bigint",
         "data_completa": "date",
@@ -90,6 +94,12 @@ TABLE_COLUMNS = {
         "num_parcela": "int",
         "total_parcelas": "int",
     },
+    ORIGINS: {
+        "id_transacao": "bigint",
+        "arquivo_origem": "string",
+        "linha_origem": "bigint",
+        "versao": "int",
+    },
 }
 FACT_COLUMNS = tuple(TABLE_COLUMNS[FACT])
 FACT_VALUES = tuple(name for name in FACT_COLUMNS if not name.startswith("id_"))
@@ -100,6 +110,11 @@ def schema_of(table: str) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in TABLE_COLUMNS[table].items())
 
 
+def id_of(table: str) -> str:
+    """The column that identifies the rows of a warehouse table."""
+    return next(iter(TABLE_COLUMNS[table]))
+
+
 @dataclass(frozen=True)
 class Dimension:
     """A dimension table, the id through which the fact points at it, and its natural key."""

@@ -9,16 +9,18 @@ never deletes anything. One job at a time may write to a target.
 import json
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardmart.session import concurrently, hadoop_path
+from cardmart.session import concurrently, hadoop_path, write_text
 
-# A table that is read whole for every small write is compacted when it has this many folders.
-MAX_FOLDERS = 16
+# So many folders of one generation are merged into one of the next. After n appends a table has at
+# most this many folders per power of it in n, and a row has been rewritten once per power.
+FOLDERS_PER_MERGE = 8
 
 
 class TableStore:
@@ -29,9 +31,9 @@ class TableStore:
 
     def __init__(self, spark: SparkSession, target: str):
         self.spark = spark
-        self.target = target.rstrip("/")
-        commits = [name for name in self._children("_commits") if name.endswith(".json")]
-        self.version = max((int(name.removesuffix(".json")) for name in commits), default=0)
+        location, file_system = hadoop_path(spark, target)
+        self.target = file_system.makeQualified(location).toString()
+        self.version = self._latest_version()
         latest = self._read_commit() if self.version else {"tables": {}, "notes": {}}
         self._tables = latest["tables"]
         self.notes = latest["notes"]
@@ -56,55 +58,65 @@ class TableStore:
         if not key:
             return rows
         columns = [name for name in rows.columns if name != "_version"]
-        if len(entry["folders"]) > 1:
+        if len(folders or entry["folders"]) > 1:
             values = F.struct(*(name for name in columns if name not in key))
             newest = rows.groupBy(*key).agg(F.max_by(values, "_version").alias("_newest"))
             rows = newest.select(*key, "_newest.*")
         return rows.select(*columns)
 
-    def replace(self, table: str, rows: DataFrame) -> None:
-        """Make rows the whole content of a table. Sorted rows stay sorted across its part files."""
-        self._tables[table] = {
-            "schema": rows.schema.jsonValue(),
-            "folders": [self._write(table, rows)],
-        }
+    def folders_of(self, table: str, choose: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """The folders that hold any of the rows which ``choose`` picks from a table."""
+        folder = F.expr("element_at(split(_metadata.file_path, '/'), -2)")
+        chosen = choose(self.read(table).withColumn("_folder", folder))
+        names = {name for (name,) in chosen.select("_folder").distinct().collect()}
+        return [path for path in self.folders(table) if path.rpartition("/")[2] in names]
+
+    def replace(self, table: str, rows: DataFrame, order: Sequence[str] = ()) -> None:
+        """Make rows the whole content of a table. Sorted rows stay sorted across its part files.
+
+        With ``order``, each file of this and of later writes covers its own range of those columns,
+        so that Parquet's statistics let a filter on them skip the other files.
+        """
+        folder = self._write(table, rows, order)
+        entry = {"schema": rows.schema.jsonValue(), "order": list(order), "folders": [folder]}
+        self._tables[table] = entry
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace independent tables, writing them side by side."""
         concurrently(self.spark, lambda table: self.replace(table, tables[table]), tables)
 
-    def append(self, table: str, rows: DataFrame, instead_of: Sequence[str] = ()) -> str:
-        """Add rows to a table, optionally in place of some of its folders; returns their folder."""
+    def append(
+        self, table: str, rows: DataFrame, instead_of: Sequence[str] = (), order: Sequence[str] = ()
+    ) -> str:
+        """Add rows to a table, optionally in place of some of its folders; returns their folder.
+
+        ``order`` is that of ``replace``, for a table that does not exist yet.
+        """
         if table not in self:
-            self.replace(table, rows)
+            self.replace(table, rows, order)
         else:
-            entry = self._tables[table]
-            added = self._write(table, self._aligned(table, rows))
-            kept = [name for name in entry["folders"] if f"{self.target}/{name}" not in instead_of]
-            entry["folders"] = [*kept, added]
+            if not instead_of:
+                self._merge_small_folders(table)
+            self._add_folder(table, rows, instead_of)
         return self.folders(table)[-1]
 
-    def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Insert or overwrite one row per key, at most once per commit; returns the rows as stored.
+    def upsert(
+        self, table: str, rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()
+    ) -> None:
+        """Insert or overwrite one row per key, at most once per commit.
 
         Only the given rows are written, and reading keeps the newest row of each key.
         """
-        self.compact_if_fragmented(table)
-        folder = self.append(table, rows.withColumn("_version", F.lit(self.version + 1)))
+        self.append(table, rows.withColumn("_version", F.lit(self.version + 1)), order=order)
         self._tables[table]["key"] = list(key)
-        return self.spark.read.schema(rows.schema).parquet(folder)
 
-    def compact(self, table: str) -> None:
-        """Rewrite a table that many small writes have grown as one folder with the same rows."""
-        rows = self.read(table)
+    def compact(self, table: str, newest: int = 0) -> None:
+        """Rewrite a table, or only so many of its newest folders, as one with the same rows."""
+        folders = self.folders(table)[-newest:]
+        rows = self.read(table, folders)
         if self._entry(table).get("key"):
             rows = rows.withColumn("_version", F.lit(self.version))
-        self.append(table, rows, instead_of=self.folders(table))
-
-    def compact_if_fragmented(self, table: str) -> None:
-        """Keep the cost of reading a table from growing with the number of writes to it."""
-        if table in self and len(self.folders(table)) >= MAX_FOLDERS:
-            self.compact(table)
+        self._add_folder(table, rows, folders, promotion=1)
 
     def rename(self, table: str, new_name: str) -> None:
         """Give a table another name, in place of any table of that name. No file moves."""
@@ -118,14 +130,10 @@ class TableStore:
     def commit(self, **notes) -> None:
         """Show readers all changes since the last commit at once."""
         self.notes.update(notes)
-        draft, file_system = self._path(f"_commits/{uuid.uuid4().hex}.draft")
-        stream = file_system.create(draft, False)
-        try:
-            stream.write(
-                bytearray(json.dumps({"tables": self._tables, "notes": self.notes}), "ascii")
-            )
-        finally:
-            stream.close()
+        name = f"_commits/{uuid.uuid4().hex}.draft"
+        content = json.dumps({"tables": self._tables, "notes": self.notes})
+        write_text(self.spark, f"{self.target}/{name}", content)
+        draft, file_system = self._path(name)
         final, _ = self._path(_commit_file(self.version + 1))
         if file_system.exists(final) or not file_system.rename(draft, final):
             raise RuntimeError(f"another job has written to {self.target}; run this one again")
@@ -157,12 +165,44 @@ class TableStore:
             raise ValueError(f"{table} has the columns {expected}, not {dict(rows.dtypes)}")
         return rows.select(*expected)
 
-    def _write(self, table: str, rows: DataFrame) -> str:
+    def _merge_small_folders(self, table: str) -> None:
+        entry = self._tables[table]
+        while len(newest := entry["folders"][-FOLDERS_PER_MERGE:]) == FOLDERS_PER_MERGE:
+            first, *later = (entry.get("generations", {}).get(name, 0) for name in newest)
+            if first > min(later):
+                break
+            self.compact(table, FOLDERS_PER_MERGE)
+
+    def _add_folder(
+        self, table: str, rows: DataFrame, instead_of: Sequence[str], promotion: int = 0
+    ) -> None:
+        entry = self._tables[table]
+        added = self._write(table, self._aligned(table, rows), entry.get("order", ()))
+        gone = [name for name in entry["folders"] if f"{self.target}/{name}" in instead_of]
+        generations = entry.setdefault("generations", {})
+        generations[added] = max([0, *(generations.pop(name, 0) for name in gone)]) + promotion
+        entry["folders"] = [*(name for name in entry["folders"] if name not in gone), added]
+
+    def _write(self, table: str, rows: DataFrame, order: Sequence[str]) -> str:
         # A suffix such as ".pending" is left out, because the table may be renamed without it.
         folder = f"{table.partition('.')[0]}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
+        if order:
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         rows.write.parquet(f"{self.target}/{folder}")
         return folder
 
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a few looks find the last one without listing them all."""
+
+        def is_free(version: int) -> bool:
+            location, file_system = self._path(_commit_file(version))
+            return not file_system.exists(location)
+
+        bound = 1
+        while not is_free(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, bound // 2 + 1, key=is_free) - 1
+
     def _path(self, below: str):
         return hadoop_path(self.spark, f"{self.target}/{below}")
 

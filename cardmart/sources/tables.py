@@ -9,6 +9,8 @@ from cardmart.schema import (
     DIMENSIONS,
     FACT,
     LOADED_FILES,
+    ORIGINS,
+    REJECTED_FILES,
     TABLE_COLUMNS,
     WAREHOUSE_TABLES,
     schema_of,
@@ -17,6 +19,13 @@ from cardmart.session import concurrently, hadoop_path, scratch_folder, spread
 from cardmart.sources.store import TableStore
 from cardmart.warehouse import Warehouse
 
+# Ids follow the dates, so in this order a date slicer opens only the files of its period.
+FACT_ORDER = (DATE.id, "id_transacao")
+# The note with the highest id that each table has ever had.
+HIGHEST_IDS = "highest_ids"
+
+_BOOKKEEPING = (LOADED_FILES, REJECTED_FILES, ORIGINS)
+
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The file or folder ``<folder>/<table>.parquet`` under the table's declared schema."""
@@ -81,34 +90,43 @@ def open_target(spark: SparkSession, target: str | None) -> TableStore:
     return TableStore(spark, target or scratch_folder(spark, "target"))
 
 
-def in_storage_order(fact: DataFrame) -> DataFrame:
-    """Sort each file of a fact by date id, so that Parquet's statistics let a scan skip periods."""
-    return fact.sortWithinPartitions(DATE.id)
-
-
 def write_warehouse(
     warehouse: Warehouse,
     target: TableStore | str,
     bookkeeping: Mapping[str, DataFrame] | None = None,
+    highest_ids: Mapping[str, int] | None = None,
 ) -> Warehouse:
     """Replace a target's dimensions and then its fact in one commit, and return them as stored.
 
-    ``bookkeeping`` tables are committed with them. An earlier list of loaded files is void.
+    ``bookkeeping`` tables are committed with them, and those of the earlier warehouse are void.
     """
     store = TableStore(warehouse.fact.sparkSession, target) if isinstance(target, str) else target
     dimensions = {dimension.table: warehouse[dimension.table] for dimension in DIMENSIONS}
-    store.forget(LOADED_FILES)
+    for table in _BOOKKEEPING:
+        store.forget(table)
     store.replace_all({**dimensions, **(bookkeeping or {})})
-    store.replace(FACT, in_storage_order(warehouse.fact))
-    store.commit()
+    store.replace(FACT, warehouse.fact, FACT_ORDER)
+    store.commit(**{HIGHEST_IDS: dict(highest_ids or {})})
     return Warehouse(store.read)
 
 
-def publish(spark: SparkSession, tables: Mapping[str, DataFrame], target: str | None) -> TableStore:
-    """Replace some tables of a target in one commit."""
+def copy_warehouse(folder: str, target: TableStore) -> Warehouse:
+    """Copy a warehouse with all that it knows of its past, so that loads can go on in the copy."""
+    spark = target.spark
+    source = TableStore(spark, folder)
+    bookkeeping = {table: source.read(table) for table in _BOOKKEEPING if table in source}
+    location, file_system = hadoop_path(spark, f"{folder}/{ORIGINS}.parquet")
+    if not source.version and file_system.exists(location):
+        bookkeeping[ORIGINS] = read_table(spark, folder, ORIGINS)
+    warehouse = read_warehouse(spark, folder, verify=True)
+    return write_warehouse(warehouse, target, bookkeeping, source.notes.get(HIGHEST_IDS))
+
+
+def working_copy(spark: SparkSession, folder: str, target: str | None) -> TableStore:
+    """A target that holds a warehouse: its own, or else a new copy of the one in a folder."""
     store = open_target(spark, target)
-    store.replace_all(tables)
-    store.commit()
+    if FACT not in store:
+        copy_warehouse(folder, store)
     return store
 
 

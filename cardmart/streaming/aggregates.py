@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from cardmart.functions.money import money_sum, ratio
 from cardmart.functions.paths import account, due_date
-from cardmart.operators.cleaning import clean_statements
+from cardmart.operators.cleaning import clean_statements, parsed_once
 from cardmart.operators.joins import lookup
 from cardmart.operators.ordering import top_per_group
 from cardmart.operators.reissues import VERSION_KEY, block_totals, current_totals
 from cardmart.operators.star import purchases
 from cardmart.schema import NO_CATEGORY
+from cardmart.session import materialize
 from cardmart.sources.store import TableStore
 from cardmart.streaming.runner import Stream
 
@@ -34,7 +35,8 @@ def _upserted(table: str, groups: DataFrame, key: Sequence[str]) -> Stream:
 
 
 def _dated_purchases(lines: DataFrame) -> DataFrame:
-    return purchases(clean_statements(lines)).where("data_completa IS NOT NULL")
+    clean = parsed_once(clean_statements(lines), "valor_brl", "data_completa")
+    return purchases(clean).where("data_completa IS NOT NULL")
 
 
 def holder_month_spend(lines: DataFrame) -> Stream:
@@ -84,13 +86,21 @@ def top_merchants(lines: DataFrame, n: int = 10) -> Stream:
 
 
 def reissue_upsert(reissues: DataFrame) -> Stream:
-    """The totals of each corrected statement's highest version, despite repeats and disorder."""
+    """The totals of each corrected statement's highest version, despite repeats and disorder.
+
+    Blocks are stored by due month, so a batch reads only those of the months that it corrects.
+    """
     key = ["arquivo_origem"]
 
-    def write(store: TableStore, changed: DataFrame) -> None:
-        stored = store.upsert(REISSUED_BLOCKS, changed, [*VERSION_KEY, "bloco"])
-        files = stored.select(*key).distinct()
-        blocks = lookup(store.read(REISSUED_BLOCKS), files, key, "left_semi")
+    def write(store: TableStore, batch: DataFrame) -> None:
+        month = F.coalesce(F.year(due_date()) * 100 + F.month(due_date()), F.lit(0))
+        changed = materialize(batch.withColumn("mes_vencimento", month), "changed")
+        order = ["mes_vencimento", *VERSION_KEY, "bloco"]
+        store.upsert(REISSUED_BLOCKS, changed, order, order)
+
+        (months,) = changed.select(F.collect_set("mes_vencimento")).first()
+        recent = store.read(REISSUED_BLOCKS).where(F.col("mes_vencimento").isin(months))
+        blocks = lookup(recent, changed.select(*key).distinct(), key, "left_semi")
         store.upsert(CURRENT_STATEMENTS, current_totals(blocks), key)
 
     return Stream(CURRENT_STATEMENTS, block_totals(reissues), "update", write)

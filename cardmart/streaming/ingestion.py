@@ -1,6 +1,8 @@
 """Streams that load arriving statements."""
 
 from collections.abc import Callable
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,17 +11,22 @@ from cardmart.operators.cleaning import clean_statements
 from cardmart.operators.extraction import parse_files, rejected_files, statement_lines
 from cardmart.schema import FACT, FACT_VALUES, LINE_KEY, NATURAL_KEYS, REJECTED_FILES, TEXT_COLUMNS
 from cardmart.session import materialize
-from cardmart.sources.landing import parse_landed, stream_folder
+from cardmart.sources.landing import Landing, announce_arrivals, stream_arrivals
 from cardmart.sources.store import TableStore
 from cardmart.streaming.runner import Stream
 
 CLEAN_LINES = "linhas_limpas"
 
 
-def statement_files(spark: SparkSession, landing: str, files_per_batch: int = 100_000) -> Stream:
-    """Append the cleaned lines of each statement file that lands; quarantine unreadable files."""
-    arriving = stream_folder(spark, landing, files_per_batch=files_per_batch)
-    return _cleaned(arriving, lambda files: parse_landed(files, landing))
+def statement_files(
+    spark: SparkSession, landing: Landing, notices: str, files_per_batch: int = 100_000
+) -> Stream:
+    """Append the cleaned lines of each statement file that lands; quarantine unreadable files.
+
+    New files are announced in the folder ``notices``, which belongs to this stream alone.
+    """
+    stream = _cleaned(stream_arrivals(spark, notices, files_per_batch), landing.parse)
+    return replace(stream, poll=partial(announce_arrivals, spark, landing, notices))
 
 
 def packed_files(files: DataFrame) -> Stream:
@@ -40,11 +47,12 @@ def _cleaned(files: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> Strea
 def warehouse_load(lines: DataFrame) -> Stream:
     """Grow a star schema from a stream of raw lines. An id never changes once it is given.
 
-    Ids depend on the order of arrival, so this fact also records each line's file and position.
+    The target may hold a batch load, and batch appends skip the files that the stream has had. A
+    file may span batches, so the stream itself adds every line that it is given.
     """
 
     def write(store: TableStore, batch: DataFrame) -> None:
         # A batch can only be read whole; stored, each dimension reads just its own columns.
-        extend_warehouse(store, materialize(batch, "batch"), lineage=True)
+        extend_warehouse(store, materialize(batch, "batch"))
 
     return Stream(FACT, lines.select(*LINE_KEY, *TEXT_COLUMNS), "append", write)

@@ -31,6 +31,11 @@ def read_deliveries(
     return reader.parquet(inbox, recursiveFileLookup=True)
 
 
+def _seconds(spark: SparkSession, interval: str) -> int:
+    length = "SELECT unix_seconds(timestamp_seconds(0) + CAST(? AS INTERVAL))"
+    return max(1, spark.sql(length, [interval]).first()[0])
+
+
 @dataclass(frozen=True)
 class Stream:
     """Streaming ``rows``, and how to ``write`` a batch of them so that ``table`` stays current.
@@ -38,12 +43,14 @@ class Stream:
     After a failure Spark offers the last batch again. In append mode that batch is skipped, because
     its number was committed together with the tables. In update mode it has to run again to save
     its state, but its rows are whole totals rather than increments, so rewriting them does no harm.
+    A source that has to be told of new input gets that from ``poll``, once in every interval.
     """
 
     table: str
     rows: DataFrame
     mode: Literal["append", "update"]
     write: Callable[[TableStore, DataFrame], object]
+    poll: Callable[[], object] = lambda: None
 
     def start(self, target: str, every: str | None = None) -> StreamingQuery:
         """Start or resume, with a batch ``every`` interval or else until the input is used up."""
@@ -67,7 +74,14 @@ class Stream:
     def run(self, target: str, every: str | None = None) -> DataFrame:
         """Run until the stream stops, and give its table, which is empty if nothing has arrived."""
         spark = self.rows.sparkSession
-        self.start(target, every).awaitTermination()
+        self.poll()
+        query = self.start(target, every)
+        try:
+            while every and not query.awaitTermination(_seconds(spark, every)):
+                self.poll()
+            query.awaitTermination()
+        finally:
+            query.stop()
         store = TableStore(spark, target)
         if self.table not in store:
             self.write(store, spark.createDataFrame([], self.rows.schema).limit(0))

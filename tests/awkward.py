@@ -56,7 +56,7 @@ _PATHS = [
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     lines = [line for path in _PATHS for line in _statement(rng, path)]
-    return {
+    tables = {
         "statement_files": [
             _file(rng, path) for path in [*_PATHS, "conta_1/fatura_x.csv", "a.txt"]
         ],
@@ -64,6 +64,18 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "statement_reissues": _reissues(rng, lines),
         **_warehouse(rng),
     }
+    old = [f"conta_0/Fatura_{day}.csv" for day in ("2023-08-31", "2023-09-01", "2023-02-30")]
+    ids = [*(row["id_transacao"] for row in tables["fato_transacao"][50:]), 200_000]
+    origins = [
+        {
+            "id_transacao": id_transacao,
+            "arquivo_origem": rng.choice([*_PATHS, *old]),
+            "linha_origem": position,
+            "versao": rng.choice([1] * 40 + [3]),
+        }
+        for position, id_transacao in enumerate(ids, 1)
+    ]
+    return {**tables, "fato_origem": origins, "stored_reissues": _reissues(rng, lines)}
 
 
 def _texts(rng: random.Random) -> dict:

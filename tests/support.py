@@ -4,6 +4,7 @@ import io
 import math
 import os
 import threading
+from collections import Counter
 from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
@@ -49,6 +50,8 @@ _LINE = {
 
 
 def sample_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -84,6 +87,20 @@ def losing_shuffle_output(spark: SparkSession, times: int = 12):
         losses.result()
 
 
+@contextmanager
+def counting_rows(spark: SparkSession):
+    """Gives a counter that afterwards has the rows ``read`` and ``shuffled`` inside the block."""
+    context = spark.sparkContext._jsc.sc()
+    first, counts = context.dagScheduler().nextJobId(), Counter()
+    yield counts
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().nextJobId()))
+    for stage in {stage for job in jobs if job for stage in job.stageIds}:
+        attempt = context.statusStore().lastStageAttempt(stage)
+        counts.update(read=attempt.inputRecords(), shuffled=attempt.shuffleWriteRecords())
+
+
 def arrow_table(table: str, records: Iterable[Mapping]) -> pa.Table:
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in TABLE_COLUMNS[table].items()})
     return pa.Table.from_pylist(list(records), schema)
@@ -167,6 +184,12 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def _kind(type_name: str) -> str:
+    """A type without its width, which the two engines choose differently for sums and counts."""
+    name = type_name.lower().partition("(")[0]
+    return "integer" if "int" in name else {"varchar": "string"}.get(name, name)
+
+
 def _same(ours, theirs) -> bool:
     if isinstance(ours, float) and isinstance(theirs, float | Decimal):
         return math.isclose(ours, theirs, rel_tol=1e-12)
@@ -178,6 +201,8 @@ def assert_same_as_sql(
 ) -> None:
     answer = connection.sql(sql)
     assert result.columns == answer.columns, f"{result.columns} instead of {answer.columns}"
+    kinds = [_kind(kind) for _, kind in result.dtypes], [_kind(str(kind)) for kind in answer.types]
+    assert kinds[0] == kinds[1], f"{kinds[0]} instead of {kinds[1]}"
     ours, theirs = rows_of(result), answer.fetchall()
     assert len(ours) == len(theirs), f"{len(ours)} rows instead of {len(theirs)}"
     if not ordered:

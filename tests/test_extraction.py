@@ -8,11 +8,13 @@ from cardmart.operators import extraction
 from cardmart.operators.extraction import MISSING_TOKENS, UnreadableStatements, parse_files
 from cardmart.operators.large_files import cut_into_blocks
 from cardmart.plans.extraction import scan_statements
-from cardmart.schema import FILE_HEADERS, REJECTED_FILES
-from cardmart.session import session_settings
-from cardmart.sources.landing import parse_folder
+from cardmart.plans.loads import load_warehouse
+from cardmart.plans.streams import stream_statement_files
+from cardmart.schema import FILE_HEADERS, ORIGINS, REJECTED_FILES
+from cardmart.sources.landing import Landing, parse_folder
 from cardmart.sources.store import TableStore
-from tests.support import HEADER, arrow_table, land, rows_of
+from cardmart.sources.tables import read_statement_files
+from tests.support import HEADER, arrow_table, land, rows_of, sample_folder
 
 BYTE_ORDER_MARK = chr(0xFEFF)
 RECORD = "05/01/2030;ANA LIMA;0042;Mercado;LOJA A;Única;0;0;10.00"
@@ -108,12 +110,52 @@ def test_files_cut_into_blocks_are_read_like_whole_ones(spark, lines_per_block):
     assert read_by_spark(parsed) == read_by_hand(files)
 
 
-def test_large_files_in_a_folder_are_read_in_splits(spark, tmp_path):
+def quarantined_texts(rejected):
+    texts = {}
+    for path, _, _, text in sorted(rows_of(rejected)):
+        texts[path] = texts.get(path, "") + text
+    return texts
+
+
+@pytest.mark.parametrize("limit", [150, extraction.LARGE_FILE_BYTES])
+def test_a_folder_gives_the_same_on_both_sides_of_the_size_limit(spark, tmp_path, limit):
     long_file = HEADER + "".join(f'\r\n{n};"two\r\nlines ""{n}""";x' for n in range(2000))
-    files = {**random_files(60), "conta 1+%20ç/Fatura_longa.csv": BYTE_ORDER_MARK + long_file}
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        parsed = parse_folder(spark, land(tmp_path / "in box", files), large_file_bytes=150)
-    assert read_by_spark(parsed) == read_by_hand(files)
+    files = {
+        **random_files(60),
+        "conta 1+%20ç/Fatura_longa.csv": BYTE_ORDER_MARK + long_file,
+        "Fatura_cortada.csv": BYTE_ORDER_MARK + long_file[:-4],
+        "Fatura_retorno.csv": f"{HEADER}\n{RECORD}\r",
+    }
+    landing = Landing(land(tmp_path / "in box", files), large_file_bytes=limit)
+    parsed = parse_folder(spark, landing)
+    verdicts, lines = read_by_hand(files)
+    assert read_by_spark(parsed) == (verdicts, lines)
+    assert quarantined_texts(extraction.rejected_files(parsed)) == {
+        path: files[path] for path in files if verdicts[path] not in ("ok", "outro_layout")
+    }
+
+
+@pytest.mark.parametrize("job", [scan_statements, load_warehouse, stream_statement_files])
+def test_no_folder_name_hides_a_statement_and_empty_files_are_quarantined(spark, tmp_path, job):
+    folders = ["a", "_b", ".c", "cartão", "x=1/_y/.z", "d:e[*]", "/".join("f" * 15)]
+    files = {f"{folder}/Fatura_1.csv": f"{HEADER}\n{RECORD}" for folder in folders}
+    landing, target = land(tmp_path / "_é", {**files, "_b/Fatura_2.csv": ""}), str(tmp_path / "out")
+    lines = job(spark, landing, target)
+
+    store = TableStore(spark, target)
+    sources = store.read(ORIGINS) if job is load_warehouse else lines
+    assert sorted(row.arquivo_origem for row in sources.collect()) == sorted(files)
+    assert rows_of(store.read(REJECTED_FILES)) == [("_b/Fatura_2.csv", "vazio", 0, "")]
+
+
+def test_a_folder_and_a_table_of_the_same_files_have_the_same_quarantine(spark, tmp_path):
+    table = read_statement_files(spark, sample_folder("sf0.01"))
+    folder = land(tmp_path, dict(rows_of(table.select("arquivo_origem", "conteudo"))))
+    landed, packed = (
+        sorted(rows_of(extraction.rejected_files(parsed)))
+        for parsed in (parse_folder(spark, folder), parse_files(table))
+    )
+    assert landed == packed and "vazio" in {row[1] for row in landed}
 
 
 def test_a_huge_quoted_field_is_read_whole(spark):
@@ -146,8 +188,8 @@ def test_layouts_are_combined_by_name_and_bad_files_quarantined(spark, tmp_path)
         ("a b/c+d%41/Fatura_1.csv", 2, None, 'x "y";z', None),
     ]
     assert sorted(rows_of(TableStore(spark, str(tmp_path / "out")).read(REJECTED_FILES))) == [
-        ("Fatura_4.csv", "campos_demais", files["Fatura_4.csv"]),
-        ("Fatura_5.csv", "aspas_abertas", files["Fatura_5.csv"]),
+        ("Fatura_4.csv", "campos_demais", 0, files["Fatura_4.csv"]),
+        ("Fatura_5.csv", "aspas_abertas", 0, files["Fatura_5.csv"]),
     ]
     with pytest.raises(UnreadableStatements, match=r"Fatura_4.csv \(campos_demais\)"):
         scan_statements(spark, str(tmp_path / "in"), strict=True)
@@ -155,7 +197,7 @@ def test_layouts_are_combined_by_name_and_bad_files_quarantined(spark, tmp_path)
 
 def test_a_file_of_zero_bytes_fails_a_strict_scan(spark, tmp_path):
     folder = land(tmp_path, {"Fatura_1.csv": HEADER, "Fatura_2.csv": ""})
-    with pytest.raises(UnreadableStatements, match="1 statement files of zero bytes"):
+    with pytest.raises(UnreadableStatements, match=r"Fatura_2.csv \(vazio\)"):
         parse_folder(spark, folder, strict=True)
 
 

@@ -8,7 +8,7 @@ from cardmart import TableStore, loading, read_warehouse, write_warehouse
 from cardmart.operators.categories import fill_missing_categories
 from cardmart.operators.star_schema import build_warehouse
 from cardmart.plans import loads
-from cardmart.schema import FACT
+from cardmart.schema import FACT, ORIGINS, REJECTED_FILES
 from cardmart.sources.tables import fingerprint, read_statement_lines
 from tests.support import (
     HEADER,
@@ -49,7 +49,7 @@ def test_a_reload_that_dies_before_the_fact_is_hidden_and_then_resumed(
     )
 
     with monkeypatch.context() as broken, pytest.raises(OSError):
-        broken.setattr(loading, "build_fact", fail)
+        broken.setattr(loading, "assemble_star", fail)
         loading.reload(TableStore(spark, target), everything, "night-1")
     assert contents(read_warehouse(spark, target)) == earlier
 
@@ -70,8 +70,7 @@ def test_dimensions_of_an_input_that_has_since_changed_are_not_reused(spark, tmp
     assert rows_of(loads.reload_warehouse(spark, folder, target)) == [(1, "NEW", 1, 10, 1)]
 
 
-def test_appending_keeps_ids_and_skips_loaded_files(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("cardmart.sources.store.MAX_FOLDERS", 3)
+def test_appending_keeps_ids_and_skips_loaded_files(spark, tmp_path):
     target = str(tmp_path / "target")
     landing = land(tmp_path / "in", {"b/Fatura_1.csv": f"{HEADER}\n;;;;M;;0;0;1"})
     loads.load_warehouse(spark, landing, target)
@@ -95,6 +94,22 @@ def test_appending_keeps_ids_and_skips_loaded_files(spark, tmp_path, monkeypatch
     assert len(TableStore(spark, target).folders("dim_estabelecimento")) == 2
 
 
+def test_a_copy_knows_its_files_and_a_quarantine_outlasts_appends(spark, tmp_path):
+    good, original, copy = f"{HEADER}\n;;;;M;;0;0;1", str(tmp_path / "a"), str(tmp_path / "b")
+    landing = land(tmp_path / "in", {"Fatura_1.csv": good, "Fatura_2.csv": "", "Fatura_3.csv": '"'})
+    loads.load_warehouse(spark, landing, original)
+    loads.write_warehouse(spark, original, copy)
+
+    def files_in(table):
+        return sorted(row.arquivo_origem for row in TableStore(spark, copy).read(table).collect())
+
+    mended = land(tmp_path / "mended", {"Fatura_1.csv": good, "Fatura_2.csv": good})
+    loads.append_statement_files(spark, mended, copy)
+    assert read_warehouse(spark, copy).fact.count() == 2
+    assert files_in(ORIGINS) == ["Fatura_1.csv", "Fatura_2.csv"]
+    assert files_in(REJECTED_FILES) == ["Fatura_3.csv"]
+
+
 def test_a_repeated_refresh_counts_nothing_twice(spark, tmp_path):
     target = str(tmp_path / "target")
     first = write_tables(tmp_path / "1", statement_lines=line_records(*statement("a", "X")))

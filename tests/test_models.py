@@ -137,7 +137,8 @@ def test_planted_purchases_lead_the_queue_for_the_right_reason(spark, tmp_path):
         "categoria": purchase(-3, **usual, id_titular=2),
     }
     folder = write_tables(tmp_path, fato_transacao=[*habits, *planted.values()])
-    queue = models.score_unusual_purchases(spark, folder).orderBy("posicao").collect()
+    ranking = models.score_unusual_purchases(spark, folder, min_score=9)
+    queue = ranking.where("alerta").orderBy("posicao").collect()
     assert {row.motivo: row.id_transacao for row in queue} == {
         why: line["id_transacao"] for why, line in planted.items()
     }
@@ -145,6 +146,35 @@ def test_planted_purchases_lead_the_queue_for_the_right_reason(spark, tmp_path):
     assert queue[0].pontuacao >= queue[1].pontuacao >= queue[2].pontuacao
 
 
+def test_all_purchases_are_ranked_and_the_chosen_share_is_flagged(spark):
+    folder = sample_folder("sf0.01")
+    ranking = models.score_unusual_purchases(spark, folder, alert_share=0.002)
+    positions, alerts, scores = zip(*sorted(rows_of(ranking["posicao", "alerta", "pontuacao"])))
+    size = read_warehouse(spark, folder).fact.where("valor_brl > 0").count()
+    flagged = math.ceil(size / 500)
+    assert positions == tuple(range(1, size + 1)) and list(scores) == sorted(scores, reverse=True)
+    assert alerts == (True,) * flagged + (False,) * (size - flagged)
+
+
+def test_the_forecast_learns_from_the_oldest_months_too(spark, tmp_path):
+    days = [date(2022, 1, 1), date(2022, 2, 1), date(2022, 3, 1), date(2023, 12, 1)]
+
+    def forecast(growth):
+        """Two years ago, spend grew by this factor per month. Since then all has been quiet."""
+        history = [
+            purchase(3 * card + n, id_titular=card, id_data=n, valor_brl=400 * card * growth**n)
+            for card in range(1, 30)
+            for n in range(3)
+        ]
+        facts = [*history, purchase(0, id_titular=0, id_data=3, valor_brl=Decimal(1000))]
+        dates = [date_record(n, day) for n, day in enumerate(days)]
+        folder = write_tables(tmp_path / str(growth), dim_data=dates, fato_transacao=facts)
+        forecasts = forecast_card_spend(read_warehouse(spark, folder), date(2024, 1, 1), lags=1)
+        return forecasts.where("id_titular = 0").first().gasto_previsto
+
+    assert forecast(Decimal("0.5")) + 200 < forecast(Decimal(1))
+
+
 def test_every_purchase_gets_a_finite_score(spark, tmp_path):
     warehouse = read_warehouse(spark, write_tables(tmp_path, **awkward_tables(seed=4)))
     with at_scale(spark):
@@ -173,4 +203,4 @@ def test_models_cope_with_little_or_odd_data(spark, tmp_path, size):
         0 <= row.gasto_previsto < math.inf
         for row in models.forecast_card_spend(spark, folder).collect()
     )
-    assert all(row.pontuacao > 9 for row in models.score_unusual_purchases(spark, folder).collect())
+    assert all(row.posicao > 0 for row in models.score_unusual_purchases(spark, folder).collect())

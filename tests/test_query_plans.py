@@ -4,9 +4,19 @@ import re
 
 import pytest
 
+from cardmart import read_warehouse
+from cardmart.operators import trends
 from cardmart.plans import analysis, cleaning, dashboards, exploration, loads, reports
 from cardmart.session import session_settings
-from tests.support import at_scale, plan_of, sample_folder
+from tests.support import (
+    at_scale,
+    counting_rows,
+    line_records,
+    plan_of,
+    purchase,
+    sample_folder,
+    write_tables,
+)
 
 # The JVM does not compile longer methods, and interprets them about ten times more slowly.
 LARGEST_COMPILED_METHOD = 8000
@@ -46,6 +56,34 @@ def test_small_dimensions_cost_the_fact_no_shuffle(spark, folder):
         assert "Exchange hashpartitioning" not in plan_of(job(spark, folder))
 
 
+@pytest.mark.parametrize("job", [reports.overall_kpis, reports.top_categories])
+def test_a_report_with_a_grand_total_scans_the_fact_once(spark, folder, job):
+    assert len(re.findall(r"ReadSchema:.*(valor_brl|id_titular)", plan_of(job(spark, folder)))) == 1
+
+
+@pytest.mark.parametrize("job", [dashboards.dashboard_overview, dashboards.dashboard_behavior])
+def test_a_dashboard_scans_the_fact_once(spark, tmp_path, job):
+    folder = write_tables(tmp_path, fato_transacao=map(purchase, range(5000)))
+    with counting_rows(spark) as rows:
+        job(spark, folder)
+    assert rows["read"] // 5000 == 1 and rows["shuffled"] < 100
+
+
+def test_a_fact_with_large_dimensions_costs_six_scans(spark, tmp_path):
+    folder = write_tables(tmp_path, statement_lines=line_records(*[{}] * 5000))
+    with at_scale(spark), counting_rows(spark) as rows:
+        sizes = loads.build_fact(spark, folder).rdd.glom().map(len).collect()
+    # One for the line numbers, one per dimension and one for the fact. All lines have the same keys.
+    assert rows["read"] // 5000 == 6 and max(sizes) < 1000
+
+
+def test_a_filter_on_amounts_does_not_parse_them_again(spark, folder):
+    summary = trends.category_month_summary(read_warehouse(spark, folder))
+    folded = trends.fold_into_summary(summary, cleaning.clean_statements(spark, folder))
+    plan = plan_of(folded, "formatted")
+    assert "regexp_extract" in plan and not re.search("Condition :.*regexp_extract", plan)
+
+
 def test_rankings_are_cut_before_their_shuffle(spark, folder):
     assert re.search(
         r"WindowGroupLimit.*Partial", plan_of(analysis.top_merchants_per_holder(spark, folder))

@@ -4,19 +4,21 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from cardmart import TableStore, read_warehouse, session, write_warehouse
-from cardmart.plans import loads, maintenance, reports
+from cardmart.plans import dashboards, maintenance, reports
 from cardmart.schema import FACT
-from cardmart.sources.database import (
-    Database,
-    in_process_database,
-    read_warehouse_jdbc,
-    write_warehouse_jdbc,
-)
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, contents, rows_of, write_tables
+from tests.support import (
+    arrow_table,
+    at_scale,
+    contents,
+    in_any_order,
+    rows_of,
+    sample_folder,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -56,7 +58,7 @@ def test_rows_of_another_shape_are_not_appended(spark, tmp_path):
 
 
 def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("cardmart.sources.store.MAX_FOLDERS", 3)
+    monkeypatch.setattr("cardmart.sources.store.FOLDERS_PER_MERGE", 2)
     store, expected = TableStore(spark, str(tmp_path)), {}
     for step in range(6):
         rows = spark.range(step, step + 2).selectExpr(
@@ -71,6 +73,20 @@ def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path, monkeyp
     assert maintenance.list_folders(spark, str(tmp_path)).where("tabela = 'a'").count() == 1
 
 
+def test_appends_keep_few_folders_and_leave_old_rows_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cardmart.sources.store.FOLDERS_PER_MERGE", 3)
+    counts, oldest = [], set()
+    for step in range(14):
+        store = TableStore(spark, str(tmp_path))
+        assert store.version == step
+        store.append("a", spark.range(step, step + 1, 1, 1))
+        store.commit()
+        counts.append(len(store.folders("a")))
+        oldest.add(store.folders("a")[0])
+    assert counts == [1, 2, 3, 2, 3, 4, 3, 4, 5, 2, 3, 4, 3, 4] and len(oldest) == 3
+    assert sorted(rows_of(store.read("a"))) == [(step,) for step in range(14)]
+
+
 def test_a_warehouse_written_twice_reads_back_the_same(spark, awkward, tmp_path):
     original = read_warehouse(spark, awkward)
     for _ in range(2):
@@ -99,38 +115,24 @@ def test_published_reports_keep_their_order_across_part_files(spark, awkward, tm
         assert len(parts) > 1 and stored == rows_of(report(spark, awkward))
 
 
-def test_a_database_returns_every_value_unchanged(spark, awkward):
-    original = read_warehouse(spark, awkward)
-    with in_process_database(spark) as stand_in:
-        for _ in range(2):
-            write_warehouse_jdbc(original, stand_in)
-        in_id_ranges = read_warehouse_jdbc(spark, Database(stand_in.url, connections=3))
-        assert in_id_ranges.fact.rdd.getNumPartitions() == 3
-        assert contents(in_id_ranges) == contents(original)
-
-
-@pytest.mark.parametrize("mishaps", [1, 99])
-def test_rows_that_reach_a_database_twice_never_pass(spark, awkward, monkeypatch, mishaps):
-    write, repeats = DataFrameWriter.jdbc, iter([True] * mishaps)
-
-    def write_with_repeats(writer, url, table, mode, properties):
-        write(writer, url, table, mode, properties)
-        if table == FACT and next(repeats, False):
-            write(writer, url, table, "append", properties)
-
-    monkeypatch.setattr(DataFrameWriter, "jdbc", write_with_repeats)
-    if mishaps == 1:
-        assert (FACT, 1500) in [
-            row[:2] for row in rows_of(loads.write_warehouse_jdbc(spark, awkward))
-        ]
-    else:
-        with pytest.raises(RuntimeError, match="fato_transacao did not arrive unchanged"):
-            loads.write_warehouse_jdbc(spark, awkward)
-
-
-def test_credentials_are_not_printed():
-    # This password is made up for the test.
-    assert "made-up" not in repr(Database("jdbc:example:db", {"password": "made-up"}))
+def test_published_datasets_keep_their_names(spark, awkward, tmp_path):
+    target = tmp_path / "BI data"
+    for folder in (awkward, sample_folder("sf0.001")):
+        current = in_any_order(rows_of(dashboards.calendar_drilldown(spark, folder, str(target))))
+        view = spark.newSession().table("cardmart_bi_data.resumo_calendario")
+        assert in_any_order(rows_of(view)) == current
+
+        files = (target / "_manifests/resumo_calendario/manifest").read_text().split("\n")
+        listed = (tuple(row.values()) for file in files for row in pq.read_table(file).to_pylist())
+        assert in_any_order(listed) == current
+
+
+def test_each_file_of_a_stored_fact_has_its_own_dates(spark, awkward, tmp_path):
+    with at_scale(spark, 4):
+        fact = write_warehouse(read_warehouse(spark, awkward), str(tmp_path)).fact
+    dates = fact.groupBy(F.input_file_name()).agg(F.min("id_data"), F.max("id_data"))
+    edges = [edge for row in sorted(rows_of(dates)) for edge in row[1:]]
+    assert len(edges) == 8 and edges == sorted(edges)
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):

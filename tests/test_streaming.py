@@ -1,6 +1,8 @@
 """Streams give the same tables however their input is batched, and after a crash."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
@@ -8,11 +10,23 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cardmart import TableStore, read_warehouse
-from cardmart.plans import streams
-from cardmart.schema import FACT, REJECTED_FILES
+from cardmart.plans import loads, streams
+from cardmart.schema import FACT, ORIGINS, REJECTED_FILES
+from cardmart.sources.landing import Landing
+from cardmart.sources.tables import working_copy
 from cardmart.streaming import aggregates
 from cardmart.streaming.runner import read_deliveries
-from tests.support import HEADER, arrow_table, contents, in_any_order, land, line_records, rows_of
+from tests.support import (
+    HEADER,
+    arrow_table,
+    contents,
+    counting_rows,
+    in_any_order,
+    land,
+    line_records,
+    rows_of,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -65,7 +79,7 @@ def test_each_file_is_appended_once_despite_a_crash(spark, inbox, target, run, c
 
     places = [row[:2] for row in run(streams.stream_statement_files)]
     assert places == [("a/Fatura_1.csv", 1), ("a/Fatura_1.csv", 2), ("b/Fatura_1.csv", 1)]
-    rejected = TableStore(spark, target).read(REJECTED_FILES).drop("conteudo")
+    rejected = TableStore(spark, target).read(REJECTED_FILES).drop("parte", "conteudo")
     assert rows_of(rejected) == [("b/Fatura_2.csv", "aspas_abertas")]
 
 
@@ -86,6 +100,74 @@ def test_a_growing_warehouse_keeps_its_ids(spark, inbox, target, run, crash):
     assert [row[:5] for row in stored[FACT]] == [(1, 1, 1, 1, 1), (2, 1, 1, 1, 2), (3, 2, 1, 1, 1)]
 
 
+def test_a_backfill_a_stream_and_an_append_fit_together(spark, tmp_path, inbox, target, run):
+    landing = land(tmp_path / "in", {"Fatura_1.csv": f"{HEADER}\nx"})
+    loads.load_warehouse(spark, landing, target)
+    deliver(inbox, {"arquivo_origem": "Fatura_2.csv"})
+    assert len(run(streams.stream_warehouse_load)) == 2
+
+    land(tmp_path / "in", {f"Fatura_{n}.csv": f"{HEADER}\nx" for n in (2, 3)})
+    loads.append_statement_files(spark, landing, target)
+    origins = sorted(rows_of(TableStore(spark, target).read(ORIGINS)))
+    assert origins == [(n, f"Fatura_{n}.csv", 1, 1) for n in (1, 2, 3)]
+
+
+def test_a_batch_shuffles_no_more_for_a_larger_warehouse(spark, tmp_path, inbox):
+    deliver(inbox, {"nome_estabelecimento": "M1"}, {"nome_estabelecimento": "NEW"})
+    shuffled = []
+    for size in (10, 20_000):
+        shops = [{"id_estabelecimento": n, "nome_estabelecimento": f"M{n}"} for n in range(size)]
+        tables = write_tables(tmp_path / str(size), dim_estabelecimento=shops)
+        target = working_copy(spark, tables, str(tmp_path / f"target{size}")).target
+        with counting_rows(spark) as rows:
+            streams.stream_warehouse_load(spark, str(inbox), target)
+        shuffled.append(rows["shuffled"])
+    assert 0 < shuffled[1] == shuffled[0] < 100
+
+
+def test_a_reissue_does_not_read_the_blocks_of_other_months(spark, inbox, target):
+    def statements(month, count):
+        paths = (f"conta_{n}/Fatura_2030-{month}-10.csv" for n in range(count))
+        return ({"arquivo_origem": path, "versao": 2} for path in paths)
+
+    deliver(inbox, *statements("01", 3000), table="statement_reissues")
+    streams.stream_reissue_upsert(spark, str(inbox), target)
+    deliver(inbox, *statements("02", 2), table="statement_reissues")
+    with counting_rows(spark) as rows:
+        totals = streams.stream_reissue_upsert(spark, str(inbox), target)
+    assert totals.count() == 3002 and 0 < rows["read"] < 100 and rows["shuffled"] < 100
+
+
+def test_a_batch_reads_only_its_own_large_files(spark, inbox, target):
+    shuffled = []
+    for name in ("Fatura_1.csv", "Fatura_2.csv"):
+        land(inbox, {name: HEADER + "\nx" * (20_000 if name == "Fatura_1.csv" else 200)})
+        with counting_rows(spark) as rows:
+            landing = Landing(str(inbox), large_file_bytes=400)
+            lines = streams.stream_statement_files(spark, landing, target)
+        shuffled.append(rows["shuffled"])
+    assert lines.count() == 20_200 and shuffled[1] < shuffled[0] / 20
+
+
+def test_a_running_stream_notices_files_as_they_land(spark, inbox, target):
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(streams.stream_statement_files, spark, str(inbox), target, "1 second")
+
+        def wait_for(condition):
+            deadline = time.monotonic() + 120
+            while not condition() and not job.done() and time.monotonic() < deadline:
+                time.sleep(0.1)
+
+        wait_for(lambda: spark.streams.active)
+        land(inbox, {"_new/part": f"{HEADER}\nx"})
+        (inbox / "_new/part").rename(inbox / "_new/Fatura_1.csv")
+        wait_for(lambda: TableStore(spark, target).version)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+        assert job.result().count() == 1
+
+
 def test_old_months_are_revised(inbox, run, crash):
     old = {"data_compra": "01/06/2020"}
     deliver(inbox, old, {"valor_brl": "0"}, {"data_compra": None, "valor_brl": "-3"})
