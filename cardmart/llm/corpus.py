@@ -63,11 +63,6 @@ def without(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     return docs.join(keys, key == keys["key"], "left_anti")
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """Into how many parts the session cuts a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def stored(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a step write its result to shared storage and then free all the disk that it used.
 

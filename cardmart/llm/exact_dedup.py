@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardmart.llm.corpus import SPACES, one_row_per_id, shuffle_partitions
-from cardmart.session import materialize, spread
+from cardmart.llm.corpus import SPACES, one_row_per_id
+from cardmart.session import materialize, shuffle_partitions, spread
 
 # With this many counters per shuffle partition, no shuffled group fills over a quarter of one.
 _COUNTERS_PER_PARTITION = 4
@@ -80,7 +80,7 @@ def _digest_and_rank() -> tuple[Column, Column]:
 
 def _heavy_groups(digests: DataFrame, counters: int | None) -> DataFrame:
     """The true size and winner of each nominated digest that does repeat, ready to broadcast."""
-    counters = counters or _COUNTERS_PER_PARTITION * shuffle_partitions(digests)
+    counters = counters or _COUNTERS_PER_PARTITION * shuffle_partitions(digests.sparkSession)
     nominated = frequent_values(digests.select("text_sha256"), counters)
     groups = (
         digests.join(F.broadcast(nominated), "text_sha256", "left_semi")

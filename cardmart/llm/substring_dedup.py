@@ -30,9 +30,9 @@ from cardmart.llm.arrays import (
     text_chunks,
     window_hashes,
 )
-from cardmart.llm.corpus import named_texts, shuffle_partitions, stored
+from cardmart.llm.corpus import named_texts, stored
 from cardmart.operators.joins import lookup
-from cardmart.session import materialize
+from cardmart.session import materialize, shuffle_partitions
 
 # A mark is a word position with three flags: the window there probes, is a block of the index, or
 # is too common to look up.
@@ -114,7 +114,8 @@ def _layout(texts: DataFrame, block: int) -> tuple[int, np.ndarray]:
     keys = texts.mapInArrow(partial(_survey, block), "key bigint")
     counts = materialize(keys.groupBy("key").count(), "survey")
     seen = counts.select(F.sum("count")).first()[0] or 0
-    buckets = max(shuffle_partitions(texts), math.ceil(seen * _SURVEY_STEP / _WINDOWS_PER_BUCKET))
+    needed = math.ceil(seen * _SURVEY_STEP / _WINDOWS_PER_BUCKET)
+    buckets = max(needed, shuffle_partitions(texts.sparkSession))
     common = counts.where(F.col("count") > max(1, seen / buckets / 4)).select("key").toArrow()
     return buckets, np.sort(common["key"].to_numpy().view(np.uint64))
 
