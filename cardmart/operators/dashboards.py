@@ -43,7 +43,7 @@ def _under_every_choice(cells: DataFrame, slicer: str, attribute: str) -> DataFr
 def _at_two_grains(
     warehouse: Warehouse, shared: list[str], details: list[str], dimension: Dimension
 ) -> tuple[DataFrame, DataFrame]:
-    """Spend by the shared attributes and some details, and by those and a dimension, in one scan."""
+    """From one scan, spend by shared attributes with some details, and with a dimension."""
     calendar = [name for name in (*shared, *details) if name in DATE.attributes]
     rows = with_attributes(warehouse, purchases(warehouse.fact), calendar, keep_orphans=True)
     detailed = F.col("_detailed")

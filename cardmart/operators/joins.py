@@ -34,7 +34,7 @@ def lookup(
 
     hot = F.broadcast(_hot_keys(rows if probe is None else probe, on))
     # Equal keys only hash alike when they have the same type.
-    key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
+    key_hash = F.xxhash64(*(F.col(name).try_cast(dict(rows.dtypes)[name]) for name in on))
 
     def with_ways(side: DataFrame) -> DataFrame:
         tagged = side.withColumn("_key", key_hash).join(hot, "_key", "left")

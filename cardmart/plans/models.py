@@ -58,6 +58,6 @@ def forecast_card_spend(
 def score_unusual_purchases(
     spark: SparkSession, folder: str, alert_share: float = 0.01, min_score: float = 0
 ) -> DataFrame:
-    """Rank all purchases by how far they break their card's habits, and flag the first for review."""
+    """Rank all purchases by how far they break their card's habits, and flag the first few."""
     warehouse = read_warehouse(spark, folder)
     return unusual_purchases.score_unusual_purchases(warehouse, alert_share, min_score)

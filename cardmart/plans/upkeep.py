@@ -1,4 +1,4 @@
-"""Jobs that change a stored warehouse in a target. An empty target starts as a copy of the input."""
+"""Jobs that change the warehouse in a target. An empty target starts as a copy of the input."""
 
 from datetime import date
 from functools import reduce
@@ -41,12 +41,15 @@ def archive_old_statements(
     cutoff: date = date(2023, 9, 1),
 ) -> DataFrame:
     """Move the statements due before a date to an archive, and say where each row is afterwards."""
-    stores = {"ativa": working_copy(spark, folder, target), "arquivada": open_target(spark, archive)}
-    upkeep.archive_statements(*stores.values(), cutoff)
+    live, archived = working_copy(spark, folder, target), open_target(spark, archive)
+    upkeep.archive_statements(live, archived, cutoff)
+    stores = {"ativa": live, "arquivada": archived}
     held = (
-        store.read(table).selectExpr(f"'{table}' AS tabela", f"{id_of(table)} AS id", f"'{place}' AS at")
+        store.read(table).selectExpr(
+            f"'{table}' AS tabela", f"{id_of(table)} AS id", f"'{place}' AS place"
+        )
         for place, store in stores.items()
         for table in WAREHOUSE_TABLES
     )
-    flags = (F.bool_or(F.col("at") == place).alias(place) for place in stores)
+    flags = (F.bool_or(F.col("place") == place).alias(place) for place in stores)
     return reduce(DataFrame.union, held).groupBy("tabela", "id").agg(*flags)

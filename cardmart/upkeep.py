@@ -132,7 +132,7 @@ def archive_statements(live: TableStore, archive: TableStore, cutoff: date) -> N
         fact.join(flags, "id_transacao", "left")
         .select(F.posexplode(F.array(*DIMENSION_IDS)).alias("_dimension", "id"), "_expired")
         .groupBy("_dimension", "id")
-        .agg(F.expr("count(_expired) > 0 AS _copied"), F.expr("count(_expired) = count(*) AS _gone"))
+        .agg(F.expr("any(_expired) AS _copied"), F.expr("count(_expired) = count(*) AS _gone"))
         .where("_copied"),
         "uses",
     )

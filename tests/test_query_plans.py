@@ -73,7 +73,7 @@ def test_a_fact_with_large_dimensions_costs_six_scans(spark, tmp_path):
     folder = write_tables(tmp_path, statement_lines=line_records(*[{}] * 5000))
     with at_scale(spark), counting_rows(spark) as rows:
         sizes = loads.build_fact(spark, folder).rdd.glom().map(len).collect()
-    # One for the line numbers, one per dimension and one for the fact. All lines have the same keys.
+    # One for the line numbers, one per dimension and one for the fact. All lines share their keys.
     assert rows["read"] // 5000 == 6 and max(sizes) < 1000
 
 

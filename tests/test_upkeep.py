@@ -88,7 +88,7 @@ def test_orphans_get_the_lowest_placeholder_or_a_new_one(spark, folder, tmp_path
     assert TableStore(spark, target).version == 2
 
 
-def test_an_interrupted_archiving_loses_nothing_and_frees_no_id(spark, folder, tmp_path, monkeypatch):
+def test_interrupted_archiving_loses_nothing_and_frees_no_id(spark, folder, tmp_path, monkeypatch):
     live, archive = str(tmp_path / "live"), str(tmp_path / "archive")
 
     def fail(*args):

@@ -46,7 +46,8 @@ def star(*facts):
         "fato_transacao": rows,
         "dim_data": [date_record(n, day and date.fromisoformat(day)) for day, n in days],
         "dim_titular": [
-            {"id_titular": n, "nome_titular": card[:-2], "final_cartao": card[-1]} for card, n in cards
+            {"id_titular": n, "nome_titular": card[:-2], "final_cartao": card[-1]}
+            for card, n in cards
         ],
         "dim_categoria": [{"id_categoria": n, "nome_categoria": name} for name, n in categories],
         "dim_estabelecimento": [
@@ -323,7 +324,8 @@ def test_merchants_that_tie_are_ranked_by_code_point(check):
         fact(-9, shop="É"), fact(99, shop=ORPHAN),
     )
     expected = [(1, "É", 10, 10, 0.5), (2, "Z", 5, 15, 0.75), (3, "a", 5, 20, 1)]
-    check(analysis.merchant_concentration, tables, f"bigint string {TOTAL} {TOTAL} double", expected)
+    types = f"bigint string {TOTAL} {TOTAL} double"
+    check(analysis.merchant_concentration, tables, types, expected)
 
 
 def test_a_holders_shares_count_the_merchants_beyond_the_tenth(check):
@@ -362,7 +364,8 @@ def test_a_category_period_spans_quiet_months_and_ties_go_to_the_first_name(chec
 
 
 def test_a_rarer_spelling_of_a_card_points_at_the_usual_one(check):
-    cards = [*[("JOÃO SÁ", "0042")] * 2, ("joao  sa", "42"), ("JOÃO SÁ", "0043"), ("b", "1"), ("B", "1")]
+    cards = [*[("JOÃO SÁ", "0042")] * 2, ("joao  sa", "42"), ("JOÃO SÁ", "0043")]
+    cards += [("b", "1"), ("B", "1")]
     check(
         analysis.card_spelling_variants,
         staged(*({"nome_titular": name, "final_cartao": suffix} for name, suffix in cards)),
@@ -392,7 +395,7 @@ def test_null_attributes_count_only_where_their_slicer_is_off(check):
         total, count = map(sum, zip(*(cell[1:] for cell in categories)))
         return [
             (holder, year, "kpi", None, None, None, total, count, total / count),
-            *((holder, year, "categoria", name, None, None, t, n, t / n) for name, t, n in categories),
+            *((holder, year, "categoria", c, None, None, t, n, t / n) for c, t, n in categories),
             *((holder, year, "mes", None, *month, t, n, t / n) for *month, t, n in months),
         ]
 
