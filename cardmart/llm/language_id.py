@@ -8,8 +8,8 @@ The posterior of a language is the product of
 - a prior from the other pages of the same host, smoothed towards the pages of its domain, those
   towards the pages of its suffix, and those towards the whole corpus.
 
-Long texts decide for themselves, and the other evidence settles the short ones. One more hypothesis,
-``und``, gives all trigrams the same probability and wins where no known language fits.
+Long texts decide for themselves, and the other evidence settles the short ones. One more
+hypothesis, ``und``, gives all trigrams the same probability and wins where no known language fits.
 """
 
 import string

@@ -146,7 +146,7 @@ def _block_visits(sizes: DataFrame, seed: int) -> DataFrame:
     blocks = sizes.groupBy("pool", "block", "source_tokens", "quota").agg(
         F.sum("n_tokens").alias("tokens")
     )
-    visits = blocks.withColumn("epoch", F.expr("explode(sequence(0, int(quota div source_tokens)))"))
+    visits = blocks.selectExpr("*", "explode(sequence(0, int(quota div source_tokens))) AS epoch")
     order = ["epoch", F.xxhash64(F.lit(seed), "pool", "epoch", "block"), "block"]
     return (
         running_totals(materialize(visits, "visits"), ["pool"], order, {"supplied": "tokens"})

@@ -104,7 +104,7 @@ class PriorityQueue:
 
 
 def stable_order(keys: np.ndarray) -> np.ndarray:
-    """The order that sorts integers and keeps ties as they are; by radix if their range is small."""
+    """The order that sorts integers and keeps ties as they are; by radix if they lie close."""
     if len(keys) > 256 and np.ptp(keys) < 1 << 16:
         keys = (keys - keys.min()).astype(np.uint16)
     return keys.argsort(kind="stable")

@@ -100,7 +100,7 @@ def _hits(texts: DataFrame, block: int) -> DataFrame:
     buckets, common = _layout(texts, block)
     packed = texts.mapInArrow(
         partial(_pack, block, buckets, common),
-        "bucket bigint, keys array<int>, marks array<int>, doc_ids array<bigint>, counts array<int>",
+        "bucket long, keys array<int>, marks array<int>, doc_ids array<long>, counts array<int>",
     )
     found = packed.groupBy("bucket").applyInArrow(_probe, "doc_id bigint, marks array<int>")
     return found.groupBy("doc_id").agg(F.flatten(F.collect_list("marks")).alias("marks"))

@@ -40,9 +40,9 @@ _END, _SEPARATOR, _FIRST_BYTE = range(3)
 class Sharding:
     """How the sorting is spread. None of this changes the result.
 
-    An anchor with over ``anchor_bytes`` of different segments is split. ``disk`` says where and when
-    a task spills. By default that is the shared scratch folder, if executors have it mounted; an
-    object store cannot be mapped into memory, so there shards are sorted without spilling.
+    An anchor with over ``anchor_bytes`` of different segments is split. ``disk`` says where and
+    when a task spills. By default that is the shared scratch folder, if executors have it mounted;
+    an object store cannot be mapped into memory, so there shards are sorted without spilling.
     """
 
     shard_bytes: int = 1 << 22
@@ -222,7 +222,8 @@ def _sort(width: int, disk: Disk, batches: Iterable[pa.RecordBatch]) -> Iterator
         starts, ends = merge_spans(positions[:, 0], positions[:, 0] + width)
         rows = origins.searchsorted(starts, "right") - 1
         shift = offsets[rows] - origins[rows]
-        yield pa.record_batch({"doc_id": doc_ids[rows], "start": starts + shift, "end": ends + shift})
+        spans = {"doc_id": doc_ids[rows], "start": starts + shift, "end": ends + shift}
+        yield pa.record_batch(spans)
 
 
 def _repeated_windows(

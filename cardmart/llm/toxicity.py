@@ -73,10 +73,10 @@ class Calibration:
 def toxicity_scores(docs: DataFrame, labels: DataFrame, sample_bytes: int = 1 << 23) -> DataFrame:
     """Per input row: ``doc_id``, its ``score`` from 0 to 1, and the gains that it comes from.
 
-    ``labels`` has ``doc_id`` and ``toxic``. The dictionaries are trained on at most ``sample_bytes``
-    of each class. A score depends on the whole text and on nothing else, so equal texts tie. A null
-    or empty text has no windows and gets the score of a short text without gains. With no labels
-    every score is 0.5, and with one class all are near that class.
+    ``labels`` has ``doc_id`` and ``toxic``. The dictionaries are trained on a sample of at most
+    ``sample_bytes`` per class. A score depends on the whole text and on nothing else, so equal
+    texts tie. A null or empty text has no windows and gets the score of a short text without gains.
+    With no labels every score is 0.5, and with one class all are near that class.
     """
     labels = materialize(binary_labels(labels, "toxic"), "labels")
     dictionaries = train_dictionaries(docs, labels, sample_bytes)
@@ -123,7 +123,8 @@ def calibrate(gains: DataFrame, labels: DataFrame) -> Calibration:
     A gain is less than a window's bytes, so the table of their combinations has a fixed bound.
     """
     length = F.floor(F.log2(F.col("n_windows") + 1))
-    cells = gains.join(labels, "doc_id").groupBy("best_gain", "second_gain", length, "label").count()
+    labelled = gains.join(labels, "doc_id")
+    cells = labelled.groupBy("best_gain", "second_gain", length, "label").count()
     best, second, lengths, classes, counts = np.array(sorted(cells.collect())).reshape(-1, 5).T
 
     def fit(threshold: int) -> tuple[float, int, list[float]]:
@@ -137,7 +138,7 @@ def calibrate(gains: DataFrame, labels: DataFrame) -> Calibration:
 
 
 def _sample(docs: DataFrame, labels: DataFrame, sample_bytes: int) -> list[tuple[bytes, int]]:
-    """Distinct texts with their labels. They are hashed into lots, which are taken while they fit."""
+    """Distinct texts with their labels, hashed into lots that are taken while they fit."""
     texts = docs.select("doc_id", text_bytes()).withColumn("draw", F.xxhash64("text"))
     sizes = materialize(
         texts.select("doc_id", "draw", (F.length("text").cast("bigint") + 256).alias("size"))
@@ -169,14 +170,16 @@ def _content(vocabulary: np.ndarray, ours: list[np.ndarray], theirs: list[np.nda
     """
 
     def frequencies(documents: list[np.ndarray]) -> np.ndarray:
-        return np.bincount(np.concatenate([np.zeros(0, int), *documents]), minlength=len(vocabulary))
+        terms = np.concatenate([np.zeros(0, int), *documents])
+        return np.bincount(terms, minlength=len(vocabulary))
 
     def significant(documents: list[np.ndarray], contrast: float) -> np.ndarray:
         here = frequencies(documents)
         tried = np.flatnonzero(here > 1)
         evidence = _evidence(here[tried], len(documents), there[tried], len(theirs))
         stark = here[tried] * len(theirs) >= contrast * there[tried] * len(documents)
-        passed = stark & (here[tried] > 2 * there[tried]) & (evidence > math.log(len(tried) + 1) + 2)
+        beyond_chance = evidence > math.log(len(tried) + 1) + 2
+        passed = stark & beyond_chance & (here[tried] > 2 * there[tried])
         return tried[passed][np.argsort(-evidence[passed], kind="stable")]
 
     there = frequencies(theirs)
@@ -240,7 +243,8 @@ def _measure(
         n_windows = -(-counts // _WINDOW_TERMS)
         rows, positions = places(counts)
         windows = np.zeros((n_windows.sum(), _WINDOW_TERMS), np.uint64)
-        windows.ravel()[(np.cumsum(n_windows) - n_windows)[rows] * _WINDOW_TERMS + positions] = terms
+        first_windows = np.cumsum(n_windows) - n_windows
+        windows.ravel()[first_windows[rows] * _WINDOW_TERMS + positions] = terms
         windows = np.pad(windows, ((0, 0), (0, _SLACK_TERMS)))
 
         tops = []

@@ -38,7 +38,7 @@ def test_each_kind_of_evidence_settles_a_text_that_cannot_decide(spark, model):
     finnish = [("http://uutiset.example.net/", prose(rng, 40, "fi"), "fi") for _ in range(15)]
     portuguese = [("http://novas.example.net/", prose(rng, 40, "pt"), "pt") for _ in range(30)]
     english = [("http://example.org/", prose(rng, 40), "en") for _ in range(50)]
-    clutter = f"<script>{prose(rng, 99)}</script><!-- {prose(rng, 99)} --><nav>{prose(rng, 99)}</nav>"
+    clutter = "<script>{0}</script><!-- {0} --><nav>{0}</nav>".format(prose(rng, 99))
     cases = [
         (None, "taxi", "en"),
         ("not an address", "<HTML xml:lang='fi-FI'>taxi", "fi"),

@@ -93,8 +93,9 @@ def test_equal_values_stay_linked_across_documents_and_formats(spark):
 
 def test_invalid_values_and_odd_rows_stay_as_they_are(spark):
     invalid = [
-        "4111111111111112", "x4111111111111111", "666-12-3456", "256.1.1.1", "01.2.3.4", "1.2.3.4.5",
-        "2023-02-29", "1899-12-31", "13/13/2020", "+1 2 3", "version 2.0", "@example.com", "9" * 9000,
+        "4111111111111112", "x4111111111111111", "666-12-3456", "256.1.1.1", "01.2.3.4",
+        "1.2.3.4.5", "2023-02-29", "1899-12-31", "13/13/2020", "+1 2 3", "version 2.0",
+        "@example.com", "9" * 9000,
     ]
     rows = [*enumerate(invalid), *odd_rows(random.Random(0))]
     found = rows_of(pseudonymize(documents(spark, rows), KEY))

@@ -45,7 +45,8 @@ def test_one_word_anywhere_in_a_text_counts_and_odd_rows_are_scored(spark):
     assert len(unlabelled) == len(planted + odd)
     assert all(0 <= row.score <= 1 for row in unlabelled)
     assert sorted(row.doc_id for row in unlabelled if row.best_gain > 2) == [1000, 1001]
-    assert {row.doc_id for row in sorted(unlabelled, key=lambda row: -row.score)[:2]} == {1000, 1001}
+    highest = sorted(unlabelled, key=lambda row: row.score)[-2:]
+    assert {row.doc_id for row in highest} == {1000, 1001}
     assert len({row.score for row in unlabelled if row.doc_id in (-1, -2, -3)}) == 1
 
 
