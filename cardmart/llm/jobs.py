@@ -43,10 +43,16 @@ def pseudonymize_documents(spark: SparkSession, folder: str) -> DataFrame:
     return pseudonyms.pseudonymize(read_corpus(spark, folder), key or _TRIAL_KEY)
 
 
-def identify_page_languages(spark: SparkSession, folder: str) -> DataFrame:
-    """Identify the language of every web page, with a text model learned from the documents."""
-    model = language_id.fit_text_model(read_corpus(spark, folder))
-    return language_id.identify_pages(read_corpus(spark, folder, "pages"), model)
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Identify the language of every document and every web page; a row has one of the two ids.
+
+    The text model is learned from the documents that are not held out.
+    """
+    docs = read_corpus(spark, folder)
+    model = language_id.fit_text_model(docs.where(~held_out()))
+    pages = language_id.identify_pages(read_corpus(spark, folder, "pages"), model)
+    both = language_id.identify_documents(docs, model).unionByName(pages, allowMissingColumns=True)
+    return both.select("doc_id", *pages.columns)
 
 
 def find_contamination(spark: SparkSession, folder: str) -> DataFrame:

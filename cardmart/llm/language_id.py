@@ -82,6 +82,8 @@ class Trust:
 def fit_text_model(docs: DataFrame) -> TextModel:
     """Count the trigrams of every ``text`` whose ``lang`` is a language tag, such as ``pt-BR``."""
     labelled = docs.select(_primary_tag(F.col("lang")).alias("lang"), text_bytes())
+    if labelled.select(F.count_distinct("lang")).first()[0] > _MOST_LANGUAGES:
+        raise ValueError(f"a model can have at most {_MOST_LANGUAGES} languages")
     counts = materialize(
         spread(labelled.where(F.col("lang") != UNDETERMINED))
         .mapInArrow(_count_trigrams, "lang string, feature bigint, n bigint")
@@ -90,9 +92,6 @@ def fit_text_model(docs: DataFrame) -> TextModel:
         "trigrams",
     )
     languages = sorted(row.lang for row in counts.select("lang").distinct().collect())
-    if len(languages) > _MOST_LANGUAGES:
-        raise ValueError(f"{len(languages)} languages are more than {_MOST_LANGUAGES}")
-
     numbers = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
     language, feature, n = counts.select(numbers, "feature", "n").toArrow().columns
     table = np.zeros((len(languages), _FEATURES))
@@ -119,6 +118,12 @@ def identify_pages(pages: DataFrame, model: TextModel, trust: Trust = Trust()) -
     return identify(evidence, model, trust).withColumnRenamed("key", "page_id")
 
 
+def identify_documents(docs: DataFrame, model: TextModel, trust: Trust = Trust()) -> DataFrame:
+    """The same per document, where ``lang`` counts as a declaration and ``source`` as the host."""
+    found = identify(_document_evidence(docs), model, trust)
+    return found.select("key.doc_id", *found.columns[1:])
+
+
 def keep_languages(
     docs: DataFrame,
     model: TextModel,
@@ -128,21 +133,15 @@ def keep_languages(
 ) -> DataFrame:
     """The documents that are in one of the languages, by default in any that the model knows.
 
-    ``lang`` counts as a declaration and ``source`` as the host. Rows stay unchanged and are judged
-    one by one, except that rows with the same id and text go together if one of them does. A model
-    that knows no language has no grounds to reject, and keeps every row.
+    Rows stay unchanged and are judged one by one as in ``identify_documents``, except that rows
+    with the same id and text go together if one of them does. A model that knows no language has
+    no grounds to reject, and keeps every row.
     """
     if not model.languages:
         return docs
-    evidence = docs.select(
-        row_key(docs).alias("key"),
-        "text",
-        F.col("lang").alias("declared"),
-        F.col("source").alias("host"),
-    )
     wanted = F.col("language").isin(list(model.languages if languages is None else languages))
     accepted = wanted & (F.col("confidence") >= min_confidence)
-    rejected = identify(evidence, model, trust).where(~accepted)
+    rejected = identify(_document_evidence(docs), model, trust).where(~accepted)
     return without(docs, row_key(docs), rejected.select("key"))
 
 
@@ -181,6 +180,11 @@ def identify(evidence: DataFrame, model: TextModel, trust: Trust = Trust()) -> D
     )
 
 
+def _document_evidence(docs: DataFrame) -> DataFrame:
+    evidence = docs.select(row_key(docs), "text", "lang", "source")
+    return evidence.toDF("key", "text", "declared", "host")
+
+
 def _primary_tag(tag: Column) -> Column:
     code = F.regexp_extract(F.lower(tag.cast("string")), r"^\s*([a-z]{2,3})(?![a-z])", 1)
     return F.nullif(code, F.lit(""))

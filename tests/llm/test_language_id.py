@@ -3,8 +3,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from cardmart.llm import jobs
 from cardmart.llm.corpus import read_corpus
-from cardmart.llm.language_id import fit_text_model, identify, identify_pages, keep_languages
+from cardmart.llm.language_id import fit_text_model, identify_pages, keep_languages
 from cardmart.llm.training import held_out
 from tests.llm.support import SYLLABLES, documents, ids_of, odd_rows, prose
 from tests.support import at_scale, sample_folder
@@ -24,13 +25,14 @@ def model(spark):
     return fit_text_model(documents(spark, [*rows, *shared, (0, "abc", "unknown"), (0, "x")]))
 
 
-def test_held_out_documents_are_identified_by_their_text_alone(spark):
-    docs = read_corpus(spark, sample_folder("sf0.01"))
-    unknown = docs.where(held_out()).selectExpr(
-        "lang AS key", "text", "NULL AS declared", "NULL AS host"
-    )
-    found = identify(unknown, fit_text_model(docs.where(~held_out())))
-    assert found.select(F.avg(F.expr("int(key = language)"))).first()[0] > 0.98
+def test_held_out_documents_and_pages_are_identified_by_their_text_alone(spark):
+    folder = sample_folder("sf0.01")
+    found = jobs.identify_languages(spark, folder)
+    for column, table in (("doc_id", "documents"), ("page_id", "pages")):
+        rows = found.where(F.isnotnull(column))
+        unseen = rows.where(held_out() | F.isnull("doc_id"))
+        assert rows.count() == read_corpus(spark, folder, table).count()
+        assert unseen.selectExpr("avg(int(text_language = declared))").first()[0] > 0.98
 
 
 def test_each_kind_of_evidence_settles_a_text_that_cannot_decide(spark, model):
