@@ -42,6 +42,7 @@ _WINDOWS_PER_BUCKET = 1 << 20
 _PACKED_BYTES = 1 << 22
 # One window in so many is looked at to size the buckets. It steers placement, never results.
 _SURVEY_STEP = 256
+_MOST_COMMON_KEYS = 1 << 20
 
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
@@ -109,14 +110,15 @@ def _hits(texts: DataFrame, block: int) -> DataFrame:
 def _layout(texts: DataFrame, block: int) -> tuple[int, np.ndarray]:
     """The number of buckets, and the keys that would fill over a quarter of one on their own.
 
-    There are fewer than four such keys per bucket. They count as hits without being looked up.
+    These count as hits without being looked up. Any beyond a fixed number go the ordinary way.
     """
     keys = texts.mapInArrow(partial(_survey, block), "key bigint")
     counts = materialize(keys.groupBy("key").count(), "survey")
     seen = counts.select(F.sum("count")).first()[0] or 0
     needed = math.ceil(seen * _SURVEY_STEP / _WINDOWS_PER_BUCKET)
     buckets = max(needed, shuffle_partitions(texts.sparkSession))
-    common = counts.where(F.col("count") > max(1, seen / buckets / 4)).select("key").toArrow()
+    crowded = counts.where(F.col("count") > max(1, seen / buckets / 4))
+    common = crowded.orderBy(F.desc("count"), "key").limit(_MOST_COMMON_KEYS).toArrow()
     return buckets, np.sort(common["key"].to_numpy().view(np.uint64))
 
 
