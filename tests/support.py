@@ -187,7 +187,8 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
 def _kind(type_name: str) -> str:
     """A type without its width, which the two engines choose differently for sums and counts."""
     name = type_name.lower().partition("(")[0]
-    return "integer" if "int" in name else {"varchar": "string"}.get(name, name)
+    in_spark = {"varchar": "string", "timestamp": "timestamp_ntz"}
+    return "integer" if "int" in name else in_spark.get(name, name)
 
 
 def _same(ours, theirs) -> bool:
