@@ -41,7 +41,7 @@ _PROBE, _ANCHOR, _COMMON, _FLAG_BITS = 1, 2, 4, 3
 _WINDOWS_PER_BUCKET = 1 << 20
 _PACKED_BYTES = 1 << 22
 # One window in so many is looked at to size the buckets. It steers placement, never results.
-_SURVEY_STEP = 256
+_SAMPLE_STEP = 256
 _MOST_COMMON_KEYS = 1 << 20
 
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
@@ -112,10 +112,10 @@ def _layout(texts: DataFrame, block: int) -> tuple[int, np.ndarray]:
 
     These count as hits without being looked up. Any beyond a fixed number go the ordinary way.
     """
-    keys = texts.mapInArrow(partial(_survey, block), "key bigint")
-    counts = materialize(keys.groupBy("key").count(), "survey")
+    keys = texts.mapInArrow(partial(_sample_keys, block), "key bigint")
+    counts = materialize(keys.groupBy("key").count(), "sampled-keys")
     seen = counts.select(F.sum("count")).first()[0] or 0
-    needed = math.ceil(seen * _SURVEY_STEP / _WINDOWS_PER_BUCKET)
+    needed = math.ceil(seen * _SAMPLE_STEP / _WINDOWS_PER_BUCKET)
     buckets = max(needed, shuffle_partitions(texts.sparkSession))
     crowded = counts.where(F.col("count") > max(1, seen / buckets / 4))
     common = crowded.orderBy(F.desc("count"), "key").limit(_MOST_COMMON_KEYS).toArrow()
@@ -131,10 +131,10 @@ def _windows(chunk: pa.RecordBatch, block: int) -> tuple[np.ndarray, np.ndarray,
     return keys[whole], chunk["doc_id"].to_numpy()[rows[whole]], starts[whole]
 
 
-def _survey(block: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sample_keys(block: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         keys, doc_ids, starts = _windows(chunk, block)
-        drawn = (scramble(doc_ids.view(np.uint64)).view(np.int64) + starts) % _SURVEY_STEP == 0
+        drawn = (scramble(doc_ids.view(np.uint64)).view(np.int64) + starts) % _SAMPLE_STEP == 0
         yield pa.record_batch({"key": keys[drawn].view(np.int64)})
 
 
