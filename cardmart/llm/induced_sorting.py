@@ -8,7 +8,7 @@ The valleys are sorted by recursion, on a text that has one name for each stretc
 
 Suffixes travel as (key, position, common prefix) tuples, and the suffix array is streamed without
 ever being stored. Whatever is as long as the text is written once, in order, and mapped from disk
-when it is large. Memory holds some blocks of tuples and one number per distinct symbol.
+when it is large. Memory holds some blocks of tuples and a few numbers per distinct symbol.
 """
 
 from collections.abc import Iterable, Iterator
@@ -16,7 +16,7 @@ from itertools import chain
 
 import numpy as np
 
-from cardmart.llm.arrays import run_starts
+from cardmart.llm.arrays import places, run_starts
 from cardmart.llm.spill import Disk, PriorityQueue, stable_order
 
 KEY, POSITION, COMMON = range(3)
@@ -114,26 +114,27 @@ def _reversed(blocks: Iterable[np.ndarray], disk: Disk) -> Iterator[np.ndarray]:
 def _sweep(
     text: np.ndarray, seeds: Iterable[np.ndarray], direction: int, cap: int, disk: Disk
 ) -> Iterator[np.ndarray]:
-    """Pop suffixes in order, and push the suffix before each one if that has yet to come.
+    """Pop suffixes in order, and push the suffixes before each one if these have yet to come.
 
-    A key is twice the first symbol, negated on the way down, and one more for a seed, because seeds
-    come after the induced suffixes of their symbol. With a ``cap`` of 0 no prefixes are measured.
+    A run of equal symbols is pushed whole. So a key stands for a symbol and its repetition count,
+    and shorter runs come first. Keys are even, but for that of a symbol's seeds, which come last.
+    With a ``cap`` of 0 no prefixes are measured.
     """
-
-    def keys_at(positions: np.ndarray) -> np.ndarray:
-        return text.take(positions).astype(positions.dtype) * (2 * direction)
+    widths = 2 * _longest_runs(text, disk)
+    seed_keys = np.cumsum(widths[::direction])[::direction] - 1
+    first_keys = seed_keys + 1 - widths
 
     queue = PriorityQueue(disk)
     for rows in seeds:
-        rows[:, KEY] = keys_at(rows[:, POSITION]) + 1
+        rows[:, KEY] = seed_keys.take(text.take(rows[:, POSITION]))
         queue.push(rows)
 
-    prefixes = _CommonPrefixes(text, cap) if cap else None
+    prefixes = _CommonPrefixes(text, cap, widths.sum() // 2) if cap else None
     count = disk.block_rows
     while queue:
         rows = queue.peek(count)
-        keys = keys_at(rows[:, POSITION] - 1)
-        sources = np.flatnonzero((keys >= rows[:, KEY]) & (rows[:, POSITION] > 0))
+        keys = first_keys.take(text.take(rows[:, POSITION] - 1))
+        sources = np.flatnonzero((keys > rows[:, KEY]) & (rows[:, POSITION] > 0))
         # All tuples up to the first that a new one would precede can be popped together.
         if len(sources):
             rows = rows[: rows[:, KEY].searchsorted(keys[sources].min(), "right")]
@@ -141,39 +142,60 @@ def _sweep(
         queue.drop(len(rows))
         count = min(disk.block_rows, count // 2 + len(rows))
 
+        runs, depths = places(_run_lengths(text, rows[:, POSITION].take(sources) - 1))
+        keys = keys.take(sources).take(runs) + 2 * depths
+        order = stable_order(keys)
+        sources, keys, repetitions = sources.take(runs[order]), keys[order], depths[order] + 1
         common = 0
         if prefixes:
-            sources = sources[stable_order(keys[sources])]
-            common = prefixes.advance(rows, sources, np.abs(keys[sources]) >> 1)
-        queue.push(_tuples(text, keys[sources], rows[sources, POSITION] - 1, common))
+            common = np.minimum(repetitions + prefixes.advance(rows, sources, keys >> 1), cap)
+        positions = rows[:, POSITION].take(sources) - repetitions
+        queue.push_sorted(_tuples(text, keys, positions, common))
         yield rows
 
 
+def _longest_runs(text: np.ndarray, disk: Disk) -> np.ndarray:
+    longest, begun = np.ones(int(text.max()) + 1, np.int64), 0
+    for start in range(0, len(text), disk.block_rows):
+        block = text[start : start + disk.block_rows + 1]
+        ends = start + np.flatnonzero(block[1:] != block[:-1]) + 1
+        lengths = np.diff(ends, prepend=begun)
+        np.maximum.at(longest, text[ends[lengths > 1] - 1], lengths[lengths > 1])
+        begun = ends.max(initial=begun)
+    return longest
+
+
+def _run_lengths(text: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+    """How many equal symbols end at each of some positions."""
+    limits = lasts * (text.take(lasts) == text.take(lasts - 1))
+    return 1 + _compare(text, lasts, lasts - 1, limits, direction=-1)
+
+
 class _CommonPrefixes:
-    """Two suffixes induced in a row for one symbol share it, and all that their sources share.
+    """Two suffixes induced in a row under one key share their run, and what their sources share.
 
     That is the least common prefix popped between the two sources. Of the tuples popped earlier,
     only a staircase of the least values since each rank is kept, which has at most ``cap`` steps.
     """
 
-    def __init__(self, text: np.ndarray, cap: int):
+    def __init__(self, text: np.ndarray, cap: int, slots: int):
         self._text, self._cap = text, cap
         self._popped = 0
-        self._last = _tuples(text, 1, np.array([len(text) - 1]), 0)
-        self._last_source = np.full(int(text.max()) + 1, -1)
+        self._last = _tuples(text, -1, np.array([len(text) - 1]), 0)
+        self._last_source = np.full(slots, -1)
         self._step_ranks = self._step_values = np.zeros(0, np.int64)
 
-    def advance(self, rows: np.ndarray, sources: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """Settle ``COMMON`` in popped rows, and return it for the suffixes that some induce."""
+    def advance(self, rows: np.ndarray, sources: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        """Settle popped rows, and say what each source shares with its slot's previous one."""
         common = self._settle(rows)
-        firsts = run_starts(symbols)
+        firsts = run_starts(slots)
         after = np.append(0, sources[:-1] + 1)[: len(sources)]
         after[firsts] = 0
         least = _range_minima(common, after, sources)
 
-        steps = self._step_ranks.searchsorted(self._last_source[symbols[firsts]], "right")
+        steps = self._step_ranks.searchsorted(self._last_source[slots[firsts]], "right")
         least[firsts] = np.minimum(least[firsts], np.append(self._step_values, self._cap)[steps])
-        np.maximum.at(self._last_source, symbols, self._popped + sources)
+        np.maximum.at(self._last_source, slots, self._popped + sources)
 
         onwards = np.minimum.accumulate(common[::-1])
         new = len(rows) - 1 - run_starts(onwards)[::-1]
@@ -181,17 +203,15 @@ class _CommonPrefixes:
         self._step_ranks = np.concatenate([self._step_ranks[:lower], self._popped + new])
         self._step_values = np.concatenate([self._step_values[:lower], common[new]])
         self._popped += len(rows)
-        return np.minimum(least + 1, self._cap)
+        return least
 
     def _settle(self, rows: np.ndarray) -> np.ndarray:
-        """A carried value holds within one key. Where seeds follow on, the texts are compared."""
+        """A carried value holds within one key. Between keys of one symbol, texts are compared."""
         before = np.concatenate([self._last, rows[:-1]])
         changes = np.flatnonzero(rows[:, KEY] != before[:, KEY])
-        seams = changes[rows[changes, KEY] >> 1 == before[changes, KEY] >> 1]
-        rows[changes, COMMON] = 0
-        if len(seams):
-            ours, theirs = rows[seams, POSITION], before[seams, POSITION]
-            rows[seams, COMMON] = _compare(self._text, ours, theirs, np.full(len(seams), self._cap))
+        ours, theirs = rows[changes, POSITION], before[changes, POSITION]
+        limits = self._cap * (self._text.take(ours) == self._text.take(theirs))
+        rows[changes, COMMON] = _compare(self._text, ours, theirs, limits)
         self._last = rows[-1:].copy()
         return rows[:, COMMON].copy()
 
@@ -208,12 +228,14 @@ def _range_minima(values: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) ->
     return np.minimum(table.take(row + firsts), table.take(row + lasts + 1 - (1 << levels)))
 
 
-def _compare(text: np.ndarray, ours: np.ndarray, theirs: np.ndarray, limits: np.ndarray):
-    """How many symbols pairs of different suffixes share, up to a limit for each pair."""
+def _compare(
+    text: np.ndarray, ours: np.ndarray, theirs: np.ndarray, limits: np.ndarray, direction: int = 1
+) -> np.ndarray:
+    """For how many symbols the text agrees from pairs of positions on, up to each pair's limit."""
     shared = np.zeros(len(ours), np.int64)
     going, width = np.flatnonzero(limits > 0), 4
     while len(going):
-        steps = shared[going, None] + np.arange(width)
+        steps = direction * (shared[going[0]] + np.arange(width))
         differs = np.ones((len(going), width + 1), bool)
         differs[:, :-1] = text.take(ours[going, None] + steps, mode="clip") != text.take(
             theirs[going, None] + steps, mode="clip"

@@ -62,9 +62,13 @@ class PriorityQueue:
 
     def push(self, rows: np.ndarray) -> None:
         """Add tuples."""
+        self.push_sorted(rows.take(stable_order(rows[:, 0]), axis=0))
+
+    def push_sorted(self, rows: np.ndarray) -> None:
+        """Add tuples that are in order already."""
         if not len(rows):
             return
-        self._runs.append(rows.take(stable_order(rows[:, 0]), axis=0))
+        self._runs.append(rows)
         self._levels.append(0)
         tail = slice(-_RUNS_PER_MERGE, None)
         while self._levels[tail].count(self._levels[-1]) == _RUNS_PER_MERGE:
