@@ -51,6 +51,12 @@ def hadoop_path(spark: SparkSession, path: str):
     return location, location.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in its absolute form, with scheme and host."""
+    location, file_system = hadoop_path(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file, in place of any that has this path."""
     location, file_system = hadoop_path(spark, path)

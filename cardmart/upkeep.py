@@ -24,7 +24,7 @@ from cardmart.schema import (
     Dimension,
     id_of,
 )
-from cardmart.session import concurrently, materialize, scratch_scope
+from cardmart.session import concurrently, materialize, qualified, scratch_scope
 from cardmart.sources.store import TableStore
 from cardmart.sources.tables import FACT_ORDER
 
@@ -122,7 +122,7 @@ def archive_statements(live: TableStore, archive: TableStore, cutoff: date) -> N
     no other fact does. The archive is committed first, so a failure in between loses nothing and is
     mended by running again. The files stay on record as loaded, so no append brings them back.
     """
-    if live.target == archive.target:
+    if qualified(live.spark, live.target) == qualified(live.spark, archive.target):
         raise ValueError("the archive needs a target of its own")
     fact, origins = live.read(FACT), live.read(ORIGINS)
     overdue = materialize(origins.where(due_date() < cutoff), "overdue")
