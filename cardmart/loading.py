@@ -76,8 +76,8 @@ def reload(store: TableStore, lines: DataFrame, input_id: str) -> None:
         return match_members(clean, dimension, store.read(_pending(dimension)), after=0)[0]
 
     star = assemble_star(clean, members)
-    store.replace_all({ORIGINS: star[ORIGINS], LOADED_FILES: _lines_per_file(lines)})
-    store.replace(FACT, star.fact, FACT_ORDER)
+    tables = {FACT: star.fact, ORIGINS: star[ORIGINS], LOADED_FILES: _lines_per_file(lines)}
+    store.replace_all(tables, {FACT: FACT_ORDER})
     for dimension in DIMENSIONS:
         store.rename(_pending(dimension), dimension.table)
     store.commit(pending_input=None, **{HIGHEST_IDS: {}})

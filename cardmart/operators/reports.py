@@ -41,23 +41,26 @@ def _in_key_order(warehouse: Warehouse, *by: str) -> DataFrame:
 
 def overall_kpis(warehouse: Warehouse) -> DataFrame:
     """Headline figures over all lines. Credits are included, so the total is a net amount."""
-    # Two distinct counts triple the rows below them, so the fact is totalled by both ids first.
-    cells = warehouse.fact.groupBy("id_titular", "id_categoria").agg(
-        F.expr("count(*) AS lines"),
-        F.expr("sum(valor_brl) AS total"),
-        F.expr("max(valor_brl) AS largest"),
-        F.expr("min(valor_brl) AS smallest"),
-        F.expr("count_if(valor_brl < 0) AS credits"),
-        F.expr("sum(if(valor_brl < 0, valor_brl, NULL)) AS credited"),
-    )
-    return cells.select(
+    # The fact is totalled per card and per category in one pass. Only the latter carry amounts.
+    cells = warehouse.fact.selectExpr(
+        "stack(2, true, id_titular, NULL, false, id_categoria, valor_brl) AS (is_card, id, amount)"
+    )
+    totals = cells.groupBy("is_card", "id").agg(
+        F.expr("count(amount) AS lines"),
+        F.expr("sum(amount) AS total"),
+        F.expr("max(amount) AS largest"),
+        F.expr("min(amount) AS smallest"),
+        F.expr("count_if(amount < 0) AS credits"),
+        F.expr("sum(if(amount < 0, amount, NULL)) AS credited"),
+    )
+    return totals.select(
         F.expr("coalesce(sum(lines), 0) AS total_transacoes"),
         money_sum("total").alias("gasto_total_brl"),
         rounded_ratio(f"CAST(sum(total) AS {MONEY_TOTAL})", "sum(lines)").alias("ticket_medio"),
         F.expr("max(largest) AS maior_compra"),
         F.expr("min(smallest) AS menor_compra"),
-        F.expr("count(DISTINCT id_titular) AS qtd_titulares"),
-        F.expr("count(DISTINCT id_categoria) AS qtd_categorias"),
+        F.expr("count_if(is_card) AS qtd_titulares"),
+        F.expr("count_if(NOT is_card) AS qtd_categorias"),
         F.expr("coalesce(sum(credits), 0) AS qtd_estornos"),
         money_sum("credited").alias("total_estornado"),
     )

@@ -80,9 +80,15 @@ class TableStore:
         entry = {"schema": rows.schema.jsonValue(), "order": list(order), "folders": [folder]}
         self._tables[table] = entry
 
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace independent tables, writing them side by side."""
-        concurrently(self.spark, lambda table: self.replace(table, tables[table]), tables)
+    def replace_all(
+        self, tables: Mapping[str, DataFrame], orders: Mapping[str, Sequence[str]] | None = None
+    ) -> None:
+        """Replace independent tables, writing them side by side; some may have an order."""
+
+        def write(table: str) -> None:
+            self.replace(table, tables[table], (orders or {}).get(table, ()))
+
+        concurrently(self.spark, write, tables)
 
     def append(
         self, table: str, rows: DataFrame, instead_of: Sequence[str] = (), order: Sequence[str] = ()

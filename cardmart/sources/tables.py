@@ -104,8 +104,8 @@ def write_warehouse(
     dimensions = {dimension.table: warehouse[dimension.table] for dimension in DIMENSIONS}
     for table in _BOOKKEEPING:
         store.forget(table)
-    store.replace_all({**dimensions, **(bookkeeping or {})})
-    store.replace(FACT, warehouse.fact, FACT_ORDER)
+    store.replace_all(dimensions)
+    store.replace_all({FACT: warehouse.fact, **(bookkeeping or {})}, {FACT: FACT_ORDER})
     store.commit(**{HIGHEST_IDS: dict(highest_ids or {})})
     return Warehouse(store.read)
 
