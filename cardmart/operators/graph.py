@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardmart.operators.joins import lookup
 from cardmart.session import materialize, measured
 
-# One random order is kept for a few steps, because a star needs two steps in it to collapse.
+# One order is kept for a few steps, because a star needs two steps in it to collapse.
 _STEPS_PER_ORDER = 3
 
 
@@ -18,7 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     The label of a component is one of its nodes. This is randomised contraction (Bögeholz, Brand
     and Todor, "In-database connected component analysis", 2020): every node merges into the first
     of itself and its neighbours in a random order. The graph never grows and is expected to shrink
-    by a constant factor per order, so even a long chain takes a logarithmic number of steps.
+    by a constant factor per order, so even a long chain takes a logarithmic number of steps. The
+    first order is the nodes' own, in which a star around its smallest node collapses at once.
     """
     merges = []
     edges = _distinct_edges(links)
@@ -41,7 +42,8 @@ def _distinct_edges(links: DataFrame) -> DataFrame:
 
 def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-    first = F.min_by("neighbour", F.xxhash64("neighbour", F.lit(seed)))
+    place = F.xxhash64("neighbour", F.lit(seed)) if seed else "neighbour"
+    first = F.min_by("neighbour", place)
     return materialize(neighbours.groupBy("node").agg(first.alias("component")), "merges")
 
 
