@@ -3,7 +3,8 @@
 One zstandard dictionary is trained on toxic text and one on ordinary text. Every window of a
 document is compressed with both, and its gain is the number of bytes that the toxic one saves. The
 gain from which a window counts as toxic, and the probability that follows, are calibrated on all
-labelled documents.
+labelled documents. That also weighs the sum of the gains against the length, so a word that
+ordinary text has now and then counts only where it piles up.
 
 Two things keep chance matches from drowning the few words that matter. A text is spelled in terms
 before it is compressed: each word and each of its stems becomes eight bytes, so that the middle of
@@ -29,13 +30,15 @@ from cardmart.llm.training import binary_labels, fit_logistic, log_loss, logits
 from cardmart.session import materialize, spread
 
 _STEM_BYTES = np.arange(4, 9, dtype=np.uint64)
-_WINDOW_TERMS = 96
+_WINDOW_TERMS = 48
 # zstandard stores a block as it is unless it shrinks by a margin. These zero terms provide that.
 _SLACK_TERMS = 8
 _FOLDS = 5
 _MOST_TERMS = 4096
-# A term speaks for a class on its own if it is so many times more frequent there.
-_CONTRAST = 100
+# A term speaks for a class if it is so many times more frequent there.
+_CONTRAST = 5
+_LEVELS_PER_DOUBLING = 4
+_MEASURES = ("best_gain", "second_gain", "total_gain", "n_windows")
 
 
 @dataclass(frozen=True)
@@ -52,19 +55,21 @@ class Dictionaries:
 
 @dataclass(frozen=True)
 class Calibration:
-    """The gain from which a window is toxic, and logistic weights for a document's windows."""
+    """The level of gain from which a window is toxic, and logistic weights for a document."""
 
-    threshold: int
+    threshold: float
     weights: tuple[float, ...]
 
     def score(self) -> Column:
         """The probability that a row of ``compression_gains`` is toxic."""
-        one, two, size, length, base = self.weights
+        best, second, total, length = _levels()
+        one, two, peak, amount, dilution, base = self.weights
         odds = (
-            one * (F.col("best_gain") >= self.threshold).cast("double")
-            + two * (F.col("second_gain") >= self.threshold).cast("double")
-            + size * F.log1p("best_gain")
-            + length * F.floor(F.log2(F.col("n_windows") + 1))
+            one * (best >= self.threshold).cast("double")
+            + two * (second >= self.threshold).cast("double")
+            + peak * best
+            + amount * total
+            + dilution * length * F.sign(best)
             + base
         )
         return 1 / (1 + F.exp(-odds))
@@ -75,14 +80,14 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, sample_bytes: int = 1 <<
 
     ``labels`` has ``doc_id`` and ``toxic``. The dictionaries are trained on a sample of at most
     ``sample_bytes`` per class. A score depends on the whole text and on nothing else, so equal
-    texts tie. A null or empty text has no windows and gets the score of a short text without gains.
+    texts tie. A null or empty text has no windows and gets the score of any text without gains.
     With no labels every score is 0.5, and with one class all are near that class.
     """
     labels = materialize(binary_labels(labels, "toxic"), "labels")
     dictionaries = train_dictionaries(docs, labels, sample_bytes)
     gains = materialize(compression_gains(docs, dictionaries), "gains")
     score = calibrate(gains, labels).score().alias("score")
-    return gains.select("doc_id", score, "best_gain", "second_gain", "n_windows")
+    return gains.select("doc_id", score, *_MEASURES)
 
 
 def train_dictionaries(docs: DataFrame, labels: DataFrame, sample_bytes: int) -> Dictionaries:
@@ -111,32 +116,40 @@ def train_dictionaries(docs: DataFrame, labels: DataFrame, sample_bytes: int) ->
 
 
 def compression_gains(docs: DataFrame, dictionaries: Dictionaries) -> DataFrame:
-    """Per row its ``doc_id``, ``n_windows``, and the two greatest gains, or 0 if they are less."""
+    """Per row its ``doc_id``, the two greatest gains, the sum of all, and ``n_windows``.
+
+    A window that the ordinary dictionary compresses better has a gain of 0.
+    """
     texts = spread(docs.select(F.col("doc_id").cast("bigint"), text_bytes()))
-    schema = "doc_id bigint, best_gain bigint, second_gain bigint, n_windows bigint"
+    schema = ", ".join(f"{name} bigint" for name in ("doc_id", *_MEASURES))
     return texts.mapInArrow(partial(_measure, dictionaries), schema)
 
 
 def calibrate(gains: DataFrame, labels: DataFrame) -> Calibration:
     """The threshold and weights under which all the labels are likeliest.
 
-    A gain is less than a window's bytes, so the table of their combinations has a fixed bound.
+    Measures are rounded to a few levels, so the table of their combinations has a fixed bound.
     """
-    length = F.floor(F.log2(F.col("n_windows") + 1))
-    labelled = gains.join(labels, "doc_id")
-    cells = labelled.groupBy("best_gain", "second_gain", length, "label").count()
-    best, second, lengths, classes, counts = np.array(sorted(cells.collect())).reshape(-1, 5).T
+    cells = gains.join(labels, "doc_id").groupBy(*_levels(), "label").count().collect()
+    best, second, total, length, classes, counts = np.array(sorted(cells)).reshape(-1, 6).T
 
-    def fit(threshold: int) -> tuple[float, int, list[float]]:
+    def fit(threshold: float) -> tuple[float, float, list[float]]:
         flagged = [best >= threshold, second >= threshold]
-        features = np.column_stack([*flagged, np.log1p(best), lengths])
+        features = np.column_stack([*flagged, best, total, length * np.sign(best)])
         weights = fit_logistic(features, classes, 0.1, counts)
         return log_loss(logits(features, weights), classes, counts), threshold, weights.tolist()
 
-    _, threshold, weights = min(fit(int(gain) + 1) for gain in {0, *best})
+    thresholds = (level + 1 / _LEVELS_PER_DOUBLING for level in {0, *best.tolist()})
+    _, threshold, weights = min(map(fit, thresholds))
     return Calibration(threshold, tuple(weights))
 
 
+def _levels() -> list[Column]:
+    """The measures of ``compression_gains`` on a stepped logarithmic scale."""
+    logs = (F.log2(F.col(name) + 1) for name in _MEASURES)
+    return [F.round(log * _LEVELS_PER_DOUBLING) / _LEVELS_PER_DOUBLING for log in logs]
+
+
 def _sample(docs: DataFrame, labels: DataFrame, sample_bytes: int) -> list[tuple[bytes, int]]:
     """Distinct texts with their labels, hashed into lots that are taken while they fit."""
     texts = docs.select("doc_id", text_bytes()).withColumn("draw", F.xxhash64("text"))
@@ -173,21 +186,21 @@ def _content(vocabulary: np.ndarray, ours: list[np.ndarray], theirs: list[np.nda
         terms = np.concatenate([np.zeros(0, int), *documents])
         return np.bincount(terms, minlength=len(vocabulary))
 
-    def significant(documents: list[np.ndarray], contrast: float) -> np.ndarray:
+    def significant(documents: list[np.ndarray]) -> np.ndarray:
         here = frequencies(documents)
         tried = np.flatnonzero(here > 1)
         evidence = _evidence(here[tried], len(documents), there[tried], len(theirs))
-        stark = here[tried] * len(theirs) >= contrast * there[tried] * len(documents)
+        stark = here[tried] * len(theirs) >= _CONTRAST * there[tried] * len(documents)
         beyond_chance = evidence > math.log(len(tried) + 1) + 2
-        passed = stark & beyond_chance & (here[tried] > 2 * there[tried])
+        passed = stark & beyond_chance
         return tried[passed][np.argsort(-evidence[passed], kind="stable")]
 
     there = frequencies(theirs)
     chosen = np.zeros(len(vocabulary), bool)
-    chosen[significant(ours, _CONTRAST)[:_MOST_TERMS]] = True
+    chosen[significant(ours)[:_MOST_TERMS]] = True
     while chosen.sum() < _MOST_TERMS:
         ours = [terms for terms in ours if not chosen[terms].any()]
-        best = significant(ours, _CONTRAST / 5)[:1]
+        best = significant(ours)[:1]
         if not len(best):
             break
         chosen[best] = True
@@ -251,13 +264,15 @@ def _measure(
         for text, own in zip(texts, np.split(windows, np.cumsum(n_windows))):
             pair = compressors[dictionaries.folds.get(xxhash.xxh3_64_intdigest(text), -1)]
             toxic, ordinary = (_compressed_sizes(compressor, own) for compressor in pair)
-            tops.append(sorted([0, 0, *(ordinary - toxic).tolist()])[-2:])
-        second, best = np.array(tops).T
+            gains = np.maximum(ordinary - toxic, 0).tolist()
+            tops.append([*sorted([0, 0, *gains])[-2:], sum(gains)])
+        second, best, total = np.array(tops).T
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
                 "best_gain": best,
                 "second_gain": second,
+                "total_gain": total,
                 "n_windows": n_windows,
             }
         )

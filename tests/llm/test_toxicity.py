@@ -31,7 +31,7 @@ def test_held_out_sample_documents(spark):
     hits, flagged, toxic = unseen.selectExpr(
         "sum(predicted * toxic)", "sum(predicted)", "sum(toxic)"
     ).first()
-    assert hits / flagged > 0.95 and hits / toxic > 0.8
+    assert hits / flagged > 0.95 and hits / toxic > 0.9
 
 
 def test_one_word_anywhere_in_a_text_counts_and_odd_rows_are_scored(spark):
@@ -50,6 +50,20 @@ def test_one_word_anywhere_in_a_text_counts_and_odd_rows_are_scored(spark):
     assert len({row.score for row in unlabelled if row.doc_id in (-1, -2, -3)}) == 1
 
 
+def test_a_word_of_both_classes_counts_only_where_it_piles_up(spark):
+    rng = random.Random(3)
+
+    def text(insults):
+        return " ".join(f"{prose(rng, 30)} {insult(rng) * (at < insults)}" for at in range(5))
+
+    labels = [(n, int(n % 4 == 0)) for n in range(400)]
+    training = [(n, text(5 if toxic else int(n % 10 == 1))) for n, toxic in labels]
+    docs = documents(spark, [*training, (1000, text(1)), (1001, text(5))])
+    scores = toxicity.toxicity_scores(docs, spark.createDataFrame(labels, LABELS))
+    once, often = scores.where("doc_id >= 1000").orderBy("doc_id").collect()
+    assert once.best_gain > 0 and once.score < 0.3 and often.score > 0.7
+
+
 def test_the_training_sample_keeps_to_its_bound(spark):
     training, labels = labelled(spark, random.Random(2))
     sample = toxicity._sample(documents(spark, training), binary_labels(labels, "toxic"), 20_000)
