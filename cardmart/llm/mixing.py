@@ -61,7 +61,7 @@ def mix_sources(
     and rows without one are placed by their text.
     """
     rows = _counted(docs, mixture, tokens)
-    sizes = materialize(rows.drop("row"), "sizes")
+    sizes = materialize(rows.select("pool", "draw", "n_tokens"), "sizes")
     quotas = materialize(_quotas(sizes, mixture), "quotas")
 
     def in_blocks(members: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def mix_sources(
         sourced = lookup(members, quotas, ["pool"], probe=sizes, identity=["draw"])
         return sourced.withColumn("block", F.pmod("draw", blocks))
 
-    block = Window.partitionBy("pool", "block").orderBy("draw", "row.doc_id")
+    block = Window.partitionBy("pool", "block").orderBy("draw", "doc_id")
     so_far = F.sum("n_tokens").over(block.rowsBetween(Window.unboundedPreceding, 0))
     drawn = (
         in_blocks(rows)
@@ -80,18 +80,24 @@ def mix_sources(
         .where("position < 1")
     )
     added = ["epoch", "n_tokens", "weight", "position"]
-    own = (F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added)
-    return drawn.select(*own, *added)
+    own = {f"own_{at}": name for at, name in enumerate(docs.columns) if name.lower() not in added}
+    return drawn.select(*own, *added).toDF(*own.values(), *added)
 
 
 def _counted(docs: DataFrame, mixture: Mixture, tokens: Column | None) -> DataFrame:
-    """Rows with their size and a draw; the source is in a struct, so that a null one joins too."""
+    """Rows with their size and a draw; the source is in a struct, so that a null one joins too.
+
+    The input's columns travel one by one as ``own_0``, ``own_1``, ... So their names cannot clash,
+    and those that the caller does not select are never shuffled.
+    """
+    own = (F.col("`{}`".format(name.replace("`", "``"))) for name in docs.columns)
     tokens = F.regexp_count("text", F.lit(WORD)) if tokens is None else tokens
     draw = F.xxhash64(F.lit(mixture.seed), "doc_id", F.when(F.isnull("doc_id"), F.col("text")))
     # As a generator the count is worked out once; a filter would repeat the expression.
     positive = F.filter(F.array(tokens.cast("bigint")), lambda count: count > 0)
     return one_row_per_id(docs).select(
-        F.struct("*").alias("row"),
+        *(column.alias(f"own_{at}") for at, column in enumerate(own)),
+        "doc_id",
         F.struct(F.col("source").cast("string").alias("source")).alias("pool"),
         draw.alias("draw"),
         F.explode(positive).alias("n_tokens"),

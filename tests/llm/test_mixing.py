@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -6,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardmart.llm.mixing import Mixture, mix_sources, solve_exponent, source_weights
+from cardmart.session import materialize
 from tests.llm.support import documents, ids_of, odd_rows, prose
 from tests.support import at_scale, rows_of
 
@@ -58,5 +60,19 @@ def test_odd_rows_of_one_source_are_drawn_once(spark):
     assert ids_of(mixed) == [-6, -5, -4, None]
 
 
+def test_texts_that_are_not_asked_for_are_not_shuffled(spark):
+    rng = random.Random(8)
+    docs = materialize(documents(spark, [(n, prose(rng, 20)) for n in range(20)]), "docs")
+
+    def shuffled_columns(mixed):
+        plan = mixed._sc._jvm.PythonSQLUtils.explainString(mixed._jdf.queryExecution(), "formatted")
+        return " ".join(re.findall(r"\) Exchange\nInput .*", plan))
+
+    with at_scale(spark):
+        mixed = mix_sources(docs)
+        assert "own_1#" in shuffled_columns(mixed)
+        assert not re.search("own_1#|text#", shuffled_columns(mixed.select("doc_id", "epoch")))
+
+
 def test_an_empty_table(spark):
     assert mix_sources(documents(spark, [])).isEmpty()
