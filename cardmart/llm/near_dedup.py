@@ -12,6 +12,8 @@ two blocks that share a list, skips the documents that are already linked, and r
 links that connect something new. A first pass joins every block to one pilot block, which links up
 even a huge group of copies in linear time. A second pass joins all the blocks of the lists that
 still hold several components, except blocks of one and the same component, so no link is lost.
+Before it, an exact bound settles the documents with too many shingles of their own to have a
+partner, which is what keeps many texts around one common passage from meeting each other.
 """
 
 import math
@@ -37,6 +39,7 @@ from cardmart.session import materialize
 _COORDINATE_BITS = 8
 # What a document's signature and postings add to its text in a task, in bytes.
 _BYTES_BESIDE_TEXT = 1024
+_SEATS_IN_ONE_LANE = 16
 
 
 @dataclass(frozen=True)
@@ -98,9 +101,9 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     texts = named_texts(docs)
     sketches = _sketches(texts, minhash)
     distinct = sketches.where("doc_id = leader AND n_shingles > 0")
-    components = _components(_candidates(_prefixes(distinct, minhash), texts), minhash)
+    candidates = _candidates(_prefixes(distinct, minhash), distinct, texts)
 
-    labels = components.toDF("leader", "component")
+    labels = _components(candidates, minhash).toDF("leader", "component")
     return (
         lookup(sketches.drop("signature"), labels, ["leader"], "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "leader").alias("component_id"))
@@ -146,9 +149,10 @@ def _prefixes(sketches: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 @stored
-def _candidates(prefixes: DataFrame, texts: DataFrame) -> DataFrame:
+def _candidates(prefixes: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
     weight = F.length("text").cast("bigint") + _BYTES_BESIDE_TEXT
-    return texts.join(prefixes, "doc_id").withColumn("weight", weight)
+    sizes = sketches.select("doc_id", "n_shingles")
+    return texts.join(prefixes, "doc_id").join(sizes, "doc_id").withColumn("weight", weight)
 
 
 def _components(candidates: DataFrame, minhash: MinHash) -> DataFrame:
@@ -159,11 +163,9 @@ def _components(candidates: DataFrame, minhash: MinHash) -> DataFrame:
     first_links = _join_blocks(alone, _pilot_sides(alone), minhash, pilots_only=True)
     components = _label(first_links)
 
-    unsettled = _unsettled(candidates, components, minhash)
+    unsettled = _within_reach(_unsettled(candidates, components, minhash), minhash)
     more_links = _join_blocks(unsettled, _all_sides(unsettled), minhash, pilots_only=False)
-    if more_links.isEmpty():
-        return components
-    return _label(components.toDF("a", "b").union(more_links))
+    return components if more_links.isEmpty() else _merged(components, _label(more_links))
 
 
 @stored
@@ -173,6 +175,14 @@ def _label(links: DataFrame) -> DataFrame:
     return lookup(nodes, firsts, ["component"]).selectExpr("node AS doc_id", "first AS component")
 
 
+@stored
+def _merged(components: DataFrame, merges: DataFrame) -> DataFrame:
+    """The labels after some components, of one or more documents, have become parts of others."""
+    moved = lookup(components, merges.toDF("component", "whole"), ["component"], "left")
+    newly_linked = merges.join(components, "doc_id", "left_anti")
+    return moved.selectExpr("doc_id", "coalesce(whole, component) AS component").union(newly_linked)
+
+
 @stored
 def _unsettled(candidates: DataFrame, components: DataFrame, minhash: MinHash) -> DataFrame:
     """The documents of the lists that hold several components, with only those lists as prefix.
@@ -197,9 +207,47 @@ def _unsettled(candidates: DataFrame, components: DataFrame, minhash: MinHash) -
     side = "named_struct('id', nvl2(total, component, home), 'linked', total IS NOT NULL) AS side"
     return (
         lookup(members, large, ["component"], "left")
-        .join(candidates.select("doc_id", "home", "text"), "doc_id")
-        .selectExpr("doc_id", "component", "weight", "prefix", "text", side)
+        .join(candidates.select("doc_id", "home", "n_shingles", "text"), "doc_id")
+        .selectExpr("doc_id", "component", "weight", "prefix", "n_shingles", "text", side)
+    )
+
+
+@stored
+def _within_reach(members: DataFrame, minhash: MinHash) -> DataFrame:
+    """The members with only those lists in which some document is of a size to be their partner.
+
+    Sets of ``m`` and ``n`` shingles need ``(m + n) t / (1 + t)`` in common to have the similarity
+    ``t``. Shingles that no other member has cannot be among those, so a document's ``reach``, the
+    size of its largest possible partner, falls with their number.
+    """
+    sets = members.select("doc_id", "text").mapInArrow(
+        partial(_shingle, minhash), "doc_id bigint, shingle bigint"
+    )
+    holders = sets.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
+    private = holders.where("n = 1").groupBy("doc_id").agg(F.count("*").alias("private"))
+    # Rounded up, since a reach that is too great loses no link.
+    per_million = math.ceil(10**6 * (1 + 1 / Fraction(minhash.similarity)))
+    reach = f"(n_shingles - coalesce(private, 0)) * {per_million} div 1000000 - n_shingles AS reach"
+    sized = members.join(private, "doc_id", "left").selectExpr(
+        "doc_id", "n_shingles", "prefix", reach, "if(side.linked, component, NULL) AS large"
+    )
+    postings = materialize(sized, "reaches").withColumn("key", F.explode("prefix")).drop("prefix")
+
+    # The only large component of a list has nothing to find in itself, so it is held to the rest.
+    bounds = postings.groupBy("key").agg(
+        F.expr("min(n_shingles) AS smallest"),
+        F.expr("max(reach) AS farthest"),
+        F.expr("max(reach) FILTER (WHERE large IS NULL) AS farthest_of_rest"),
+        F.expr("if(min(large) = max(large), min(large), NULL) AS only_large"),
     )
+    prefixes = (
+        lookup(postings, materialize(bounds, "bounds"), ["key"])
+        .where("smallest <= reach")
+        .where("n_shingles <= if(large = only_large, farthest_of_rest, farthest)")
+        .groupBy("doc_id")
+        .agg(F.collect_list("key").alias("prefix"))
+    )
+    return members.drop("prefix").join(prefixes, "doc_id")
 
 
 def _sides_by_list(members: DataFrame) -> DataFrame:
@@ -243,13 +291,30 @@ def _join_blocks(
         .withColumn("i", F.expr(f"explode(sequence(0L, {last_of_a}))"))
         .selectExpr("a", "i", "b", "j", "stack(2, a, i, false, b, j, true) AS (side, block, probes)")
         .where("probes OR a != b OR i != j")
+        .selectExpr("xxhash64(a, i, b, j) AS tile", "side", "block", "probes")
     )
-    # Only a pilot block has many seats, and the rows of one block are few.
-    tiles = placed.join(seats, ["side", "block"]).select(
-        F.xxhash64("a", "i", "b", "j").alias("tile"),
-        *("probes", "doc_id", "component", "prefix", "text"),
+    tiles = _seated(placed, materialize(seats, "seats")).select(
+        "tile", "probes", "doc_id", "component", "prefix", "text"
     )
-    return tiles.groupBy("tile").applyInArrow(lambda tile: _link(minhash, tile), "a bigint, b bigint")
+    return tiles.groupBy("tile").applyInArrow(lambda tile: _link(minhash, tile), "a long, b long")
+
+
+def _seated(placed: DataFrame, seats: DataFrame) -> DataFrame:
+    """A copy of each document for every seat of its block.
+
+    A pilot block has a seat for each block of its group. So that no task writes all these copies,
+    ``n`` seats are dealt over ``sqrt(n)`` lanes, and the block goes first to the lanes.
+    """
+    block = ["side", "block"]
+    crowded = seats.groupBy(block).count().where(F.col("count") > _SEATS_IN_ONE_LANE)
+    lanes = materialize(crowded.select(*block, F.ceil(F.sqrt("count")).alias("lanes")), "lanes")
+
+    def with_lanes(rows: DataFrame) -> DataFrame:
+        return lookup(rows, lanes, block, "left").fillna({"lanes": 1})
+
+    copies = with_lanes(placed).withColumn("lane", F.expr("explode(sequence(0L, lanes - 1))"))
+    dealt = with_lanes(seats).withColumn("lane", F.pmod("tile", "lanes"))
+    return copies.drop("lanes").join(dealt.drop("lanes"), [*block, "lane"])
 
 
 def _sketch(minhash: MinHash, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -265,15 +330,23 @@ def _sketch(minhash: MinHash, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
         )
 
 
+def _shingle(minhash: MinHash, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in text_chunks(batches):
+        sets = [minhash.shingles(text) for text in chunk["text"].to_pylist()]
+        doc_ids = np.repeat(chunk["doc_id"].to_numpy(), [len(shingles) for shingles in sets])
+        yield pa.record_batch({"doc_id": doc_ids, "shingle": np.concatenate(sets).view(np.int64)})
+
+
 def _link(minhash: MinHash, tile: pa.Table) -> pa.Table:
-    """The links that connect components when each probing document meets those before it."""
+    """Each probing document meets those before it; a component is linked to the first it joins."""
     docs = tile.sort_by([("probes", "ascending"), ("doc_id", "ascending")]).to_pylist()
     sets = [minhash.shingles(doc["text"]) for doc in docs]
     signatures = np.array([minhash.signature(shingles) for shingles in sets])
-    components = np.array([doc["component"] for doc in docs])
+    before = np.array([doc["component"] for doc in docs])
+    components = before.copy()
     threshold = minhash.match_threshold()
 
-    lists, links = defaultdict(list), []
+    lists = defaultdict(list)
     for ours, doc in enumerate(docs):
         if doc["probes"]:
             met = np.fromiter(set().union(*(lists[key] for key in doc["prefix"])), np.intp)
@@ -283,8 +356,9 @@ def _link(minhash: MinHash, tile: pa.Table) -> pa.Table:
             for theirs in met[likeliest_first]:
                 apart = components[theirs] != components[ours]
                 if apart and minhash.similar(sets[ours], sets[theirs]):
-                    links.append({"a": doc["doc_id"], "b": docs[theirs]["doc_id"]})
-                    components[components == components[ours]] = components[theirs]
+                    first, last = sorted(components[[ours, theirs]])
+                    components[components == last] = first
         for key in doc["prefix"]:
             lists[key].append(ours)
-    return pa.Table.from_pylist(links, pa.schema({"a": pa.int64(), "b": pa.int64()}))
+    joined, at = np.unique(before[before != components], return_index=True)
+    return pa.table({"a": joined, "b": components[before != components][at]})

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -53,6 +54,41 @@ def test_no_link_is_lost_between_many_small_blocks(spark, monkeypatch):
     assert min(links) > 0 and sum(links) < 5 * len(rows)
 
 
+def test_texts_around_one_passage_do_not_all_meet(spark, monkeypatch):
+    rng = random.Random(4)
+    passage = words(rng, 64)
+    # Beside the 60 shared shingles, two texts are alike if they have up to 20 others between them.
+    tails = [3, 17, 18, *(rng.randint(18, 30) for _ in range(300))]
+    texts = (passage + [f"w{n}x{at}" for at in range(tail)] for n, tail in enumerate(tails))
+    rows = list(enumerate(map(" ".join, texts)))
+
+    joined, join_blocks = [], near_dedup._join_blocks
+
+    def recording(members, *args, **kwargs):
+        joined.append(ids_of(members))
+        return join_blocks(members, *args, **kwargs)
+
+    monkeypatch.setattr(near_dedup, "_join_blocks", recording)
+    found = near_duplicates(documents(spark, rows), MinHash(block_bytes=10_000))
+    assert sorted(rows_of(found)) == by_brute_force(rows)
+    assert ids_of(found.where("NOT kept")) == [1]
+    assert len(joined[0]) > 290 and set(joined[1]) <= {0, 1}
+
+
+def test_a_block_reaches_each_of_its_many_seats_once(spark):
+    placed = spark.createDataFrame(
+        [(1, 0, 10), (1, 0, 11), (1, 1, 12)], "side int, block int, doc_id int"
+    )
+    seats = [*((1, 0, tile) for tile in range(-50, 50)), (1, 1, 7)]
+    with at_scale(spark):
+        seated = near_dedup._seated(
+            placed, spark.createDataFrame(seats, "side int, block int, tile long")
+        ).collect()
+    expected = [*((doc_id, tile) for doc_id in (10, 11) for tile in range(-50, 50)), (12, 7)]
+    assert sorted((row.doc_id, row.tile) for row in seated) == expected
+    assert set(Counter(row.lane for row in seated if row.doc_id == 10).values()) == {10}
+
+
 def test_the_filter_keeps_the_first_of_each_group_with_its_columns(spark):
     text = prose(random.Random(0), 80)
     rows = [(7, text), (3, text + " more"), (3, text + " more"), (None, text), (8, None), (9, None)]
