@@ -27,7 +27,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardmart.llm.arrays import hash_words, matrix_rows, scramble, text_chunks, window_hashes
@@ -133,7 +133,8 @@ def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
 def _prefixes(sketches: DataFrame, minhash: MinHash) -> DataFrame:
     """The ``prefix`` lists of each document that shares enough lists to have a partner.
 
-    Its ``home`` is the first document of any of them, on which the members of a group mostly agree.
+    Their first documents are its ``heads``. The first of these is its ``home``, on which the
+    members of a group mostly agree.
     """
     threshold = minhash.match_threshold()
     postings = sketches.select("doc_id", F.explode("signature").alias("key"))
@@ -144,7 +145,8 @@ def _prefixes(sketches: DataFrame, minhash: MinHash) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("n", "key", "head"))).alias("lists"))
         .where(F.size("lists") >= threshold)
         .withColumn("lists", F.slice("lists", 1, F.size("lists") - threshold + 1))
-        .selectExpr("doc_id", "lists.key AS prefix", "array_min(lists.head) AS home")
+        .selectExpr("doc_id", "lists.key AS prefix", "array_distinct(lists.head) AS heads")
+        .withColumn("home", F.array_min("heads"))
     )
 
 
@@ -157,9 +159,7 @@ def _candidates(prefixes: DataFrame, sketches: DataFrame, texts: DataFrame) -> D
 
 def _components(candidates: DataFrame, minhash: MinHash) -> DataFrame:
     """Each linked ``doc_id`` with the smallest id of its ``component``."""
-    alone = candidates.withColumns(
-        {"component": F.col("doc_id"), "side": F.expr("named_struct('id', home, 'linked', false)")}
-    )
+    alone = candidates.withColumns({"component": F.col("doc_id"), "side": _side("home")})
     first_links = _join_blocks(alone, _pilot_sides(alone), minhash, pilots_only=True)
     components = _label(first_links)
 
@@ -192,8 +192,8 @@ def _unsettled(candidates: DataFrame, components: DataFrame, minhash: MinHash) -
     labelled = candidates.join(components, "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id")
     )
-    postings = labelled.select("doc_id", "component", "weight", F.explode("prefix").alias("key"))
-    postings = materialize(postings, "postings")
+    labelled = materialize(labelled.select("doc_id", "component", "weight", "prefix"), "labelled")
+    postings = labelled.withColumn("key", F.explode("prefix")).drop("prefix")
     spans = postings.groupBy("key").agg(F.expr("min(component) < max(component) AS mixed"))
     mixed = materialize(spans.where("mixed").select("key"), "mixed-lists")
     members = materialize(
@@ -250,25 +250,27 @@ def _within_reach(members: DataFrame, minhash: MinHash) -> DataFrame:
     return members.drop("prefix").join(prefixes, "doc_id")
 
 
-def _sides_by_list(members: DataFrame) -> DataFrame:
-    """Which sides each list has documents on, and whether of ``several`` components there."""
-    postings = members.select(F.explode("prefix").alias("key"), "side", "component")
-    sides = postings.groupBy("key", "side").agg(F.expr("min(component) < max(component) AS several"))
-    return materialize(sides, "sides")
+def _side(home: str) -> Column:
+    return F.struct(F.col(home).alias("id"), F.lit(False).alias("linked"))
 
 
 def _pilot_sides(members: DataFrame) -> DataFrame:
-    """Each side of a list with itself and with the list's first side."""
-    sides = _sides_by_list(members)
-    firsts = sides.groupBy("key").agg(F.min("side").alias("a"), F.count("*").alias("n"))
-    across = lookup(sides, materialize(firsts.where("n > 1"), "firsts"), ["key"]).where("a < side")
-    within = sides.where("several").selectExpr("side AS a", "side AS b")
-    return within.union(across.select("a", "side")).distinct()
+    """Each home with itself, and with the first home from which a list that it heads is seen."""
+    homes = (
+        members.select("home", F.explode("heads").alias("head"))
+        .groupBy("head")
+        .agg(F.min("home").alias("first"), F.expr("count_if(home = head) AS n"))
+        .where("n > 0")
+    )
+    pairs = homes.selectExpr("*", "explode(array_distinct(array(first, head))) AS pilot")
+    return pairs.where("pilot < head OR n > 1").select(_side("pilot"), _side("head")).toDF("a", "b")
 
 
 def _all_sides(members: DataFrame) -> DataFrame:
     """Every two sides on which one list has documents of different components."""
-    sides = _sides_by_list(members)
+    postings = members.select(F.explode("prefix").alias("key"), "side", "component")
+    several = F.expr("min(component) < max(component) AS several")
+    sides = materialize(postings.groupBy("key", "side").agg(several), "sides")
     met = sides.toDF("key", "a", "several").join(sides.selectExpr("key", "side AS b"), "key")
     return met.where("a < b OR a = b AND several").select("a", "b").distinct()
 
