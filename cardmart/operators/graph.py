@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardmart.operators.joins import lookup
-from cardmart.session import materialize, measured
+from cardmart.session import materialize, materialize_summary, measured
 
 # One order is kept for a few steps, because a star needs two steps in it to collapse.
 _STEPS_PER_ORDER = 3
@@ -31,20 +31,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     # Going backwards, each step joins only as many nodes as were left at that point.
     labels = merges.pop() if merges else edges.toDF("node", "component")
     for merge in reversed(merges):
-        labels = materialize(_relabel(merge, labels, "component"), "labels")
+        labels = materialize_summary(_relabel(merge, labels, "component"), "labels")
     return labels.select("node", "component")
 
 
 def _distinct_edges(links: DataFrame) -> DataFrame:
     edges = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize(edges.distinct(), "edges")
+    return materialize_summary(edges.distinct(), "edges")
 
 
 def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
     place = F.xxhash64("neighbour", F.lit(seed)) if seed else "neighbour"
     first = F.min_by("neighbour", place)
-    return materialize(neighbours.groupBy("node").agg(first.alias("component")), "merges")
+    return materialize_summary(neighbours.groupBy("node").agg(first.alias("component")), "merges")
 
 
 def _relabel(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:

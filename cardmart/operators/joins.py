@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardmart.schema import LINE_KEY
-from cardmart.session import fits_broadcast, materialize, shuffle_partitions
+from cardmart.session import fits_broadcast, materialize_summary, shuffle_partitions
 
 # Share of rows that is looked at to find hot keys. It only steers placement, never results.
 _PROBE_FRACTION = 0.01
@@ -67,7 +67,8 @@ def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     keys = rows.select(F.xxhash64(*on).alias("_key")).sample(_PROBE_FRACTION, seed=0)
     counts = keys.groupBy("_key").count()
     ways = F.ceil(F.col("count") * shares / counts.select(F.sum("count")).scalar())
-    return materialize(counts.select("_key", ways.alias("_ways")).where("_ways > 1"), "hot-keys")
+    hot = counts.select("_key", ways.alias("_ways")).where("_ways > 1")
+    return materialize_summary(hot, "hot-keys")
 
 
 def join_on(

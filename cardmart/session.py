@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _CONCURRENT_JOBS = 8
 _SMALL_SCAN_BYTES_PER_CORE = 2 * 1024 * 1024
+_SCANNED_BYTES_PER_FILE = 64 * 1024 * 1024
 
 _scratch_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -125,6 +126,24 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def few_files(summary: DataFrame) -> DataFrame:
+    """Gather rows that do not outgrow the tables they come from, to write them as few files.
+
+    Otherwise each shuffle partition can leave a file, which costs far more than its few rows do.
+    The work that leads to the rows keeps its own partitions.
+    """
+    spark = summary.sparkSession
+    tables = summary._jdf.queryExecution().optimizedPlan().collectLeaves()
+    scanned = sum(int(str(tables.apply(at).stats().sizeInBytes())) for at in range(tables.size()))
+    files = max(spark.sparkContext.defaultParallelism, scanned // _SCANNED_BYTES_PER_FILE)
+    return summary.repartition(files) if 2 * files < shuffle_partitions(spark) else summary
+
+
+def materialize_summary(summary: DataFrame, label: str) -> DataFrame:
+    """``materialize`` for narrow rows, such as keys, labels and totals, in ``few_files``."""
+    return materialize(few_files(summary), label)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that ``explain("cost")`` shows: file sizes for a scan, a high guess after joins."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

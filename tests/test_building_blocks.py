@@ -13,6 +13,7 @@ from cardmart.operators.graph import connected_components
 from cardmart.operators.joins import lookup
 from cardmart.operators.ordering import assign_surrogate_keys, exact_quantiles, running_totals
 from cardmart.operators.star_schema import number_lines
+from cardmart.session import materialize, materialize_summary
 from tests.support import at_scale, in_any_order, rows_of
 
 
@@ -128,3 +129,12 @@ def test_components_of_a_long_chain_a_star_and_small_groups(spark):
         found[component].add(node)
     assert sorted(found.values(), key=len) == [{-1, -2}, set(chain), set(star)]
     assert all(component in nodes for component, nodes in found.items())
+
+
+def test_a_small_summary_is_not_written_as_a_file_per_partition(spark):
+    cores = spark.sparkContext.defaultParallelism
+    numbers = materialize(spark.range(2000), "numbers")
+    with at_scale(spark, 4 * cores):
+        summary = materialize_summary(numbers.groupBy(F.col("id") % 1000).count(), "counts")
+    assert len(summary.inputFiles()) <= cores
+    assert sorted(rows_of(summary)) == [(n, 2) for n in range(1000)]
