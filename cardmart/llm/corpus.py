@@ -6,7 +6,13 @@ from functools import wraps
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardmart.session import default_settings, materialize, scratch_folder, scratch_scope, spread
+from cardmart.session import (
+    default_settings,
+    materialize_summary,
+    scratch_folder,
+    scratch_scope,
+    spread,
+)
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -59,7 +65,7 @@ def row_key(docs: DataFrame) -> Column:
 
 def without(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     """The rows whose key is not in the only column of ``unwanted``, with all their columns."""
-    keys = materialize(unwanted.toDF("key"), "unwanted")
+    keys = materialize_summary(unwanted.toDF("key"), "unwanted")
     return docs.join(keys, key == keys["key"], "left_anti")
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from cardmart.llm.arrays import hash_words, matrix_rows, places, text_chunks, tokens, window_hashes
 from cardmart.llm.corpus import row_key, stored, text_bytes, without
 from cardmart.operators.joins import lookup
-from cardmart.session import materialize, spread
+from cardmart.session import few_files, materialize, spread
 
 _BITMAP_BITS = 1 << 26
 
@@ -124,7 +124,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, family: SeedFamily) -> Data
     hits = lookup(materialize(seeds, "seeds"), item_seeds, ["seed"])
 
     needed = F.least(F.lit(family.window - family.substitutions), "n_tokens")
-    return (
+    return few_files(
         hits.where(_best_agreement(family) >= needed)
         .groupBy("key", "item_id", (F.col("start") - F.col("item_start")).alias("diagonal"))
         .agg(

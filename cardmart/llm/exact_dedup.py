@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmart.llm.corpus import SPACES, one_row_per_id
-from cardmart.session import materialize, shuffle_partitions, spread
+from cardmart.session import materialize, materialize_summary, shuffle_partitions, spread
 
 # With this many counters per shuffle partition, no shuffled group fills over a quarter of one.
 _COUNTERS_PER_PARTITION = 4
@@ -87,7 +87,7 @@ def _heavy_groups(digests: DataFrame, counters: int | None) -> DataFrame:
         .groupBy("text_sha256")
         .agg(F.min("rank").alias("winner"), F.count("*").alias("group_size"))
     )
-    return F.broadcast(materialize(groups.where("group_size > 1"), "heavy-groups"))
+    return F.broadcast(materialize_summary(groups.where("group_size > 1"), "heavy-groups"))
 
 
 def _summarise(counters: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

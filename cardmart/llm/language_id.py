@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from cardmart.llm.arrays import group_sums, matrix_rows, text_chunks
 from cardmart.llm.corpus import row_key, text_bytes, without
 from cardmart.operators.joins import lookup
-from cardmart.session import materialize, spread
+from cardmart.session import materialize, materialize_summary, spread
 
 UNDETERMINED = "und"
 
@@ -84,7 +84,7 @@ def fit_text_model(docs: DataFrame) -> TextModel:
     labelled = docs.select(_primary_tag(F.col("lang")).alias("lang"), text_bytes())
     if labelled.select(F.count_distinct("lang")).first()[0] > _MOST_LANGUAGES:
         raise ValueError(f"a model can have at most {_MOST_LANGUAGES} languages")
-    counts = materialize(
+    counts = materialize_summary(
         spread(labelled.where(F.col("lang") != UNDETERMINED))
         .mapInArrow(_count_trigrams, "lang string, feature bigint, n bigint")
         .groupBy("lang", "feature")
@@ -244,13 +244,14 @@ def _votes_by_host(rows: DataFrame, width: int) -> tuple[DataFrame, list[float]]
     def summed(column: str) -> Column:
         return F.array(*(F.sum(F.col(column)[index]) for index in range(width)))
 
-    hosts = materialize(rows.groupBy(*_LEVELS).agg(summed("vote").alias("host_votes")), "hosts")
+    hosts = rows.groupBy(*_LEVELS).agg(summed("vote").alias("host_votes"))
+    hosts = materialize_summary(hosts, "hosts")
     overall = np.array([total or 0 for total in hosts.select(summed("host_votes")).first()[0]]) + 1
     result = hosts
     for level in ("suffix", "domain"):
         totals = hosts.groupBy(level).agg(summed("host_votes").alias(f"{level}_votes"))
-        result = lookup(result, materialize(totals, level), [level], probe=hosts)
-    levels = materialize(result.drop("suffix", "domain"), "host-levels")
+        result = lookup(result, materialize_summary(totals, level), [level], probe=hosts)
+    levels = materialize_summary(result.drop("suffix", "domain"), "host-levels")
     return levels, (overall / overall.sum()).tolist()
 
 

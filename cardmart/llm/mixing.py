@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cardmart.llm.corpus import WORD, one_row_per_id
 from cardmart.operators.joins import lookup
 from cardmart.operators.ordering import running_totals
-from cardmart.session import materialize
+from cardmart.session import materialize, materialize_summary
 
 
 @dataclass(frozen=True)
@@ -106,7 +106,7 @@ def _counted(docs: DataFrame, mixture: Mixture, tokens: Column | None) -> DataFr
 
 def _quotas(sizes: DataFrame, mixture: Mixture) -> DataFrame:
     sources = sizes.groupBy("pool").agg(F.sum("n_tokens").alias("source_tokens"))
-    sources = materialize(sources, "sources")
+    sources = materialize_summary(sources, "sources")
     # However many sources share n tokens, they have fewer than sqrt(2 n) different sizes.
     histogram = sources.groupBy("source_tokens").count().toArrow().sort_by("source_tokens")
     size, count = (column.to_numpy().astype(float) for column in histogram.columns)
@@ -153,9 +153,10 @@ def _block_visits(sizes: DataFrame, seed: int) -> DataFrame:
         F.sum("n_tokens").alias("tokens")
     )
     visits = blocks.selectExpr("*", "explode(sequence(0, int(quota div source_tokens))) AS epoch")
+    visits = materialize_summary(visits, "visits")
     order = ["epoch", F.xxhash64(F.lit(seed), "pool", "epoch", "block"), "block"]
     return (
-        running_totals(materialize(visits, "visits"), ["pool"], order, {"supplied": "tokens"})
+        running_totals(visits, ["pool"], order, {"supplied": "tokens"})
         .withColumn("start", F.expr("supplied - tokens"))
         .where("start < quota")
         .groupBy("pool", "block")

@@ -34,7 +34,7 @@ from cardmart.llm.arrays import hash_words, matrix_rows, scramble, text_chunks,
 from cardmart.llm.corpus import named_texts, one_row_per_id, stored, without
 from cardmart.operators.graph import connected_components
 from cardmart.operators.joins import lookup
-from cardmart.session import materialize
+from cardmart.session import few_files, materialize, materialize_summary
 
 _COORDINATE_BITS = 8
 # What a document's signature and postings add to its text in a task, in bytes.
@@ -125,7 +125,7 @@ def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
     sketches = materialize(texts.mapInArrow(partial(_sketch, minhash), schema), "sketches")
     sets = sketches.where("n_shingles > 0").groupBy("digest")
     repeated = sets.agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    led = lookup(sketches, materialize(repeated.drop("n"), "leaders"), ["digest"], "left")
+    led = lookup(sketches, materialize_summary(repeated.drop("n"), "leaders"), ["digest"], "left")
     return led.selectExpr("doc_id", "n_shingles", "coalesce(leader, doc_id) AS leader", "signature")
 
 
@@ -139,8 +139,8 @@ def _prefixes(sketches: DataFrame, minhash: MinHash) -> DataFrame:
     threshold = minhash.match_threshold()
     postings = sketches.select("doc_id", F.explode("signature").alias("key"))
     lists = postings.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("head"))
-    shared = lookup(postings, materialize(lists.where("n > 1"), "lists"), ["key"])
-    return (
+    shared = lookup(postings, materialize_summary(lists.where("n > 1"), "lists"), ["key"])
+    return few_files(
         shared.groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("n", "key", "head"))).alias("lists"))
         .where(F.size("lists") >= threshold)
@@ -154,7 +154,8 @@ def _prefixes(sketches: DataFrame, minhash: MinHash) -> DataFrame:
 def _candidates(prefixes: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
     weight = F.length("text").cast("bigint") + _BYTES_BESIDE_TEXT
     sizes = sketches.select("doc_id", "n_shingles")
-    return texts.join(prefixes, "doc_id").join(sizes, "doc_id").withColumn("weight", weight)
+    joined = texts.join(prefixes, "doc_id").join(sizes, "doc_id")
+    return few_files(joined.withColumn("weight", weight))
 
 
 def _components(candidates: DataFrame, minhash: MinHash) -> DataFrame:
@@ -171,16 +172,17 @@ def _components(candidates: DataFrame, minhash: MinHash) -> DataFrame:
 @stored
 def _label(links: DataFrame) -> DataFrame:
     nodes = connected_components(links)
-    firsts = materialize(nodes.groupBy("component").agg(F.min("node").alias("first")), "firsts")
-    return lookup(nodes, firsts, ["component"]).selectExpr("node AS doc_id", "first AS component")
+    firsts = nodes.groupBy("component").agg(F.min("node").alias("first"))
+    named = lookup(nodes, materialize_summary(firsts, "firsts"), ["component"])
+    return few_files(named.selectExpr("node AS doc_id", "first AS component"))
 
 
 @stored
 def _merged(components: DataFrame, merges: DataFrame) -> DataFrame:
     """The labels after some components, of one or more documents, have become parts of others."""
     moved = lookup(components, merges.toDF("component", "whole"), ["component"], "left")
-    newly_linked = merges.join(components, "doc_id", "left_anti")
-    return moved.selectExpr("doc_id", "coalesce(whole, component) AS component").union(newly_linked)
+    relabelled = moved.selectExpr("doc_id", "coalesce(whole, component) AS component")
+    return few_files(relabelled.union(merges.join(components, "doc_id", "left_anti")))
 
 
 @stored
@@ -192,20 +194,21 @@ def _unsettled(candidates: DataFrame, components: DataFrame, minhash: MinHash) -
     labelled = candidates.join(components, "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id")
     )
-    labelled = materialize(labelled.select("doc_id", "component", "weight", "prefix"), "labelled")
-    postings = labelled.withColumn("key", F.explode("prefix")).drop("prefix")
+    columns = ["doc_id", "component", "weight"]
+    labelled = materialize_summary(labelled.select(*columns, "prefix"), "labelled")
+    postings = labelled.select(*columns, F.explode("prefix").alias("key"))
     spans = postings.groupBy("key").agg(F.expr("min(component) < max(component) AS mixed"))
-    mixed = materialize(spans.where("mixed").select("key"), "mixed-lists")
-    members = materialize(
+    mixed = materialize_summary(spans.where("mixed").select("key"), "mixed-lists")
+    members = materialize_summary(
         lookup(postings, mixed, ["key"], "semi")
-        .groupBy("doc_id", "component", "weight")
+        .groupBy(columns)
         .agg(F.collect_list("key").alias("prefix")),
         "members",
     )
     weights = members.groupBy("component").agg(F.sum("weight").alias("total"))
-    large = materialize(weights.where(F.col("total") > minhash.block_bytes), "large")
+    large = materialize_summary(weights.where(F.col("total") > minhash.block_bytes), "large")
     side = "named_struct('id', nvl2(total, component, home), 'linked', total IS NOT NULL) AS side"
-    return (
+    return few_files(
         lookup(members, large, ["component"], "left")
         .join(candidates.select("doc_id", "home", "n_shingles", "text"), "doc_id")
         .selectExpr("doc_id", "component", "weight", "prefix", "n_shingles", "text", side)
@@ -231,7 +234,8 @@ def _within_reach(members: DataFrame, minhash: MinHash) -> DataFrame:
     sized = members.join(private, "doc_id", "left").selectExpr(
         "doc_id", "n_shingles", "prefix", reach, "if(side.linked, component, NULL) AS large"
     )
-    postings = materialize(sized, "reaches").withColumn("key", F.explode("prefix")).drop("prefix")
+    sized = materialize_summary(sized, "reaches")
+    postings = sized.withColumn("key", F.explode("prefix")).drop("prefix")
 
     # The only large component of a list has nothing to find in itself, so it is held to the rest.
     bounds = postings.groupBy("key").agg(
@@ -241,13 +245,13 @@ def _within_reach(members: DataFrame, minhash: MinHash) -> DataFrame:
         F.expr("if(min(large) = max(large), min(large), NULL) AS only_large"),
     )
     prefixes = (
-        lookup(postings, materialize(bounds, "bounds"), ["key"])
+        lookup(postings, materialize_summary(bounds, "bounds"), ["key"])
         .where("smallest <= reach")
         .where("n_shingles <= if(large = only_large, farthest_of_rest, farthest)")
         .groupBy("doc_id")
         .agg(F.collect_list("key").alias("prefix"))
     )
-    return members.drop("prefix").join(prefixes, "doc_id")
+    return few_files(members.drop("prefix").join(prefixes, "doc_id"))
 
 
 def _side(home: str) -> Column:
@@ -270,7 +274,7 @@ def _all_sides(members: DataFrame) -> DataFrame:
     """Every two sides on which one list has documents of different components."""
     postings = members.select(F.explode("prefix").alias("key"), "side", "component")
     several = F.expr("min(component) < max(component) AS several")
-    sides = materialize(postings.groupBy("key", "side").agg(several), "sides")
+    sides = materialize_summary(postings.groupBy("key", "side").agg(several), "sides")
     met = sides.toDF("key", "a", "several").join(sides.selectExpr("key", "side AS b"), "key")
     return met.where("a < b OR a = b AND several").select("a", "b").distinct()
 
@@ -279,9 +283,9 @@ def _all_sides(members: DataFrame) -> DataFrame:
 def _join_blocks(
     members: DataFrame, sides: DataFrame, minhash: MinHash, pilots_only: bool
 ) -> DataFrame:
-    """Links from joining each block of a side ``b`` to the blocks of ``a``, or only to its first."""
+    """Links from joining each block of a side ``b`` to the blocks of ``a``, or to its first."""
     blocks = F.ceil(F.sum("weight") / minhash.block_bytes).alias("blocks")
-    sizes = materialize(members.groupBy("side").agg(blocks), "sizes")
+    sizes = materialize_summary(members.groupBy("side").agg(blocks), "sizes")
     placed = lookup(members, sizes, ["side"]).withColumn(
         "block", F.pmod(F.xxhash64("doc_id", F.lit("block")), "blocks")
     )
@@ -291,14 +295,15 @@ def _join_blocks(
         .join(sizes.toDF("b", "b_blocks"), "b")
         .withColumn("j", F.expr("explode(sequence(0L, b_blocks - 1))"))
         .withColumn("i", F.expr(f"explode(sequence(0L, {last_of_a}))"))
-        .selectExpr("a", "i", "b", "j", "stack(2, a, i, false, b, j, true) AS (side, block, probes)")
+        .selectExpr("*", "stack(2, a, i, false, b, j, true) AS (side, block, probes)")
         .where("probes OR a != b OR i != j")
         .selectExpr("xxhash64(a, i, b, j) AS tile", "side", "block", "probes")
     )
-    tiles = _seated(placed, materialize(seats, "seats")).select(
+    tiles = _seated(placed, materialize_summary(seats, "seats")).select(
         "tile", "probes", "doc_id", "component", "prefix", "text"
     )
-    return tiles.groupBy("tile").applyInArrow(lambda tile: _link(minhash, tile), "a long, b long")
+    links = tiles.groupBy("tile").applyInArrow(lambda tile: _link(minhash, tile), "a long, b long")
+    return few_files(links)
 
 
 def _seated(placed: DataFrame, seats: DataFrame) -> DataFrame:
@@ -309,7 +314,7 @@ def _seated(placed: DataFrame, seats: DataFrame) -> DataFrame:
     """
     block = ["side", "block"]
     crowded = seats.groupBy(block).count().where(F.col("count") > _SEATS_IN_ONE_LANE)
-    lanes = materialize(crowded.select(*block, F.ceil(F.sqrt("count")).alias("lanes")), "lanes")
+    lanes = materialize_summary(crowded.selectExpr(*block, "ceil(sqrt(count)) AS lanes"), "lanes")
 
     def with_lanes(rows: DataFrame) -> DataFrame:
         return lookup(rows, lanes, block, "left").fillna({"lanes": 1})
