@@ -2,18 +2,21 @@
 
 A repeat of ``2 b - 1`` words covers a whole block of the earlier document, if that is cut into
 blocks of ``b`` words. So only these blocks are indexed, and every rolling window of ``b`` words
-probes the index. Index and probes meet in buckets as packed arrays of a few bytes per word.
+probes the index.
 
 A hit is then extended to both sides. Comparing texts pair by pair would be quadratic for a passage
 that many documents share, so each side of a hit fingerprints its own extensions to the full length.
 An extension holds if an earlier document has its fingerprint, and extensions that overlap chain up
 into maximal repeats.
+
+There can be as many probes, hits and extensions as words, so none of them is a row. They travel
+packed, to buckets whose number follows the corpus.
 """
 
 import math
-import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,24 +25,30 @@ from pyspark.sql import functions as F
 
 from cardmart.llm.arrays import (
     as_lists,
-    hash_words,
+    hash_split_words,
     merge_spans,
     places,
     run_starts,
     scramble,
     text_chunks,
     window_hashes,
+    word_spans,
 )
 from cardmart.llm.corpus import named_texts, stored
-from cardmart.operators.joins import lookup
 from cardmart.session import materialize, shuffle_partitions
 
-# A mark is a word position with three flags: the window there probes, is a block of the index, or
-# is too common to look up.
-_PROBE, _ANCHOR, _COMMON, _FLAG_BITS = 1, 2, 4, 3
+# A mark is a word position with two flags: the window there is a block of the index, or it counts
+# as found without being looked up.
+_ANCHOR, _FOUND, _FLAG_BITS = 1, 2, 2
+
+_PLACE = np.dtype([("doc_id", "<i8"), ("mark", "<u4")])
+_WINDOW = np.dtype([*_PLACE.descr, ("low", "<u4")])
+_EXTENSION = np.dtype([*_WINDOW.descr, ("high", "<u8")])
+_PACKED = "bucket bigint, records binary"
 
 _WINDOWS_PER_BUCKET = 1 << 20
-_PACKED_BYTES = 1 << 22
+_BUCKETS_PER_TASK = 4
+_PACKED_AT_ONCE = 1 << 19
 # One window in so many is looked at to size the buckets. It steers placement, never results.
 _SAMPLE_STEP = 256
 _MOST_COMMON_KEYS = 1 << 20
@@ -63,48 +72,45 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13) -> DataFrame:
     schema = "doc_id bigint, n_words bigint, removed array<struct<start: bigint, end: bigint>>"
     return (
         texts.join(repeats, "doc_id", "left")
-        .mapInArrow(partial(_cut, min_words), f"{schema}, text binary")
+        .mapInArrow(_cut, f"{schema}, text binary")
         .withColumn("text", F.col("text").cast("string"))
     )
 
 
 @stored
 def _repeats(texts: DataFrame, width: int) -> DataFrame:
-    """Per document, the ``starts`` of its windows of ``width`` words that are in an earlier one."""
+    """Per document, the spans of its windows of ``width`` words that are in an earlier one."""
     block = (width + 1) // 2
-    extensions = materialize(
-        texts.join(_hits(texts, block), "doc_id").mapInArrow(
-            partial(_extend, width, block), "high bigint, low int, doc_id bigint, mark bigint"
-        ),
-        "extensions",
-    )
-    firsts = (
-        extensions.where(f"mark & {_ANCHOR} > 0")
-        .groupBy("high", "low")
-        .agg(F.min("doc_id").alias("first_id"))
-    )
-    probes = extensions.where(f"mark & {_PROBE} > 0")
-    return (
-        lookup(probes, materialize(firsts, "firsts"), ["high", "low"])
-        .where("first_id < doc_id")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.shiftright("mark", _FLAG_BITS)).alias("starts"))
-    )
+    buckets, common = _layout(texts, block)
+    hits = _hits(texts, block, width - block, buckets, common)
+    extensions = texts.join(hits, "doc_id").mapInArrow(partial(_extend, width, buckets), _PACKED)
+    confirmed = _per_bucket(extensions, buckets, partial(_confirm, buckets), _PACKED)
+    return _spans_around(confirmed, buckets, 0, width)
 
 
 @stored
-def _hits(texts: DataFrame, block: int) -> DataFrame:
-    """Per document, the ``marks`` of its probes that found a block and its blocks that were found.
+def _hits(texts: DataFrame, block: int, flank: int, buckets: int, common: np.ndarray) -> DataFrame:
+    """Per document, the spans in which a window starts that holds a found block or its probe.
 
     Keys are short, so a few hits are false. Their extensions fail like those of any short match.
     """
-    buckets, common = _layout(texts, block)
-    packed = texts.mapInArrow(
-        partial(_pack, block, buckets, common),
-        "bucket long, keys array<int>, marks array<int>, doc_ids array<long>, counts array<int>",
-    )
-    found = packed.groupBy("bucket").applyInArrow(_probe, "doc_id bigint, marks array<int>")
-    return found.groupBy("doc_id").agg(F.flatten(F.collect_list("marks")).alias("marks"))
+    windows = texts.mapInArrow(partial(_pack_windows, block, buckets, common), _PACKED)
+    found = _per_bucket(windows, buckets, partial(_probe, buckets), _PACKED)
+    return _spans_around(found, buckets, flank, 1)
+
+
+def _per_bucket(packed: DataFrame, buckets: int, step: Callable, schema: str) -> DataFrame:
+    """Apply a step to each bucket, in so many tasks that none has more than a few of them."""
+    tasks = buckets // _BUCKETS_PER_TASK
+    if tasks > shuffle_partitions(packed.sparkSession):
+        packed = packed.repartition(tasks, "bucket")
+    return packed.groupBy("bucket").applyInArrow(lambda bucket: step(bucket), schema)
+
+
+def _spans_around(found: DataFrame, buckets: int, before: int, after: int) -> DataFrame:
+    """Per document, the ``starts`` and ``ends`` of the merged spans around its packed places."""
+    schema = "doc_id bigint, starts array<int>, ends array<int>"
+    return _per_bucket(found, buckets, partial(_merge, before, after), schema)
 
 
 def _layout(texts: DataFrame, block: int) -> tuple[int, np.ndarray]:
@@ -124,7 +130,7 @@ def _layout(texts: DataFrame, block: int) -> tuple[int, np.ndarray]:
 
 def _windows(chunk: pa.RecordBatch, block: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The key, document and start of every window of ``block`` words."""
-    hashes, counts = hash_words([text.split() for text in chunk["text"].to_pylist()])
+    hashes, counts = hash_split_words(chunk["text"])
     rows, starts = places(counts)
     whole = starts + block <= counts[rows]
     keys = window_hashes(hashes, range(block))
@@ -138,111 +144,178 @@ def _sample_keys(block: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
         yield pa.record_batch({"key": keys[drawn].view(np.int64)})
 
 
-def _pack(
+def _records(kind: np.dtype, *fields: np.ndarray) -> np.ndarray:
+    records = np.empty(len(fields[0]), kind)
+    for name, values in zip(kind.names, fields):
+        records[name] = values
+    return records
+
+
+def _gathered(parts: Iterable[tuple[np.ndarray, ...]]) -> Iterator[list[np.ndarray]]:
+    """Join the arrays of neighbouring chunks until they are long enough to be worth packing."""
+    waiting, size = [], 0
+    for part in parts:
+        waiting.append(part)
+        size += len(part[0])
+        if size >= _PACKED_AT_ONCE:
+            joined, waiting, size = list(map(np.concatenate, zip(*waiting))), [], 0
+            yield joined
+    if size:
+        yield list(map(np.concatenate, zip(*waiting)))
+
+
+def _pack(records: np.ndarray, hashes: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """One row per bucket, which the high half of a record's hash picks.
+
+    The first bytes of all records come first, then their second bytes and so on. The high bytes of
+    ids and positions then form runs, which the shuffle's compression removes.
+    """
+    bucket = ((hashes >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    bucket = bucket[order]
+    octets = records.view(np.uint8).reshape(-1, records.itemsize).take(order, axis=0)
+    rows = run_starts(bucket)
+    packs = [octets[a:b].T.tobytes() for a, b in pairwise([*rows.tolist(), len(bucket)])]
+    return pa.record_batch(
+        {"bucket": bucket[rows].astype(np.int64), "records": pa.array(packs, pa.binary())}
+    )
+
+
+def _unpack(bucket: pa.Table, kind: np.dtype) -> np.ndarray:
+    packs = (np.frombuffer(pack, np.uint8) for pack in bucket["records"].to_pylist())
+    return np.frombuffer(b"".join(p.reshape(kind.itemsize, -1).T.tobytes() for p in packs), kind)
+
+
+def _by_document(doc_ids: np.ndarray) -> np.ndarray:
+    return scramble(scramble(doc_ids.view(np.uint64)))
+
+
+def _pack_places(records: np.ndarray, chosen: np.ndarray, buckets: int) -> pa.Table:
+    """Send the places of the chosen records to the buckets of their documents."""
+    doc_ids = records["doc_id"][chosen]
+    found = _records(_PLACE, doc_ids, records["mark"][chosen])
+    return pa.Table.from_batches([_pack(found, _by_document(doc_ids), buckets)])
+
+
+def _pack_windows(
     block: int, buckets: int, common: np.ndarray, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """One row per chunk and bucket. A key's high half picks the bucket and its low half travels."""
-    for chunk in text_chunks(batches, _PACKED_BYTES):
-        parts = [_windows(part, block) for part in text_chunks([chunk])]
-        keys, doc_ids, starts = map(np.concatenate, zip(*parts))
-        is_common = np.zeros(len(keys), bool)
+    """A key's high half picks the bucket and its low half travels."""
+    for keys, doc_ids, starts in _gathered(_windows(each, block) for each in text_chunks(batches)):
+        marks = starts << _FLAG_BITS | (starts % block == 0) * _ANCHOR
         if len(common):
             is_common = common.take(common.searchsorted(keys), mode="clip") == keys
-        marks = starts << _FLAG_BITS | (starts % block == 0) * _ANCHOR | is_common * _COMMON
-        keys[is_common] = scramble(scramble(doc_ids[is_common].view(np.uint64)))
-        bucket = ((keys >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
-
-        order = np.argsort(bucket, kind="stable")
-        bucket, doc_ids = bucket[order], doc_ids[order]
-        rows = run_starts(bucket)
-        runs = np.union1d(rows, run_starts(doc_ids))
-        counts = np.diff(runs, append=len(bucket)).astype(np.int32)
-        yield pa.record_batch(
-            {
-                "bucket": bucket[rows].astype(np.int64),
-                "keys": as_lists(keys.astype(np.int32)[order], rows),
-                "marks": as_lists(marks.astype(np.int32)[order], rows),
-                "doc_ids": as_lists(doc_ids[runs], runs.searchsorted(rows)),
-                "counts": as_lists(counts, runs.searchsorted(rows)),
-            }
-        )
+            marks[is_common] |= _FOUND
+            keys[is_common] = _by_document(doc_ids[is_common])
+        yield _pack(_records(_WINDOW, doc_ids, marks, keys), keys, buckets)
 
 
-def _probe(bucket: pa.Table) -> pa.Table:
+def _probe(buckets: int, bucket: pa.Table) -> pa.Table:
     """A probe hits if an earlier document has its key as a block, a block if a later one probes."""
-    keys, marks, doc_ids, counts = (
-        bucket[name].combine_chunks().flatten().to_numpy()
-        for name in ("keys", "marks", "doc_ids", "counts")
-    )
-    doc_ids = np.repeat(doc_ids, counts)
-    order = np.argsort(keys)
-    starts = run_starts(keys[order])
-    sizes = np.diff(starts, append=len(keys))
-
-    ids, is_block = doc_ids[order], marks[order] & _ANCHOR > 0
+    windows = _unpack(bucket, _WINDOW)
+    # Sorting each key together with its index is several times faster than an argsort.
+    keyed = windows["low"].astype(np.uint64) << 32 | np.arange(len(windows), dtype=np.uint64)
+    keyed.sort()
+    windows = windows.take(keyed.astype(np.uint32))
+    starts = run_starts(windows["low"])
+    sizes = np.diff(starts, append=len(windows))
+
+    ids, is_block = windows["doc_id"], windows["mark"] & _ANCHOR > 0
     first_block = np.minimum.reduceat(np.where(is_block, ids, np.iinfo(np.int64).max), starts)
     last_probe = np.maximum.reduceat(ids, starts)
-    flags = np.empty(len(keys), np.int32)
-    flags[order] = (ids > np.repeat(first_block, sizes)) * np.int8(_PROBE) | (
-        is_block & (ids < np.repeat(last_probe, sizes))
-    ) * np.int8(_ANCHOR)
-    flags = np.where(marks & _COMMON, _PROBE | marks & _ANCHOR, flags)
+    hit = (ids > np.repeat(first_block, sizes)) | is_block & (ids < np.repeat(last_probe, sizes))
+    return _pack_places(windows, hit | (windows["mark"] & _FOUND > 0), buckets)
+
+
+def _merge(before: int, after: int, bucket: pa.Table) -> pa.Table:
+    found = _unpack(bucket, _PLACE)
+    documents = pa.array(found["doc_id"]).dictionary_encode()
+    # With its document's number in the high half, no span reaches that of another document.
+    base = documents.indices.to_numpy().astype(np.int64) << 32
+    at = base + (found["mark"] >> _FLAG_BITS)
+    starts, ends = merge_spans(np.maximum(at - before, base), at + after)
+    rows = run_starts(starts >> 32)
+    return pa.table(
+        {
+            "doc_id": documents.dictionary,
+            "starts": as_lists(starts.astype(np.int32), rows),
+            "ends": as_lists(ends.astype(np.int32), rows),
+        }
+    )
 
-    hit = flags > 0
-    marks, doc_ids = (marks >> _FLAG_BITS << _FLAG_BITS | flags)[hit], doc_ids[hit]
-    runs = run_starts(doc_ids)
-    return pa.table({"doc_id": doc_ids[runs], "marks": as_lists(marks, runs)})
 
+def _extensions(chunk: pa.RecordBatch, width: int) -> tuple[np.ndarray, ...]:
+    """The document, mark and fingerprint of every window of ``width`` words that holds a hit."""
+    hashes, counts = hash_split_words(chunk["text"])
+    firsts, ends = (chunk[name].flatten().to_numpy() for name in ("starts", "ends"))
+    spans, steps = places(ends - firsts)
+    rows = places(chunk["starts"].value_lengths().to_numpy())[0][spans]
+    starts = firsts[spans] + steps
+    whole = starts + width <= counts[rows]
+    rows, starts = rows[whole], starts[whole]
+    at = (np.cumsum(counts) - counts)[rows] + starts
+    low, high = (window_hashes(hashes, range(width), seed)[at] for seed in (2, 1))
+    return chunk["doc_id"].to_numpy()[rows], starts << _FLAG_BITS, low, high
 
-def _extend(width: int, block: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fingerprint every window of ``width`` words that holds a hit, with the flags of its hits."""
-    for chunk in text_chunks(batches):
-        hashes, counts = hash_words([text.split() for text in chunk["text"].to_pylist()])
-        rows, starts = places(counts)
-        marks = chunk["marks"].flatten().to_numpy().view(np.uint32)
-        offsets = np.repeat(np.cumsum(counts) - counts, chunk["marks"].value_lengths())
-
-        flags = np.zeros(len(hashes), np.int64)
-        for back in range(width - block + 1):
-            fits = marks >> _FLAG_BITS >= back
-            at = offsets[fits] + (marks[fits] >> _FLAG_BITS) - back
-            flags[at] |= marks[fits] & (_PROBE | _ANCHOR)
-        at = np.flatnonzero((flags > 0) & (starts + width <= counts[rows]))
-        yield pa.record_batch(
-            {
-                "high": window_hashes(hashes, range(width), 1)[at].view(np.int64),
-                "low": window_hashes(hashes, range(width), 2)[at].astype(np.int32),
-                "doc_id": chunk["doc_id"].take(rows[at]),
-                "mark": starts[at] << _FLAG_BITS | flags[at],
-            }
-        )
 
+def _extend(
+    width: int, buckets: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Send extensions to the buckets of their fingerprints, unless they already hold among these.
 
-def _cut(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    So of all the documents packed at once, only the first sends a passage on, however common it is.
+    """
+    for fields in _gathered(_extensions(chunk, width) for chunk in text_chunks(batches)):
+        extensions = _records(_EXTENSION, *fields)
+        holds = _has_earlier(extensions)
+        extensions["mark"][holds] |= _FOUND
+        hashes = np.where(holds, _by_document(extensions["doc_id"]), extensions["high"])
+        yield _pack(extensions, hashes, buckets)
+
+
+def _has_earlier(extensions: np.ndarray) -> np.ndarray:
+    """Which extensions share their fingerprint with one of an earlier document."""
+    order = np.argsort(extensions["high"])
+    high, low = extensions["high"][order], extensions["low"][order]
+    starts = run_starts(high)
+    if np.any((high[1:] == high[:-1]) & (low[1:] != low[:-1])):
+        order = order[np.lexsort((low, high))]
+        starts = np.union1d(starts, run_starts(extensions["low"][order]))
+    ids = extensions["doc_id"][order]
+    firsts = np.repeat(np.minimum.reduceat(ids, starts), np.diff(starts, append=len(ids)))
+    holds = np.empty(len(ids), bool)
+    holds[order] = ids > firsts
+    return holds
+
+
+def _confirm(buckets: int, bucket: pa.Table) -> pa.Table:
+    extensions = _unpack(bucket, _EXTENSION)
+    holds = _has_earlier(extensions) | (extensions["mark"] & _FOUND > 0)
+    return _pack_places(extensions, holds, buckets)
+
+
+def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
-        sizes, removed, kept = [], [], []
-        for text, repeats in zip(chunk["text"].to_pylist(), chunk["starts"]):
-            sizes.append(len(text.split()))
-            spans = []
-            if repeats.is_valid:
-                starts = repeats.values.to_numpy()
-                spans = list(zip(*(side.tolist() for side in merge_spans(starts, starts + width))))
-                text = _without_words(text, spans)
+        _, word_starts, _, counts = word_spans(chunk["text"])
+        columns = (chunk[name].to_pylist() for name in ("text", "starts", "ends"))
+        removed, kept = [], []
+        for text, starts, ends, last, count in zip(*columns, np.cumsum(counts), counts):
+            spans = list(zip(starts or (), ends or ()))
             removed.append(spans)
-            kept.append(text)
+            kept.append(_without(text, word_starts[last - count : last], spans) if spans else text)
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
-                "n_words": sizes,
+                "n_words": counts,
                 "removed": pa.array(removed, _SPANS),
                 "text": pa.array(kept, pa.binary()),
             }
         )
 
 
-def _without_words(text: bytes, spans: list[tuple[int, int]]) -> bytes:
-    """A word takes the white space after it along."""
-    words = re.findall(rb"\S+\s*", text)
-    indent = text[: len(text) - len(text.lstrip())]
-    edges = [0, *(edge for span in spans for edge in span), len(words)]
-    return indent + b"".join(b"".join(words[a:b]) for a, b in zip(edges[::2], edges[1::2]))
+def _without(text: bytes, word_starts: np.ndarray, spans: list[tuple[int, int]]) -> bytes:
+    """The text without some spans of its words. A word takes the white space after it along."""
+    indent = len(text) - len(text.lstrip())
+    offsets = np.append(word_starts - word_starts[0] + indent, len(text))
+    edges = [0, *offsets[np.ravel(spans)].tolist(), len(text)]
+    return b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))

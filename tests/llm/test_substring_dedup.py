@@ -1,10 +1,13 @@
 import random
 
+import pyarrow as pa
 import pytest
 
+from cardmart.llm import substring_dedup
+from cardmart.llm.arrays import hash_split_words
 from cardmart.llm.substring_dedup import remove_repeated_passages
 from tests.llm.support import by_id, documents, edited, odd_rows, spans_of, words
-from tests.support import at_scale, losing_shuffle_output, rows_of
+from tests.support import at_scale, counting_rows, losing_shuffle_output, rows_of
 
 
 def by_brute_force(rows, width):
@@ -51,3 +54,23 @@ def test_what_stays_keeps_its_case_and_white_space(spark):
 
 def test_an_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
+
+
+def test_repeated_words_do_not_cost_a_shuffled_row_each(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_WINDOWS_PER_BUCKET", 5000)
+    rng = random.Random(0)
+    rows = list(enumerate([" ".join(words(rng, 2000)) for _ in range(25)] * 2))
+    with at_scale(spark, 2), counting_rows(spark) as counted:
+        found = sorted(rows_of(remove_repeated_passages(documents(spark, rows))))
+    assert [(*row[:3], row[3].encode().split()) for row in found] == by_brute_force(rows, 13)
+    assert counted["shuffled"] < 5000
+
+
+def test_words_of_any_length_hash_alike_only_if_they_are_equal():
+    plain = [letter * size for size in range(1, 20) for letter in (b"a", b"\0")]
+    changed = [word[:at] + b"\x1c" + word[at + 1 :] for word in plain for at in range(len(word))]
+    texts = [b" ".join(plain + changed), b"", b"\x0b\r", b"\t\x0c".join(changed + plain), b"a"]
+    hashes, counts = hash_split_words(pa.array(texts))
+    split = [word for text in texts for word in text.split()]
+    assert list(counts) == [len(text.split()) for text in texts]
+    assert len(set(zip(split, hashes))) == len(set(split)) == len(set(hashes))
