@@ -15,6 +15,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmart.schema import FILE_HEADERS, TABLE_COLUMNS, WAREHOUSE_TABLES
@@ -97,7 +98,13 @@ def counting_rows(spark: SparkSession):
     tracker = spark.sparkContext.statusTracker()
     jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().nextJobId()))
     for stage in {stage for job in jobs if job for stage in job.stageIds}:
-        attempt = context.statusStore().lastStageAttempt(stage)
+        try:
+            attempt = context.statusStore().lastStageAttempt(stage)
+        except Py4JJavaError as error:
+            # When its list of stages is full, Spark first drops skipped ones, which did nothing.
+            if "NoSuchElementException" not in str(error):
+                raise
+            continue
         counts.update(read=attempt.inputRecords(), shuffled=attempt.shuffleWriteRecords())
 
 
