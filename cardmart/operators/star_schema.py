@@ -1,20 +1,19 @@
 """Build the dimensions and the fact from cleaned statement lines."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardmart.functions.bitmasks import block_of, mask_of, members_above
-from cardmart.operators.cleaning import add_calendar_parts, clean_statements
-from cardmart.operators.joins import join_on, lookup
+from cardmart.operators.cleaning import add_calendar_parts, clean_statements, parsed_once
+from cardmart.operators.joins import join_on, lookup, most_used
 from cardmart.operators.ordering import assign_surrogate_keys, running_totals
 from cardmart.schema import DATE, DIMENSIONS, FACT, FACT_COLUMNS, LINE_KEY, ORIGINS, Dimension
-from cardmart.session import concurrently, fits_broadcast, materialize, measured, shuffle_partitions
+from cardmart.session import concurrently, fits_broadcast, materialize, measured
 from cardmart.warehouse import Warehouse
 
-_FREQUENT_KEYS = 10_000
 _BLOCK_KEY = ["arquivo_origem", "_block"]
 
 
@@ -102,11 +101,14 @@ def assemble_star(
         ids = table.select(each.id, *each.key)
         if fits_broadcast(ids):
             keyed = lookup(keyed, ids, each.key, "left", null_safe=each is DATE)
-        else:
-            keyed, large[each] = _with_frequent_ids(keyed, table, each), ids
+            continue
+        frequent, is_whole = most_used(table.select(*ids.columns, "_lines"), "_lines")
+        keyed = _with_frequent_ids(keyed, frequent, each)
+        if not is_whole:
+            large[each] = ids
     keyed = _with_line_numbers(keyed, blocks, after)
-    for each, ids in large.items():
-        keyed = _with_remaining_ids(keyed, ids, each)
+    if large:
+        keyed = _with_rare_ids(keyed, large)
 
     version = "versao" if "versao" in clean.columns else "1 AS versao"
     return Warehouse.of(
@@ -118,16 +120,24 @@ def assemble_star(
     )
 
 
-def _with_frequent_ids(rows: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
+def _with_frequent_ids(rows: DataFrame, ids: DataFrame, dimension: Dimension) -> DataFrame:
     """Swap the most frequent keys for their ids. No other key has lines enough to skew a task."""
-    limit = _FREQUENT_KEYS + 4 * shuffle_partitions(rows.sparkSession)
-    frequent = members.orderBy(F.desc("_lines"), dimension.id).limit(limit)
-    ids = F.broadcast(frequent.select(dimension.id, *dimension.key))
     found = join_on(rows, ids, dimension.key, "left", null_safe=dimension is DATE)
     unresolved = F.isnull(dimension.id)
     return found.withColumns({name: F.when(unresolved, F.col(name)) for name in dimension.key})
 
 
+def _with_rare_ids(rows: DataFrame, large: Mapping[Dimension, DataFrame]) -> DataFrame:
+    """Complete the lines that still have a key in place of an id. No other line is shuffled."""
+    signs = (f"{each.id} IS NULL OR coalesce({', '.join(each.key)}) IS NOT NULL" for each in large)
+    # Both halves need the same columns and filter only here, so they share any earlier shuffle.
+    flagged = parsed_once(rows.withColumn("_rare", F.expr(" OR ".join(signs))), "_rare")
+    rare = flagged.where("_rare")
+    for dimension, ids in large.items():
+        rare = _with_remaining_ids(rare, ids, dimension)
+    return flagged.where("NOT _rare").unionByName(rare)
+
+
 def _with_remaining_ids(rows: DataFrame, ids: DataFrame, dimension: Dimension) -> DataFrame:
     """Shuffle the lines that still lack an id by their key, and spread the others evenly."""
     salted = rows.withColumn("_salt", F.expr(f"nvl2({dimension.id}, id_transacao, 0L)"))
