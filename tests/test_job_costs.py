@@ -43,3 +43,7 @@ def shuffles_per_line(spark, job, folder):
 
 def test_a_fact_line_with_frequent_keys_is_shuffled_only_to_be_numbered(spark, staged):
     assert shuffles_per_line(spark, loads.build_fact, staged) == 1
+
+
+def test_a_rehearsed_load_shuffles_its_lines_once(spark, staged):
+    assert shuffles_per_line(spark, loads.build_warehouse, staged) == 1
