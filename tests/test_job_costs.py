@@ -47,3 +47,9 @@ def test_a_fact_line_with_frequent_keys_is_shuffled_only_to_be_numbered(spark, s
 
 def test_a_rehearsed_load_shuffles_its_lines_once(spark, staged):
     assert shuffles_per_line(spark, loads.build_warehouse, staged) == 1
+
+
+def test_a_reload_shuffles_for_numbers_origins_and_storage_order_only(spark, staged, tmp_path):
+    with counting_rows(spark) as rows:
+        totals = loads.reload_warehouse(spark, staged, str(tmp_path / "target")).collect()
+    assert sum(row.qtd_linhas for row in totals) == LINES and rows["shuffled"] // LINES == 3
