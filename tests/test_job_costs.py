@@ -53,3 +53,7 @@ def test_a_reload_shuffles_for_numbers_origins_and_storage_order_only(spark, sta
     with counting_rows(spark) as rows:
         totals = loads.reload_warehouse(spark, staged, str(tmp_path / "target")).collect()
     assert sum(row.qtd_linhas for row in totals) == LINES and rows["shuffled"] // LINES == 3
+
+
+def test_an_append_shuffles_for_numbers_origins_and_storage_order_only(spark, staged):
+    assert shuffles_per_line(spark, loads.append_statements, staged) == 3
