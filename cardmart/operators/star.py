@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardmart.operators.joins import lookup
+from cardmart.operators.joins import lookup, lookup_frequent_first
 from cardmart.schema import (
     DATE,
     DIMENSIONS,
@@ -63,18 +63,24 @@ def _by_dimension(attributes: Iterable[str]) -> dict[Dimension, list[str]]:
 
 
 def with_attributes(
-    warehouse: Warehouse, rows: DataFrame, attributes: Iterable[str], *, keep_orphans: bool = False
+    warehouse: Warehouse,
+    rows: DataFrame,
+    attributes: Iterable[str],
+    *,
+    keep_orphans: bool = False,
+    stored_ids: DataFrame | None = None,
 ) -> DataFrame:
     """Add dimension attributes to rows that carry dimension ids.
 
     A row whose id a dimension lacks is dropped, or with ``keep_orphans`` gets null attributes.
+    ``stored_ids`` is a stored table with all ids of the rows. Their uses are counted there, so that
+    only the rows with rare ids are shuffled to a large dimension.
     """
-    joined = rows
+    join, probe = (lookup, rows) if stored_ids is None else (lookup_frequent_first, stored_ids)
+    joined, how = rows, "left" if keep_orphans else "inner"
     for dimension, names in _by_dimension(attributes).items():
         table = warehouse[dimension.table].select(dimension.id, *names)
-        joined = lookup(
-            joined, table, [dimension.id], "left" if keep_orphans else "inner", probe=rows
-        )
+        joined = join(joined, table, [dimension.id], how, probe=probe)
     return joined
 
 

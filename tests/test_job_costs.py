@@ -2,6 +2,8 @@
 
 import pytest
 
+from cardmart import read_warehouse
+from cardmart.operators.star import with_attributes
 from cardmart.plans import loads
 from cardmart.plans.sql import sql_for
 from tests.support import (
@@ -57,3 +59,23 @@ def test_a_reload_shuffles_for_numbers_origins_and_storage_order_only(spark, sta
 
 def test_an_append_shuffles_for_numbers_origins_and_storage_order_only(spark, staged):
     assert shuffles_per_line(spark, loads.append_statements, staged) == 3
+
+
+@pytest.mark.parametrize("keep_orphans", [False, True])
+def test_only_rows_with_rare_ids_are_shuffled_for_their_names(spark, tmp_path, keep_orphans):
+    names = {n: f"M{n}" for n in range(80)}
+    shops = [n if n < 100 else 1 for n in range(LINES)]
+    folder = write_tables(
+        tmp_path,
+        dim_estabelecimento=[
+            {"id_estabelecimento": n, "nome_estabelecimento": name} for n, name in names.items()
+        ],
+        fato_transacao=[purchase(n, id_estabelecimento=shop) for n, shop in enumerate(shops)],
+    )
+    stored = read_warehouse(spark, folder)
+    options = {"keep_orphans": keep_orphans, "stored_ids": stored.fact}
+    with counting_rows(spark) as rows:
+        named = with_attributes(stored, stored.fact, ["nome_estabelecimento"], **options).collect()
+    expected = [(n, names.get(s)) for n, s in enumerate(shops) if keep_orphans or s in names]
+    assert sorted((row.id_transacao, row.nome_estabelecimento) for row in named) == expected
+    assert rows["shuffled"] < LINES / 10
