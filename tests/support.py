@@ -90,7 +90,10 @@ def losing_shuffle_output(spark: SparkSession, times: int = 12):
 
 @contextmanager
 def counting_rows(spark: SparkSession):
-    """Gives a counter that afterwards has the rows ``read`` and ``shuffled`` inside the block."""
+    """Gives a counter that afterwards has the rows ``read`` and ``shuffled`` inside the block.
+
+    Its ``memory`` is the most bytes that the tasks of a stage took on average to sort and group.
+    """
     context = spark.sparkContext._jsc.sc()
     first, counts = context.dagScheduler().nextJobId(), Counter()
     yield counts
@@ -106,6 +109,8 @@ def counting_rows(spark: SparkSession):
                 raise
             continue
         counts.update(read=attempt.inputRecords(), shuffled=attempt.shuffleWriteRecords())
+        per_task = attempt.peakExecutionMemory() // max(1, attempt.numTasks())
+        counts["memory"] = max(counts["memory"], per_task)
 
 
 def arrow_table(table: str, records: Iterable[Mapping]) -> pa.Table:
