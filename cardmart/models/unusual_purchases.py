@@ -63,17 +63,21 @@ def _chances() -> dict[str, str]:
     }
 
 
-def _judge_visits(visits: DataFrame) -> DataFrame:
-    """Each visit with its three surprises, and the size and spread expected of its amounts."""
+def _judge_visits(lines: DataFrame, visits: DataFrame) -> DataFrame:
+    """Each line with its visit's three surprises, and the size and spread expected of it."""
 
     def learn(grain: tuple[str, ...]) -> DataFrame:
         return materialize(visits.groupBy(*grain).agg(*map(F.expr, _HABITS[grain])), "habits")
 
-    informed = visits
-    for grain, habits in zip(_HABITS, concurrently(visits.sparkSession, learn, _HABITS)):
-        informed = lookup(informed, habits, grain, probe=visits)
+    learned = dict(zip(_HABITS, concurrently(visits.sparkSession, learn, _HABITS)))
+    informed = lookup(lines, visits, _VISIT)
+    # The largest table goes first, so that the columns of the smaller ones are not shuffled.
+    for grain, habits in reversed(learned.items()):
+        informed = lookup(informed, habits, grain, probe=lines)
     everyone = visits.selectExpr("struct(count(*) AS visits, count_if(_foreign) AS abroad)")
     return informed.withColumn("_all", everyone.scalar()).selectExpr(
+        "id_transacao",
+        "valor_brl",
         *_VISIT,
         f"{_blended('_own_sizes - _size', '_own_visits', '_category_size')} AS _usual_size",
         f"greatest(_spread, {_MIN_SPREAD}D) AS _spread",
@@ -103,8 +107,8 @@ def habit_scores(warehouse: Warehouse) -> DataFrame:
         .agg(F.ln(F.max("valor_brl")).alias("_size"))
         .withColumn("_merchant_visits", F.count("*").over(at_merchant))
     )
-    judged = materialize(_judge_visits(materialize(visits, "visits")), "visit-scores")
-    sized = lookup(lines, judged, _VISIT).withColumn("_size", F.ln("valor_brl"))
+    judged = _judge_visits(lines, materialize(visits, "visits"))
+    sized = judged.withColumn("_size", F.ln("valor_brl"))
 
     named = " ".join(f"WHEN {column} THEN '{respect}'" for respect, column in _SURPRISES.items())
     return _with_score(sized).selectExpr(
@@ -127,10 +131,10 @@ def score_unusual_purchases(
     ``alerta`` marks the first ``alert_share`` of them, rounded up, as far as they reach
     ``min_score``. Ties are ranked by transaction.
     """
-    scored = materialize(habit_scores(warehouse), "scores")
+    scored = habit_scores(warehouse)
     ranked = assign_surrogate_keys(scored, [F.desc("pontuacao"), "id_transacao"], "posicao")
-    leads = F.col("posicao") <= math.ceil(round(alert_share * scored.count(), 6))
+    leads = F.col("posicao") <= math.ceil(round(alert_share * ranked.count(), 6))
     alert = (leads & (F.col("pontuacao") >= min_score)).alias("alerta")
     details = [name for name in scored.columns if not name.startswith("id_")]
-    named = with_attributes(warehouse, ranked, NATURAL_KEYS, keep_orphans=True)
+    named = with_attributes(warehouse, ranked, NATURAL_KEYS, keep_orphans=True, stored_ids=ranked)
     return named.select("posicao", alert, "id_transacao", "id_titular", *NATURAL_KEYS, *details)

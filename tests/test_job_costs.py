@@ -4,7 +4,7 @@ import pytest
 
 from cardmart import read_warehouse
 from cardmart.operators.star import with_attributes
-from cardmart.plans import loads
+from cardmart.plans import loads, models
 from cardmart.plans.sql import sql_for
 from tests.support import (
     assert_same_as_sql,
@@ -12,6 +12,7 @@ from tests.support import (
     counting_rows,
     duckdb_over,
     line_records,
+    purchase,
     write_tables,
 )
 
@@ -79,3 +80,11 @@ def test_only_rows_with_rare_ids_are_shuffled_for_their_names(spark, tmp_path, k
     expected = [(n, names.get(s)) for n, s in enumerate(shops) if keep_orphans or s in names]
     assert sorted((row.id_transacao, row.nome_estabelecimento) for row in named) == expected
     assert rows["shuffled"] < LINES / 10
+
+
+def test_scored_purchases_are_not_shuffled_again_for_their_names(spark, tmp_path):
+    folder = write_tables(tmp_path, fato_transacao=map(purchase, range(LINES)))
+    ranked = models.score_unusual_purchases(spark, folder)
+    with counting_rows(spark) as rows:
+        assert sorted(row.posicao for row in ranked.collect()) == list(range(1, LINES + 1))
+    assert rows["shuffled"] < LINES / 10
