@@ -6,9 +6,10 @@ repeated. Only the folders that hold a changed row are rewritten.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardmart.functions.bitmasks import block_of, is_member, mask_of
 from cardmart.functions.paths import due_date
 from cardmart.loading import extend_dimension, extend_warehouse, highest_id
 from cardmart.operators.joins import lookup
@@ -24,7 +25,14 @@ from cardmart.schema import (
     Dimension,
     id_of,
 )
-from cardmart.session import concurrently, materialize, qualified, scratch_scope
+from cardmart.session import (
+    concurrently,
+    fits_broadcast,
+    materialize,
+    materialize_summary,
+    qualified,
+    scratch_scope,
+)
 from cardmart.sources.store import TableStore
 from cardmart.sources.tables import FACT_ORDER
 
@@ -40,20 +48,32 @@ _PLACEHOLDER_KEYS = (
 _FILE = ["arquivo_origem"]
 
 
-def _with_ids(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
-    return rows.join(ids.select(column), column, "left_semi")
+def _id_set(ids: DataFrame, column: str) -> DataFrame:
+    """Ids as bit masks. These can be broadcast long after the ids themselves have outgrown that."""
+    masks = ids.groupBy(block_of(column).alias("_block")).agg(mask_of(column).alias("_mask"))
+    if fits_broadcast(ids.select(column)):
+        return F.broadcast(masks)
+    return materialize_summary(masks, "id-set")
+
+
+def _is_listed(column: str) -> Column:
+    return (block_of(column) == F.col("_block")) & is_member("_mask", column)
+
+
+def _with_ids(rows: DataFrame, id_set: DataFrame, column: str) -> DataFrame:
+    return rows.join(id_set, _is_listed(column), "left_semi")
 
 
-def _without_ids(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
-    return rows.join(ids.select(column), column, "left_anti")
+def _without_ids(rows: DataFrame, id_set: DataFrame, column: str) -> DataFrame:
+    return rows.join(id_set, _is_listed(column), "left_anti")
 
 
-def _remove(store: TableStore, table: str, ids: DataFrame) -> None:
+def _remove(store: TableStore, table: str, id_set: DataFrame) -> None:
     """Take rows out of a table. Its highest id is noted first, so that none is given twice."""
     highest_id(store, table)
     column = id_of(table)
-    if folders := store.folders_of(table, lambda rows: _with_ids(rows, ids, column)):
-        remaining = _without_ids(store.read(table, folders), ids, column)
+    if folders := store.folders_of(table, lambda rows: _with_ids(rows, id_set, column)):
+        remaining = _without_ids(store.read(table, folders), id_set, column)
         store.append(table, remaining, instead_of=folders)
 
 
@@ -72,7 +92,7 @@ def apply_reissues(store: TableStore, reissues: DataFrame) -> None:
         return
 
     replaced = lookup(concerned, winners.select(*_FILE), _FILE, "left_semi")
-    replaced = materialize(replaced.select("id_transacao"), "replaced")
+    replaced = _id_set(materialize(replaced.select("id_transacao"), "replaced"), "id_transacao")
     concurrently(store.spark, lambda table: _remove(store, table, replaced), (FACT, ORIGINS))
     lines = materialize(lines_of_versions(reissues, winners), "reissued")
     extend_warehouse(store, lines, after=max(highest_id(store, FACT), highest_id(store, ORIGINS)))
@@ -91,7 +111,8 @@ def repair_orphans(store: TableStore) -> DataFrame:
 
     def replacements(dimension: Dimension) -> DataFrame:
         used = fact.select(dimension.id).distinct()
-        lost = materialize(_without_ids(used, store.read(dimension.table), dimension.id), "orphans")
+        known = store.read(dimension.table).select(dimension.id)
+        lost = materialize(used.join(known, dimension.id, "left_anti"), "orphans")
         member = None if lost.isEmpty() else extend_dimension(store, placeholder, dimension).first()
         new_id = F.lit(member and member[dimension.id]).cast("bigint")
         return lost.withColumn(f"_new_{dimension.id}", new_id)
@@ -106,7 +127,7 @@ def repair_orphans(store: TableStore) -> DataFrame:
     if orphans.isEmpty():
         return spark.createDataFrame([], record.schema).limit(0)
 
-    _remove(store, FACT, orphans)
+    _remove(store, FACT, _id_set(orphans, "id_transacao"))
     new_ids = {column: F.coalesce(f"_new_{column}", column) for column in DIMENSION_IDS}
     store.append(FACT, orphans.withColumns(new_ids).select(*fact.columns))
     folder = store.append(REPAIRED_FACTS, record)
@@ -126,28 +147,30 @@ def archive_statements(live: TableStore, archive: TableStore, cutoff: date) -> N
         raise ValueError("the archive needs a target of its own")
     fact, origins = live.read(FACT), live.read(ORIGINS)
     overdue = materialize(origins.where(due_date() < cutoff), "overdue")
-    flags = overdue.selectExpr("id_transacao", "true AS _expired")
-    expired = materialize(_with_ids(fact, overdue, "id_transacao"), "expired")
+    expired = _with_ids(fact, _id_set(overdue, "id_transacao"), "id_transacao")
+    expired = materialize(expired, "expired")
+    moved = _id_set(expired, "id_transacao")
+    pointers = F.posexplode(F.array(*DIMENSION_IDS)).alias("_dimension", "id")
     uses = materialize(
-        fact.join(flags, "id_transacao", "left")
-        .select(F.posexplode(F.array(*DIMENSION_IDS)).alias("_dimension", "id"), "_expired")
+        fact.select(pointers, F.lit(False).alias("_expired"))
+        .union(expired.select(pointers, F.lit(True)))
         .groupBy("_dimension", "id")
-        .agg(F.expr("any(_expired) AS _copied"), F.expr("count(_expired) = count(*) AS _gone"))
-        .where("_copied"),
+        .agg(F.expr("count_if(_expired) AS _moved"), F.expr("count_if(NOT _expired) AS _all"))
+        .where("_moved > 0"),
         "uses",
     )
 
-    copied = {FACT: expired, ORIGINS: _with_ids(overdue, expired, "id_transacao")}
-    gone = {FACT: expired, ORIGINS: expired}
+    copied = {FACT: expired, ORIGINS: _with_ids(overdue, moved, "id_transacao")}
+    gone = {FACT: moved, ORIGINS: moved}
     for number, dimension in enumerate(DIMENSIONS):
-        ids = uses.where(F.col("_dimension") == number).withColumnRenamed("id", dimension.id)
-        copied[dimension.table] = _with_ids(live.read(dimension.table), ids, dimension.id)
-        gone[dimension.table] = ids.where("_gone")
+        ids, table = uses.where(F.col("_dimension") == number), dimension.table
+        copied[table] = _with_ids(live.read(table), _id_set(ids, "id"), dimension.id)
+        gone[table] = _id_set(ids.where("_moved = _all"), "id")
 
     def copy(table: str) -> None:
-        rows = copied[table]
+        rows, column = copied[table], id_of(table)
         if table in archive:
-            rows = _without_ids(rows, archive.read(table), id_of(table))
+            rows = _without_ids(rows, _id_set(archive.read(table), column), column)
         archive.append(table, rows, order=FACT_ORDER if table == FACT else ())
 
     if FACT not in archive or not expired.isEmpty():

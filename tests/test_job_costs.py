@@ -4,8 +4,10 @@ import pytest
 
 from cardmart import read_warehouse
 from cardmart.operators.star import with_attributes
-from cardmart.plans import loads, models
+from cardmart.plans import loads, models, upkeep
 from cardmart.plans.sql import sql_for
+from cardmart.session import session_settings
+from cardmart.sources.tables import working_copy
 from tests.support import (
     assert_same_as_sql,
     at_scale,
@@ -88,3 +90,18 @@ def test_scored_purchases_are_not_shuffled_again_for_their_names(spark, tmp_path
     with counting_rows(spark) as rows:
         assert sorted(row.posicao for row in ranked.collect()) == list(range(1, LINES + 1))
     assert rows["shuffled"] < LINES / 10
+
+
+def test_archiving_shuffles_facts_only_to_store_them_in_order(spark, tmp_path):
+    ids = range(-100, LINES - 100)
+    origins = [
+        {"id_transacao": n, "arquivo_origem": f"c/Fatura_{2022 + n % 3}-01-01.csv"} for n in ids
+    ]
+    folder = write_tables(tmp_path / "in", fato_transacao=map(purchase, ids), fato_origem=origins)
+    target = working_copy(spark, folder, str(tmp_path / "target")).target
+    # The masks of the ids are within this threshold, and the ids themselves are not.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "5k"}
+    with session_settings(spark, settings), counting_rows(spark) as rows:
+        places = upkeep.archive_old_statements(spark, folder, target)
+    assert_same_as_sql(places, duckdb_over(folder), sql_for(upkeep.archive_old_statements))
+    assert rows["shuffled"] // LINES == 1
