@@ -114,6 +114,8 @@ def duplicate_charges(lines: DataFrame) -> Stream:
     repeated = (
         _dated_purchases(lines)
         .withColumn("conta", account())
+        # Nearly every charge is unique, so grouping before the shuffle would hold all of a scan.
+        .repartition(*charge)
         .groupBy(*charge)
         .agg(
             F.count("*").alias("qtd_linhas"),

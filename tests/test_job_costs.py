@@ -7,13 +7,15 @@ from cardmart.operators.star import with_attributes
 from cardmart.plans import loads, models, upkeep
 from cardmart.plans.sql import sql_for
 from cardmart.session import session_settings
-from cardmart.sources.tables import working_copy
+from cardmart.sources.tables import read_statement_lines, working_copy
+from cardmart.streaming import aggregates
 from tests.support import (
     assert_same_as_sql,
     at_scale,
     counting_rows,
     duckdb_over,
     line_records,
+    plan_of,
     purchase,
     write_tables,
 )
@@ -105,3 +107,8 @@ def test_archiving_shuffles_facts_only_to_store_them_in_order(spark, tmp_path):
         places = upkeep.archive_old_statements(spark, folder, target)
     assert_same_as_sql(places, duckdb_over(folder), sql_for(upkeep.archive_old_statements))
     assert rows["shuffled"] // LINES == 1
+
+
+def test_charges_are_not_grouped_by_the_tasks_that_read_them(spark, staged):
+    plan = plan_of(aggregates.duplicate_charges(read_statement_lines(spark, staged)).rows)
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.partition("Exchange")[2]
