@@ -9,7 +9,7 @@ from cardmart.operators.joins import lookup
 from cardmart.operators.ordering import running_totals
 from cardmart.operators.star import credits, dated, purchases, totals_by, with_attributes
 from cardmart.schema import MONEY_TOTAL
-from cardmart.session import measured
+from cardmart.session import measured, tasks_to_hold
 from cardmart.warehouse import Warehouse
 
 _CARD_AT_MERCHANT = ["id_titular", "id_estabelecimento"]
@@ -110,15 +110,29 @@ def recurring_charges(warehouse: Warehouse, min_months: int = 3) -> DataFrame:
         "if(valor_usd > 0, 'USD', 'BRL') AS moeda",
         "if(valor_usd > 0, valor_usd, valor_brl) AS preco",
     )
+    # Few lines share a price and month, so a task that groups lines holds nearly all of them. They
+    # are dealt out first, and those of one price are split so that a hot one fills no task.
+    tasks = tasks_to_hold(warehouse.fact)
+    share = F.pmod(F.xxhash64("id_transacao"), F.lit(tasks))
     months = (
         dated(warehouse, paid_at_once)
-        .groupBy(*price, month_number("data_completa").alias("_month"))
+        .withColumns({"_month": month_number("data_completa"), "_share": share})
+        .repartition(tasks, *price, "_share")
+        .groupBy(*price, "_month", "_share")
         .agg(
             F.min("data_completa").alias("_first"),
             F.max("data_completa").alias("_last"),
             F.count("*").alias("_lines"),
             F.sum("valor_brl").alias("_amount"),
         )
+        .repartition(tasks, *price)
+        .groupBy(*price, "_month")
+        .agg(
+            F.min("_first").alias("_first"),
+            F.max("_last").alias("_last"),
+            F.sum("_lines").alias("_lines"),
+            F.sum("_amount").alias("_amount"),
+        )
     )
     run = F.col("_month") - F.row_number().over(Window.partitionBy(*price).orderBy("_month"))
     return (

@@ -1,10 +1,12 @@
 """Jobs shuffle, and hold in a task, no more than they have to. All names are made up."""
 
+from datetime import date
+
 import pytest
 
 from cardmart import read_warehouse
 from cardmart.operators.star import with_attributes
-from cardmart.plans import loads, models, upkeep
+from cardmart.plans import analysis, loads, models, upkeep
 from cardmart.plans.sql import sql_for
 from cardmart.session import session_settings
 from cardmart.sources.tables import read_statement_lines, working_copy
@@ -13,6 +15,7 @@ from tests.support import (
     assert_same_as_sql,
     at_scale,
     counting_rows,
+    date_record,
     duckdb_over,
     line_records,
     plan_of,
@@ -112,3 +115,16 @@ def test_archiving_shuffles_facts_only_to_store_them_in_order(spark, tmp_path):
 def test_charges_are_not_grouped_by_the_tasks_that_read_them(spark, staged):
     plan = plan_of(aggregates.duplicate_charges(read_statement_lines(spark, staged)).rows)
     assert plan.count("Exchange") == 1 and "Aggregate" not in plan.partition("Exchange")[2]
+
+
+def test_subscriptions_are_sought_in_more_tasks_as_the_fact_grows(spark, tmp_path):
+    days = [date_record(month, date(2030, month + 1, 5)) for month in range(4)]
+    tasks = []
+    for size in (LINES, 4 * LINES):
+        facts = (purchase(n, id_data=n % 4, id_titular=n // 8) for n in range(size))
+        folder = write_tables(tmp_path / str(size), dim_data=days, fato_transacao=facts)
+        with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
+            found = analysis.recurring_charges(spark, folder)
+        assert_same_as_sql(found, duckdb_over(folder), sql_for(analysis.recurring_charges))
+        tasks.append(found.rdd.getNumPartitions())
+    assert tasks[1] > 3 * tasks[0]
