@@ -48,19 +48,27 @@ def _pending(dimension: Dimension) -> str:
     return f"{dimension.table}.pending"
 
 
+def _counted(dimension: Dimension) -> str:
+    return f"{dimension.table}_contagem"
+
+
 @scratch_scope()
 def prepare_reload(store: TableStore, lines: DataFrame, input_id: str) -> None:
     """The first half of a full reload: store the new dimensions where no reader looks.
 
     ``input_id`` identifies the content of ``lines``. Dimensions that an earlier attempt finished
-    for the same input are kept; those of any other input are built anew.
+    for the same input are kept; those of any other input are built anew. The number of lines with
+    each key is stored beside them, so that the second half need not group the lines again.
     """
-    if store.notes.get("pending_input") == input_id:
+    has_counts = all(_counted(dimension) in store for dimension in DIMENSIONS)
+    if has_counts and store.notes.get("pending_input") == input_id:
         return
     clean = clean_statements(lines)
 
     def write(dimension: Dimension) -> None:
-        store.replace(_pending(dimension), build_dimension(clean, dimension))
+        members = build_dimension(clean, dimension, counted=True)
+        store.replace(_pending(dimension), members.drop("_lines"))
+        store.replace(_counted(dimension), members.select(dimension.id, *dimension.key, "_lines"))
 
     concurrently(store.spark, write, DIMENSIONS)
     store.commit(pending_input=input_id)
@@ -70,16 +78,12 @@ def prepare_reload(store: TableStore, lines: DataFrame, input_id: str) -> None:
 def reload(store: TableStore, lines: DataFrame, input_id: str) -> None:
     """Replace the warehouse by that of ``lines``, resuming a stopped load of the same input."""
     prepare_reload(store, lines, input_id)
-    clean = clean_statements(lines)
-
-    def members(dimension: Dimension) -> DataFrame:
-        return match_members(clean, dimension, store.read(_pending(dimension)), after=0)[0]
-
-    star = assemble_star(clean, members)
+    star = assemble_star(clean_statements(lines), lambda each: store.read(_counted(each)))
     tables = {FACT: star.fact, ORIGINS: star[ORIGINS], LOADED_FILES: _lines_per_file(lines)}
     store.replace_all(tables, {FACT: FACT_ORDER})
     for dimension in DIMENSIONS:
         store.rename(_pending(dimension), dimension.table)
+        store.forget(_counted(dimension))
     store.commit(pending_input=None, **{HIGHEST_IDS: {}})
 
 

@@ -24,9 +24,13 @@ from cardmart.warehouse import Warehouse
 _BLOCK_KEY = ["arquivo_origem", "_block"]
 
 
-def build_dimension(clean: DataFrame, dimension: Dimension) -> DataFrame:
-    """One row per distinct natural key, with ids 1..N in key order and a null key last."""
-    return first_members(clean, dimension).drop("_lines")
+def build_dimension(clean: DataFrame, dimension: Dimension, *, counted: bool = False) -> DataFrame:
+    """One row per distinct natural key, with ids 1..N in key order and a null key last.
+
+    If ``counted``, each row keeps its number of ``_lines``.
+    """
+    members = first_members(clean, dimension)
+    return members if counted else members.drop("_lines")
 
 
 def first_members(clean: DataFrame, dimension: Dimension) -> DataFrame:

@@ -4,10 +4,11 @@ import re
 
 import pytest
 
-from cardmart import read_warehouse
+from cardmart import TableStore, loading, read_warehouse
 from cardmart.operators import trends
 from cardmart.plans import analysis, cleaning, dashboards, exploration, loads, reports
 from cardmart.session import session_settings
+from cardmart.sources.tables import read_statement_lines
 from tests.support import (
     at_scale,
     counting_rows,
@@ -104,3 +105,13 @@ def test_generated_code_is_small_enough_to_compile(spark, folder, job):
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(job(spark, folder), "codegen"))
     assert max(map(int, sizes)) < LARGEST_COMPILED_METHOD
+
+
+def test_a_resumed_reload_does_not_count_the_keys_again(spark, tmp_path):
+    folder = write_tables(tmp_path / "in", statement_lines=line_records(*[{}] * 5000))
+    lines, target = read_statement_lines(spark, folder), str(tmp_path / "target")
+    loading.prepare_reload(TableStore(spark, target), lines, "night-1")
+    with at_scale(spark), counting_rows(spark) as rows:
+        loading.reload(TableStore(spark, target), lines, "night-1")
+    # One scan each for the line numbers, the fact, its origins and the record of loaded files.
+    assert rows["read"] // 5000 == 4 and read_warehouse(spark, target).fact.count() == 5000
