@@ -49,12 +49,15 @@ def match_members(
     """
     columns = [dimension.id, *dimension.key]
     seen = materialize(_counted_keys(clean, dimension), "keys")
-    wanted = seen.select(*dimension.key)
-    known = lookup(stored[columns], wanted, dimension.key, "semi", null_safe=dimension is DATE)
+    wanted, known = seen.select(*dimension.key), stored[columns]
+    # Without a broadcast, choosing the stored rows first would shuffle both sides twice.
+    if fits_broadcast(wanted):
+        known = lookup(known, wanted, dimension.key, "semi", null_safe=dimension is DATE)
     keys = (
         seen.unionByName(known, allowMissingColumns=True)
         .groupBy(*dimension.key)
         .agg(F.min(dimension.id).alias(dimension.id), F.max("_lines").alias("_lines"))
+        .where("_lines IS NOT NULL")
     )
     matched = materialize(keys.select(*columns, "_lines"), "matched-keys")
     missing = matched.where(F.isnull(dimension.id)).drop(dimension.id)
