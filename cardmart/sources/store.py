@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardmart.session import concurrently, hadoop_path, write_text
+from cardmart.session import concurrently, hadoop_path, tasks_to_hold, write_text
 
 # So many folders of one generation are merged into one of the next. After n appends a table has at
 # most this many folders per power of it in n, and a row has been rewritten once per power.
@@ -59,7 +59,9 @@ class TableStore:
         columns = [name for name in rows.columns if name != "_version"]
         if len(folders or entry["folders"]) > 1:
             values = F.struct(*(name for name in columns if name not in key))
-            newest = rows.groupBy(*key).agg(F.max_by(values, "_version").alias("_newest"))
+            # A key is in a folder only once, so grouping in a scan would sort it all for nothing.
+            dealt = rows.repartition(tasks_to_hold(rows), *key)
+            newest = dealt.groupBy(*key).agg(F.max_by(values, "_version").alias("_newest"))
             rows = newest.select(*key, "_newest.*")
         return rows.select(*columns)
 
