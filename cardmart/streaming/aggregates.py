@@ -60,8 +60,8 @@ def holder_month_spend(lines: DataFrame) -> Stream:
 def top_merchants(lines: DataFrame, n: int = 10) -> Stream:
     """The ``n`` largest merchants of each purchase month, published after every batch.
 
-    Totals only grow, so the new leaders are among the old ones and the merchants that the batch
-    changed. The totals of all others wait in the stream's state and are not read.
+    Totals only grow, so the new leaders are among the old ones and the largest merchants that the
+    batch changed. The totals of all others wait in the stream's state and are not read.
     """
     month = ["ano", "mes"]
     key = [*month, "nome_estabelecimento"]
@@ -72,12 +72,13 @@ def top_merchants(lines: DataFrame, n: int = 10) -> Stream:
         .agg(F.count("*").alias("qtd_visitas"), money_sum("valor_brl").alias("total_gasto"))
     )
 
-    def write(store: TableStore, contenders: DataFrame) -> None:
+    def write(store: TableStore, changed: DataFrame) -> None:
+        order = [F.desc("total_gasto"), "nome_estabelecimento"]
+        top = top_per_group(changed, month, order, n)
         if TOP_MERCHANTS in store:
-            both = contenders.unionByName(store.read(TOP_MERCHANTS).drop("posicao"))
+            both = top.unionByName(store.read(TOP_MERCHANTS))
             contenders = both.groupBy(*key).agg(*(F.max(name).alias(name) for name in figures))
-        order = [F.desc("total_gasto"), "nome_estabelecimento"]
-        top = top_per_group(contenders, month, order, n)
+            top = top_per_group(contenders, month, order, n)
         store.replace(
             TOP_MERCHANTS, top.select(*month, "posicao", "nome_estabelecimento", *figures)
         )

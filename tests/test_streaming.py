@@ -24,6 +24,7 @@ from tests.support import (
     in_any_order,
     land,
     line_records,
+    lines_of,
     rows_of,
     write_tables,
 )
@@ -256,3 +257,19 @@ def test_a_file_that_kept_an_old_modification_time_is_not_skipped(inbox, run):
 )
 def test_a_stream_without_input_leaves_empty_tables(run, job):
     assert run(job) == []
+
+
+def test_only_the_leaders_of_a_batch_are_shuffled_to_be_ranked(spark, target):
+    ranking, store = aggregates.top_merchants(lines_of(spark, {}), n=2), TableStore(spark, target)
+
+    def totals(first, last):
+        figures = ["id AS qtd_visitas", f"CAST(id + {last} AS decimal(28,2)) AS total_gasto"]
+        key = ["2030 AS ano", "1 AS mes", "concat('M', id) AS nome_estabelecimento"]
+        return spark.range(first, last, 1, 4).selectExpr(*key, *figures)
+
+    ranking.write(store, totals(9000, 9001).union(totals(5, 6)))
+    with counting_rows(spark) as rows:
+        ranking.write(store, totals(0, 3000))
+    leaders = store.read(ranking.table).select("posicao", "nome_estabelecimento", "total_gasto")
+    assert sorted(rows_of(leaders)) == [(1, "M9000", 18001), (2, "M2999", 5999)]
+    assert rows["shuffled"] < 100
