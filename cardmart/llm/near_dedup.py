@@ -33,8 +33,8 @@ from pyspark.sql import functions as F
 from cardmart.llm.arrays import hash_words, matrix_rows, scramble, text_chunks, window_hashes
 from cardmart.llm.corpus import named_texts, one_row_per_id, stored, without
 from cardmart.operators.graph import connected_components
-from cardmart.operators.joins import lookup
-from cardmart.session import few_files, materialize, materialize_summary
+from cardmart.operators.joins import lookup, with_key_totals
+from cardmart.session import few_files, materialize_summary
 
 _COORDINATE_BITS = 8
 # What a document's signature and postings add to its text in a task, in bytes.
@@ -100,12 +100,14 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """
     texts = named_texts(docs)
     sketches = _sketches(texts, minhash)
-    distinct = sketches.where("doc_id = leader AND n_shingles > 0")
+    copies = _copies(sketches)
+    distinct = without(sketches, F.col("doc_id"), copies.select("doc_id")).where("n_shingles > 0")
     candidates = _candidates(_prefixes(distinct, minhash), distinct, texts)
 
     labels = _components(candidates, minhash).toDF("leader", "component")
+    led = sketches.select("doc_id", "n_shingles").join(copies, "doc_id", "left")
     return (
-        lookup(sketches.drop("signature"), labels, ["leader"], "left")
+        lookup(led.withColumn("leader", F.coalesce("leader", "doc_id")), labels, ["leader"], "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "leader").alias("component_id"))
         .withColumn("kept", F.expr("doc_id = component_id"))
     )
@@ -120,13 +122,19 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 
 @stored
 def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """Each document's signature, and as its ``leader`` the first one with the very same set."""
+    """Each document's signature, and the size and digest of its set."""
     schema = "doc_id bigint, n_shingles bigint, digest binary, signature array<bigint>"
-    sketches = materialize(texts.mapInArrow(partial(_sketch, minhash), schema), "sketches")
+    return texts.mapInArrow(partial(_sketch, minhash), schema)
+
+
+@stored
+def _copies(sketches: DataFrame) -> DataFrame:
+    """Each document that repeats an earlier one's very set, with the first as its ``leader``."""
     sets = sketches.where("n_shingles > 0").groupBy("digest")
     repeated = sets.agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    led = lookup(sketches, materialize_summary(repeated.drop("n"), "leaders"), ["digest"], "left")
-    return led.selectExpr("doc_id", "n_shingles", "coalesce(leader, doc_id) AS leader", "signature")
+    leaders = materialize_summary(repeated.drop("n"), "leaders")
+    led = lookup(sketches.select("doc_id", "digest"), leaders, ["digest"])
+    return few_files(led.where("doc_id != leader").select("doc_id", "leader"))
 
 
 @stored
@@ -138,8 +146,8 @@ def _prefixes(sketches: DataFrame, minhash: MinHash) -> DataFrame:
     """
     threshold = minhash.match_threshold()
     postings = sketches.select("doc_id", F.explode("signature").alias("key"))
-    lists = postings.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("head"))
-    shared = lookup(postings, materialize_summary(lists.where("n > 1"), "lists"), ["key"])
+    lists = {"n": F.count("*"), "head": F.min("doc_id")}
+    shared = with_key_totals(postings, ["key"], lists).where("n > 1")
     return few_files(
         shared.groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("n", "key", "head"))).alias("lists"))
@@ -153,8 +161,9 @@ def _prefixes(sketches: DataFrame, minhash: MinHash) -> DataFrame:
 @stored
 def _candidates(prefixes: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
     weight = F.length("text").cast("bigint") + _BYTES_BESIDE_TEXT
-    sizes = sketches.select("doc_id", "n_shingles")
-    joined = texts.join(prefixes, "doc_id").join(sizes, "doc_id")
+    sizes = sketches.select("doc_id", "n_shingles").join(prefixes, "doc_id", "semi")
+    # The narrow table goes first: while it fits a broadcast, only candidates' texts are shuffled.
+    joined = texts.join(materialize_summary(sizes, "sizes"), "doc_id").join(prefixes, "doc_id")
     return few_files(joined.withColumn("weight", weight))
 
 

@@ -3,11 +3,13 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardmart.llm import near_dedup
 from cardmart.llm.near_dedup import MinHash, drop_near_duplicates, near_duplicates
+from cardmart.operators.joins import with_key_totals
 from tests.llm.support import by_id, documents, edited, ids_of, odd_rows, prose, words
-from tests.support import at_scale, rows_of
+from tests.support import at_scale, counting_rows, rows_of
 
 
 def by_brute_force(rows):
@@ -106,3 +108,23 @@ def test_the_match_threshold_follows_from_the_miss_rate():
 
 def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
+
+
+def test_signatures_are_shuffled_only_once_as_postings(spark):
+    texts = spark.range(200).selectExpr("id AS doc_id", "binary(concat('word', id)) AS text")
+    with at_scale(spark, 2):
+        with counting_rows(spark) as sketching:
+            sketches = near_dedup._sketches(texts, MinHash())
+        with counting_rows(spark) as posting:
+            assert near_dedup._prefixes(sketches, MinHash()).isEmpty()
+    assert sketching["shuffled"] == 0 and posting["shuffled"] // (200 * 128) == 1
+
+
+def test_a_very_long_list_is_counted_without_gathering_it(spark):
+    postings = spark.range(20_000).selectExpr("id", "if(id < 1000, id div 2, -1) AS key")
+    with at_scale(spark, 2), counting_rows(spark) as rows:
+        totals = {"n": F.count("*"), "head": F.min("id")}
+        found = rows_of(with_key_totals(postings, ["key"], totals))
+    short = [(n, n // 2, 2, n - n % 2) for n in range(1000)]
+    assert sorted(found) == short + [(n, -1, 19_000, 1000) for n in range(1000, 20_000)]
+    assert rows["shuffled"] < 1200
